@@ -1,8 +1,8 @@
 """Plain SQL definitions of what the queries return.
 
 Each package keeps them in its ``sql`` folder, in DuckDB's dialect and without regard to scale. They document the
-results, and the tests hold the Spark jobs against them. A first line ``-- uses: a, b`` makes other definitions
-available as tables of those names.
+results, and the tests hold the Spark jobs against them. Leading lines ``-- uses: a, b AS c`` make other definitions
+available as tables; a new name such as ``c`` takes the place of an input table for everything that follows.
 """
 
 from pathlib import Path
@@ -16,14 +16,16 @@ def sql_definition(name: str, *more_packages: Path) -> str:
     files = {path.stem: path for package in (_PACKAGE, *more_packages) for path in package.glob("*/sql/*.sql")}
     statements: dict[str, str] = {}
 
-    def include(needed: str) -> None:
+    def include(needed: str, alias: str | None = None) -> None:
         text = files[needed].read_text(encoding="utf-8")
-        if text.startswith(_USES):
+        while text.startswith(_USES):
             header, text = text.split("\n", 1)
             for used in header.removeprefix(_USES).split(","):
-                include(used.strip())
+                include(*used.strip().split(" AS "))
         statements.setdefault(needed, text)
+        if alias:
+            statements[alias] = f"SELECT * FROM {needed}\n"
 
     include(name)
-    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in statements.items())
+    tables = ",\n".join(f"{table} AS (\n{text})" for table, text in statements.items())
     return f"WITH {tables}\nSELECT * FROM {name}"

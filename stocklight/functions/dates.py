@@ -35,6 +35,11 @@ def start_of_day(day: date | None = None) -> Column:
     return (F.lit(day) if day else F.current_date()).cast("timestamp_ntz")
 
 
+def days_before(day: Column | str, as_of: date | None = None) -> Column:
+    """How many days ``day`` lies before ``as_of``, today by default."""
+    return F.datediff(start_of_day(as_of), day)
+
+
 def service_timestamp(text: Column | str) -> Column:
     """Decode the digits right after a leading ``/Date(``. An offset is ignored and a negative epoch gives null."""
     return _from_epoch_millis(F.regexp_extract(text, _LEADING_MILLIS, 1))

@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklight.functions.fiscal import FISCAL_START_MONTH, fiscal_year
+from stocklight.functions.quantities import or_zero
 
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2040, 12, 31)
 _SATURDAY = 5
 
 
-def calendar_of(days: DataFrame, fiscal_start_month: int = FISCAL_START_MONTH) -> DataFrame:
-    """Describe each ``date_short`` of ``days``, whose other columns follow. Monday is day 0 and weeks are ISO weeks."""
-    day = F.col("date_short")
-    return days.select(
+def date_dimension(
+    spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY, fiscal_start_month: int = FISCAL_START_MONTH
+) -> DataFrame:
+    """One row per day from ``first`` through ``last``. Monday is day 0 of the week, and weeks are ISO weeks."""
+    day = F.date_add(F.lit(first), F.col("id").cast("int"))
+    return spark.range((last - first).days + 1, numPartitions=1).select(
         day.cast("timestamp_ntz").alias("date"),
-        day,
+        day.alias("date_short"),
         F.year(day).alias("year"),
         F.quarter(day).alias("quarter"),
         F.month(day).alias("month"),
@@ -28,14 +31,10 @@ def calendar_of(days: DataFrame, fiscal_start_month: int = FISCAL_START_MONTH) -
         F.date_format(day, "MMMM").alias("month_name"),
         (F.weekday(day) >= _SATURDAY).cast("int").alias("is_weekend"),
         fiscal_year(day, fiscal_start_month).alias("fiscal_year"),
-        *days.drop("date_short").columns,
     )
 
 
-def date_dimension(
-    spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY, fiscal_start_month: int = FISCAL_START_MONTH
-) -> DataFrame:
-    """One row per day from ``first`` through ``last``."""
-    offsets = spark.range((last - first).days + 1, numPartitions=1)
-    days = offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_short"))
-    return calendar_of(days, fiscal_start_month)
+def with_daily_counts(calendar: DataFrame, events: DataFrame, time_column: str, name: str) -> DataFrame:
+    """Add ``name``, the number of ``events`` on each day of the calendar, so that quiet days show as 0."""
+    counts = events.groupBy(F.to_date(time_column).alias("date_short")).count()
+    return calendar.join(counts, "date_short", "left").select(*calendar.columns, or_zero("count").alias(name))

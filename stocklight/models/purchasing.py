@@ -57,6 +57,12 @@ def placed_purchase_lines(items: DataFrame, lines: DataFrame) -> DataFrame:
     return purchase_lines(lines).join(places, PURCHASE)
 
 
+def distinct_open_lines(items: DataFrame, lines: DataFrame, *item_columns: str) -> DataFrame:
+    """Each schedule line of an open item once, with its ``due_date``, ``expected_qty`` and the named item columns."""
+    line_rows = purchase_lines(lines).select(*PURCHASE, "schedule_line", "due_date", "expected_qty")
+    return line_rows.distinct().join(open_purchase_items(items).select(*PURCHASE, *item_columns).distinct(), PURCHASE)
+
+
 def purchase_supply(items: DataFrame, lines: DataFrame, as_of: date | None = None) -> DataFrame:
     """Ordered, committed and expected quantities of open purchase items per place.
 

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklight.models import inventory, mart, names, purchasing, sales
+from stocklight.models import calendar, inventory, mart, names, products, purchasing, sales
 from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources.tables import EXTRACT_DAY, ExtractFolder
 
@@ -61,3 +61,38 @@ def product_master(spark: SparkSession, folder: str, target: str | None = None)
 def hierarchy_mapping(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The level-2 codes and names of the product hierarchy file."""
     return Warehouse(spark, target).replace(names.HIERARCHY, ExtractFolder(spark, folder).hierarchy_mapping())
+
+
+def date_dimension(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The stored fiscal calendar, shown with the number of sales orders created on each day."""
+    days = Warehouse(spark, target).replace(names.CALENDAR, calendar.date_dimension(spark))
+    orders = ExtractFolder(spark, folder)["sales_orders"]
+    return calendar.with_daily_counts(days, orders, "creation_date", "order_count")
+
+
+def stock_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The stock behind the inventory position, before unlocated stock is credited or left out."""
+    return inventory.stock_by_type(ExtractFolder(spark, folder)["plant_stock"])
+
+
+def sales_item_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """The items behind the sales demand, each with what has been scheduled, confirmed and delivered."""
+    tables = ExtractFolder(spark, folder)
+    return sales.item_progress(tables["sales_order_items"], tables["sales_schedule_lines"])
+
+
+def future_order_items(spark: SparkSession, folder: str, as_of: date | None = EXTRACT_DAY) -> DataFrame:
+    """The items behind the future demand, with their order's requested date and delivery status."""
+    tables = ExtractFolder(spark, folder)
+    return sales.future_items(tables["sales_orders"], tables["sales_order_items"], as_of)
+
+
+def purchase_supply_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The schedule lines behind the purchase supply, each with its place, due day and expected quantity."""
+    tables = ExtractFolder(spark, folder)
+    return purchasing.placed_purchase_lines(tables["purchase_order_items"], tables["purchase_schedule_lines"])
+
+
+def chosen_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """The one hierarchy code that the models take for each product with sales settings."""
+    return products.chosen_hierarchy(ExtractFolder(spark, folder)["product_sales_delivery"])

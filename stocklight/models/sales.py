@@ -1,7 +1,7 @@
 """Demand from sales orders."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from stocklight.functions.codes import is_blank, is_filled
 from stocklight.functions.dates import start_of_day
 from stocklight.functions.quantities import total, total_or_zero
 from stocklight.models import PLACE
-from stocklight.operators.joins import union_by_name
+from stocklight.operators.joins import lookup, union_by_name
 from stocklight.sources.entities import SALES_ITEM, SALES_LINE, SALES_ORDER
 
 ITEM = SALES_ITEM.key_columns
@@ -49,6 +49,18 @@ def distinct_lines(
     return line_rows.distinct().join(unrejected_items(items).select(*ITEM, *item_columns).distinct(), ITEM)
 
 
+def open_lines(items: DataFrame, lines: DataFrame, *item_columns: str) -> DataFrame:
+    """The distinct lines that are still owed, with their ``open_qty`` and ``confirmed_delivery_date``."""
+    return distinct_lines(items, lines, item_columns, ["open_qty", "confirmed_delivery_date"]).where("open_qty > 0")
+
+
+def created_before(orders: DataFrame, as_of: date | None = None, within_days: int | None = None) -> DataFrame:
+    """The headers created before ``as_of`` (today by default), and at most ``within_days`` before it if given."""
+    created, end = F.col("creation_date"), start_of_day(as_of)
+    earlier = orders.where(created < end)
+    return earlier if within_days is None else earlier.where(created >= end - timedelta(days=within_days))
+
+
 def ordered_items(orders: DataFrame, items: DataFrame, *item_columns: str) -> DataFrame:
     """Each unrejected item that orders a positive ``qty`` of a material once, with its header and ``order_day``."""
     demand = (
@@ -81,23 +93,26 @@ def sales_demand(items: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def future_orders(
-    orders: DataFrame, as_of: date | None = None, open_statuses: Sequence[str] = OPEN_ORDER_STATUSES
+def item_progress(items: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows behind ``sales_demand``: each unrejected item row with the totals of its schedule lines."""
+    totals = SALES_LINE.normalize(lines).groupBy(*ITEM).agg(*[total(name).alias(name) for name in SCHEDULE_MEASURES])
+    item_rows = unrejected_items(items).select(*ITEM, *PLACE, "requested_quantity")
+    return lookup(item_rows, totals, ITEM).fillna(0, SCHEDULE_MEASURES)
+
+
+def future_items(
+    orders: DataFrame, items: DataFrame, as_of: date | None = None, open_statuses: Sequence[str] = OPEN_ORDER_STATUSES
 ) -> DataFrame:
-    """The open orders that are requested for ``as_of`` (today by default) or later."""
-    return SALES_ORDER.normalize(orders).where(
-        (F.col("requested_delivery_date") >= start_of_day(as_of))
-        & F.col("overall_total_delivery_status").isin(*open_statuses)
-    )
+    """The unrejected items of open orders that are requested for ``as_of`` (today by default) or later."""
+    wanted_on, status = F.col("requested_delivery_date"), F.col("overall_total_delivery_status")
+    headers = SALES_ORDER.normalize(orders).where((wanted_on >= start_of_day(as_of)) & status.isin(*open_statuses))
+    with_header = unrejected_items(items).join(headers, "sales_order")
+    return with_header.select(*ITEM, *PLACE, "requested_quantity", wanted_on, status)
 
 
 def future_demand(
     orders: DataFrame, items: DataFrame, as_of: date | None = None, open_statuses: Sequence[str] = OPEN_ORDER_STATUSES
 ) -> DataFrame:
-    """The quantity that the unrejected items of future orders request per place."""
-    return (
-        unrejected_items(items)
-        .join(future_orders(orders, as_of, open_statuses).select("sales_order"), "sales_order")
-        .groupBy(*PLACE)
-        .agg(total("requested_quantity").alias("future_requested_qty"))
-    )
+    """The quantity that the ``future_items`` request per place."""
+    places = future_items(orders, items, as_of, open_statuses).groupBy(*PLACE)
+    return places.agg(total("requested_quantity").alias("future_requested_qty"))

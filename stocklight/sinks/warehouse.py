@@ -7,11 +7,14 @@ it. A table has one writer at a time. Nothing is deleted: ``superseded`` lists w
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from stocklight.session import run_together
 from stocklight.storage import Folder, scratch_folder
 
 _PART_NAME = re.compile(r"(\d{10})-(full|more)-([\w.-]*)")
@@ -54,13 +57,17 @@ class Warehouse:
 
     def publish(self, name: str, writer: DataFrameWriter, label: str = "", replaces: bool = True) -> str:
         """Run a write in any file format as the next part of ``name`` and return its folder."""
+        path = self.next_folder(name, label, replaces)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        return path
+
+    def next_folder(self, name: str, label: str = "", replaces: bool = True) -> str:
+        """Where the table's next write goes. The folder of a write that stopped is never used again."""
         number = max((part.number for part in self._all_parts(name)), default=0) + 1
         part_name = f"{number:010d}-{'full' if replaces else 'more'}-{label}"
         if not _PART_NAME.fullmatch(part_name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        path = (self.root / name / part_name).path
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-        return path
+        return (self.root / name / part_name).path
 
     def read(self, name: str) -> DataFrame:
         paths = [part.folder.path for part in self.parts(name)]
@@ -69,6 +76,10 @@ class Warehouse:
         schema = self._written_schemas.get(paths[0])
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
 
+    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables by name, opened side by side."""
+        return run_together(self.spark, {name: partial(self.read, name) for name in names})
+
     def read_or_create(self, name: str, initial: DataFrame) -> DataFrame:
         """The stored table, which starts out as ``initial`` if it does not exist yet."""
         return self.read(name) if self.parts(name) else self.replace(name, initial)

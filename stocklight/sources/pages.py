@@ -25,9 +25,11 @@ FULL, DELTA = "full", "delta"
 PAGE = ["feed", "entity", "scan_id", "page_no"]
 SCAN_ORDER = ["scan_id", "page_no", "position"]
 FAILED_VERDICTS = ["http_error", "malformed", "envelope_missing"]
+# The record type for callers that only count records.
+NO_FIELDS = "struct<>"
 
 # For these entity sets a missing envelope is a failure; for the others it only ends the scan.
-_STRICT_ENTITIES = "^A_(Product|Billing)"
+STRICT_ENTITY_PREFIXES = ("A_Product", "A_Billing")
 _END_MARK = "end of the response body"
 
 
@@ -54,7 +56,7 @@ def open_responses(pages: DataFrame, record_type: str = "variant") -> DataFrame:
         .when(record_count == 0, "end")
         .when(~is_ok, "http_error")
         .when(~(F.col("is_json") & F.col("body").rlike(r"^\s*\{")), "malformed")
-        .when(F.col("entity").rlike(_STRICT_ENTITIES), "envelope_missing")
+        .when(F.col("entity").rlike(f"^({'|'.join(STRICT_ENTITY_PREFIXES)})"), "envelope_missing")
         .otherwise("treated_as_end")
     )
     return opened.withColumns({"verdict": verdict, "record_count": record_count}).drop("is_json")

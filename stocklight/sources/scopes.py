@@ -55,3 +55,6 @@ class ChangedAfter:
 
     def odata_filter(self) -> str:
         return f"{self.field} gt datetime'{as_utc(self.moment).isoformat()}'"
+
+
+Scope = InRange | OneOf | ChangedAfter

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklight.operators.columns import with_key
+from stocklight.operators.flatten import Field
 from stocklight.operators.keyed import first_per_key
 from stocklight.sources import entities
 from stocklight.sources.entities import Entity, column_name
@@ -42,6 +43,12 @@ class Extract:
             kept = first_per_key(keyed, self.entity.key, SCAN_ORDER)
         return kept.select(F.lit(self.table).alias("table_name"), "record")
 
+    def arrange(self, found: Iterable[Field]) -> list[Field]:
+        """Those of the ``found`` fields that the table keeps: the known ones in their usual order, then any others."""
+        usual = {name: position for position, name in enumerate(self.fields or self.entity.fields)}
+        kept = [field for field in found if field.name in usual or not self.fields]
+        return sorted(kept, key=lambda field: usual.get(field.name, len(usual)))
+
     def read(self, pages: DataFrame, fields: Sequence[str]) -> DataFrame:
         """Some known fields of this table's rows, straight from the pages and without storing anything."""
         needed = with_key(fields, [*self.entity.key, *([self.scope.field] if self.scope else [])])

@@ -112,7 +112,7 @@ def load_staging(
 
 def staging_summary(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     """The rows, source fields and timestamp columns of stored staging tables."""
-    stored = {name: warehouse.read(name) for name in tables}
+    stored = warehouse.read_all(tables)
     sent = {name: [field for field in rows.schema if SOURCE_FIELD in field.metadata] for name, rows in stored.items()}
     return row_counts(
         stored,
@@ -125,13 +125,10 @@ def staging_summary(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
 
 
 def _staging_table(extract: Extract, records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The known fields in their usual order, then any others; the declared columns if no field was sent at all."""
-    usual = {name: position for position, name in enumerate(extract.fields or extract.entity.fields)}
-    fields = [field for field in fields if field.name in usual or not extract.fields]
+    """One decoded, snake-case column per field; the declared columns if no field was sent at all."""
+    fields = extract.arrange(fields)
     if not fields:
         return extract.entity.conform(records.select())
-    fields.sort(key=lambda field: usual.get(field.name, len(usual)))
-
     flat = flatten(records, fields)
     decoded = decode_dates(flat, [name for name, field in zip(flat.columns, fields) if field.holds_dates])
     staged_names = distinct_names(map(column_name, flat.columns))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stocklight.operators.decoding import DURATION_SUFFIX
+from stocklight.operators.columns import drop_columns, drop_protocol_columns
+from stocklight.operators.decoding import DURATION_SUFFIX, decode_dates_by_content
 from stocklight.operators.joins import union_by_name
 from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources.entities import PRODUCT, PROFIT_CENTER, PROFIT_CENTER_TEXT, column_name
@@ -120,6 +121,16 @@ def stage_inbound_delivery(spark: SparkSession, folder: str, target: str | None
     return _stage(spark, folder, extracts.INBOUND_DELIVERIES, target)
 
 
+def stage_purchase_item(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stage the purchase order items."""
+    return _stage(spark, folder, extracts.PURCHASE_ITEMS, target)
+
+
+def stage_purchase_schedule(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stage the purchase schedule lines."""
+    return _stage(spark, folder, extracts.PURCHASE_LINES, target)
+
+
 def purchasing_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stage only the purchase items and their schedule lines, and list the rows of both."""
     wanted = [extracts.PURCHASE_ITEMS, extracts.PURCHASE_LINES]
@@ -140,20 +151,26 @@ def detail_frames_load(spark: SparkSession, folder: str) -> DataFrame:
     return details.load_details(ExtractFolder(spark, folder).pages()).summary()
 
 
+def cleaned_detail(spark: SparkSession, folder: str, name: str = "Product") -> DataFrame:
+    """One detail data set with the cleaning of a staging table: dates decoded by content, protocol fields dropped."""
+    detail = details.load_detail(ExtractFolder(spark, folder).pages(), name)
+    return decode_dates_by_content(drop_protocol_columns(detail))
+
+
 def billing_header_detail(
     spark: SparkSession, folder: str, unneeded: Iterable[str] = details.UNNEEDED_HEADER_FIELDS
 ) -> DataFrame:
     """Billing headers with dates decoded by column name and creation date and time combined."""
-    headers = details.billing_detail(ExtractFolder(spark, folder).pages(), "BillingHeader", unneeded)
-    return _as_report(headers, _BILLING_HEADER_COLUMNS)
+    headers = details.load_detail(ExtractFolder(spark, folder).pages(), "BillingHeader")
+    return _as_report(drop_columns(drop_protocol_columns(headers), unneeded), _BILLING_HEADER_COLUMNS)
 
 
 def billing_item_detail(
     spark: SparkSession, folder: str, unneeded: Iterable[str] = details.UNNEEDED_ITEM_FIELDS
 ) -> DataFrame:
     """Billing items, one per key, with creation date and time combined."""
-    items = details.billing_detail(ExtractFolder(spark, folder).pages(), "BillingItem", unneeded)
-    return _as_report(items, _BILLING_ITEM_COLUMNS)
+    items = details.load_detail(ExtractFolder(spark, folder).pages(), "BillingItem")
+    return _as_report(drop_columns(drop_protocol_columns(items), unneeded), _BILLING_ITEM_COLUMNS)
 
 
 def profit_center_names(spark: SparkSession, folder: str) -> DataFrame:
