@@ -4,9 +4,10 @@ Which fields exist, and of what type, is found by one aggregation over all recor
 that occurs in a single record still gets its column.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from stocklight.storage import Intermediate
 
 # Joins the steps of a path. Unlike a dot, it does not occur inside field names.
 PATH_SEPARATOR = "\x1f"
+MAX_FIELDS = 100_000
 _USUAL_DEPTH = 3
 
 
@@ -65,38 +67,35 @@ def members(records: DataFrame, keys: Sequence[str], depth: int, keep_protocol:
     return rows.withColumn("kind", kind).select(*keys, "path", "kind", text.alias("text"))
 
 
-def count_leaves(records: DataFrame, keys: Sequence[str], keep_protocol: bool = True) -> DataFrame:
-    """Per ``keys``, ``path`` and ``kind``: how many ``values`` there are and how many are ``date_like``.
-
-    Objects are opened to any depth; records that are nested unusually deeply cost further passes.
-    """
-    depth = _USUAL_DEPTH
-    while True:
-        counts = Intermediate(
-            members(records, keys, depth, keep_protocol)
-            .groupBy(*keys, "path", "kind")
-            .agg(F.count("*").alias("values"), F.count_if(F.col("text").startswith(DATE_PREFIX)).alias("date_like")),
-            unopened=F.count_if(F.col("kind") == "OBJECT"),
-        )
-        if not counts.metrics["unopened"]:
-            return counts.frame
-        counts.discard()
-        depth *= 2
+def count_leaves(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``, ``path`` and ``kind``: how many ``values`` there are and how many are ``date_like``."""
+    for counts in _ever_deeper_counts(records, keys, keep_protocol=True):
+        stored = Intermediate(counts, unopened=F.count_if(F.col("kind") == "OBJECT"))
+        if not stored.metrics["unopened"]:
+            break
+        stored.discard()
+    return stored.frame
 
 
 def discover_fields(records: DataFrame, key: str, keep_protocol: bool = True) -> dict[str, list[Field]]:
     """The fields of the records under each value of ``key``. Only these schemas leave the executors."""
-    kinds: dict[tuple[str, str], Counter] = defaultdict(Counter)
-    date_like: Counter = Counter()
-    for group, path, kind, values, dates in count_leaves(records, [key], keep_protocol).collect():
-        kinds[group, path][kind] = values
-        date_like[group, path] += dates
+    for counts in _ever_deeper_counts(records, [key], keep_protocol):
+        leaves = counts.limit(MAX_FIELDS + 1).collect()
+        if len(leaves) > MAX_FIELDS:
+            raise ValueError(f"The records have over {MAX_FIELDS} fields, which is more than tables can hold.")
+        if all(leaf.kind != "OBJECT" for leaf in leaves):
+            break
 
     fields = defaultdict(list)
-    for (group, path), counts in sorted(kinds.items()):
-        del counts["VOID"]
-        holds_dates = is_mostly_dates(date_like[group, path], counts.total())
-        fields[group].append(Field(tuple(path.split(PATH_SEPARATOR)), _common_type(set(counts)), holds_dates, not counts))
+    for (group, path), kinds in groupby(sorted(leaves), key=lambda leaf: (leaf[key], leaf.path)):
+        filled = [leaf for leaf in kinds if leaf.kind != "VOID"]
+        field = Field(
+            path=tuple(path.split(PATH_SEPARATOR)),
+            data_type=_common_type({leaf.kind for leaf in filled}),
+            holds_dates=is_mostly_dates(sum(leaf.date_like for leaf in filled), sum(leaf.values for leaf in filled)),
+            always_null=not filled,
+        )
+        fields[group].append(field)
     return dict(fields)
 
 
@@ -105,6 +104,18 @@ def flatten(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return records.select(*[field.value() for field in fields]).toDF(*distinct_names(field.name for field in fields))
 
 
+def _ever_deeper_counts(records: DataFrame, keys: Sequence[str], keep_protocol: bool) -> Iterator[DataFrame]:
+    """Counts of the ``members`` at the usual depth, then at twice that and so on, for as long as objects are left."""
+    depth = _USUAL_DEPTH
+    while True:
+        yield (
+            members(records, keys, depth, keep_protocol)
+            .groupBy(*keys, "path", "kind")
+            .agg(F.count("*").alias("values"), F.count_if(F.col("text").startswith(DATE_PREFIX)).alias("date_like"))
+        )
+        depth *= 2
+
+
 def _common_type(kinds: set[str]) -> str:
     if kinds == {"BOOLEAN"}:
         return "boolean"

@@ -16,6 +16,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -28,6 +31,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def single_machine_settings(memory_gb: int, partitions: int) -> dict[str, str]:
+    """Settings for a ``local[n]`` session, with a JVM that is tuned for throughput rather than short pauses."""
+    jvm = f"-Xms{max(memory_gb // 2, 1)}g -XX:MetaspaceSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    return {
+        "spark.driver.memory": f"{memory_gb}g",
+        "spark.driver.defaultJavaOptions": jvm,
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+
+
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark jobs at once, so that small ones fill the gaps that large ones leave.
 

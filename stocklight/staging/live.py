@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources import entities
-from stocklight.sources.keyset import Key, ranges_between, ranges_per_value
+from stocklight.sources.keyset import Key, even_borders, ranges_between, ranges_per_value
 from stocklight.sources.pages import DELTA
 from stocklight.sources.scopes import ChangedAfter, OneOf
 from stocklight.sources.service import Scan, Transport, pull_pages
@@ -41,6 +41,15 @@ def plan_scans(extracts: Sequence[Extract], borders: Mapping[str, Sequence[Key]]
     return scans
 
 
+def borders_from_last_load(warehouse: Warehouse, extracts: Sequence[Extract], ranges: int) -> dict[str, list[Key]]:
+    """Borders that cut each entity set into about ``ranges`` equal parts, where it has been staged before."""
+    return {
+        e.entity.name: even_borders(e.entity.conform(warehouse.read(e.table)), e.entity.key_columns, ranges)
+        for e in extracts
+        if warehouse.parts(e.table)
+    }
+
+
 def land_full_extract(
     transport: Transport,
     warehouse: Warehouse,
@@ -49,7 +58,7 @@ def land_full_extract(
 ) -> DataFrame:
     """Replace ``LANDED_PAGES`` with a new full extract. If any request fails for good, the old pages stay.
 
-    ``borders`` maps an entity set's name to the keys at which it is split among tasks; see ``even_borders``.
+    ``borders`` maps an entity set's name to the keys at which it is split among tasks.
     """
     return warehouse.replace(LANDED_PAGES, pull_pages(warehouse.spark, transport, plan_scans(extracts, borders or {})))
 

@@ -3,7 +3,7 @@
 Tables are stored under ``target`` (a new scratch folder by default), and results are read back from there.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -158,7 +158,7 @@ def cleaned_detail(spark: SparkSession, folder: str, name: str = "Product") -> D
 
 
 def billing_header_detail(
-    spark: SparkSession, folder: str, unneeded: Iterable[str] = details.UNNEEDED_HEADER_FIELDS
+    spark: SparkSession, folder: str, unneeded: Sequence[str] = details.UNNEEDED_HEADER_FIELDS
 ) -> DataFrame:
     """Billing headers with dates decoded by column name and creation date and time combined."""
     headers = details.load_detail(ExtractFolder(spark, folder).pages(), "BillingHeader")
@@ -166,7 +166,7 @@ def billing_header_detail(
 
 
 def billing_item_detail(
-    spark: SparkSession, folder: str, unneeded: Iterable[str] = details.UNNEEDED_ITEM_FIELDS
+    spark: SparkSession, folder: str, unneeded: Sequence[str] = details.UNNEEDED_ITEM_FIELDS
 ) -> DataFrame:
     """Billing items, one per key, with creation date and time combined."""
     items = details.load_detail(ExtractFolder(spark, folder).pages(), "BillingItem")

@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from stocklight.session import build_session
+from stocklight.session import build_session, single_machine_settings
 from stocklight.sinks.warehouse import Warehouse
+from tests.awkward import write_awkward_extract
 
 REPOSITORY = Path(__file__).resolve().parents[1]
 
@@ -13,14 +14,12 @@ REPOSITORY = Path(__file__).resolve().parents[1]
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
         "spark.executorEnv.PYTHONPATH": str(REPOSITORY),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", single_machine_settings(memory_gb=6, partitions=8) | settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -40,6 +39,13 @@ def extract(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_extract(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_extract(folder, seed=1)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
