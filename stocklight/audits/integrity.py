@@ -37,7 +37,7 @@ STAGED_LINKS = (
 def key_uniqueness(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per table: its rows, those with a null in the key, and its distinct, repeated and conflicting keys.
 
-    Rows of a key conflict if their other columns differ. That is judged by a 64-bit fingerprint, so the one large
+    Rows of a key conflict if their other columns differ. That is told by a 64-bit fingerprint, so the one large
     shuffle carries keys and never whole rows.
     """
 

@@ -146,6 +146,13 @@ def unstocked_demand_supply(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def audit_unit_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart rows whose availability deducts demand that was ordered in another unit than the stock is kept in."""
+    tables = ExtractFolder(spark, folder)
+    items, lines = tables["sales_order_items"], tables["sales_schedule_lines"]
+    return stock.unit_mismatches(inventory_position(tables["plant_stock"]), items, lines)
+
+
 def stock_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What appeared, vanished or changed between the staged stock and its fresh readings."""
     tables = ExtractFolder(spark, folder)

@@ -1,4 +1,4 @@
-"""Stock that the inventory model moves, rounds or leaves out, and stock that disagrees with other sources."""
+"""Stock that the inventory model moves or leaves out, and stock that disagrees with other sources."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from stocklight.models.inventory import (
     with_inbound_target,
 )
 from stocklight.models.purchasing import IN_TRANSIT, PURCHASE, delivery_items
-from stocklight.models.sales import OPEN_QUANTITY
+from stocklight.models.sales import OPEN_QUANTITY, placed_lines
 from stocklight.operators.joins import lookup, union_by_name
 from stocklight.sources.entities import STOCK
 
@@ -82,6 +82,28 @@ def unstocked_demand_supply(stock: DataFrame, demand: DataFrame, supply: DataFra
     return lookup(unstocked, in_plant, MATERIAL_PLANT).select(*PLACE, "open_qty", "supply_qty", reason.alias("reason"))
 
 
+def unit_mismatches(inventory: DataFrame, items: DataFrame, lines: DataFrame) -> DataFrame:
+    """Mart rows from whose stock open demand in another unit is deducted, with that ``foreign_open_qty``.
+
+    The mart attaches demand by place alone and converts nothing, so these rows mix units. Repeated rows count each
+    time, as they do there.
+    """
+    order_unit, open_qty = F.col("requested_quantity_unit"), F.col("open_qty")
+    demand = (
+        placed_lines(items, lines, "requested_quantity_unit")
+        .where(F.col(OPEN_QUANTITY) != 0)
+        .groupBy(*PLACE, order_unit)
+        .agg(total(F.col(OPEN_QUANTITY) * F.col("item_copies")).alias("open_qty"))
+    )
+    foreign = F.when(~order_unit.eqNullSafe(F.col("material_base_unit")), open_qty)
+    return (
+        inventory.join(demand, PLACE)
+        .groupBy(*PLACE, "material_base_unit")
+        .agg(total(open_qty).alias("open_qty"), total(foreign).alias("foreign_open_qty"))
+        .where(F.col("foreign_open_qty") != 0)
+    )
+
+
 def snapshot_diff(stock: DataFrame, readings: DataFrame) -> DataFrame:
     """What was added, removed or changed in the materials and plants that ``readings`` cover."""
     keys = [*PLACE, "inventory_stock_type", "material_base_unit"]

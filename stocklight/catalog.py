@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("staging", "models", "plans", "sinks", "audits", "planning", "reports", "learning")
+PACKAGES = ("sources", "staging", "models", "plans", "sinks", "audits", "planning", "reports", "learning")
 
 
 def queries_of(package: str) -> dict[str, Callable[..., DataFrame]]:

@@ -2,16 +2,16 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklight.functions.quantities import or_zero
 from stocklight.models.purchasing import PURCHASE, purchase_timing
 from stocklight.operators.joins import union_by_name
-from stocklight.storage import Intermediate
+from stocklight.storage import materialize
 
 FEATURES = ["supplier", "plant", "planned_delivery_duration_in_days", "due_month"]
 # Hashing fixes the model's size and lets it score suppliers and plants that it has never seen.
@@ -28,32 +28,25 @@ def delivery_outcomes(items: DataFrame, lines: DataFrame, deliveries: DataFrame)
     return timing.withColumns({"due_month": F.month("due_date"), "is_late": F.col("receipt_date") > F.col("due_date")})
 
 
-def train_risk_model(outcomes: DataFrame, cutoff: date) -> tuple[PipelineModel, float | None]:
+def train_risk_model(outcomes: DataFrame, cutoff: date) -> tuple[LogisticRegressionModel, float | None]:
     """Fit on the items due and received before ``cutoff``; return the model and their share of late ones.
 
     Items with equal features and outcome become one weighted row, so the iterations never touch the items.
     """
     known = outcomes.where((F.col("due_date") < cutoff) & (F.col("receipt_date") < cutoff))
-    cells = Intermediate(
-        known.groupBy(*FEATURES, F.col("is_late").cast("int").alias("label")).agg(F.count("*").alias("items")),
-        items=F.sum("items"),
-        late=F.sum(F.col("items") * F.col("label")),
-    )
-    items = cells.metrics["items"] or 0
+    cells = materialize(known.groupBy(*FEATURES, F.col("is_late").cast("int").alias("label")).count())
+    items, late = cells.agg(or_zero(F.sum("count")), F.sum(F.col("count") * F.col("label"))).first()
     # One imagined item of each outcome keeps the fit defined when history is empty or one-sided.
-    smoothing = outcomes.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "1L AS items")
-    stages = [
-        FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, numFeatures=HASHED_FEATURES, outputCol="features"),
-        LogisticRegression(weightCol="items", regParam=PRIOR_STRENGTH / (items + 2), standardization=False, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(union_by_name([cells.frame, smoothing]))
-    return model, cells.metrics["late"] / items if items else None
+    smoothing = outcomes.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "1L AS count")
+    penalty = PRIOR_STRENGTH / (items + 2)
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
+    return regression.fit(_with_features(union_by_name([cells, smoothing]))), late / items if items else None
 
 
-def score_risk(model: PipelineModel, outcomes: DataFrame, cutoff: date) -> DataFrame:
+def score_risk(model: LogisticRegressionModel, outcomes: DataFrame, cutoff: date) -> DataFrame:
     """The ``late_probability`` of each item due on ``cutoff`` or later."""
     probability = F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS)
-    scored = model.transform(outcomes.where(F.col("due_date") >= cutoff))
+    scored = model.transform(_with_features(outcomes.where(F.col("due_date") >= cutoff)))
     return scored.select(*PURCHASE, "due_date", "is_late", probability.alias("late_probability"))
 
 
@@ -65,3 +58,8 @@ def risk_errors(scores: DataFrame, late_share: float | None) -> DataFrame:
         F.avg((F.col("late_probability") - outcome) ** 2).alias("model_error"),
         F.avg((F.lit(late_share) - outcome) ** 2).alias("baseline_error"),
     )
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, numFeatures=HASHED_FEATURES)
+    return hasher.setOutputCol("features").transform(rows)

@@ -8,7 +8,7 @@ import logging
 import uuid
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +45,7 @@ def late_delivery_risk(
     model, late_share = delivery_risk.train_risk_model(outcomes, cutoff)
     model_path = (warehouse.root / "MODEL_LateDelivery" / uuid.uuid4().hex).path
     model.save(model_path)
-    scores = delivery_risk.score_risk(PipelineModel.load(model_path), outcomes, cutoff)
+    scores = delivery_risk.score_risk(LogisticRegressionModel.load(model_path), outcomes, cutoff)
     stored = warehouse.replace("ML_LateDelivery", scores)
     errors = delivery_risk.risk_errors(stored, late_share)
     _report(warehouse, "LateDelivery", errors.withColumn("model_path", F.lit(model_path)))

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklight.functions.dates import days_before
+from stocklight.functions.quantities import or_zero
 from stocklight.models.sales import created_before, ordered_items
-from stocklight.storage import Intermediate
+from stocklight.storage import materialize
 
 SEGMENTS = 5
 MEASURES = ("item_count", "mean_qty", "idle_days")
@@ -56,18 +57,14 @@ def segment_summary(segmented: DataFrame) -> DataFrame:
 
 
 def _standardize(profiles: DataFrame) -> DataFrame:
-    logs = {name: F.log1p(name).cast(_EXACT) for name in MEASURES}
-    stored = Intermediate(
-        profiles,
-        **{f"mean_{name}": F.avg(log) for name, log in logs.items()},
-        **{f"square_{name}": F.avg(log * log) for name, log in logs.items()},
-    )
+    stored = materialize(profiles)
+    logs = [F.log1p(name).cast(_EXACT) for name in MEASURES]
+    moments = stored.agg(*[F.struct(or_zero(F.avg(log)), or_zero(F.avg(log * log))) for log in logs]).first()
     scores = {}
-    for name, axis in zip(MEASURES, _AXES):
-        mean = stored.metrics[f"mean_{name}"] or 0
-        variance = float((stored.metrics[f"square_{name}"] or 0) - mean * mean)
+    for name, axis, (mean, mean_square) in zip(MEASURES, _AXES, moments):
+        variance = float(mean_square - mean * mean)
         scores[axis] = (F.log1p(name) - float(mean)) / variance**0.5 if variance > 0 else F.lit(0.0)
-    return stored.frame.withColumns(scores)
+    return stored.withColumns(scores)
 
 
 def _group_sums(points: DataFrame, keys: list[Column]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

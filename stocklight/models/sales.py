@@ -32,12 +32,12 @@ def unrejected_items(items: DataFrame) -> DataFrame:
     return kept.withColumnRenamed("production_plant", "plant")
 
 
-def placed_lines(items: DataFrame, lines: DataFrame) -> DataFrame:
+def placed_lines(items: DataFrame, lines: DataFrame, *item_columns: str) -> DataFrame:
     """Every schedule line row of an unrejected item, at the item's place and with the number of ``item_copies``.
 
     Copies of an item are counted rather than joined, so repeats on both sides cannot multiply the rows.
     """
-    places = unrejected_items(items).groupBy(*ITEM, *PLACE).agg(F.count("*").alias("item_copies"))
+    places = unrejected_items(items).groupBy(*ITEM, *PLACE, *item_columns).agg(F.count("*").alias("item_copies"))
     return SALES_LINE.normalize(lines).join(places, ITEM)
 
 
@@ -61,15 +61,15 @@ def created_before(orders: DataFrame, as_of: date | None = None, within_days: in
     return earlier if within_days is None else earlier.where(created >= end - timedelta(days=within_days))
 
 
-def ordered_items(orders: DataFrame, items: DataFrame, *item_columns: str) -> DataFrame:
-    """Each unrejected item that orders a positive ``qty`` of a material once, with its header and ``order_day``."""
-    demand = (
-        unrejected_items(items)
-        .select(*ITEM, "material", F.col("requested_quantity").alias("qty"), *item_columns)
-        .where(is_filled("material") & (F.col("qty") > 0))
-    )
+def ordered_items(orders: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
+    """Each unrejected item that orders a positive ``qty`` of a material once, with its header's ``order_day``.
+
+    ``columns`` names further columns of the item or the header.
+    """
+    demand = unrejected_items(items).withColumnRenamed("requested_quantity", "qty")
     headers = SALES_ORDER.normalize(orders).withColumn("order_day", F.to_date("creation_date"))
-    return demand.distinct().join(headers, "sales_order")
+    dated = lookup(demand.where(is_filled("material") & (F.col("qty") > 0)), headers, ["sales_order"], "inner")
+    return dated.select(*ITEM, "material", "qty", "order_day", *columns).distinct()
 
 
 def sales_demand(items: DataFrame, lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stocklight.functions.dates import DATE_PREFIX
 from stocklight.operators.columns import distinct_names, is_protocol_name
 from stocklight.operators.decoding import is_mostly_dates
-from stocklight.storage import Intermediate
+from stocklight.storage import materialize
 
 # Joins the steps of a path. Unlike a dot, it does not occur inside field names.
 PATH_SEPARATOR = "\x1f"
@@ -70,11 +70,10 @@ def members(records: DataFrame, keys: Sequence[str], depth: int, keep_protocol:
 def count_leaves(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per ``keys``, ``path`` and ``kind``: how many ``values`` there are and how many are ``date_like``."""
     for counts in _ever_deeper_counts(records, keys, keep_protocol=True):
-        stored = Intermediate(counts, unopened=F.count_if(F.col("kind") == "OBJECT"))
-        if not stored.metrics["unopened"]:
+        stored = materialize(counts)
+        if stored.where(F.col("kind") == "OBJECT").isEmpty():
             break
-        stored.discard()
-    return stored.frame
+    return stored
 
 
 def discover_fields(records: DataFrame, key: str, keep_protocol: bool = True) -> dict[str, list[Field]]:

@@ -27,13 +27,11 @@ def trace_roots(nodes: DataFrame, subtree_sums: Sequence[str] = ()) -> DataFrame
         is_root.alias("finished"),
         *subtree_sums,
     )
-    climbing = F.count_if(~F.col("finished"))
-    state = Intermediate(start, climbing=climbing)
-    while state.metrics["climbing"]:
-        previous, state = state, Intermediate(_double_reach(state.frame, subtree_sums), climbing=climbing)
+    state, climbed_before = Intermediate(start), None
+    while (climbing := state.frame.where(~F.col("finished")).count()) not in (0, climbed_before):
+        previous, state = state, Intermediate(_double_reach(state.frame, subtree_sums))
         previous.discard()
-        if state.metrics == previous.metrics:
-            break
+        climbed_before = climbing
     results = {"root": "ancestor", "depth": "depth", **{name: name for name in subtree_sums}}
     return state.frame.select(
         "node", *[F.when(F.col("finished"), F.col(source)).alias(name) for name, source in results.items()]
@@ -43,20 +41,20 @@ def trace_roots(nodes: DataFrame, subtree_sums: Sequence[str] = ()) -> DataFrame
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the ends of undirected ``links`` (two columns): each ``node`` with the smallest ``component`` member.
 
-    Every node hooks onto its smallest smaller neighbour, the resulting trees contract into their roots, and the
+    Every node hooks onto its smallest smaller neighbour, the resulting trees collapse into their roots, and the
     links between trees go into the next pass. Neighbours are only ever aggregated, so a hub costs no more than its
     links. Links of a node with itself are ignored.
     """
     edges = _distinct_edges(links)
     levels = []
-    while edges.metrics["rows"]:
+    while not edges.frame.isEmpty():
         hooks = union_by_name(
             [edges.frame.selectExpr("high AS node", "low AS parent"), edges.frame.selectExpr("low AS node")]
         )
         roots = trace_roots(hooks.groupBy("node").agg(F.min("parent").alias("parent"))).select("node", "root")
         levels.append(roots)
-        contracted = edges.frame.join(roots.toDF("low", "low_root"), "low").join(roots.toDF("high", "high_root"), "high")
-        previous, edges = edges, _distinct_edges(contracted.select("low_root", "high_root"))
+        collapsed = edges.frame.join(roots.toDF("low", "one"), "low").join(roots.toDF("high", "other"), "high")
+        previous, edges = edges, _distinct_edges(collapsed.select("one", "other"))
         previous.discard()
 
     labels = levels.pop() if levels else edges.frame.toDF("node", "root")
@@ -84,4 +82,4 @@ def _double_reach(state: DataFrame, sums: Sequence[str]) -> DataFrame:
 def _distinct_edges(links: DataFrame) -> Intermediate:
     one, other = map(F.col, links.columns)
     edges = links.where(one != other).select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
-    return Intermediate(edges.distinct(), rows=F.count("*"))
+    return Intermediate(edges.distinct())

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklight.storage import Intermediate
+from stocklight.storage import materialize
 
+MAX_LISTED_IDS = 1_000
 MAX_BROADCAST_IDS = 4_000_000
 
 
@@ -23,16 +24,19 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return facts.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def without_ids(frame: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """Drop the rows named by ``ids``, a single integer column, leaving wide rows unshuffled where possible.
+def without_ids(
+    frame: DataFrame, ids: DataFrame, max_listed: int = MAX_LISTED_IDS, max_broadcast: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """Drop the rows named by ``ids``, one integer column without nulls, leaving wide rows unshuffled if possible.
 
-    The ids are counted first and broadcast only up to ``max_broadcast``; beyond that the join is a shuffle.
+    Up to ``max_listed`` ids become a filter, and up to ``max_broadcast`` are broadcast. More need a shuffle.
     """
-    stored = Intermediate(ids, rows=F.count("*"))
-    if not stored.metrics["rows"]:
-        return frame
-    small = stored.metrics["rows"] <= max_broadcast
-    return frame.join(stored.frame.hint("broadcast" if small else "merge"), ids.columns, "left_anti")
+    [name] = ids.columns
+    listed = [str(row[name]) for row in ids.take(max_listed + 1)]
+    if len(listed) <= max_listed:
+        return frame.where(f"{name} NOT IN ({', '.join(listed)})") if listed else frame
+    stored = materialize(ids)
+    return frame.join(stored.hint("broadcast" if stored.count() <= max_broadcast else "merge"), name, "left_anti")
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stocklight.operators.columns import column
 from stocklight.operators.joins import lookup
+from stocklight.storage import materialize
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -28,6 +29,23 @@ def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return frame.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def page_after(frame: DataFrame, keys: Sequence[str], cursor: Sequence[str], size: int) -> DataFrame:
+    """The first ``size`` distinct rows whose ``keys`` lie after ``cursor``, numbered from 1 in ``row_no``.
+
+    An empty cursor gives the first page. One top-n pass without a shuffle normally finds enough keys; only if
+    repeats crowd them out is the rest of the table deduplicated.
+    """
+    is_after = F.lit(not cursor)
+    for key, value in reversed(list(zip(keys, cursor))):
+        is_after = (F.col(key) > value) | ((F.col(key) == value) & is_after)
+    rest = frame.where(is_after)
+    head = materialize(rest.orderBy(*keys).limit(2 * size))
+    rows, distinct_keys = head.agg(F.count("*"), F.count_distinct(F.struct(*keys))).first()
+    candidates = head if rows < 2 * size or distinct_keys > size else rest
+    page = candidates.distinct().orderBy(*keys).limit(size)
+    return page.select(F.row_number().over(Window.orderBy(*keys)).alias("row_no"), "*")
+
+
 def replace_groups(current: DataFrame, replacements: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Swap all rows of each key that occurs in ``replacements`` for the rows given there."""
     return lookup(current, replacements.select(*keys).distinct(), keys, "left_anti").unionByName(replacements)

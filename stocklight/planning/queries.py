@@ -77,6 +77,18 @@ def reorder_points(spark: SparkSession, folder: str, as_of: date | None = EXTRAC
     return replenishment.reorder_points(orders, items, tables["purchase_order_items"], as_of)
 
 
+def surplus_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Open purchase lines beyond what free stock leaves of the open demand, which buyers could defer."""
+    tables = ExtractFolder(spark, folder)
+    return replenishment.surplus_purchases(
+        tables["plant_stock"],
+        tables["sales_order_items"],
+        tables["sales_schedule_lines"],
+        tables["purchase_order_items"],
+        tables["purchase_schedule_lines"],
+    )
+
+
 def purchase_net_of_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """What is still to come on each open purchase item, after the receipts that the mart does not deduct."""
     tables = ExtractFolder(spark, folder)

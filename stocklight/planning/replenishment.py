@@ -16,11 +16,13 @@ from stocklight.models.purchasing import (
     PURCHASE,
     RECEIVED,
     delivery_items,
+    distinct_open_lines,
     open_purchase_items,
     purchase_lines,
 )
-from stocklight.models.sales import created_before, ordered_items
-from stocklight.operators.joins import union_by_name
+from stocklight.models.sales import created_before, open_lines, ordered_items
+from stocklight.operators.joins import lookup, union_by_name
+from stocklight.operators.running import running_sum
 from stocklight.sources.entities import PURCHASE_ITEM
 
 RECENT_DAYS = 90
@@ -85,6 +87,32 @@ def reorder_points(
     )
 
 
+def surplus_purchases(
+    stock: DataFrame, items: DataFrame, lines: DataFrame, purchase_items: DataFrame, schedule: DataFrame
+) -> DataFrame:
+    """The open purchase lines that no open sales line needs, with their ``surplus_qty``: candidates to defer.
+
+    Per material and plant, free stock serves the open demand first and purchases follow in order of their due day.
+    """
+    demand = open_lines(items, lines, *MATERIAL_PLANT).select(*MATERIAL_PLANT, "open_qty")
+    gaps = (
+        union_by_name([demand, located_stock(stock, MATERIAL_PLANT)])
+        .groupBy(*MATERIAL_PLANT)
+        .agg((total_or_zero("open_qty") - at_least_zero(F.max("free_stock"))).alias("uncovered_qty"))
+        .where(F.col("uncovered_qty") > 0)
+    )
+    expected, line = F.col("expected_qty"), [*PURCHASE, "schedule_line"]
+    incoming = distinct_open_lines(purchase_items, schedule, *MATERIAL_PLANT)
+    incoming = incoming.where(is_filled(*MATERIAL_PLANT) & (expected > 0))
+    queued = running_sum(incoming, MATERIAL_PLANT, [F.asc_nulls_last("due_date"), *line], "expected_qty", "so_far")
+    surplus = F.least(expected, F.col("so_far") - or_zero("uncovered_qty"))
+    return (
+        lookup(queued, gaps, MATERIAL_PLANT)
+        .select(*line, *MATERIAL_PLANT, "due_date", expected, surplus.cast(TOTAL).alias("surplus_qty"))
+        .where(F.col("surplus_qty") > 0)
+    )
+
+
 def net_of_receipts(items: DataFrame, lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each open purchase item with what is scheduled, received, in transit, outstanding and not even announced."""
     scheduled = purchase_lines(lines).select(*PURCHASE, "schedule_line", "expected_qty").distinct()

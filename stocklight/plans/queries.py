@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stocklight.models.mart import mart_of
 from stocklight.models.names import MART
 from stocklight.plans.build import ALL_MODELS, build_from_pages, build_models, build_summary
-from stocklight.plans.refresh import refresh_mart
+from stocklight.plans.refresh import ChangedMaterials, refresh_mart
+from stocklight.session import run_together
 from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources.tables import EXTRACT_DAY, ExtractFolder
 
@@ -45,5 +46,8 @@ def availability_incremental_refresh(
 ) -> DataFrame:
     """Refresh the stored mart, building it first if need be, for the materials whose stock or product changed."""
     tables, warehouse = ExtractFolder(spark, folder), Warehouse(spark, target)
-    stored = warehouse.read_or_create(MART, mart_of(tables, as_of))
-    return warehouse.replace(MART, refresh_mart(stored, tables, tables.pages(), as_of))
+    inputs = {
+        "mart": lambda: warehouse.read_or_create(MART, mart_of(tables, as_of)),
+        "changed": lambda: ChangedMaterials(tables, tables.pages()),
+    }
+    return warehouse.replace(MART, refresh_mart(**run_together(spark, inputs), as_of=as_of))

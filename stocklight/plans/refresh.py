@@ -1,57 +1,79 @@
 """Bringing the stored mart up to date for only the materials that the change feed names."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklight.models.mart import mart_of
-from stocklight.operators.joins import union_by_name
+from stocklight.operators.joins import lookup
+from stocklight.operators.keyed import replace_groups
+from stocklight.session import run_together
 from stocklight.sources.entities import PRODUCT
 from stocklight.sources.pages import DELTA, read_entity
 from stocklight.sources.tables import StagedTables
 from stocklight.staging.changes import newest_stock_readings, replace_stock, upsert_products
 from stocklight.storage import materialize
 
+# The column that names the material, in each input of the mart that has one.
+_MATERIAL_COLUMNS = {
+    "products": "product",
+    "product_descriptions": "product",
+    "product_sales_delivery": "product",
+    "plant_stock": "material",
+    "sales_order_items": "material",
+    "purchase_order_items": "material",
+}
+
 
 class ChangedMaterials(StagedTables):
-    """The staged tables after the changes, cut down to the materials that a change names.
+    """The staged tables after the changes in ``pages``, cut down to the materials that a change names.
 
-    Every mart row depends on one material alone, so the mart of these tables is exactly the rows to replace.
-    Headers and schedule lines name no material; the joins to their items cut them down.
+    Every mart row depends on one material alone, so the mart of these tables is exactly the rows to replace. The
+    cut-down tables are stored: knowing that they are small, Spark joins schedule lines to them without a shuffle.
     """
 
     def __init__(self, staged: StagedTables, pages: DataFrame):
         self._staged = staged
-        self._readings = newest_stock_readings(pages)
-        self._product_changes = materialize(read_entity(pages, DELTA, PRODUCT))
-        named = union_by_name(
-            [self._readings.select("material"), self._product_changes.selectExpr("product AS material")]
-        )
-        self.materials = materialize(named.select(F.rtrim("material").alias("changed_material")).distinct())
+        feed = {
+            "stock": lambda: materialize(newest_stock_readings(pages)),
+            "products": lambda: materialize(read_entity(pages, DELTA, PRODUCT)),
+        }
+        self._readings, self._product_changes = run_together(pages.sparkSession, feed).values()
+        named = self._readings.select(F.rtrim("material")).union(self._product_changes.select(F.rtrim("product")))
+        self._materials = materialize(named.toDF("_changed").dropna().distinct())
+        cuts = {name: partial(self._cut_down, name) for name in _MATERIAL_COLUMNS}
+        self._tables = run_together(pages.sparkSession, cuts)
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self._staged[name]
-        for material in {"material", "product"} & set(rows.columns):
-            rows = rows.join(self.materials, F.rtrim(material) == F.col("changed_material"), "left_semi")
-        if name == "plant_stock":
-            return replace_stock(rows, self._readings).drop("origin")
-        if name == "products":
-            changed = self._product_changes.select("product").distinct()
-            winners = upsert_products(rows.join(changed, "product", "left_semi"), self._product_changes)
-            return union_by_name([rows.join(changed, "product", "left_anti"), winners.drop("action")])
-        return rows
+        return self._tables[name] if name in self._tables else self._staged[name]
 
     def hierarchy_mapping(self) -> DataFrame:
         return self._staged.hierarchy_mapping()
 
+    def untouched(self, mart: DataFrame) -> DataFrame:
+        """The rows of the materials that no change names."""
+        return self._match(mart, "material", "left_anti")
+
+    def _cut_down(self, name: str) -> DataFrame:
+        rows = self._match(self._staged[name], _MATERIAL_COLUMNS[name], "left_semi")
+        if name == "plant_stock":
+            rows = replace_stock(rows, self._readings).drop("origin")
+        elif name == "products":
+            named_rows = lookup(rows, self._product_changes.select("product").distinct(), ["product"], "left_semi")
+            rows = replace_groups(rows, upsert_products(named_rows, self._product_changes).drop("action"), ["product"])
+        return materialize(rows)
+
+    def _match(self, rows: DataFrame, material: str, how: str) -> DataFrame:
+        keyed = rows.withColumn("_changed", F.rtrim(material))
+        return lookup(keyed, self._materials, ["_changed"], how).drop("_changed")
+
 
-def refresh_mart(mart: DataFrame, staged: StagedTables, pages: DataFrame, as_of: date | None = None) -> DataFrame:
-    """``mart`` with the rows of changed materials computed anew and marked as ``refreshed``.
+def refresh_mart(mart: DataFrame, changed: ChangedMaterials, as_of: date | None = None) -> DataFrame:
+    """``mart`` with the rows of the ``changed`` materials computed anew and marked as ``refreshed``.
 
-    ``staged`` and ``as_of`` are those that ``mart`` was built from. Locations can appear and vanish.
+    ``as_of`` is the day that ``mart`` was built for. Locations can appear and vanish.
     """
-    changed = ChangedMaterials(staged, pages)
-    untouched = mart.join(changed.materials, F.col("material") == F.col("changed_material"), "left_anti")
     recomputed = mart_of(changed, as_of).withColumn("refreshed", F.lit(True))
-    return untouched.withColumn("refreshed", F.lit(False)).unionByName(recomputed)
+    return changed.untouched(mart).withColumn("refreshed", F.lit(False)).unionByName(recomputed)

@@ -98,7 +98,7 @@ def abc_xyz_classes(orders: DataFrame, items: DataFrame, year: int) -> DataFrame
     currency = ["transaction_currency"]
     start, end = date(year, FISCAL_START_MONTH, 1), date(year + 1, FISCAL_START_MONTH, 1)
     months = (
-        ordered_items(created_before(orders, end, (end - start).days), items, "net_amount")
+        ordered_items(created_before(orders, end, (end - start).days), items, "net_amount", *currency)
         .where((F.col("net_amount") > 0) & is_filled(*currency))
         .groupBy(*currency, "material", F.month("order_day"))
         .agg(F.sum("net_amount").alias("value"), (total("qty") * 1000).cast("decimal(38,0)").alias("thousandths"))

@@ -8,7 +8,7 @@ from stocklight.functions.fiscal import fiscal_year_start
 from stocklight.models.sales import distinct_lines, unrejected_items
 from stocklight.operators.keyed import top_per_key
 from stocklight.sources.entities import SALES_ITEM, SALES_ORDER
-from stocklight.storage import Intermediate
+from stocklight.storage import materialize
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 CUSTOMER_SKETCH_BITS = 14
@@ -67,16 +67,11 @@ def heavy_materials(items: DataFrame, per_plant: int = TOP_MATERIALS, tracked: i
     """
     rows = SALES_ITEM.normalize(items).selectExpr("production_plant AS plant", "material")
     rows = rows.where(is_filled("plant", "material"))
-    is_short = F.size("top") < per_plant
-    sketched = Intermediate(
-        rows.groupBy("plant").agg(
-            F.expr(f"approx_top_k(material, {per_plant}, {tracked})").alias("top"), F.count("*").alias("plant_rows")
-        ),
-        short_lists=F.count_if(is_short),
-    )
-    found = sketched.frame.where(~is_short).select("plant", F.inline("top"), "plant_rows")
-    if sketched.metrics["short_lists"]:
-        short_plants = sketched.frame.where(is_short).drop("top")
+    top = F.expr(f"approx_top_k(material, {per_plant}, {tracked})")
+    sketched = materialize(rows.groupBy("plant").agg(top.alias("top"), F.count("*").alias("plant_rows")))
+    found = sketched.where(F.size("top") == per_plant).select("plant", F.inline("top"), "plant_rows")
+    short_plants = sketched.where(F.size("top") < per_plant).drop("top")
+    if not short_plants.isEmpty():
         counts = rows.groupBy("plant", "material").count().join(short_plants, "plant")
         exact = top_per_key(counts, ["plant"], [F.desc("count"), "material"], per_plant)
         found = found.union(exact.select("plant", "material", "count", "plant_rows"))

@@ -1,4 +1,4 @@
-"""Landed responses of the paged service: judging their envelopes and unwrapping their records.
+"""Landed responses of the paged service: checking their envelopes and unwrapping their records.
 
 A response is good if it has status 200 and its body is one well-formed JSON object with an array ``d.results``.
 A page may have been delivered several times; its good response with the lowest ``page_id`` is the one that counts.
@@ -7,7 +7,7 @@ A page may have been delivered several times; its good response with the lowest
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklight.functions.dates import service_timestamp
@@ -96,7 +96,7 @@ def entity_rows(responses: DataFrame, entity: Entity) -> DataFrame:
     """The records from ``open_entity`` in the shape of a staged table, followed by where each came from."""
     records = explode_records(responses)
 
-    def staged(field: str):
+    def staged(field: str) -> Column:
         value = F.col(f"record.{quoted(field)}")
         return (service_timestamp(value) if entity.fields.get(field) is TIMESTAMP else value).alias(column_name(field))
 

@@ -47,7 +47,7 @@ def upsert_products(staged: DataFrame, changes: DataFrame) -> DataFrame:
 
 def product_history(staged: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per period in which a product's tracked columns stayed the same. Late versions fall in by their time."""
-    dated = _versions(staged, changes).where(F.isnotnull(CHANGE_TIME)).select("product", *VERSION_ORDER, *TRACKED_COLUMNS)
+    dated = _versions(staged, changes).select("product", *VERSION_ORDER, *TRACKED_COLUMNS).dropna(subset=CHANGE_TIME)
     versions = last_per_key(dated, ["product", CHANGE_TIME], ["page_id", "position", *TRACKED_COLUMNS]).select(
         "product",
         F.col(CHANGE_TIME).alias("valid_from"),
@@ -58,7 +58,8 @@ def product_history(staged: DataFrame, changes: DataFrame) -> DataFrame:
     compared = running_max(versions, ["product"], ["valid_from"], "version", "previous", inclusive=False)
     starts = compared.where("NOT version.state <=> previous.state").select("product", "valid_from", "version.state.*")
     periods = running_min(starts, ["product"], [F.desc("valid_from")], "valid_from", "valid_to", inclusive=False)
-    return periods.select("product", "valid_from", "valid_to", *TRACKED_COLUMNS, F.isnull("valid_to").alias("is_current"))
+    is_current = F.isnull("valid_to").alias("is_current")
+    return periods.select("product", "valid_from", "valid_to", *TRACKED_COLUMNS, is_current)
 
 
 def newest_stock_readings(pages: DataFrame) -> DataFrame:

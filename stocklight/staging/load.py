@@ -105,7 +105,8 @@ def load_staging(
     if strict and (incomplete := warehouse.read(INCOMPLETE_SCANS).count()):
         raise IncompleteScanError(f"{incomplete} scans have a missing page or no end; see {INCOMPLETE_SCANS}.")
 
-    run_together(warehouse.spark, {name: partial(warehouse.replace, name, rows, load_id) for name, rows in tables.items()})
+    writes = {name: partial(warehouse.replace, name, rows, load_id) for name, rows in tables.items()}
+    run_together(warehouse.spark, writes)
     log.info("Load %s replaced %s; see %s and %s.", load_id, ", ".join(tables), FAILED_RESPONSES, INCOMPLETE_SCANS)
     return list(tables)
 

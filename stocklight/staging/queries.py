@@ -177,9 +177,7 @@ def profit_center_names(spark: SparkSession, folder: str) -> DataFrame:
     """Profit centres with their short and long names, showing where several texts multiply a centre."""
     pages = ExtractFolder(spark, folder).pages()
     centers, texts = (read_entity(pages, FULL, entity) for entity in (PROFIT_CENTER, PROFIT_CENTER_TEXT))
-    named = materialize(details.name_profit_centers(centers, texts))
-    details.report_fan_out(named, "profit_center")
-    return named
+    return details.name_profit_centers(centers, texts)
 
 
 def product_incremental_extract(spark: SparkSession, folder: str, last_run: datetime = LAST_PRODUCT_RUN) -> DataFrame:

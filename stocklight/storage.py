@@ -5,7 +5,7 @@ import uuid
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -51,19 +51,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 
 
 class Intermediate:
-    """A result written to a scratch folder of its own, with aggregates measured during the write.
+    """A result written to a scratch folder of its own, and read back from there as ``frame``.
 
-    Reading it back cuts the lineage, survives the loss of executors and gives the optimizer real sizes.
+    That cuts the lineage, survives the loss of executors and gives the optimizer real sizes to choose joins by.
     """
 
-    def __init__(self, frame: DataFrame, **metrics: Column):
+    def __init__(self, frame: DataFrame):
         spark = frame.sparkSession
         self._folder = scratch_folder(spark, "intermediate")
-        observation = Observation()
-        if metrics:
-            frame = frame.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
         frame.write.parquet(self._folder.path)
-        self.metrics: dict[str, Any] = observation.get if metrics else {}
         self.frame = spark.read.schema(frame.schema).parquet(self._folder.path)
 
     def discard(self) -> None:

@@ -17,8 +17,8 @@ from tests.builders import arrow_table, envelope, page_table, response
 
 TODAY = datetime(2025, 10, 1)
 BLANKS = ["", "  ", None]
-MATERIALS = [f"M{number}" for number in range(12)] + ["M1 ", "M2  ", "m1", "É1", "😀", "Ａ", "", " "]
-DOCUMENTS = [f"{number:04d}" for number in range(40)]
+MATERIALS = ["M0"] * 8 + [f"M{number}" for number in range(12)] + ["M1 ", "M2  ", "m1", "É1", "😀", "Ａ", "", " "]
+DOCUMENTS = [f"{10**9 + offset:010d}" for offset in range(-10, 30)]
 ITEMS = [f"{number:06d}" for number in range(0, 60, 10)]
 DAYS = [-549, -548, -400, -366, -365, -184, -183, -120, -91, -90, -31, -30, -4, -3, -1, 0, 0, 1, 2, 7, 10, 11, 45]
 TEXTS = ["plain", " padded ", 'a "quote"', "a|b", "two\r\nlines", "tab\tand\\", "#1", "é😀", "x" * 1001, *BLANKS]

@@ -38,11 +38,13 @@ def test_the_forecast_beats_both_baselines_without_seeing_the_future(spark, extr
     result = queries.demand_forecast(spark, extract, target=warehouse.root.path)
     assert_facts(result, "forecast_actuals", extract)
     errors = warehouse.read("REPORT_DemandForecast").first()
-    assert errors.forecast_error == pytest.approx(sum(abs(r.forecast_qty - float(r.actual_qty)) for r in result.collect()))
+    misses = [abs(row.forecast_qty - float(row.actual_qty)) for row in result.collect()]
+    assert errors.forecast_error == pytest.approx(sum(misses))
     assert errors.forecast_error < 0.9 * min(errors.naive_error, errors.zero_error)
 
     tables, cutoff = ExtractFolder(spark, extract), date(2025, 7, 1)
-    blind = forecast.forecast_demand(created_before(tables["sales_orders"], cutoff), tables["sales_order_items"], cutoff)
+    earlier_orders = created_before(tables["sales_orders"], cutoff)
+    blind = forecast.forecast_demand(earlier_orders, tables["sales_order_items"], cutoff)
     assert rows_of(blind.drop("actual_qty")) == rows_of(result.drop("actual_qty"))
 
 
@@ -86,8 +88,9 @@ def test_the_most_reliable_word_decides_in_any_letter_case(spark):
     candidates = spark.tvf.explode(F.lit(["RED ROPE-7", "42"])).selectExpr(
         "col AS product", "col AS description", "string(NULL) AS current_code"
     )
-    assert by_key(hierarchy.suggest_codes(candidates, rules), "product", "suggested_code") == {"RED ROPE-7": "B", "42": "A"}
-    assert set(rows_of(hierarchy.suggest_codes(candidates, rules.limit(0)), "suggested_code", "confidence")) == {(None, None)}
+    trained, untrained = (hierarchy.suggest_codes(candidates, model) for model in (rules, rules.limit(0)))
+    assert by_key(trained, "product", "suggested_code") == {"RED ROPE-7": "B", "42": "A"}
+    assert set(rows_of(untrained, "suggested_code", "confidence")) == {(None, None)}
 
 
 def test_segments_are_compact_and_do_not_depend_on_partitioning(spark, extract, warehouse):
@@ -105,5 +108,5 @@ def test_segments_are_compact_and_do_not_depend_on_partitioning(spark, extract,
 
 
 def test_identical_materials_share_one_segment(spark):
-    profiles = spark.range(9).selectExpr("string(id) AS material", "3L AS item_count", "2.5D AS mean_qty", "7 AS idle_days")
+    profiles = spark.range(9).selectExpr("string(id)", "3L", "2.5D", "7").toDF("material", *segments.MEASURES)
     assert rows_of(segments.segment_materials(profiles), "segment") == {(0,): 9}

@@ -136,12 +136,11 @@ def test_future_demand_starts_on_the_day_itself_and_needs_an_open_header(spark):
 
 
 def test_supply_prefers_the_committed_quantity_and_includes_overdue_lines(spark):
-    items = purchase_items(
-        spark, ("1", "P", "open", False), ("2", "P", "done", True), ("3", "P", "unknown", None), ("4", "P", "bare", False)
-    )
+    delivered = {"1": False, "2": True, "3": None, "without lines": False}
+    items = purchase_items(spark, *[(order, "P", order, flag) for order, flag in delivered.items()])
     schedule = [(datetime(2025, 9, 30), "10", "0"), (datetime(2025, 10, 1), "10", "4"), (None, "10", None)]
     lines = purchase_lines(spark, *[(order, *line) for order in "123" for line in schedule])
-    assert rows_of(purchase_supply(items, lines, AS_OF)) == {("M", "P", "open", 30, 4, 4, 24): 1}
+    assert rows_of(purchase_supply(items, lines, AS_OF)) == {("M", "P", "1", 30, 4, 4, 24): 1}
 
 
 def test_the_mart_joins_padded_codes_keeps_fractions_and_shows_only_stocked_places(spark):

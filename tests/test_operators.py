@@ -98,16 +98,28 @@ def test_picking_rows_treats_null_as_a_key_and_as_lowest(spark):
     assert rows_of(keyed.last_per_key(frame, ["key"], ["order"])) == Counter([("w", None, 2), ("z", "k", 5)])
 
 
+@pytest.mark.parametrize("copies", [1, 9])
+def test_a_page_continues_inside_a_document_however_often_rows_repeat(spark, copies):
+    frame = frame_of(spark, order=list("AAABBC") * copies, item=list("123121") * copies)
+
+    def page(*cursor):
+        return sorted(rows_of(keyed.page_after(frame, ["order", "item"], cursor, 2)))
+
+    assert page() == [(1, "A", "1"), (2, "A", "2")]
+    assert page("A", "2") == [(1, "A", "3"), (2, "B", "1")]
+    assert page("B", "2") == [(1, "C", "1")]
+
+
 def test_lookups_match_null_with_null_but_not_with_empty(spark):
     found = joins.lookup(frame_of(spark, key=[None, "", "a"]), frame_of(spark, key=[None, "a"], value=[1, 2]), ["key"])
     assert by_key(found, "key", "value") == {None: 1, "": None, "a": 2}
 
 
-@pytest.mark.parametrize("limit, join", [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
-def test_ids_are_broadcast_only_up_to_the_limit(spark, capsys, limit, join):
-    kept = joins.without_ids(spark.range(5), spark.range(3), max_broadcast=limit)
+@pytest.mark.parametrize("limits, step", [((3, 3), "Filter"), ((2, 3), "BroadcastHashJoin"), ((1, 2), "SortMergeJoin")])
+def test_ids_are_listed_or_broadcast_only_up_to_their_limits(spark, capsys, limits, step):
+    kept = joins.without_ids(spark.range(5), spark.range(3), *limits)
     kept.explain()
-    assert join in capsys.readouterr().out
+    assert step in capsys.readouterr().out
     assert rows_of(kept) == Counter([(3,), (4,)])
 
 

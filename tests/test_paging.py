@@ -100,7 +100,12 @@ def test_the_request_filters_on_the_whole_key_and_escapes_quotes():
 
 def test_http_requests_carry_credentials_parameters_and_a_timeout(monkeypatch):
     sent = []
-    monkeypatch.setattr(service, "urlopen", lambda request, timeout: sent.append((request, timeout)) or io.BytesIO(b"{}"))
+
+    def answer(request, timeout):
+        sent.append((request, timeout))
+        return io.BytesIO(b"{}")
+
+    monkeypatch.setattr(service, "urlopen", answer)
     # The address and the credentials are made up for the test.
     transport = HttpTransport("https://erp.invalid/odata/", "reader", "not-a-secret", {"client": "100"}, timeout=5)
     assert transport(Scan(PRODUCT, KeyRange(after=("a&b +",)))) == "{}"

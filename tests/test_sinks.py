@@ -5,7 +5,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from stocklight.definitions import sql_definition
 from stocklight.sinks import column_types, export, queries, typed
@@ -51,9 +50,9 @@ def test_wrong_appends_and_labels_are_refused(spark, warehouse):
 
 def test_intermediate_results_go_to_the_shared_folder_and_remove_only_themselves(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {CHECKPOINT_SETTING: str(tmp_path)}.get)
-    kept, discarded = Intermediate(spark.range(3), rows=F.count("*")), Intermediate(spark.range(2))
+    kept, discarded = Intermediate(spark.range(3)), Intermediate(spark.range(2))
     discarded.discard()
-    assert kept.metrics == {"rows": 3}
+    assert kept.frame.count() == 3
     assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
 
 
@@ -95,7 +94,8 @@ def test_chunks_respect_their_size_and_hold_the_same_lines(spark, awkward_extrac
 
 
 def test_widths_from_the_longest_value(spark):
-    frame = spark.range(1).selectExpr(*[f"repeat('é', {n}) AS c{n}" for n in (10, 31, 980, 981)], "string(NULL) AS none")
+    texts = [f"repeat('é', {length}) AS c{length}" for length in (10, 31, 980, 981)]
+    frame = spark.range(1).selectExpr(*texts, "string(NULL) AS none")
     widths = {"c10": 50, "c31": 51, "c980": 1000, "c981": "MAX", "none": 70}
     expected = {name: f"VARCHAR({width})" for name, width in widths.items()}
     assert by_key(column_types.types_by_length(frame), "column_name", "sql_type") == expected

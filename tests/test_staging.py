@@ -1,12 +1,15 @@
+import json
 from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from stocklight.definitions import sql_definition
 from stocklight.sinks.warehouse import MissingTableError, Warehouse
 from stocklight.sources.entities import BILLING_ITEM, PRODUCT, SALES_ITEM, SALES_ORDER, STOCK
 from stocklight.sources.pages import FULL, ParsedPages, open_responses, read_entity
+from stocklight.sources.queries import odata_page_decode
 from stocklight.staging import changes, extracts, queries
 from stocklight.staging.details import load_detail, report_fan_out
 from stocklight.staging.load import (
@@ -18,6 +21,7 @@ from stocklight.staging.load import (
     staging_summary,
 )
 from tests.builders import by_key, envelope, landed, response, rows_of
+from tests.compare import run_sql
 
 ONE = {"Product": "P1"}
 
@@ -60,11 +64,20 @@ def test_both_readers_count_the_first_good_delivery_of_a_page(spark):
     assert rows_of(ParsedPages.parse(pages).records(), F.variant_get("record", "$.Product", "string")) == expected
 
 
+def test_decoded_records_equal_those_that_were_sent(spark, awkward_extract):
+    def by_position(table):
+        return {(row["page_id"], row["position"]): json.loads(row["record"]) for row in table.to_pylist()}
+
+    sent = run_sql(sql_definition("page_records"), awkward_extract)
+    assert by_position(odata_page_decode(spark, awkward_extract).toArrow()) == by_position(sent)
+
+
 def test_a_table_gets_every_field_that_was_sent_in_a_fitting_type(spark, warehouse):
     common = {"__metadata": {"uri": "u"}, "to_Text": {"__deferred": {"uri": "u"}}, "Material": "007 "}
     first = {"Flag": True, "Count": 1, "Rate": 1, "Mixed": 1, "Seen": "/Date(0)/", "Never": None, "Batch": "B"}
     second = {"Rate": 2.5, "Mixed": "x", "batch": "b", "It's": "", "A": {"B": {"C": {"D": {"E": [1]}}}}, "Hollow": {}}
-    load_staging(landed(spark, response(STOCK, envelope(common | first, common | second))), warehouse, [extracts.ALL_STOCK])
+    pages = landed(spark, response(STOCK, envelope(common | first, common | second)))
+    load_staging(pages, warehouse, [extracts.ALL_STOCK])
     stored = Warehouse(spark, warehouse.root.path).read(extracts.ALL_STOCK.table)
     assert stored.orderBy("rate").toArrow().to_pydict() == {
         "material": ["007 ", "007 "],

@@ -106,7 +106,8 @@ def test_a_line_delivered_again_reduces_availability_once(spark, warehouse, arri
     stock_columns = f"material plant storage_location inventory_stock_type {STOCK_QUANTITY}"
     stock = staged(spark, entities.STOCK, stock_columns, ("M", "P", "busy", "01", "9"), ("M", "P", "idle", "01", "1"))
     item_columns = "sales_order sales_order_item material production_plant storage_location"
-    items = staged(spark, entities.SALES_ITEM, item_columns, *[("1", "1", "M", "P", "busy")] * 2, ("2", "1", "M", "P", "bare"))
+    copied, unstocked = ("1", "1", "M", "P", "busy"), ("2", "1", "M", "P", "bare")
+    items = staged(spark, entities.SALES_ITEM, item_columns, copied, copied, unstocked)
     columns = f"sales_order sales_order_item schedule_line {OPEN_QUANTITY}"
     table = LiveAvailability(warehouse)
 
