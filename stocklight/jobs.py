@@ -16,6 +16,7 @@ from stocklight.sources.hierarchy import read_hierarchy_file
 from stocklight.sources.pages import NO_FIELDS, PAGE_SCHEMA, open_responses
 from stocklight.sources.service import TIMEOUT_SECONDS, HttpTransport
 from stocklight.sources.tables import STAGED_ENTITIES
+from stocklight.staging.details import DETAIL_EXTRACTS, PARTNER_EXTRACTS
 from stocklight.staging.extracts import extracts_named
 from stocklight.staging.live import LANDED_PAGES, borders_from_last_load, land_full_extract, land_product_changes
 from stocklight.staging.load import StagingArea
@@ -40,6 +41,7 @@ def land(
     service_url: str,
     target: str,
     tables: Sequence[str] | None = None,
+    with_details: bool = False,
     changed_after: datetime | None = None,
     ranges: int = 16,
     parameters: Sequence[str] = (),
@@ -52,7 +54,7 @@ def land(
     if changed_after:
         pages = land_product_changes(transport, warehouse, changed_after)
     else:
-        extracts = extracts_named(tables)
+        extracts = extracts_named(tables) + ([*DETAIL_EXTRACTS, *PARTNER_EXTRACTS] if with_details else [])
         pages = land_full_extract(transport, warehouse, extracts, borders_from_last_load(warehouse, extracts, ranges))
     return scan_completeness(open_responses(pages, NO_FIELDS))
 

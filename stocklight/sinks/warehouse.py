@@ -41,19 +41,18 @@ class Warehouse:
         self.root = Folder(spark, str(root)) if root else scratch_folder(spark, "warehouse")
         self._written_schemas: dict[str, StructType] = {}
 
-    def replace(self, name: str, frame: DataFrame, label: str = "") -> DataFrame:
+    def replace(self, name: str, frame: DataFrame, label: str = "", **options: str | int) -> DataFrame:
         """Replace the table's schema and rows with ``frame``, which may read the table, and return what was stored."""
-        path = self.publish(name, frame.write.format("parquet"), label)
+        path = self.publish(name, frame.write.format("parquet").options(**options), label)
         self._written_schemas[path] = frame.schema
         return self.spark.read.schema(frame.schema).parquet(path)
 
-    def append(self, name: str, frame: DataFrame, label: str = "", rows_per_file: int = 0) -> None:
+    def append(self, name: str, frame: DataFrame, label: str = "", **options: str | int) -> None:
         """Add rows to an existing table, all of them or none. Their columns must be the table's."""
         table = self.read(name)
         if sorted(frame.dtypes) != sorted(table.dtypes):
             raise ValueError(f"Cannot append {frame.dtypes} to {name}, which has {table.dtypes}.")
-        writer = frame.write.format("parquet").option("maxRecordsPerFile", rows_per_file)
-        self.publish(name, writer, label, replaces=False)
+        self.publish(name, frame.write.format("parquet").options(**options), label, replaces=False)
 
     def publish(self, name: str, writer: DataFrameWriter, label: str = "", replaces: bool = True) -> str:
         """Run a write in any file format as the next part of ``name`` and return its folder."""

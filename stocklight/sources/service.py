@@ -120,10 +120,11 @@ def _last_key(entity: Entity, body: str) -> Key | None:
     except ValueError as error:
         raise SourceError(f"{entity.name} answered with something other than JSON.") from error
     match document:
-        case {"d": {"results": [*_, dict(last)]}}:
-            return tuple(last.get(name) for name in entity.key)
-        case {"d": {"results": []}}:
-            return None
+        case {"d": {"results": list(records)}}:
+            keys = [tuple(record.get(name) for name in entity.key) for record in records]
+            if len(set(keys)) < len(keys):
+                raise SourceError(f"{entity.name} answered with a repeated key; paging on it could lose rows.")
+            return keys[-1] if keys else None
         case dict() if "error" not in document and not entity.name.startswith(STRICT_ENTITY_PREFIXES):
             return None
     raise SourceError(f"{entity.name} answered without records: {body[:200]}")

@@ -17,6 +17,8 @@ from stocklight.staging.extracts import ALL_EXTRACTS, Extract
 LANDED_PAGES = "RAW_Pages"
 PAGE_SIZE_PER_PLANT = 2_000
 
+# A body can be megabytes, and a reader decodes thousands of rows at once unless the row groups are smaller.
+_FEW_PAGES_PER_GROUP = {"parquet.block.row.count.limit": 32}
 # Of these very wide entity sets only the known fields are requested.
 _NARROWED = (entities.PRODUCT, entities.PRODUCT_DESCRIPTION, entities.PRODUCT_SALES_DELIVERY)
 
@@ -60,7 +62,8 @@ def land_full_extract(
 
     ``borders`` maps an entity set's name to the keys at which it is split among tasks.
     """
-    return warehouse.replace(LANDED_PAGES, pull_pages(warehouse.spark, transport, plan_scans(extracts, borders or {})))
+    pages = pull_pages(warehouse.spark, transport, plan_scans(extracts, borders or {}))
+    return warehouse.replace(LANDED_PAGES, pages, **_FEW_PAGES_PER_GROUP)
 
 
 def land_product_changes(
@@ -70,5 +73,6 @@ def land_product_changes(
     scope = ChangedAfter("LastChangeDateTime", last_run)
     scans = [Scan(entities.PRODUCT, keys, scope, tuple(entities.PRODUCT.fields)) for keys in ranges_between(borders)]
     last_scan_id = warehouse.read(LANDED_PAGES).agg(F.max("scan_id")).first()[0] or 0
-    warehouse.append(LANDED_PAGES, pull_pages(warehouse.spark, transport, scans, DELTA, last_scan_id + 1))
+    pages = pull_pages(warehouse.spark, transport, scans, DELTA, last_scan_id + 1)
+    warehouse.append(LANDED_PAGES, pages, **_FEW_PAGES_PER_GROUP)
     return warehouse.read(LANDED_PAGES)

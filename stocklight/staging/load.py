@@ -73,21 +73,23 @@ def load_staging(
 ) -> list[str]:
     """Replace the tables of ``extracts`` from the full feed in ``pages`` and return the names of those written.
 
-    Bodies are parsed once and one pass finds the fields of all tables. Failed responses go to ``FAILED_RESPONSES``
-    and scans with a gap or no end to ``INCOMPLETE_SCANS``; with ``strict``, such a scan stops the load before any
-    staging table changes. Each table records the ``load_id`` that wrote it, so starting a stopped load again under
-    the same id does only the tables that are still missing.
+    Bodies are parsed once and one pass finds the fields of all tables. ``FAILED_RESPONSES`` and ``INCOMPLETE_SCANS``
+    hold the findings of each entity set's latest load; with ``strict``, a scan with a gap or no end stops the load
+    before any staging table changes. Each table records the ``load_id`` that wrote it, so starting a stopped load
+    again under the same id does only the tables that are still missing.
     """
     load_id = load_id or uuid.uuid4().hex
     pending = [extract for extract in extracts if not warehouse.has_part(extract.table, load_id)]
     if not pending:
         return []
-    parsed = ParsedPages.parse(select_pages(pages, FULL, [extract.entity for extract in pending]))
+    entities = [extract.entity for extract in pending]
+    parsed = ParsedPages.parse(select_pages(pages, FULL, entities))
+    is_loaded_now = F.col("entity").isin([entity.name for entity in entities])
 
     def report(table: str, findings: DataFrame) -> None:
-        # Reports are stored before any table, so those of a stopped load already cover all of its tables.
-        if not warehouse.has_part(table, load_id) or len(pending) == len(extracts):
-            warehouse.replace(table, findings, load_id)
+        if warehouse.parts(table):
+            findings = findings.unionByName(warehouse.read(table).where(~is_loaded_now))
+        warehouse.replace(table, findings, load_id)
 
     def plan_tables() -> dict[str, DataFrame]:
         records = parsed.records()
@@ -102,7 +104,7 @@ def load_staging(
         "scans": lambda: report(INCOMPLETE_SCANS, scan_completeness(responses).where(~F.col("is_complete"))),
     }
     tables = run_together(warehouse.spark, preparation)["tables"]
-    if strict and (incomplete := warehouse.read(INCOMPLETE_SCANS).count()):
+    if strict and (incomplete := warehouse.read(INCOMPLETE_SCANS).where(is_loaded_now).count()):
         raise IncompleteScanError(f"{incomplete} scans have a missing page or no end; see {INCOMPLETE_SCANS}.")
 
     writes = {name: partial(warehouse.replace, name, rows, load_id) for name, rows in tables.items()}

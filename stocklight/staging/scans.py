@@ -7,26 +7,20 @@ from pyspark.sql import functions as F
 def scan_completeness(responses: DataFrame) -> DataFrame:
     """One row per scan of the opened ``responses``: its counts, whether it is complete, and where to resume if not.
 
-    The first missing page is page 1 or follows a page that was fetched. Each fetched page therefore nominates those
-    two numbers beside its own, and grouping by number shows which nominees never arrived. No scan is ever sorted.
+    The first missing page is page 1 or follows a page that was fetched. Each response therefore nominates those two
+    numbers beside its own, and grouping by number shows which nominees never arrived. No task sees a whole scan.
     """
-    is_good = F.isnotnull("record_count")
-    pages = responses.groupBy("scan_id", "entity", "page_no").agg(
-        F.count("*").alias("responses"),
-        F.count_if(~is_good).alias("failed"),
-        F.min(F.when(is_good, F.col("page_id"))).alias("counted_id"),
-        F.min_by("record_count", F.when(is_good, F.col("page_id"))).alias("records"),
-    )
-    nominees = F.array_distinct(F.array("page_no", F.col("page_no") + 1, F.lit(1)))
-    is_own = F.col("number") == F.col("page_no")
+    page_no = F.col("page_no")
+    nominees = F.array_distinct(F.array(page_no, page_no + 1, F.lit(1)))
+    is_own, is_good = F.col("number") == page_no, F.isnotnull("record_count")
     numbers = (
-        pages.select("*", F.explode(nominees).alias("number"))
+        responses.select("*", F.explode(nominees).alias("number"))
         .groupBy("scan_id", "number")
         .agg(
             F.min("entity").alias("entity"),
-            F.sum(F.when(is_own, F.col("responses"))).alias("responses"),
-            F.sum(F.when(is_own, F.col("failed"))).alias("failed"),
-            F.min_by("records", F.when(is_own, F.col("counted_id"))).alias("records"),
+            F.count_if(is_own).alias("responses"),
+            F.count_if(is_own & ~is_good).alias("failed"),
+            F.min_by("record_count", F.when(is_own & is_good, F.col("page_id"))).alias("records"),
         )
     )
     number, records = F.col("number"), F.col("records")

@@ -154,7 +154,15 @@ def test_landed_pages_load_strictly_and_survive_a_failed_extract(warehouse):
     assert rows_of(changes, "product", "scan_id") == {("LastChangeDateTime gt datetime'2025-01-02T00:00:00'", 4): 1}
 
 
-@pytest.mark.parametrize("entity, body", [(PRODUCT, "{}"), (STOCK, "<html>"), (STOCK, json.dumps({"error": "denied"}))])
+@pytest.mark.parametrize(
+    "entity, body",
+    [
+        (PRODUCT, "{}"),
+        (PRODUCT, envelope({"Product": "twice"}, {"Product": "twice"})),
+        (STOCK, "<html>"),
+        (STOCK, json.dumps({"error": "denied"})),
+    ],
+)
 def test_an_unusable_answer_stops_the_extract(spark, entity, body):
     with pytest.raises(Exception, match=f"{entity.name} answered"):
         pull_pages(spark, lambda scan: body, [Scan(entity)]).collect()
