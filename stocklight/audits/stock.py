@@ -16,7 +16,7 @@ from stocklight.models.inventory import (
     with_inbound_target,
 )
 from stocklight.models.purchasing import IN_TRANSIT, PURCHASE, delivery_items
-from stocklight.models.sales import OPEN_QUANTITY, placed_lines
+from stocklight.models.sales import ITEM, OPEN_QUANTITY, item_places, schedule_totals
 from stocklight.operators.joins import lookup, union_by_name
 from stocklight.sources.entities import STOCK
 
@@ -90,8 +90,8 @@ def unit_mismatches(inventory: DataFrame, items: DataFrame, lines: DataFrame) ->
     """
     order_unit, open_qty = F.col("requested_quantity_unit"), F.col("open_qty")
     demand = (
-        placed_lines(items, lines, "requested_quantity_unit")
-        .where(F.col(OPEN_QUANTITY) != 0)
+        item_places(items, "requested_quantity_unit")
+        .join(schedule_totals(lines).where(F.col(OPEN_QUANTITY) != 0), ITEM)
         .groupBy(*PLACE, order_unit)
         .agg(total(F.col(OPEN_QUANTITY) * F.col("item_copies")).alias("open_qty"))
     )

@@ -51,10 +51,14 @@ def delivery_items(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def open_item_places(items: DataFrame) -> DataFrame:
+    """Each open item with its place and its number of ``item_copies``."""
+    return open_purchase_items(items).groupBy(*PURCHASE, *PLACE).agg(F.count("*").alias("item_copies"))
+
+
 def placed_purchase_lines(items: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every schedule line row of an open item, at the item's place and with the number of ``item_copies``."""
-    places = open_purchase_items(items).groupBy(*PURCHASE, *PLACE).agg(F.count("*").alias("item_copies"))
-    return purchase_lines(lines).join(places, PURCHASE)
+    """The rows behind ``purchase_supply``: every schedule line row of an open item, at the item's place."""
+    return purchase_lines(lines).join(open_item_places(items), PURCHASE)
 
 
 def distinct_open_lines(items: DataFrame, lines: DataFrame, *item_columns: str) -> DataFrame:
@@ -76,10 +80,12 @@ def purchase_supply(items: DataFrame, lines: DataFrame, as_of: date | None = Non
         "future_purchase_order_qty": F.when(F.col("due_date") >= start_of_day(as_of), expected).otherwise(0),
         "purchase_order_qty_atp": expected,
     }
+    per_item = purchase_lines(lines).groupBy(*PURCHASE).agg(*[total(qty).alias(name) for name, qty in measures.items()])
     return (
-        placed_purchase_lines(items, lines)
+        open_item_places(items)
+        .join(per_item, PURCHASE)
         .groupBy(*PLACE)
-        .agg(*[total(value * F.col("item_copies")).alias(name) for name, value in measures.items()])
+        .agg(*[total(F.col(name) * F.col("item_copies")).alias(name) for name in measures])
     )
 
 

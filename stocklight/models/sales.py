@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from stocklight.functions.codes import is_blank, is_filled
 from stocklight.functions.dates import start_of_day
-from stocklight.functions.quantities import total, total_or_zero
+from stocklight.functions.quantities import total
 from stocklight.models import PLACE
-from stocklight.operators.joins import lookup, union_by_name
 from stocklight.sources.entities import SALES_ITEM, SALES_LINE, SALES_ORDER
 
 ITEM = SALES_ITEM.key_columns
@@ -32,13 +31,17 @@ def unrejected_items(items: DataFrame) -> DataFrame:
     return kept.withColumnRenamed("production_plant", "plant")
 
 
-def placed_lines(items: DataFrame, lines: DataFrame, *item_columns: str) -> DataFrame:
-    """Every schedule line row of an unrejected item, at the item's place and with the number of ``item_copies``.
+def item_places(items: DataFrame, *item_columns: str) -> DataFrame:
+    """Each unrejected item with its place, the named columns and its number of ``item_copies``.
 
-    Copies of an item are counted rather than joined, so repeats on both sides cannot multiply the rows.
+    Where repeated rows count each time, multiplying by that number stands in for joining every copy.
     """
-    places = unrejected_items(items).groupBy(*ITEM, *PLACE, *item_columns).agg(F.count("*").alias("item_copies"))
-    return SALES_LINE.normalize(lines).join(places, ITEM)
+    return unrejected_items(items).groupBy(*ITEM, *PLACE, *item_columns).agg(F.count("*").alias("item_copies"))
+
+
+def schedule_totals(lines: DataFrame) -> DataFrame:
+    """The four schedule measures summed per item."""
+    return SALES_LINE.normalize(lines).groupBy(*ITEM).agg(*[total(name).alias(name) for name in SCHEDULE_MEASURES])
 
 
 def distinct_lines(
@@ -61,43 +64,32 @@ def created_before(orders: DataFrame, as_of: date | None = None, within_days: in
     return earlier if within_days is None else earlier.where(created >= end - timedelta(days=within_days))
 
 
-def ordered_items(orders: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
-    """Each unrejected item that orders a positive ``qty`` of a material once, with its header's ``order_day``.
-
-    ``columns`` names further columns of the item or the header.
-    """
-    demand = unrejected_items(items).withColumnRenamed("requested_quantity", "qty")
+def ordered_items(orders: DataFrame, items: DataFrame, *item_columns: str) -> DataFrame:
+    """Each unrejected item that orders a positive ``qty`` of a material once, with its header and ``order_day``."""
+    demand = (
+        unrejected_items(items)
+        .select(*ITEM, "material", F.col("requested_quantity").alias("qty"), *item_columns)
+        .where(is_filled("material") & (F.col("qty") > 0))
+    )
     headers = SALES_ORDER.normalize(orders).withColumn("order_day", F.to_date("creation_date"))
-    dated = lookup(demand.where(is_filled("material") & (F.col("qty") > 0)), headers, ["sales_order"], "inner")
-    return dated.select(*ITEM, "material", "qty", "order_day", *columns).distinct()
+    return demand.distinct().join(headers, "sales_order")
 
 
-def sales_demand(items: DataFrame, lines: DataFrame) -> DataFrame:
-    """Requested, ordered, confirmed, delivered and open quantities of unrejected items per place.
+def item_progress(items: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each unrejected item with the totals of its schedule lines, 0 if it has none.
 
-    Items and lines enter one aggregation as separate rows, so an item's own quantity counts once however many lines
-    it has. Repeated rows count each time.
+    Both sides are reduced to one row per item before they meet, so an item's own quantity counts once however many
+    lines it has, and no key of the join is hot.
     """
-    item_facts = unrejected_items(items).select(*PLACE, "requested_quantity", F.lit(True).alias("is_item"))
-    line_facts = placed_lines(items, lines).selectExpr(
-        *PLACE, *[f"{measure} * item_copies AS {measure}" for measure in SCHEDULE_MEASURES]
-    )
-    return (
-        union_by_name([item_facts, line_facts])
-        .groupBy(*PLACE)
-        .agg(
-            total("requested_quantity").alias("requested_quantity"),
-            *[total_or_zero(measure).alias(measure) for measure in SCHEDULE_MEASURES],
-            F.count("is_item").alias("sales_order_item_count"),
-        )
-    )
+    scheduled = item_places(items, "requested_quantity").join(schedule_totals(lines), ITEM, "left")
+    return scheduled.fillna(0, SCHEDULE_MEASURES)
 
 
-def item_progress(items: DataFrame, lines: DataFrame) -> DataFrame:
-    """The rows behind ``sales_demand``: each unrejected item row with the totals of its schedule lines."""
-    totals = SALES_LINE.normalize(lines).groupBy(*ITEM).agg(*[total(name).alias(name) for name in SCHEDULE_MEASURES])
-    item_rows = unrejected_items(items).select(*ITEM, *PLACE, "requested_quantity")
-    return lookup(item_rows, totals, ITEM).fillna(0, SCHEDULE_MEASURES)
+def sales_demand(items: DataFrame, lines: DataFrame) -> DataFrame:
+    """Requested, ordered, confirmed, delivered and open quantities per place. Repeated rows count each time."""
+    copies = F.col("item_copies")
+    sums = [total(F.col(name) * copies).alias(name) for name in ("requested_quantity", *SCHEDULE_MEASURES)]
+    return item_progress(items, lines).groupBy(*PLACE).agg(*sums, F.sum(copies).alias("sales_order_item_count"))
 
 
 def future_items(

@@ -33,7 +33,7 @@ def page_after(frame: DataFrame, keys: Sequence[str], cursor: Sequence[str], siz
     """The first ``size`` distinct rows whose ``keys`` lie after ``cursor``, numbered from 1 in ``row_no``.
 
     An empty cursor gives the first page. One top-n pass without a shuffle normally finds enough keys; only if
-    repeats crowd them out is the rest of the table deduplicated.
+    repeats crowd them out is the rest of the table deduplicated. The numbering sees only the page.
     """
     is_after = F.lit(not cursor)
     for key, value in reversed(list(zip(keys, cursor))):

@@ -10,10 +10,11 @@ from stocklight.functions.dates import start_of_day
 from stocklight.functions.quantities import TOTAL, at_least_zero, total_or_zero
 from stocklight.models import MATERIAL_PLANT, PLACE
 from stocklight.models.inventory import located_stock
-from stocklight.models.purchasing import distinct_open_lines, placed_purchase_lines
-from stocklight.models.sales import LINE, OPEN_QUANTITY, open_lines, placed_lines
+from stocklight.models.purchasing import PURCHASE, distinct_open_lines, open_item_places, purchase_lines
+from stocklight.models.sales import ITEM, LINE, OPEN_QUANTITY, item_places, open_lines
 from stocklight.operators.joins import lookup, union_by_name
 from stocklight.operators.running import running_min, running_sum
+from stocklight.sources.entities import SALES_LINE
 
 
 def time_phased_atp(
@@ -21,7 +22,7 @@ def time_phased_atp(
     items: DataFrame,
     lines: DataFrame,
     purchase_items: DataFrame,
-    purchase_lines: DataFrame,
+    purchase_schedule: DataFrame,
     as_of: date | None = None,
 ) -> DataFrame:
     """Each stocked place's balance on ``as_of`` and on every later day with supply or demand.
@@ -31,14 +32,16 @@ def time_phased_atp(
     """
     today = start_of_day(as_of).cast("date")
 
-    def dated(placed: DataFrame, day: str, qty: str, name: str) -> DataFrame:
+    def dated(schedule: DataFrame, item: list[str], day: str, qty: str, places: DataFrame, name: str) -> DataFrame:
         due_date = F.greatest(F.to_date(day), today).alias("due_date")
-        return placed.where(F.col(qty) != 0).select(*PLACE, due_date, (F.col(qty) * F.col("item_copies")).alias(name))
+        daily = schedule.where(F.col(qty) != 0).groupBy(*item, due_date).agg(F.sum(qty).alias("qty"))
+        return daily.join(places, item).selectExpr(*PLACE, "due_date", f"qty * item_copies AS {name}")
 
+    incoming, outgoing = purchase_lines(purchase_schedule), SALES_LINE.normalize(lines)
     movements = [
         located_stock(stock, PLACE).select(*PLACE, today.alias("due_date"), "free_stock"),
-        dated(placed_purchase_lines(purchase_items, purchase_lines), "due_date", "expected_qty", "supply_qty"),
-        dated(placed_lines(items, lines), "confirmed_delivery_date", OPEN_QUANTITY, "demand_qty"),
+        dated(incoming, PURCHASE, "due_date", "expected_qty", open_item_places(purchase_items), "supply_qty"),
+        dated(outgoing, ITEM, "confirmed_delivery_date", OPEN_QUANTITY, item_places(items), "demand_qty"),
     ]
     sums = [total_or_zero(name).alias(name) for name in ("supply_qty", "demand_qty")]
     days = (
@@ -79,12 +82,12 @@ def allocate_stock(stock: DataFrame, items: DataFrame, lines: DataFrame) -> Data
 
 
 def supply_curve(
-    stock: DataFrame, purchase_items: DataFrame, purchase_lines: DataFrame, as_of: date | None = None
+    stock: DataFrame, purchase_items: DataFrame, purchase_schedule: DataFrame, as_of: date | None = None
 ) -> DataFrame:
     """Per material, plant and ``supply_date``: the ``supply_so_far`` from free stock and expected purchases."""
     today = start_of_day(as_of).cast("date")
     on_hand = located_stock(stock, MATERIAL_PLANT).selectExpr(*MATERIAL_PLANT, "free_stock AS expected_qty")
-    incoming = distinct_open_lines(purchase_items, purchase_lines, *MATERIAL_PLANT)
+    incoming = distinct_open_lines(purchase_items, purchase_schedule, *MATERIAL_PLANT)
     days = (
         union_by_name([on_hand, incoming])
         .where(F.col("expected_qty") > 0)

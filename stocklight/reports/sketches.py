@@ -22,7 +22,7 @@ TOP_MATERIALS = 20
 def customer_sketches(orders: DataFrame, items: DataFrame) -> DataFrame:
     """A mergeable HyperLogLog sketch of the ordering ``customers`` per plant and month."""
     headers = SALES_ORDER.normalize(orders).where(is_filled("sold_to_party") & F.isnotnull("creation_date"))
-    supplying_plants = unrejected_items(items).where(is_filled("plant")).select("sales_order", "plant")
+    supplying_plants = unrejected_items(items).where(is_filled("plant")).select("sales_order", "plant").distinct()
     return (
         supplying_plants.join(headers, "sales_order")
         .groupBy("plant", F.trunc("creation_date", "month").alias("month_start"))

@@ -62,8 +62,8 @@ class Entity:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind.data_type}" for name, kind in self.columns.items())
 
-    def conform(self, table: DataFrame, *extra: str) -> DataFrame:
-        """Exactly the known columns in their declared types, whatever a load found in the data, then ``extra``."""
+    def conform(self, table: DataFrame) -> DataFrame:
+        """Exactly the known columns in their declared types, whatever a load found in the data."""
         found = dict(table.dtypes)
 
         def declared(name: str, kind: Kind) -> Column | str:
@@ -74,7 +74,7 @@ class Entity:
             value = service_timestamp(name) if kind is TIMESTAMP else F.col(name).try_cast(kind.data_type)
             return value.alias(name)
 
-        return table.select(*[declared(name, kind) for name, kind in self.columns.items()], *extra)
+        return table.select(*[declared(name, kind) for name, kind in self.columns.items()])
 
     def normalize(self, table: DataFrame) -> DataFrame:
         """A staged table as the models compare and add it: codes without trailing spaces, quantities as numbers."""

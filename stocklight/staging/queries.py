@@ -1,6 +1,7 @@
 """Loads and merges over the landed pages of an extract folder.
 
-Tables are stored under ``target`` (a new scratch folder by default), and results are read back from there.
+Tables are stored under ``target`` (a new scratch folder by default), and results are read back from there. A
+``stage_`` query returns the table's known columns; the table itself also keeps any other field that was sent.
 """
 
 from collections.abc import Sequence
@@ -65,7 +66,8 @@ def stage_product(
 ) -> DataFrame:
     """Stage the product master with only the listed fields and its key."""
     extract = extracts.PRODUCTS.selecting(fields)
-    return _stage(spark, folder, extract, target).select(*map(column_name, extract.fields))
+    known = [column_name(field) for field in extract.fields if field in PRODUCT.fields]
+    return _stage(spark, folder, extract, target).select(*known)
 
 
 def stage_product_description(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

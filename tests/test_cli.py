@@ -4,6 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from stocklight import jobs
 from stocklight.catalog import all_queries
 from stocklight.cli import main
 from stocklight.definitions import sql_definition
@@ -12,7 +13,7 @@ from stocklight.sinks.database import Database
 from stocklight.sources.tables import ExtractFolder
 from stocklight.staging.live import LANDED_PAGES
 from tests.awkward import HIERARCHY_LINES
-from tests.builders import rows_of
+from tests.builders import envelope, rows_of
 from tests.compare import assert_same_table, run_sql
 
 
@@ -29,6 +30,22 @@ def test_options_reach_the_query(spark, awkward_extract, tmp_path):
     assert pq.read_table(tmp_path / "2030-01-01").num_rows == 0
 
 
+def test_landing_takes_its_credentials_from_the_environment(spark, warehouse, monkeypatch):
+    connections = []
+
+    def connect(*settings):
+        connections.append(settings)
+        return lambda scan: envelope()
+
+    # The address and the credentials are made up for the test.
+    monkeypatch.setenv("SERVICE_USER", "reader")
+    monkeypatch.setenv("SERVICE_PASSWORD", "not-a-secret")
+    monkeypatch.setattr(jobs, "HttpTransport", connect)
+    main(["land", "https://erp.invalid", warehouse.root.path, "--with-details", "--parameters", "client=100"])
+    assert connections == [("https://erp.invalid", "reader", "not-a-secret", {"client": "100"}, 180)]
+    assert len(rows_of(warehouse.read(LANDED_PAGES), "entity")) == 17
+
+
 def test_landed_pages_are_built_into_a_mart_and_published(spark, awkward_extract, warehouse, tmp_path):
     warehouse.replace(LANDED_PAGES, ExtractFolder(spark, awkward_extract).pages())
     hierarchy = tmp_path / "hierarchy.csv"
