@@ -42,7 +42,7 @@ def scan_completeness_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_field_census(spark: SparkSession, folder: str) -> DataFrame:
     """The flattened fields of every entity set and how often each is present, which reveals schema drift."""
-    return field_census(pages.ParsedPages.parse(ExtractFolder(spark, folder).pages()).records())
+    return field_census(pages.ParsedPages(ExtractFolder(spark, folder).pages()).records())
 
 
 def detect_date_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from stocklight.sources.service import TIMEOUT_SECONDS, HttpTransport
 from stocklight.sources.tables import STAGED_ENTITIES
 from stocklight.staging.details import DETAIL_EXTRACTS, PARTNER_EXTRACTS
 from stocklight.staging.extracts import extracts_named
-from stocklight.staging.live import LANDED_PAGES, borders_from_last_load, land_full_extract, land_product_changes
+from stocklight.staging.live import LANDED_PAGES, land_full_extract, land_product_changes, plan_borders
 from stocklight.staging.load import StagingArea
 from stocklight.staging.scans import scan_completeness
 from stocklight.streaming.live_table import file_stream
@@ -55,7 +55,7 @@ def land(
         pages = land_product_changes(transport, warehouse, changed_after)
     else:
         extracts = extracts_named(tables) + ([*DETAIL_EXTRACTS, *PARTNER_EXTRACTS] if with_details else [])
-        pages = land_full_extract(transport, warehouse, extracts, borders_from_last_load(warehouse, extracts, ranges))
+        pages = land_full_extract(transport, warehouse, extracts, plan_borders(transport, warehouse, extracts, ranges))
     return scan_completeness(open_responses(pages, NO_FIELDS))
 
 

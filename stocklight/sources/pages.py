@@ -5,7 +5,6 @@ A page may have been delivered several times; its good response with the lowest
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from stocklight.operators.columns import quoted
 from stocklight.operators.joins import without_ids
 from stocklight.operators.keyed import first_per_key
 from stocklight.sources.entities import TEXT, TIMESTAMP, Entity, column_name
-from stocklight.storage import scratch_folder
+from stocklight.storage import Intermediate
 
 PAGE_SCHEMA = (
     "page_id bigint, feed string, entity string, scan_id bigint, page_no int,"
@@ -108,30 +107,23 @@ def read_entity(pages: DataFrame, feed: str, entity: Entity, fields: Sequence[st
     return entity_rows(counted_pages(open_entity(pages, feed, entity, fields)), entity)
 
 
-@dataclass(frozen=True)
-class ParsedPages:
+class ParsedPages(Intermediate):
     """Responses parsed once into the scratch folder, for loads that look at the records more than once."""
 
-    rows: DataFrame
-
-    @classmethod
-    def parse(cls, pages: DataFrame) -> "ParsedPages":
+    def __init__(self, pages: DataFrame):
         """A single pass without a shuffle. Each entity set gets its own partition, so a table reads only its own."""
-        spark = pages.sparkSession
         responses = without_good_bodies(open_responses(pages))
         rows = responses.select("*", F.posexplode_outer("records").alias("position", "record")).drop("records")
-        path = scratch_folder(spark, "parsed").path
-        rows.write.partitionBy("entity").parquet(path)
-        return cls(spark.read.schema(rows.schema).parquet(path))
+        super().__init__(rows, partition_by="entity")
 
     def responses(self) -> DataFrame:
         """One row per response with its verdict and record count, and its body if it failed."""
-        return self.rows.where("position IS NULL OR position = 0").drop("position", "record")
+        return self.frame.where("position IS NULL OR position = 0").drop("position", "record")
 
     def records(self) -> DataFrame:
         """The counted records, whole. Second deliveries are found among the page ids alone and then filtered out."""
         good = self.responses().where(F.col("record_count").isNotNull())
         counted = good.groupBy(*PAGE).agg(F.min("page_id").alias("page_id"))
         repeats = good.select("page_id").join(counted, "page_id", "left_anti")
-        records = self.rows.where(F.col("position").isNotNull()).select("page_id", *PAGE, "position", "record")
+        records = self.frame.where(F.col("position").isNotNull()).select("page_id", *PAGE, "position", "record")
         return without_ids(records, repeats)

@@ -2,6 +2,7 @@
 
 import base64
 import json
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
@@ -32,6 +33,8 @@ class Scan:
     scope: Scope | None = None
     fields: tuple[str, ...] = ()
     page_size: int = PAGE_SIZE
+    skip: int = 0
+    with_count: bool = False
 
     def query_options(self) -> dict[str, str]:
         """The OData options that ask for the first page of the range."""
@@ -45,6 +48,8 @@ class Scan:
         options = {
             "$format": "json",
             "$top": str(self.page_size),
+            "$skip": str(self.skip or ""),
+            "$inlinecount": "allpages" if self.with_count else "",
             "$orderby": ",".join(key),
             "$select": ",".join(self.fields),
             "$filter": " and ".join(f"({condition})" for condition in filters if condition),
@@ -79,6 +84,15 @@ class HttpTransport:
             raise SourceError(f"The request for {scan.entity.name} in {scan.key_range} failed: {error}") from error
 
 
+def probe_borders(transport: Transport, entity: Entity, ranges: int) -> list[Key]:
+    """Ask the service for the keys that cut an entity set into up to ``ranges`` equal parts of a page or more."""
+    probe = Scan(entity, fields=entity.key, page_size=1)
+    records = int(json.loads(transport(replace(probe, with_count=True)))["d"]["__count"])
+    step = max(math.ceil(records / ranges), PAGE_SIZE)
+    keys = (_last_key(entity, transport(replace(probe, skip=end - 1))) for end in range(step, records, step))
+    return [key for key in keys if key]
+
+
 def pull_pages(
     spark: SparkSession, transport: Transport, scans: Sequence[Scan], feed: str = FULL, first_scan_id: int = 1
 ) -> DataFrame:

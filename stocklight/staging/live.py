@@ -2,16 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklight.session import run_together
 from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources import entities
 from stocklight.sources.keyset import Key, even_borders, ranges_between, ranges_per_value
 from stocklight.sources.pages import DELTA
 from stocklight.sources.scopes import ChangedAfter, OneOf
-from stocklight.sources.service import Scan, Transport, pull_pages
+from stocklight.sources.service import Scan, Transport, probe_borders, pull_pages
 from stocklight.staging.extracts import ALL_EXTRACTS, Extract
 
 LANDED_PAGES = "RAW_Pages"
@@ -43,13 +45,21 @@ def plan_scans(extracts: Sequence[Extract], borders: Mapping[str, Sequence[Key]]
     return scans
 
 
-def borders_from_last_load(warehouse: Warehouse, extracts: Sequence[Extract], ranges: int) -> dict[str, list[Key]]:
-    """Borders that cut each entity set into about ``ranges`` equal parts, where it has been staged before."""
-    return {
-        e.entity.name: even_borders(e.entity.conform(warehouse.read(e.table)), e.entity.key_columns, ranges)
-        for e in extracts
-        if warehouse.parts(e.table)
-    }
+def plan_borders(
+    transport: Transport, warehouse: Warehouse, extracts: Sequence[Extract], ranges: int
+) -> dict[str, list[Key]]:
+    """Borders that cut each entity set into about ``ranges`` equal parts.
+
+    They come from the last load where there is one, since counting and skipping are costly for the service.
+    """
+
+    def borders(extract: Extract) -> list[Key]:
+        if warehouse.parts(extract.table):
+            last_load = extract.entity.conform(warehouse.read(extract.table))
+            return even_borders(last_load, extract.entity.key_columns, ranges)
+        return probe_borders(transport, extract.entity, ranges)
+
+    return run_together(warehouse.spark, {extract.entity.name: partial(borders, extract) for extract in extracts})
 
 
 def land_full_extract(

@@ -82,33 +82,25 @@ def load_staging(
     pending = [extract for extract in extracts if not warehouse.has_part(extract.table, load_id)]
     if not pending:
         return []
-    entities = [extract.entity for extract in pending]
-    parsed = ParsedPages.parse(select_pages(pages, FULL, entities))
-    is_loaded_now = F.col("entity").isin([entity.name for entity in entities])
+    is_loaded_now = F.col("entity").isin([extract.entity.name for extract in pending])
 
     def report(table: str, findings: DataFrame) -> None:
         if warehouse.parts(table):
             findings = findings.unionByName(warehouse.read(table).where(~is_loaded_now))
         warehouse.replace(table, findings, load_id)
 
-    def plan_tables() -> dict[str, DataFrame]:
-        records = parsed.records()
-        kept = {extract.table: extract.keep(records) for extract in pending}
-        fields = discover_fields(union_by_name(kept.values()), "table_name", keep_protocol=False)
-        return {e.table: _staging_table(e, kept[e.table], fields.get(e.table, [])) for e in pending}
-
-    responses = parsed.responses()
-    preparation = {
-        "tables": plan_tables,
-        "failures": lambda: report(FAILED_RESPONSES, failed_responses(responses)),
-        "scans": lambda: report(INCOMPLETE_SCANS, scan_completeness(responses).where(~F.col("is_complete"))),
-    }
-    tables = run_together(warehouse.spark, preparation)["tables"]
-    if strict and (incomplete := warehouse.read(INCOMPLETE_SCANS).where(is_loaded_now).count()):
-        raise IncompleteScanError(f"{incomplete} scans have a missing page or no end; see {INCOMPLETE_SCANS}.")
-
-    writes = {name: partial(warehouse.replace, name, rows, load_id) for name, rows in tables.items()}
-    run_together(warehouse.spark, writes)
+    with ParsedPages(select_pages(pages, FULL, [extract.entity for extract in pending])) as parsed:
+        responses = parsed.responses()
+        preparation = {
+            "tables": lambda: _staging_tables(parsed.records(), pending),
+            "failures": lambda: report(FAILED_RESPONSES, failed_responses(responses)),
+            "scans": lambda: report(INCOMPLETE_SCANS, scan_completeness(responses).where(~F.col("is_complete"))),
+        }
+        tables = run_together(warehouse.spark, preparation)["tables"]
+        if strict and (incomplete := warehouse.read(INCOMPLETE_SCANS).where(is_loaded_now).count()):
+            raise IncompleteScanError(f"{incomplete} scans have a missing page or no end; see {INCOMPLETE_SCANS}.")
+        writes = {name: partial(warehouse.replace, name, rows, load_id) for name, rows in tables.items()}
+        run_together(warehouse.spark, writes)
     log.info("Load %s replaced %s; see %s and %s.", load_id, ", ".join(tables), FAILED_RESPONSES, INCOMPLETE_SCANS)
     return list(tables)
 
@@ -127,6 +119,12 @@ def staging_summary(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     )
 
 
+def _staging_tables(records: DataFrame, extracts: Sequence[Extract]) -> dict[str, DataFrame]:
+    kept = {extract.table: extract.keep(records) for extract in extracts}
+    fields = discover_fields(union_by_name(kept.values()), "table_name", keep_protocol=False)
+    return {e.table: _staging_table(e, kept[e.table], fields.get(e.table, [])) for e in extracts}
+
+
 def _staging_table(extract: Extract, records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One decoded, snake-case column per field; the declared columns if no field was sent at all."""
     fields = extract.arrange(fields)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,12 +56,18 @@ class Intermediate:
     That cuts the lineage, survives the loss of executors and gives the optimizer real sizes to choose joins by.
     """
 
-    def __init__(self, frame: DataFrame):
+    def __init__(self, frame: DataFrame, partition_by: str | None = None):
         spark = frame.sparkSession
         self._folder = scratch_folder(spark, "intermediate")
-        frame.write.parquet(self._folder.path)
+        frame.write.parquet(self._folder.path, partitionBy=partition_by)
         self.frame = spark.read.schema(frame.schema).parquet(self._folder.path)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Remove the files that this object wrote, once nothing reads them any more."""
         file_system, path = self._folder._resolve()

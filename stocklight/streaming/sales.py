@@ -59,13 +59,11 @@ class LiveAvailability(LiveTable):
             self.add(opening, _BEFORE_FIRST_BATCH)
 
         def store(new_lines: DataFrame, batch_id: int) -> None:
+            sums = [F.count("*").alias("line_count"), total(OPEN_QUANTITY).alias("open_qty")]
             # A written batch has a known size, so Spark broadcasts a small one instead of shuffling the items.
-            totals = Intermediate(
-                new_lines.groupBy(*ITEM).agg(F.count("*").alias("line_count"), total(OPEN_QUANTITY).alias("open_qty"))
-            )
-            placed = item_places.join(totals.frame, ITEM)
-            self.add(placed.drop(*ITEM).withColumn("free_stock", F.lit(None).cast(WHOLE_TOTAL)), batch_id)
-            totals.discard()
+            with Intermediate(new_lines.groupBy(*ITEM).agg(*sums)) as totals:
+                placed = item_places.join(totals.frame, ITEM).drop(*ITEM)
+                self.add(placed.withColumn("free_stock", F.lit(None).cast(WHOLE_TOTAL)), batch_id)
 
         return self._follow(SALES_LINE.normalize(lines).select(*LINE, OPEN_QUANTITY).dropDuplicates(LINE), store)
 

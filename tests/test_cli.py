@@ -13,7 +13,7 @@ from stocklight.sinks.database import Database
 from stocklight.sources.tables import ExtractFolder
 from stocklight.staging.live import LANDED_PAGES
 from tests.awkward import HIERARCHY_LINES
-from tests.builders import envelope, rows_of
+from tests.builders import rows_of
 from tests.compare import assert_same_table, run_sql
 
 
@@ -35,7 +35,7 @@ def test_landing_takes_its_credentials_from_the_environment(spark, warehouse, mo
 
     def connect(*settings):
         connections.append(settings)
-        return lambda scan: envelope()
+        return lambda scan: '{"d":{"__count":"0","results":[]}}'
 
     # The address and the credentials are made up for the test.
     monkeypatch.setenv("SERVICE_USER", "reader")

@@ -135,13 +135,26 @@ def test_stock_is_fetched_per_plant_only_if_nothing_needs_all_of_it():
     assert live.plan_scans([extracts.PLANT_STOCK, extracts.ALL_STOCK], {}) == [Scan(STOCK)]
 
 
+def test_a_first_extract_asks_the_service_where_to_split(warehouse):
+    def numbered_products(scan):
+        options = scan.query_options()
+        assert (options["$top"], options["$select"]) == ("1", "Product")
+        count = {"__count": "30000"} if options.get("$inlinecount") == "allpages" else {}
+        return json.dumps({"d": {**count, "results": [{"Product": options.get("$skip", "0").zfill(5)}]}})
+
+    def borders(ranges):
+        return live.plan_borders(numbered_products, warehouse, [extracts.PRODUCTS], ranges)[PRODUCT.name]
+
+    assert borders(3) == [("09999",), ("19999",)]
+    assert len(borders(1000)) == 5
+
+
 def test_landed_pages_load_strictly_and_survive_a_failed_extract(warehouse):
     wanted = [extracts.SALES_ITEMS]
-    assert live.borders_from_last_load(warehouse, wanted, 3) == {}
     load_staging(live.land_full_extract(serve, warehouse, wanted), warehouse, wanted, strict=True)
     assert rows_of(warehouse.read(extracts.SALES_ITEMS.table)) == Counter(ROWS)
 
-    pages = live.land_full_extract(serve, warehouse, wanted, live.borders_from_last_load(warehouse, wanted, 3))
+    pages = live.land_full_extract(serve, warehouse, wanted, live.plan_borders(serve, warehouse, wanted, 3))
     assert len(rows_of(pages, "scan_id")) == 3
     with pytest.raises(Exception, match="status 503"):
         live.land_full_extract(fail_on_second_page, warehouse, wanted)

@@ -61,7 +61,7 @@ def test_both_readers_count_the_first_good_delivery_of_a_page(spark):
     )
     expected = {("retry",): 2, ("second page",): 1}
     assert rows_of(read_entity(pages, FULL, PRODUCT), "product") == expected
-    assert rows_of(ParsedPages.parse(pages).records(), F.variant_get("record", "$.Product", "string")) == expected
+    assert rows_of(ParsedPages(pages).records(), F.variant_get("record", "$.Product", "string")) == expected
 
 
 def test_decoded_records_equal_those_that_were_sent(spark, awkward_extract):
