@@ -31,7 +31,8 @@ def page_envelope_check(spark: SparkSession, folder: str, target: str | None = N
     """Classify every landed response as data, end of data or a kind of failure, and store the failures whole."""
     opened = pages.open_responses(ExtractFolder(spark, folder).pages(), pages.NO_FIELDS)
     responses = materialize(pages.without_good_bodies(opened).drop("records"))
-    Warehouse(spark, target).replace(QUARANTINED_RESPONSES, pages.failed_responses(responses))
+    failures = pages.failed_responses(responses).where(F.col("verdict") != pages.TREATED_AS_END)
+    Warehouse(spark, target).replace(QUARANTINED_RESPONSES, failures)
     return responses.select("page_id", "entity", "verdict", "record_count")
 
 

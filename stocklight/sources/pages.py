@@ -23,12 +23,12 @@ PAGE_SCHEMA = (
 FULL, DELTA = "full", "delta"
 PAGE = ["feed", "entity", "scan_id", "page_no"]
 SCAN_ORDER = ["scan_id", "page_no", "position"]
-FAILED_VERDICTS = ["http_error", "malformed", "envelope_missing"]
 # The record type for callers that only count records.
 NO_FIELDS = "struct<>"
 
 # For these entity sets a missing envelope is a failure; for the others it only ends the scan.
 STRICT_ENTITY_PREFIXES = ("A_Product", "A_Billing")
+TREATED_AS_END = "treated_as_end"
 _END_MARK = "end of the response body"
 
 
@@ -56,21 +56,20 @@ def open_responses(pages: DataFrame, record_type: str = "variant") -> DataFrame:
         .when(~is_ok, "http_error")
         .when(~(F.col("is_json") & F.col("body").rlike(r"^\s*\{")), "malformed")
         .when(F.col("entity").rlike(f"^({'|'.join(STRICT_ENTITY_PREFIXES)})"), "envelope_missing")
-        .otherwise("treated_as_end")
+        .otherwise(TREATED_AS_END)
     )
     return opened.withColumns({"verdict": verdict, "record_count": record_count}).drop("is_json")
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
-    """The opened responses that need attention, whole and with their verdict."""
-    return responses.where(F.col("verdict").isin(FAILED_VERDICTS)).select(
-        "page_id", *PAGE, "fetched_at", "http_status", "verdict", "body"
-    )
+    """The opened responses that are not good, whole and with their verdict."""
+    failed = responses.where(F.isnull("record_count"))
+    return failed.select("page_id", *PAGE, "fetched_at", "http_status", "verdict", "body")
 
 
 def without_good_bodies(responses: DataFrame) -> DataFrame:
     """Keep the body only where a person may have to look at it."""
-    return responses.withColumn("body", F.when(F.col("verdict").isin(FAILED_VERDICTS), F.col("body")))
+    return responses.withColumn("body", F.when(F.isnull("record_count"), F.col("body")))
 
 
 def counted_pages(responses: DataFrame) -> DataFrame:

@@ -94,6 +94,13 @@ def test_a_table_gets_every_field_that_was_sent_in_a_fitting_type(spark, warehou
     }
 
 
+def test_odd_records_give_rows_of_nulls_and_odd_names_give_columns(spark, warehouse):
+    pages = landed(spark, response(STOCK, envelope(None, 1, [], {}, {"Material": "M", "": 1, "a b,c`[d]": 2})))
+    load_staging(pages, warehouse, [extracts.ALL_STOCK])
+    assert rows_of(warehouse.read(extracts.ALL_STOCK.table)) == {(None, None, None): 4, ("M", 1, 2): 1}
+    assert rows_of(read_entity(pages, FULL, STOCK), "material") == {(None,): 4, ("M",): 1}
+
+
 def test_models_get_their_declared_columns_whatever_the_load_found(spark, warehouse):
     headers = [{"SalesOrganization": "7500", "CreationDate": text} for text in ("/Date(0)/", "unknown")]
     wanted = [extracts.SALES_ORDERS, extracts.SALES_ITEMS]
