@@ -56,10 +56,10 @@ class Intermediate:
     That cuts the lineage, survives the loss of executors and gives the optimizer real sizes to choose joins by.
     """
 
-    def __init__(self, frame: DataFrame, partition_by: str | None = None):
+    def __init__(self, frame: DataFrame, partition_by: str | None = None, compression: str | None = None):
         spark = frame.sparkSession
         self._folder = scratch_folder(spark, "intermediate")
-        frame.write.parquet(self._folder.path, partitionBy=partition_by)
+        frame.write.parquet(self._folder.path, partitionBy=partition_by, compression=compression)
         self.frame = spark.read.schema(frame.schema).parquet(self._folder.path)
 
     def __enter__(self) -> Self:
