@@ -2,11 +2,17 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from io import BytesIO
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
+from zipfile import ZIP_DEFLATED, ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from stocklight.storage import scratch_folder
+
 T = TypeVar("T")
 
 # Speed and convenience only: no result depends on these settings.
@@ -24,6 +30,9 @@ SESSION_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_ARCHIVE = "stocklight-library.zip"
+_SHIPPING = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -41,6 +50,20 @@ def single_machine_settings(memory_gb: int, partitions: int) -> dict[str, str]:
     }
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that tasks can run it without an installation."""
+    package = Path(__file__).parent
+    with _SHIPPING:
+        if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        with ZipFile(content := BytesIO(), "w", ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        shared = scratch_folder(spark, "library") / _ARCHIVE
+        shared.write(content.getvalue())
+        spark.sparkContext.addPyFile(shared.path)
+
+
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark jobs at once, so that small ones fill the gaps that large ones leave.
 

@@ -31,6 +31,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def write(self, content: bytes) -> None:
+        """Create this path as a file, which must not exist yet."""
+        file_system, path = self._resolve()
+        stream = file_system.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
