@@ -22,6 +22,7 @@ from stocklight.llm.near_duplicates import near_duplicate_groups
 from stocklight.llm.neighbours import build_index, search_index
 from stocklight.llm.token_store import write_token_store
 from stocklight.llm.tokenizer import TextTokenizer
+from stocklight.session import ship_library
 from stocklight.storage import scratch_folder
 
 QUALITY_HELD_OUT = HeldOut(folds=3, remainder=1)
@@ -133,6 +134,8 @@ def encode_and_decode(documents: DataFrame, tokenizer_dir: str | None = None) ->
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the corpus folder, in a session whose executors have the code to work on it."""
+    ship_library(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
