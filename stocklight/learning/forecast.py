@@ -16,7 +16,6 @@ from stocklight.functions.quantities import TOTAL, or_zero, total
 from stocklight.models.sales import ordered_items
 from stocklight.storage import materialize
 
-HISTORY_MONTHS = 24
 HORIZON_MONTHS = 3
 _YEAR = 12
 
@@ -24,7 +23,7 @@ _YEAR = 12
 def forecast_demand(orders: DataFrame, items: DataFrame, first_month: date, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """``horizon`` rows from ``first_month`` on for each material that was ordered before it.
 
-    ``forecast_qty`` uses earlier orders only. ``actual_qty`` is what came, and ``naive_qty`` the last known month.
+    ``forecast_qty`` uses all earlier orders. ``actual_qty`` is what came, and ``naive_qty`` the last known month.
     Both the overall activity and a material's series hold at most one value per month of history and horizon.
     """
     if first_month.day != 1 or not 1 <= horizon <= _YEAR:
@@ -38,13 +37,12 @@ def forecast_demand(orders: DataFrame, items: DataFrame, first_month: date, hori
         .groupBy("material", month)
         .agg(total("qty").alias("qty"), F.count("*").alias("items"))
     )
-    activity = dict(monthly.where(month.between(-HISTORY_MONTHS, -1)).groupBy(month).sum("items").collect())
+    activity = dict(monthly.where(month < 0).groupBy(month).sum("items").collect())
 
-    in_view = F.when(month >= -HISTORY_MONTHS, F.struct(month, "qty"))
     materials = (
         monthly.groupBy("material")
-        .agg(F.map_from_entries(F.collect_list(in_view)).alias("demand"), F.min(month).alias("first_month"))
-        .where(F.col("first_month") < 0)
+        .agg(F.map_from_entries(F.collect_list(F.struct(month, "qty"))).alias("demand"))
+        .where(F.array_min(F.map_keys("demand")) < 0)
         .withColumn("share", _median_share(activity))
     )
     expected = F.posexplode(F.lit(expected_activity(activity, horizon))).alias("month", "activity")
@@ -86,5 +84,8 @@ def _demand_in(month: Column) -> Column:
 
 def _median_share(activity: Mapping[int, int]) -> Column:
     """The material's median quantity per order item of the whole business; the lower one of an even count."""
-    shares = [f"coalesce(double(try_element_at(demand, {month})), 0) / {activity[month]}" for month in sorted(activity)]
-    return F.expr(f"sort_array(array({', '.join(shares)}))[{(len(shares) - 1) // 2}]") if shares else F.lit(0.0)
+    if not activity:
+        return F.lit(0.0)
+    months, items = (F.lit(list(values)) for values in zip(*activity.items()))
+    shares = F.zip_with(months, items, lambda month, count: _demand_in(month).cast("double") / count)
+    return F.sort_array(shares)[(len(activity) - 1) // 2]

@@ -23,7 +23,7 @@ _AXES = [f"{name}_score" for name in MEASURES]
 _EXACT = "decimal(14,8)"
 # Cells are a quarter of a standard deviation wide and reach four either way, so there are at most 33**3 of them.
 _CELLS_PER_DEVIATION, _OUTERMOST_CELL = 4, 16
-_STARTS, _MAX_PASSES = 8, 100
+_STARTS, _MAX_PASSES = 8, 1_000
 # Refinement stops once at most this share of the materials would still change segment.
 _SETTLED_SHARE = 0.005
 
@@ -96,8 +96,8 @@ def _starting_centres(sizes: np.ndarray, sums: np.ndarray, segments: int) -> np.
         for _ in range(_MAX_PASSES):
             previous, centres = centres, _means(centres, distances(centres).argmin(axis=1), sizes, sums)
             if np.array_equal(previous, centres):
-                break
-        return centres
+                return centres
+        raise RuntimeError(f"The starting centres did not settle in {_MAX_PASSES} passes.")
 
     best = min((run() for _ in range(_STARTS)), key=lambda centres: sizes @ distances(centres).min(axis=1))
     return np.array(sorted(best.tolist()))
@@ -110,9 +110,9 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         moves, sizes, sums = _group_sums(points, [_nearest(previous).alias("before"), _nearest(centres).alias("after")])
         before, after = moves.T
         if previous is not centres and sizes[before != after].sum() <= _SETTLED_SHARE * sizes.sum():
-            break
+            return previous
         previous, centres = centres, _means(centres, after, sizes, sums)
-    return previous
+    raise RuntimeError(f"The segments did not settle in {_MAX_PASSES} passes.")
 
 
 def _means(centres: np.ndarray, labels: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> np.ndarray:

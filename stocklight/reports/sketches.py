@@ -1,4 +1,4 @@
-"""Per-plant figures from fixed-size sketches, so that only sketches cross the final shuffle."""
+"""Per-plant figures from sketches and partial counts, so that only summaries cross the final shuffle."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,6 @@ from stocklight.storage import materialize
 CUSTOMER_SKETCH_BITS = 14
 # Ranks of quantiles are off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
-# With this many counters, a frequent item's count is off by less than 0.04% of the plant's rows.
-TRACKED_MATERIALS = 10_000
 TOP_MATERIALS = 20
 
 
@@ -59,20 +57,14 @@ def lead_time_quantiles(orders: DataFrame, items: DataFrame, lines: DataFrame) -
     )
 
 
-def heavy_materials(items: DataFrame, per_plant: int = TOP_MATERIALS, tracked: int = TRACKED_MATERIALS) -> DataFrame:
-    """The materials with the most item rows in each plant, from a frequent-items sketch.
+def heavy_materials(items: DataFrame, per_plant: int = TOP_MATERIALS) -> DataFrame:
+    """The materials with the most item rows in each plant; ties go to the smaller material.
 
-    A sketch names only materials that stand out from its error. A plant whose demand is too even to fill the list
-    that way is counted exactly instead.
+    The counts are exact, because a frequent-items sketch cannot fill the list of a plant with even demand. Items are
+    read once and reduced to one row per plant and material before they are shuffled.
     """
     rows = SALES_ITEM.normalize(items).selectExpr("production_plant AS plant", "material")
-    rows = rows.where(is_filled("plant", "material"))
-    top = F.expr(f"approx_top_k(material, {per_plant}, {tracked})")
-    sketched = materialize(rows.groupBy("plant").agg(top.alias("top"), F.count("*").alias("plant_rows")))
-    found = sketched.where(F.size("top") == per_plant).select("plant", F.inline("top"), "plant_rows")
-    short_plants = sketched.where(F.size("top") < per_plant).drop("top")
-    if not short_plants.isEmpty():
-        counts = rows.groupBy("plant", "material").count().join(short_plants, "plant")
-        exact = top_per_key(counts, ["plant"], [F.desc("count"), "material"], per_plant)
-        found = found.union(exact.select("plant", "material", "count", "plant_rows"))
-    return found.toDF("plant", "material", "estimated_rows", "plant_rows")
+    counts = materialize(rows.where(is_filled("plant", "material")).groupBy("plant", "material").count())
+    top = top_per_key(counts, ["plant"], [F.desc("count"), "material"], per_plant)
+    totals = counts.groupBy("plant").agg(F.sum("count").alias("plant_rows"))
+    return top.join(totals, "plant").selectExpr("plant", "material", "count AS estimated_rows", "plant_rows")

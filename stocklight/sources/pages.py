@@ -38,7 +38,11 @@ def select_pages(pages: DataFrame, feed: str, entities: Collection[Entity]) -> D
 
 
 def open_responses(pages: DataFrame, record_type: str = "variant") -> DataFrame:
-    """Add each response's ``verdict`` and, if it is good, its ``records`` and ``record_count``."""
+    """Add each response's ``verdict`` and, if it is good, its ``records`` and ``record_count``.
+
+    Where an object names a field twice the last value counts, which Spark allows only as a setting of the session.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first JSON value. Parsed as the first element of an array, the body
     # is followed by the end mark only if it was exactly one value.
     is_ok = F.col("http_status").eqNullSafe(200)

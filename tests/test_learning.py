@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stocklight.definitions import sql_definition
 from stocklight.learning import delivery_risk, forecast, hierarchy, queries, segments
 from stocklight.models.sales import created_before
+from stocklight.sources.entities import SALES_ITEM, SALES_ORDER
 from stocklight.sources.tables import ExtractFolder
-from tests.builders import by_key, rows_of
+from tests.builders import by_key, rows_of, staged
 from tests.compare import assert_same_table, run_sql
 
 
@@ -48,6 +49,18 @@ def test_the_forecast_beats_both_baselines_without_seeing_the_future(spark, extr
     assert rows_of(blind.drop("actual_qty")) == rows_of(result.drop("actual_qty"))
 
 
+def test_demand_of_any_age_moves_the_forecast(spark):
+    headers = [(str(month), datetime(2020 + month // 12, month % 12 + 1, 1)) for month in range(60)]
+
+    def forecast_with(early_qty):
+        rows = [(str(month), "1", "M", early_qty if month < 36 else "1") for month in range(60)]
+        orders = staged(spark, SALES_ORDER, "sales_order creation_date", *headers)
+        items = staged(spark, SALES_ITEM, "sales_order sales_order_item material requested_quantity", *rows)
+        return forecast.forecast_demand(orders, items, date(2025, 1, 1)).first().forecast_qty
+
+    assert (forecast_with("1"), forecast_with("7")) == (1, 7)
+
+
 def test_expected_activity_repeats_the_season_with_its_growth():
     assert forecast.expected_activity({-13: 10, -12: 50, -1: 30}, horizon=2) == [150, 30]
     assert forecast.expected_activity({}, horizon=1) == [0]
@@ -110,3 +123,10 @@ def test_segments_are_compact_and_do_not_depend_on_partitioning(spark, extract,
 def test_identical_materials_share_one_segment(spark):
     profiles = spark.range(9).selectExpr("string(id)", "3L", "2.5D", "7").toDF("material", *segments.MEASURES)
     assert rows_of(segments.segment_materials(profiles), "segment") == {(0,): 9}
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_PASSES", 1)
+    profiles = spark.range(99).selectExpr("string(id)", "id", "double(id % 7)", "7").toDF("material", *segments.MEASURES)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.segment_materials(profiles)

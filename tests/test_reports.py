@@ -69,6 +69,6 @@ def test_heavy_materials_are_the_most_ordered_ones(spark, folder):
         assert best_left_out <= min(map(counts.get, listed[plant])) + 0.002 * sum(counts.values())
 
 
-def test_a_plant_with_demand_too_even_for_the_sketch_is_counted_exactly(spark):
+def test_a_plant_with_even_demand_still_fills_its_list(spark):
     items = spark.range(5_001).selectExpr("'P' AS production_plant", "string(id % 5000) AS material")
-    assert by_key(heavy_materials(items, per_plant=2, tracked=8), "material", "estimated_rows") == {"0": 2, "1": 1}
+    assert by_key(heavy_materials(items, per_plant=2), "material", "estimated_rows") == {"0": 2, "1": 1}

@@ -49,6 +49,13 @@ def test_verdicts(spark):
     assert verdicts == {page_id: case[3:] for page_id, case in enumerate(cases, start=1)}
 
 
+def test_a_field_that_is_named_twice_loses_no_record(spark, warehouse):
+    pages = landed(spark, response(PRODUCT, '{"d":{"results":[{"Product":"old","Product":"new"},{"Product":"P2"}]}}'))
+    assert rows_of(open_responses(pages), "verdict") == {("data",): 1}
+    load_staging(pages, warehouse, [extracts.PRODUCTS])
+    assert rows_of(warehouse.read(extracts.PRODUCTS.table)) == {("new",): 1, ("P2",): 1}
+
+
 def test_both_readers_count_the_first_good_delivery_of_a_page(spark):
     pages = landed(
         spark,
