@@ -12,7 +12,7 @@ from stocklight.models.products import chosen_hierarchy, descriptions_in
 from stocklight.operators.joins import lookup
 from stocklight.sources.entities import PRODUCT
 
-# Every description holds this word, so its rule is the commonest code: the fallback when no real word is known.
+# Every training text is given this word, so its rule is the commonest code: the fallback for unknown words.
 ANY_PRODUCT = ""
 # Counter-examples imagined for every word, so that a word seen only a few times is trusted less.
 DOUBT = 2
@@ -32,7 +32,7 @@ def described_products(products: DataFrame, descriptions: DataFrame, sales_deliv
 
 def learn_word_rules(training: DataFrame) -> DataFrame:
     """Per ``word``: its ``suggested_code`` and the ``confidence`` that a product with the word has that code."""
-    seen = training.select("current_code", _words()).groupBy("word", "current_code").count()
+    seen = training.select("current_code", _words(ANY_PRODUCT)).groupBy("word", "current_code").count()
     return seen.groupBy("word").agg(
         F.min_by("current_code", F.struct(-F.col("count"), "current_code")).alias("suggested_code"),
         (F.max("count") / (F.sum("count") + DOUBT)).alias("confidence"),
@@ -40,12 +40,16 @@ def learn_word_rules(training: DataFrame) -> DataFrame:
 
 
 def suggest_codes(candidates: DataFrame, rules: DataFrame) -> DataFrame:
-    """The suggestion of each product's most reliable word; null only if there are no rules."""
-    votes = lookup(candidates.select("product", "current_code", _words()), rules, ["word"])
-    return votes.groupBy("product", "current_code").agg(
-        F.max_by("suggested_code", F.struct("confidence", "suggested_code")).alias("suggested_code"),
-        F.max("confidence").alias("confidence"),
-    )
+    """The suggestion of each product's most reliable word; null only if there are no rules.
+
+    The fallback votes for every product, so it is applied as one value and not joined.
+    """
+    vote = F.struct("confidence", "suggested_code").alias("vote")
+    fallback = rules.where(F.col("word") == ANY_PRODUCT).select(vote).scalar()
+    by_word = lookup(candidates.select("product", "current_code", _words()), rules, ["word"], "inner")
+    votes = by_word.select("product", "current_code", vote).union(candidates.select("product", "current_code", fallback))
+    best = votes.groupBy("product", "current_code").agg(F.max("vote").alias("vote"))
+    return best.select("product", "current_code", "vote.suggested_code", "vote.confidence")
 
 
 def suggestion_accuracy(suggestions: DataFrame, rules: DataFrame) -> DataFrame:
@@ -59,6 +63,6 @@ def suggestion_accuracy(suggestions: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _words() -> Column:
+def _words(*added: str) -> Column:
     words = F.regexp_extract_all(F.lower("description"), F.lit(r"\p{L}{2,}"), 0)
-    return F.explode(F.array_union(words, F.lit([ANY_PRODUCT]))).alias("word")
+    return F.explode(F.array_union(words, F.lit(list(added)))).alias("word")

@@ -16,6 +16,8 @@ CUSTOMER_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2_000
 TOP_MATERIALS = 20
 
+_CONFIRMED = "confirmed_delivery_date"
+
 
 def customer_sketches(orders: DataFrame, items: DataFrame) -> DataFrame:
     """A mergeable HyperLogLog sketch of the ordering ``customers`` per plant and month."""
@@ -44,13 +46,15 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 
 
 def lead_time_quantiles(orders: DataFrame, items: DataFrame, lines: DataFrame) -> DataFrame:
-    """The median and tail of the days from order entry to confirmed delivery, per plant."""
-    confirmed = distinct_lines(items, lines, ["plant"], ["confirmed_delivery_date"]).where(is_filled("plant"))
-    dated = confirmed.join(orders.select("sales_order", "creation_date"), "sales_order").where(
-        F.isnotnull("confirmed_delivery_date") & F.isnotnull("creation_date")
-    )
+    """The median and tail of the days from order entry to confirmed delivery, per plant.
+
+    Headers are attached to the items rather than to their lines, of which one standing order can have a large share.
+    """
+    created = orders.select("sales_order", "creation_date").dropna()
+    dated = distinct_lines(items.join(created, "sales_order"), lines, ["plant", "creation_date"], [_CONFIRMED])
+    dated = dated.where(is_filled("plant") & F.isnotnull(_CONFIRMED))
     shares = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
-    lead_days = F.datediff("confirmed_delivery_date", "creation_date")
+    lead_days = F.datediff(_CONFIRMED, "creation_date")
     quantiles = F.percentile_approx(lead_days, list(shares.values()), QUANTILE_ACCURACY)
     return dated.groupBy("plant").agg(
         F.count("*").alias("line_count"), *[quantiles[position].alias(name) for position, name in enumerate(shares)]
