@@ -24,7 +24,7 @@ STEM_LENGTHS = (4, 6)
 MAX_TERMS = 200_000
 
 # A term has a score of its own if it is this much likelier in toxic text, at a G-test level of 0.001.
-_MIN_LOG_ODDS = 2.0
+MIN_LOG_ODDS = 2.0
 _MIN_G = 10.83
 _MIN_TOXIC_COUNT = 2
 _MAX_BACKGROUND = -0.001
@@ -102,7 +102,7 @@ def _log_odds(counts: DataFrame, totals: Row, left_out: int | None, prior_count:
         F.when(seen > 0, seen * F.log(seen / (part * (toxic + clean)))).otherwise(0)
         for seen, part in ((toxic, share), (clean, 1 - share))
     )
-    return F.when((log_odds >= _MIN_LOG_ODDS) & (g >= _MIN_G) & (toxic >= _MIN_TOXIC_COUNT), log_odds).otherwise(0.0)
+    return F.when((log_odds >= MIN_LOG_ODDS) & (g >= _MIN_G) & (toxic >= _MIN_TOXIC_COUNT), log_odds).otherwise(0.0)
 
 
 def _count(cells: DataFrame | Row | dict, label: str, left_out: int | None) -> Column | int | np.ndarray:

@@ -49,21 +49,22 @@ def maximal_segments(places: Sequence[int], scores: Sequence[float], background:
 class ChanceSegments:
     """The extreme-value law of segment scores in clean text (Karlin and Altschul, 1990).
 
-    Segments arise at ``rate`` per token and their scores fall off exponentially with ``decay``, so the best score of a
-    text follows a Gumbel distribution that moves with the logarithm of its length.
+    Segments arise at ``rate`` per token, and beyond the ``least`` possible score their scores fall off exponentially
+    with ``decay``. The best score of a text then follows a Gumbel distribution that moves with its length's logarithm.
     """
 
     rate: float
     decay: float
+    least: float
 
     @classmethod
-    def fitted(cls, tokens: int, segments: int, total_score: float) -> Self:
-        """From totals over clean texts. One imagined segment of score 1 is added: log-odds decay at that pace."""
-        return cls((segments + 1) / (tokens + 1), (segments + 1) / (total_score + 1))
+    def fitted(cls, tokens: int, segments: int, total_score: float, least: float = 0.0) -> Self:
+        """From totals over clean texts. One segment is imagined at 1 above the least: log-odds decay at that pace."""
+        return cls((segments + 1) / (tokens + 1), (segments + 1) / (total_score - segments * least + 1), least)
 
     def surprise(self, score: float, tokens: int) -> float:
         """Minus the logarithm of how many segments of this score or more a clean text of this length has on average."""
-        return self.decay * score - math.log(self.rate * tokens)
+        return self.decay * (score - self.least) - math.log(self.rate * tokens)
 
     def p_value(self, score: float, tokens: int) -> float:
         """The chance that the best segment of a clean text of this length scores as much."""

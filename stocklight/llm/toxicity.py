@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from stocklight.llm.arrays import SLICE_BYTES, bounded_runs, flat_bytes, map_texts
 from stocklight.llm.labelled import labelled_texts
-from stocklight.llm.lexicon import FOLDS, Lexicon, blank_separators, fit_lexicons
+from stocklight.llm.lexicon import FOLDS, MIN_LOG_ODDS, Lexicon, blank_separators, fit_lexicons
 from stocklight.llm.segments import ChanceSegments, Segment
 from stocklight.llm.words import split_words
 from stocklight.storage import Intermediate
@@ -91,7 +91,7 @@ def fit_toxicity_model(
     with Intermediate(examples.mapInArrow(scan_unseen, "label int, tokens bigint, scores array<double>")) as scanned:
         total_score = F.aggregate("scores", F.lit(0.0), lambda total, score: total + score)
         sums = scanned.frame.where("label = 0").agg(F.sum("tokens"), F.sum(F.size("scores")), F.sum(total_score))
-        chance = ChanceSegments.fitted(*(value or 0 for value in sums.first()))
+        chance = ChanceSegments.fitted(*(value or 0 for value in sums.first()), least=MIN_LOG_ODDS)
         return ToxicityModel(lexicon, chance, significance, *_calibrate(scanned.frame, chance, significance))
 
 
