@@ -29,8 +29,10 @@ MAX_POSITIVES = 10_000
 SHARD_ROWS = 25_000
 
 _CONTRAST_PENALTY = 0.01
+_START_PENALTY = 0.001
 _RISK_PENALTY = 0.01
 _PRIOR_CONFIDENCE = 0.9
+_LOWERED_PRIOR = 0.9
 
 
 @dataclass(frozen=True)
@@ -86,20 +88,27 @@ def keep_good(documents: DataFrame, model: QualityModel, threshold: float = THRE
 
 
 def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """Minimise the non-negative risk under the sigmoid loss. Both arguments hold feature rows in random order."""
+    """Minimise the non-negative risk under the sigmoid loss. Both arguments hold feature rows in random order.
+
+    That loss is flat far from the boundary, so descent could settle with rare kinds of junk accepted. It therefore
+    starts from the minimum of the convex logistic risk, for a lowered prior that keeps that minimum finite.
+    """
     centre = positives.mean(axis=0)
     trusted, mixed = (np.column_stack([(rows - centre) / 255, np.ones(len(rows))]) for rows in (positives, unlabelled))
     prior = estimate_prior(trusted, mixed)
-    is_trusted = np.arange(len(trusted) + len(mixed)) < len(trusted)
-    of_positive_risk = np.where(is_trusted, -prior / len(trusted), 0)
-    of_negative_risk = np.where(is_trusted, -prior / len(trusted), 1 / len(mixed))
+    rows, penalty = np.vstack([trusted, mixed]), _RISK_PENALTY / math.sqrt(len(trusted))
+    as_positive = np.append(np.full(len(trusted), prior / len(trusted)), np.zeros(len(mixed)))
+    as_unlabelled = np.append(np.zeros(len(trusted)), np.full(len(mixed), 1 / len(mixed)))
+
+    def logistic_slopes(scores: np.ndarray) -> np.ndarray:
+        return as_unlabelled * scores - _LOWERED_PRIOR * as_positive
 
-    def slopes(scores: np.ndarray) -> np.ndarray:
-        negative_risk = of_negative_risk @ scores
-        return scores * (1 - scores) * (of_positive_risk + of_negative_risk * (negative_risk >= 0))
+    def sigmoid_slopes(scores: np.ndarray) -> np.ndarray:
+        negative_risk = (as_unlabelled - as_positive) @ scores
+        return scores * (1 - scores) * ((as_unlabelled - as_positive) * (negative_risk >= 0) - as_positive)
 
-    penalty = _RISK_PENALTY / math.sqrt(len(trusted))
-    *weights, bias = _descend(np.vstack([trusted, mixed]), slopes, penalty, _contrast(trusted, mixed), steps=300)
+    start = _descend(rows, logistic_slopes, _START_PENALTY, np.zeros(rows.shape[1]), steps=100)
+    *weights, bias = _descend(rows, sigmoid_slopes, penalty, start, steps=300)
     per_byte = np.array(weights) / 255
     return QualityModel(per_byte, bias - centre @ per_byte, prior)
 
