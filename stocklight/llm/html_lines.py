@@ -53,6 +53,7 @@ class Line:
     text: str = ""
     rank: int = 0
     is_headline: bool = False
+    is_listed: bool = False
     bare_links: int = 0
 
 
@@ -65,6 +66,7 @@ class _Element:
     rank: int = 0
     in_link: bool = False
     in_headline: bool = False
+    in_list: bool = False
     parent: "_Element | None" = field(default=None, repr=False)
     is_stripped: bool = False
 
@@ -72,9 +74,9 @@ class _Element:
 def page_lines(page: str) -> list[Line]:
     """The page's blocks in order, with character references decoded and white space collapsed. Menus are blank."""
     lines = []
-    for is_links, run in groupby(_blocks(_parse(page)), lambda line: line.bare_links > 0):
+    for _, run in groupby(_blocks(_parse(page)), lambda line: (line.bare_links > 0, line.is_listed)):
         run = list(run)
-        is_menu = is_links and sum(line.bare_links for line in run) >= _LINKS_IN_MENU
+        is_menu = sum(line.bare_links for line in run) >= _LINKS_IN_MENU
         lines += [Line() for line in run if line.rank < 2] if is_menu else run
     return lines
 
@@ -104,7 +106,8 @@ def _line(pieces: list[tuple[_Element, str]]) -> Line:
     links = sum(element.in_link for element, _ in pieces)
     if links and (first.in_headline or any(re.search(r"\w", text) for element, text in pieces if not element.in_link)):
         links = 0
-    return Line(" ".join("".join(text for _, text in pieces).split()), first.rank, first.in_headline, links)
+    words = "".join(text for _, text in pieces).split()
+    return Line(" ".join(words), first.rank, first.in_headline, first.in_list, links)
 
 
 def _parse(page: str) -> list[tuple[_Element, str | None]]:
@@ -163,8 +166,8 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
     suspicion, rank = _declared(name, attributes)
     if suspicion == "header" and parent.rank:
         suspicion = ""
-    in_link, in_headline = parent.in_link or name == "a", parent.in_headline or name == "h1"
-    return _Element(name, suspicion, max(rank, parent.rank), in_link, in_headline, parent)
+    inside = parent.in_link or name == "a", parent.in_headline or name == "h1", parent.in_list or name == "li"
+    return _Element(name, suspicion, max(rank, parent.rank), *inside, parent)
 
 
 @lru_cache(maxsize=1_024)
