@@ -10,6 +10,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stocklight.clock import today
+
 # Wire formats: /Date(1704067200000)/ or /Date(1704067200000+0000)/ for instants, PT13H05M09S for times of day.
 DATE_PREFIX = "/Date("
 _LEADING_MILLIS = r"^/Date\((\d+)"
@@ -32,7 +34,7 @@ def timestamp_literal(moment: datetime) -> Column:
 
 def start_of_day(day: date | None = None) -> Column:
     """The midnight that begins ``day``, today by default. Comparing a column with it is a filter that scans apply."""
-    return (F.lit(day) if day else F.current_date()).cast("timestamp_ntz")
+    return F.lit(day or today()).cast("timestamp_ntz")
 
 
 def days_before(day: Column | str, as_of: date | None = None) -> Column:

@@ -3,13 +3,24 @@ from pathlib import Path
 
 import pytest
 
+from stocklight.clock import LAST_RUN_VARIABLE, TODAY_VARIABLE
 from stocklight.session import build_session, single_machine_settings
 from stocklight.sinks.warehouse import Warehouse
 from tests.awkward import write_awkward_extract
+from tests.worked import write_extract
 
 REPOSITORY = Path(__file__).resolve().parents[1]
 
 
+@pytest.fixture(scope="session", autouse=True)
+def extract_dates():
+    """Jobs run as on the day on which the sample extracts were taken."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(TODAY_VARIABLE, "2025-10-01")
+        patch.setenv(LAST_RUN_VARIABLE, "2025-10-03")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
@@ -26,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample extracts sf0.001 and sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,6 +64,17 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Run a query over an extract of only the given rows. Its rows come back as tuples, sorted with nulls first."""
+
+    def run(query, *rows, **options):
+        result = query(spark, write_extract(tmp_path_factory.mktemp("worked"), *rows), **options)
+        return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+    return run
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -5,6 +5,7 @@ from statistics import fmean, pstdev
 import pytest
 from pyspark.sql import functions as F
 
+from stocklight import clock
 from stocklight.functions import codes, dates, fiscal, quantities, statistics
 
 
@@ -82,7 +83,15 @@ def test_a_zoned_moment_is_compared_in_utc():
     assert dates.as_utc(datetime(2025, 1, 1, 2, tzinfo=timezone(timedelta(hours=2)))) == datetime(2025, 1, 1)
 
 
-def test_today_is_the_default_day(spark):
+def test_a_named_day_stands_in_for_today(monkeypatch):
+    monkeypatch.setenv(clock.TODAY_VARIABLE, "2024-03-01")
+    monkeypatch.delenv(clock.LAST_RUN_VARIABLE)
+    assert (clock.months_ago(0), clock.months_ago(15)) == (date(2024, 3, 1), date(2022, 12, 1))
+    assert clock.last_run() == datetime(2024, 2, 29)
+
+
+def test_today_is_the_default_day(spark, monkeypatch):
+    monkeypatch.delenv(clock.TODAY_VARIABLE)
     assert spark.range(1).select(dates.days_before(F.current_date() - 3)).first()[0] == 3
 
 
