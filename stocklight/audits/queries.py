@@ -1,4 +1,4 @@
-"""The audits over an extract folder. Those that keep tables store them under ``target``."""
+"""The audits over an extract folder or a warehouse. Those that keep tables store them under ``target``."""
 
 from dataclasses import replace
 from functools import partial
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stocklight.audits import integrity, products, sales, stock
 from stocklight.audits.pages import date_columns, field_census
+from stocklight.inputs import open_tables
 from stocklight.models.inventory import inventory_position
 from stocklight.models.mart import products_of
 from stocklight.models.purchasing import purchase_supply
@@ -16,7 +17,7 @@ from stocklight.operators import profile
 from stocklight.session import run_together
 from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources import pages
-from stocklight.sources.tables import STAGED_ENTITIES, ExtractFolder
+from stocklight.sources.tables import STAGED_ENTITIES
 from stocklight.staging import extracts
 from stocklight.staging.changes import newest_stock_readings
 from stocklight.staging.scans import scan_completeness
@@ -29,7 +30,7 @@ QUARANTINED_ITEMS = "AUDIT_FaultySalesOrderItem"
 
 def page_envelope_check(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Classify every landed response as data, end of data or a kind of failure, and store the failures whole."""
-    opened = pages.open_responses(ExtractFolder(spark, folder).pages(), pages.NO_FIELDS)
+    opened = pages.open_responses(open_tables(spark, folder).pages(), pages.NO_FIELDS)
     responses = materialize(pages.without_good_bodies(opened).drop("records"))
     failures = pages.failed_responses(responses).where(F.col("verdict") != pages.TREATED_AS_END)
     Warehouse(spark, target).replace(QUARANTINED_RESPONSES, failures)
@@ -38,23 +39,24 @@ def page_envelope_check(spark: SparkSession, folder: str, target: str | None = N
 
 def scan_completeness_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each paged scan is complete and, if not, from which page to resume."""
-    return scan_completeness(pages.open_responses(ExtractFolder(spark, folder).pages(), pages.NO_FIELDS))
+    return scan_completeness(pages.open_responses(open_tables(spark, folder).pages(), pages.NO_FIELDS))
 
 
 def flatten_field_census(spark: SparkSession, folder: str) -> DataFrame:
     """The flattened fields of every entity set and how often each is present, which reveals schema drift."""
-    return field_census(pages.ParsedPages(ExtractFolder(spark, folder).pages()).records())
+    with pages.ParsedPages(open_tables(spark, folder).pages()) as parsed:
+        return materialize(field_census(parsed.records()))
 
 
 def detect_date_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The fields of the full feed that hold dates, going by content, and the values that decoding would lose."""
-    full_feed = ExtractFolder(spark, folder).pages().where(F.col("feed") == pages.FULL)
-    return date_columns(pages.explode_records(pages.counted_pages(pages.open_responses(full_feed))))
+    full_feed = open_tables(spark, folder).pages().where(F.col("feed") == pages.FULL)
+    return date_columns(pages.explode_records(pages.open_responses(pages.without_second_deliveries(full_feed))))
 
 
 def drop_empty_columns(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store every staged table without empty strings and empty columns, and report how full each column was."""
-    tables, warehouse = ExtractFolder(spark, folder).by_name(), Warehouse(spark, target)
+    tables, warehouse = open_tables(spark, folder).by_name(), Warehouse(spark, target)
     fill = materialize(profile.per_table(tables, profile.column_fill))
 
     def deliver(name: str) -> None:
@@ -68,17 +70,17 @@ def drop_empty_columns(spark: SparkSession, folder: str, target: str | None = No
 def audit_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     """Rows against distinct keys in every staged table; repeats would multiply the models' rows."""
     keys = {name: entity.key_columns for name, entity in STAGED_ENTITIES.items()}
-    return integrity.key_uniqueness(ExtractFolder(spark, folder).by_name(), keys)
+    return integrity.key_uniqueness(open_tables(spark, folder).by_name(), keys)
 
 
 def audit_references(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose parent is missing, which the models drop or leave unmatched."""
-    return integrity.orphans(ExtractFolder(spark, folder).by_name())
+    return integrity.orphans(open_tables(spark, folder).by_name())
 
 
 def sales_item_validation(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store sound and faulty sales items apart, and list the faulty ones with all their reasons."""
-    tables, warehouse = ExtractFolder(spark, folder), Warehouse(spark, target)
+    tables, warehouse = open_tables(spark, folder), Warehouse(spark, target)
     items = tables["sales_order_items"]
     faults = materialize(sales.item_faults(items, tables["sales_schedule_lines"], tables["products"]))
     stored = zip((VALID_ITEMS, QUARANTINED_ITEMS), sales.split_by_faults(items, faults))
@@ -88,12 +90,12 @@ def sales_item_validation(spark: SparkSession, folder: str, target: str | None =
 
 def order_quantity_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Order items whose quantity is far above what is usual for the material."""
-    return sales.quantity_outliers(ExtractFolder(spark, folder)["sales_order_items"])
+    return sales.quantity_outliers(open_tables(spark, folder)["sales_order_items"])
 
 
 def order_billing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Order items of the landed full feed, in all sales organizations, that are not billed as delivered."""
-    landed = ExtractFolder(spark, folder).pages()
+    landed = open_tables(spark, folder).pages()
 
     def first_records(extract: extracts.Extract, *fields: str) -> DataFrame:
         return replace(extract, scope=None, first_record_per_key=True).read(landed, fields)
@@ -107,17 +109,17 @@ def order_billing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_hierarchy_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The level-2 hierarchy codes in use with their names, which shows the codes that the mapping file lacks."""
-    return products.hierarchy_coverage(products_of(ExtractFolder(spark, folder)))
+    return products.hierarchy_coverage(products_of(open_tables(spark, folder)))
 
 
 def audit_hierarchy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose sales organizations disagree on the hierarchy."""
-    return products.hierarchy_conflicts(ExtractFolder(spark, folder)["product_sales_delivery"])
+    return products.hierarchy_conflicts(open_tables(spark, folder)["product_sales_delivery"])
 
 
 def audit_mart_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Materials whose mart rows are multiplied by repeated product data, with the cause and the overstated stock."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return products.mart_fanout(
         tables["products"],
         tables["product_descriptions"],
@@ -129,17 +131,17 @@ def audit_mart_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 def inbound_reallocation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where each pool of unlocated inbound stock goes: credited once, credited several times or lost."""
-    return stock.inbound_reallocation(ExtractFolder(spark, folder)["plant_stock"])
+    return stock.inbound_reallocation(open_tables(spark, folder)["plant_stock"])
 
 
 def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """A bridge from the source's stock total to the mart's on-hand total."""
-    return stock.stock_bridge(ExtractFolder(spark, folder)["plant_stock"])
+    return stock.stock_bridge(open_tables(spark, folder)["plant_stock"])
 
 
 def unstocked_demand_supply(spark: SparkSession, folder: str) -> DataFrame:
     """The open demand and supply that the mart leaves out because their location has no stock row."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return stock.unstocked_demand_supply(
         tables["plant_stock"],
         sales_demand(tables["sales_order_items"], tables["sales_schedule_lines"]),
@@ -149,18 +151,18 @@ def unstocked_demand_supply(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_unit_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Mart rows whose availability deducts demand that was ordered in another unit than the stock is kept in."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     items, lines = tables["sales_order_items"], tables["sales_schedule_lines"]
     return stock.unit_mismatches(inventory_position(tables["plant_stock"]), items, lines)
 
 
 def stock_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What appeared, vanished or changed between the staged stock and its fresh readings."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return stock.snapshot_diff(tables["plant_stock"], newest_stock_readings(tables.pages()))
 
 
 def inbound_stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Inbound stock against the announced deliveries that are not yet fully received."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return stock.inbound_differences(tables["plant_stock"], tables["inbound_delivery_items"])

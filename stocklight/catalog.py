@@ -2,9 +2,13 @@
 
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from stocklight.session import run_together
 
 PACKAGES = ("sources", "staging", "models", "plans", "sinks", "audits", "planning", "reports", "learning")
 
@@ -20,3 +24,14 @@ def queries_of(package: str) -> dict[str, Callable[..., DataFrame]]:
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     return {name: query for package in PACKAGES for name, query in queries_of(package).items()}
+
+
+def run_queries(spark: SparkSession, folder: str, names: Iterable[str], as_of: date | None = None) -> dict[str, DataFrame]:
+    """The full results of the named queries over one extract folder or warehouse, as of one day (today by default)."""
+    known, jobs = all_queries(), {}
+    for name in names:
+        if name not in known:
+            raise ValueError(f"There is no query {name}.")
+        dated = {"as_of": as_of} if "as_of" in inspect.signature(known[name]).parameters else {}
+        jobs[name] = partial(known[name], spark, folder, **dated)
+    return run_together(spark, jobs)

@@ -14,25 +14,21 @@ from stocklight import jobs
 from stocklight.catalog import all_queries
 from stocklight.session import build_session
 
+JOBS = (jobs.land, jobs.build, jobs.refresh, jobs.publish, jobs.publish_staging, jobs.follow)
 PREVIEW_ROWS = 20
 
-
-def day(text: str) -> date:
-    return date.today() if text == "today" else date.fromisoformat(text)
-
-
 _ARGUMENT_STYLES = {
     str: {},
     int: {"type": int},
     bool: {"action": "store_true"},
-    date: {"type": day},
+    date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    commands = {job.__name__: job for job in (jobs.land, jobs.build, jobs.publish, jobs.follow)} | all_queries()
+    commands = {job.__name__: job for job in JOBS} | all_queries()
     parser = argparse.ArgumentParser(prog="stocklight", description="Inventory availability on PySpark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in commands.items():

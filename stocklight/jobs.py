@@ -5,20 +5,23 @@ Credentials come from the environment, so that they appear on no command line.
 
 import os
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklight.plans.build import build_from_pages
+from stocklight.models.names import LANDED_PAGES
+from stocklight.plans.build import build_from_pages, refresh_warehouse
 from stocklight.sinks.database import Database
+from stocklight.sinks.publish import publish_tables
 from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources.hierarchy import read_hierarchy_file
 from stocklight.sources.pages import NO_FIELDS, PAGE_SCHEMA, open_responses
 from stocklight.sources.service import TIMEOUT_SECONDS, HttpTransport
 from stocklight.sources.tables import STAGED_ENTITIES
 from stocklight.staging.details import DETAIL_EXTRACTS, PARTNER_EXTRACTS
-from stocklight.staging.extracts import extracts_named
-from stocklight.staging.live import LANDED_PAGES, land_full_extract, land_product_changes, plan_borders
+from stocklight.staging.extracts import PRODUCTS, extracts_named
+from stocklight.staging.live import land_full_extract, land_product_changes, plan_borders
 from stocklight.staging.load import StagingArea
 from stocklight.staging.scans import scan_completeness
 from stocklight.streaming.live_table import file_stream
@@ -46,16 +49,26 @@ def land(
     ranges: int = 16,
     parameters: Sequence[str] = (),
     timeout: int = TIMEOUT_SECONDS,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Land a full extract, or only changed products, as SERVICE_USER with SERVICE_PASSWORD, and show its scans."""
-    query = dict(parameter.split("=", 1) for parameter in parameters)
+    """Land all or the named tables, or only changed products, as SERVICE_USER with SERVICE_PASSWORD.
+
+    A key such as A_Product=Product,Client replaces the fields by which that entity set is paged.
+    """
+    query, own_keys = (dict(setting.split("=", 1) for setting in settings) for settings in (parameters, keys))
     transport = HttpTransport(service_url, os.environ["SERVICE_USER"], os.environ["SERVICE_PASSWORD"], query, timeout)
     warehouse = Warehouse(spark, target)
+    details = [*DETAIL_EXTRACTS, *PARTNER_EXTRACTS] if with_details else []
+    extracts = [
+        replace(e, entity=e.entity.keyed_by(own_keys[e.entity.name].split(","))) if e.entity.name in own_keys else e
+        for e in ([PRODUCTS] if changed_after else extracts_named(tables) + details)
+    ]
+    borders = plan_borders(transport, warehouse, extracts, ranges)
     if changed_after:
-        pages = land_product_changes(transport, warehouse, changed_after)
+        [product] = (extract.entity for extract in extracts)
+        pages = land_product_changes(transport, warehouse, changed_after, borders[product.name], product)
     else:
-        extracts = extracts_named(tables) + ([*DETAIL_EXTRACTS, *PARTNER_EXTRACTS] if with_details else [])
-        pages = land_full_extract(transport, warehouse, extracts, plan_borders(transport, warehouse, extracts, ranges))
+        pages = land_full_extract(transport, warehouse, extracts, borders)
     return scan_completeness(open_responses(pages, NO_FIELDS))
 
 
@@ -72,15 +85,34 @@ def build(
     return build_from_pages(warehouse.read(LANDED_PAGES), hierarchy, warehouse, as_of, strict, run_id)
 
 
+def refresh(
+    spark: SparkSession,
+    target: str,
+    tables: Sequence[str],
+    as_of: date | None = None,
+    strict: bool = False,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Stage only the named tables or entity sets again, and rebuild only the models that depend on them."""
+    return refresh_warehouse(Warehouse(spark, target), extracts_named(tables), as_of, strict, run_id)
+
+
 def publish(spark: SparkSession, table: str, target: str, jdbc_url: str, schema: str | None = None) -> DataFrame:
     """Replace a database table with a stored one, as DATABASE_USER with DATABASE_PASSWORD where those are set."""
-    login = {"user": os.environ.get("DATABASE_USER"), "password": os.environ.get("DATABASE_PASSWORD")}
-    database = Database(jdbc_url, {name: value for name, value in login.items() if value})
     rows = Warehouse(spark, target).read(table)
-    database.replace_table(f"{schema}.{table}" if schema else table, rows)
+    Database.at(jdbc_url).replace_table(f"{schema}.{table}" if schema else table, rows)
     return rows
 
 
+def publish_staging(
+    spark: SparkSession, target: str, jdbc_url: str, tables: Sequence[str] | None = None, schema: str | None = None
+) -> DataFrame:
+    """Replace all staging tables in a database, or the named ones, with widths by column name, and verify them."""
+    warehouse = Warehouse(spark, target)
+    stored = warehouse.read_all(extract.table for extract in extracts_named(tables))
+    return publish_tables(stored, Database.at(jdbc_url), warehouse, schema)
+
+
 def follow(spark: SparkSession, stream: str, arrivals: str, target: str, every: str | None = None) -> DataFrame:
     """Keep a live table current from the files that land in a folder per source table."""
     if stream not in STREAMS:

@@ -1,7 +1,8 @@
-"""The learned models over an extract folder.
+"""The learned models over an extract folder or a warehouse.
 
 Each stores its result under ``target`` beside a small ``REPORT_`` table of how well it did, which is also logged.
-The default cutoffs hold back the last months of the delivered extract for that comparison.
+By default a cutoff holds back the last whole months for that comparison:
+3 for demand, 6 for deliveries, 18 for products.
 """
 
 import logging
@@ -12,20 +13,22 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocklight.clock import months_ago
 from stocklight.functions.dates import start_of_day
+from stocklight.inputs import open_tables
 from stocklight.learning import delivery_risk, forecast, hierarchy, segments
 from stocklight.sinks.warehouse import Warehouse
-from stocklight.sources.tables import EXTRACT_DAY, ExtractFolder
 from stocklight.storage import materialize
 
 log = logging.getLogger(__name__)
 
 
 def demand_forecast(
-    spark: SparkSession, folder: str, cutoff: date = date(2025, 7, 1), target: str | None = None
+    spark: SparkSession, folder: str, cutoff: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Each material's ordered quantity forecast for three months, beside what came and a naive forecast."""
-    tables, warehouse = ExtractFolder(spark, folder), Warehouse(spark, target)
+    tables, warehouse = open_tables(spark, folder), Warehouse(spark, target)
+    cutoff = cutoff or months_ago(forecast.HORIZON_MONTHS)
     forecasts = forecast.forecast_demand(tables["sales_orders"], tables["sales_order_items"], cutoff)
     stored = warehouse.replace("ML_DemandForecast", forecasts)
     _report(warehouse, "DemandForecast", forecast.forecast_errors(stored))
@@ -33,10 +36,11 @@ def demand_forecast(
 
 
 def late_delivery_risk(
-    spark: SparkSession, folder: str, cutoff: date = date(2025, 4, 1), target: str | None = None
+    spark: SparkSession, folder: str, cutoff: date | None = None, target: str | None = None
 ) -> DataFrame:
     """The chance that each purchase item due from the cutoff on arrives late, scored with the stored model."""
-    tables, warehouse = ExtractFolder(spark, folder), Warehouse(spark, target)
+    tables, warehouse = open_tables(spark, folder), Warehouse(spark, target)
+    cutoff = cutoff or months_ago(6)
     outcomes = materialize(
         delivery_risk.delivery_outcomes(
             tables["purchase_order_items"], tables["purchase_schedule_lines"], tables["inbound_delivery_items"]
@@ -53,10 +57,11 @@ def late_delivery_risk(
 
 
 def hierarchy_suggestion(
-    spark: SparkSession, folder: str, cutoff: date = date(2024, 4, 1), target: str | None = None
+    spark: SparkSession, folder: str, cutoff: date | None = None, target: str | None = None
 ) -> DataFrame:
     """A level-2 code suggested from the English description, for newer products and those that lack one."""
-    tables, warehouse = ExtractFolder(spark, folder), Warehouse(spark, target)
+    tables, warehouse = open_tables(spark, folder), Warehouse(spark, target)
+    cutoff = cutoff or months_ago(18)
     products = materialize(
         hierarchy.described_products(
             tables["products"], tables["product_descriptions"], tables["product_sales_delivery"]
@@ -70,10 +75,10 @@ def hierarchy_suggestion(
 
 
 def material_segments(
-    spark: SparkSession, folder: str, as_of: date | None = EXTRACT_DAY, target: str | None = None
+    spark: SparkSession, folder: str, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Materials in five planning segments, by how often, in what size and how recently they are ordered."""
-    tables, warehouse = ExtractFolder(spark, folder), Warehouse(spark, target)
+    tables, warehouse = open_tables(spark, folder), Warehouse(spark, target)
     profiles = segments.order_profiles(tables["sales_orders"], tables["sales_order_items"], as_of)
     stored = warehouse.replace("ML_MaterialSegments", segments.segment_materials(profiles))
     _report(warehouse, "MaterialSegments", segments.segment_summary(stored))

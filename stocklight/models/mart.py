@@ -72,7 +72,7 @@ def availability_mart(
 ) -> DataFrame:
     """The stock balance with future demand and product attributes. Several product rows multiply a material's rows."""
     balance = stock_balance(inventory, sales, supply).join(future, PLACE, "left")
-    return balance.select(
+    mart = balance.select(
         *PLACE,
         "material_base_unit",
         *_STOCK_COLUMNS,
@@ -83,6 +83,7 @@ def availability_mart(
         "atp_with_po",
         F.col("atp_with_po").alias("estimated_atp"),
     ).join(products, "material", "left")
+    return mart.withMetadata("future_purchase_order_qty", supply.schema["future_purchase_order_qty"].metadata)
 
 
 def balance_of(tables: StagedTables) -> DataFrame:

@@ -8,3 +8,8 @@ PURCHASE_ORDERS = "INT_PurchaseOrders"
 MART = "MART_Availability"
 HIERARCHY = "MAP_ProductHierarchy"
 CALENDAR = "DATE_DIM"
+BILLING_MART = "MART_Billing"
+
+# The raw inputs as they were landed.
+LANDED_PAGES = "RAW_Pages"
+HIERARCHY_FILE = "RAW_ProductHierarchy"

@@ -9,6 +9,7 @@ from stocklight.sources.entities import PRODUCT, PRODUCT_DESCRIPTION, PRODUCT_SA
 from stocklight.sources.hierarchy import LEVEL2_CODE, LEVEL2_NAME
 
 DEFAULT_LANGUAGE = "EN"
+_DIGITS_PER_LEVEL = 3
 
 
 def product_variants(products: DataFrame) -> DataFrame:
@@ -60,3 +61,18 @@ def product_dimension(
     return with_level2_names(described, mapping).select(
         "material", "product_description", "material_group_code", "product_type", "product_hierarchy", LEVEL2_NAME
     )
+
+
+def hierarchy_tree(hierarchy: DataFrame, products: DataFrame, sales_delivery: DataFrame) -> DataFrame:
+    """Every node of the hierarchy file once, with its ``parent_code`` and the ``material_count`` beneath it."""
+    levels = (2, 3, 4)
+    nodes = [f"struct({n}, PH{n}Number, PH{n}Name, {f'PH{n - 1}Number' if n > 2 else 'NULL'})" for n in levels]
+    node_type = "struct<hierarchy_level: int, code: string, name: string, parent_code: string>"
+    tree = hierarchy.select(F.inline(F.array(*[F.expr(node).cast(node_type) for node in nodes])))
+
+    placed = chosen_hierarchy(sales_delivery).join(product_variants(products), "material", "left_semi")
+    code = F.left("product_hierarchy", _DIGITS_PER_LEVEL * F.col("hierarchy_level")).alias("code")
+    by_level = placed.withColumn("hierarchy_level", F.explode(F.lit(list(levels))))
+    counts = by_level.groupBy("hierarchy_level", code).agg(F.count("*").alias("material_count"))
+    counted = tree.dropna(subset="code").distinct().join(counts, ["hierarchy_level", "code"], "left")
+    return counted.fillna({"material_count": 0})

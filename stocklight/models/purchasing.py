@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklight.clock import today
 from stocklight.functions.dates import start_of_day
 from stocklight.functions.quantities import total
 from stocklight.models import PLACE
@@ -16,6 +17,8 @@ PURCHASE = PURCHASE_ITEM.key_columns
 RECEIVED = "C"
 IN_TRANSIT = ("A", "B")
 
+_FUTURE_QUANTITY = "future_purchase_order_qty"
+
 
 def open_purchase_items(items: DataFrame) -> DataFrame:
     """The items known not to be completely delivered, normalized. A null flag does not count as open."""
@@ -77,7 +80,7 @@ def purchase_supply(items: DataFrame, lines: DataFrame, as_of: date | None = Non
     measures = {
         "purchase_order_qty_ordered": F.col("ordered_qty"),
         "purchase_order_qty_committed": F.col("committed_qty"),
-        "future_purchase_order_qty": F.when(F.col("due_date") >= start_of_day(as_of), expected).otherwise(0),
+        _FUTURE_QUANTITY: F.when(F.col("due_date") >= start_of_day(as_of), expected).otherwise(0),
         "purchase_order_qty_atp": expected,
     }
     per_item = purchase_lines(lines).groupBy(*PURCHASE).agg(*[total(qty).alias(name) for name, qty in measures.items()])
@@ -86,9 +89,15 @@ def purchase_supply(items: DataFrame, lines: DataFrame, as_of: date | None = Non
         .join(per_item, PURCHASE)
         .groupBy(*PLACE)
         .agg(*[total(F.col(name) * F.col("item_copies")).alias(name) for name in measures])
+        .withMetadata(_FUTURE_QUANTITY, {"as_of": str(as_of or today())})
     )
 
 
+def is_built_for(table: DataFrame, as_of: date | None = None) -> bool:
+    """Whether stored purchase supply, or a mart made from it, counts its future from ``as_of`` (today by default)."""
+    return table.schema[_FUTURE_QUANTITY].metadata.get("as_of") == str(as_of or today())
+
+
 def purchase_timing(items: DataFrame, lines: DataFrame, deliveries: DataFrame, *item_columns: str) -> DataFrame:
     """Each dated purchase item once, with its first ``due_date`` and, once received, its first ``receipt_date``."""
     dues = purchase_lines(lines).select(*PURCHASE, "due_date")

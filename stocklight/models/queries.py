@@ -1,4 +1,4 @@
-"""The models over an extract folder.
+"""The models over an extract folder or a warehouse.
 
 A query that stores its result replaces the table under ``target`` (a new scratch folder by default) and returns the
 stored rows. ``as_of=None`` means today.
@@ -8,91 +8,115 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklight.models import calendar, inventory, mart, names, products, purchasing, sales
+from stocklight.inputs import open_tables
+from stocklight.models import billing, calendar, inventory, mart, names, products, purchasing, sales
+from stocklight.session import run_together
 from stocklight.sinks.warehouse import Warehouse
-from stocklight.sources.tables import EXTRACT_DAY, ExtractFolder
+from stocklight.sources.entities import BILLING_HEADER, BILLING_ITEM, CUSTOMER, PRODUCT, PROFIT_CENTER_TEXT
+from stocklight.sources.pages import FULL, read_entity
+from stocklight.staging.extracts import BILLING_HEADERS, BILLING_ITEMS
 
 
 def availability(
-    spark: SparkSession, folder: str, as_of: date | None = EXTRACT_DAY, target: str | None = None
+    spark: SparkSession, folder: str, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """How much of each material can still be promised at each plant and storage location."""
-    return Warehouse(spark, target).replace(names.MART, mart.mart_of(ExtractFolder(spark, folder), as_of))
+    return Warehouse(spark, target).replace(names.MART, mart.mart_of(open_tables(spark, folder), as_of))
 
 
 def inventory_position(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stock by type at each storage location, with unlocated inbound stock credited to a target location."""
-    stock = ExtractFolder(spark, folder)["plant_stock"]
+    stock = open_tables(spark, folder)["plant_stock"]
     return Warehouse(spark, target).replace(names.INVENTORY, inventory.inventory_position(stock))
 
 
 def sales_demand(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Requested, ordered, confirmed, delivered and open quantities of unrejected sales items by location."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     demand = sales.sales_demand(tables["sales_order_items"], tables["sales_schedule_lines"])
     return Warehouse(spark, target).replace(names.SALES, demand)
 
 
-def future_demand(spark: SparkSession, folder: str, as_of: date | None = EXTRACT_DAY) -> DataFrame:
+def future_demand(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """The quantity that open sales orders request for a given day or later, by location."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return sales.future_demand(tables["sales_orders"], tables["sales_order_items"], as_of)
 
 
 def purchase_supply(
-    spark: SparkSession, folder: str, as_of: date | None = EXTRACT_DAY, target: str | None = None
+    spark: SparkSession, folder: str, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Ordered, committed and expected quantities of open purchase items by location."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     supply = purchasing.purchase_supply(tables["purchase_order_items"], tables["purchase_schedule_lines"], as_of)
     return Warehouse(spark, target).replace(names.PURCHASE_ORDERS, supply)
 
 
 def product_dimension(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each product with its English description, group, type, hierarchy code and level-2 name."""
-    return Warehouse(spark, target).replace(names.PRODUCTS, mart.products_of(ExtractFolder(spark, folder)))
+    return Warehouse(spark, target).replace(names.PRODUCTS, mart.products_of(open_tables(spark, folder)))
 
 
 def product_master(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The staged product table, published unchanged."""
-    return Warehouse(spark, target).replace(names.PRODUCT_MASTER, ExtractFolder(spark, folder)["products"])
+    return Warehouse(spark, target).replace(names.PRODUCT_MASTER, open_tables(spark, folder)["products"])
 
 
 def hierarchy_mapping(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The level-2 codes and names of the product hierarchy file."""
-    return Warehouse(spark, target).replace(names.HIERARCHY, ExtractFolder(spark, folder).hierarchy_mapping())
+    return Warehouse(spark, target).replace(names.HIERARCHY, open_tables(spark, folder).hierarchy_mapping())
+
+
+def hierarchy_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """All three levels of the product hierarchy as a tree, with the number of materials beneath each node."""
+    tables = open_tables(spark, folder)
+    return products.hierarchy_tree(tables.hierarchy(), tables["products"], tables["product_sales_delivery"])
+
+
+def billing_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Each billed item of the landed full feed with its header, fiscal year, customer, group and profit centre."""
+    tables = open_tables(spark, folder)
+    pages = tables.pages()
+    inputs = {
+        "items": lambda: BILLING_ITEMS.read(pages, list(BILLING_ITEM.fields)),
+        "headers": lambda: BILLING_HEADERS.read(pages, list(BILLING_HEADER.fields)),
+        "customers": lambda: read_entity(tables.partner_pages(), FULL, CUSTOMER, ["Customer", "CustomerName"]),
+        "products": lambda: read_entity(pages, FULL, PRODUCT, ["Product", "ProductGroup"]),
+        "center_texts": lambda: read_entity(pages, FULL, PROFIT_CENTER_TEXT),
+    }
+    return Warehouse(spark, target).replace(names.BILLING_MART, billing.billing_mart(**run_together(spark, inputs)))
 
 
 def date_dimension(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The stored fiscal calendar, shown with the number of sales orders created on each day."""
     days = Warehouse(spark, target).replace(names.CALENDAR, calendar.date_dimension(spark))
-    orders = ExtractFolder(spark, folder)["sales_orders"]
+    orders = open_tables(spark, folder)["sales_orders"]
     return calendar.with_daily_counts(days, orders, "creation_date", "order_count")
 
 
 def stock_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """The stock behind the inventory position, before unlocated stock is credited or left out."""
-    return inventory.stock_by_type(ExtractFolder(spark, folder)["plant_stock"])
+    return inventory.stock_by_type(open_tables(spark, folder)["plant_stock"])
 
 
 def sales_item_progress(spark: SparkSession, folder: str) -> DataFrame:
     """The items behind the sales demand, each with what has been scheduled, confirmed and delivered."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return sales.item_progress(tables["sales_order_items"], tables["sales_schedule_lines"])
 
 
-def future_order_items(spark: SparkSession, folder: str, as_of: date | None = EXTRACT_DAY) -> DataFrame:
+def future_order_items(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """The items behind the future demand, with their order's requested date and delivery status."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return sales.future_items(tables["sales_orders"], tables["sales_order_items"], as_of)
 
 
 def purchase_supply_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The schedule lines behind the purchase supply, each with its place, due day and expected quantity."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return purchasing.placed_purchase_lines(tables["purchase_order_items"], tables["purchase_schedule_lines"])
 
 
 def chosen_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """The one hierarchy code that the models take for each product with sales settings."""
-    return products.chosen_hierarchy(ExtractFolder(spark, folder)["product_sales_delivery"])
+    return products.chosen_hierarchy(open_tables(spark, folder)["product_sales_delivery"])

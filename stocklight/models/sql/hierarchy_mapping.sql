@@ -1,8 +1,3 @@
-WITH lines AS (
-    SELECT [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
-            FOR field IN regexp_extract_all(line_text || ';', '("(?:[^"]|"")*"|[^;]*);', 1)] AS fields
-    FROM hierarchy_csv_lines
-    WHERE line_text <> ''
-    QUALIFY row_number() OVER (ORDER BY line_no) > 1
-)
-SELECT DISTINCT fields[1] AS product_hierarchy_level2_code, fields[2] AS product_hierarchy_level2_name FROM lines
+-- uses: hierarchy_lines
+SELECT DISTINCT fields[1] AS product_hierarchy_level2_code, fields[2] AS product_hierarchy_level2_name
+FROM hierarchy_lines

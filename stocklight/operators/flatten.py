@@ -39,8 +39,13 @@ class Field:
     def value(self) -> Column:
         if self.always_null:
             return F.lit(None).cast(self.data_type)
-        steps = "".join(f'["{step}"]' if "'" in step else f"['{step}']" for step in self.path)
-        return F.try_variant_get("record", f"${steps}", self.data_type)
+        if not any("'" in step for step in self.path):
+            return F.try_variant_get("record", "$" + "".join(f"['{step}']" for step in self.path), self.data_type)
+        # A path cannot escape quotes, but a map takes any name.
+        value = F.col("record")
+        for step in self.path:
+            value = F.try_variant_get(value, "$", "map<string,variant>")[step]
+        return F.try_variant_get(value, "$", self.data_type)
 
 
 def members(records: DataFrame, keys: Sequence[str], depth: int, keep_protocol: bool = True) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklight.storage import materialize
@@ -31,14 +32,34 @@ def without_ids(
 
     Up to ``max_listed`` ids become a filter, and up to ``max_broadcast`` are broadcast. More need a shuffle.
     """
-    [name] = ids.columns
-    listed = [str(row[name]) for row in ids.take(max_listed + 1)]
-    if len(listed) <= max_listed:
-        return frame.where(f"{name} NOT IN ({', '.join(listed)})") if listed else frame
-    stored = materialize(ids)
-    return frame.join(stored.hint("broadcast" if stored.count() <= max_broadcast else "merge"), name, "left_anti")
+    return _by_ids(frame, ids, False, max_listed, max_broadcast)
+
+
+def with_ids(
+    frame: DataFrame, ids: DataFrame, max_listed: int = MAX_LISTED_IDS, max_broadcast: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """Keep just the rows that ``without_ids`` drops, in the same way."""
+    return _by_ids(frame, ids, True, max_listed, max_broadcast)
+
+
+def within_ranges_of(rows: DataFrame, key: str, ranges: int = 32) -> Column:
+    """A filter of up to ``ranges`` intervals that cover each ``key`` of ``rows``, for skipping parts of sorted files."""
+    sliced = rows.select(key).dropna().repartitionByRange(ranges, key)
+    bounds = sliced.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(low, high) for _, low, high in bounds), F.lit(False))
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _by_ids(frame: DataFrame, ids: DataFrame, keep: bool, max_listed: int, max_broadcast: int) -> DataFrame:
+    [name] = ids.columns
+    listed = [str(row[name]) for row in ids.take(max_listed + 1)]
+    if len(listed) <= max_listed:
+        is_named = F.expr(f"{name} IN ({', '.join(listed)})") if listed else F.lit(False)
+        return frame.where(is_named if keep else ~is_named)
+    stored = materialize(ids)
+    hinted = stored.hint("broadcast" if stored.count() <= max_broadcast else "merge")
+    return frame.join(hinted, name, "left_semi" if keep else "left_anti")

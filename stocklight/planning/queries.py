@@ -1,17 +1,17 @@
-"""Planning over an extract folder. ``as_of=None`` means today."""
+"""Planning over an extract folder or a warehouse. ``as_of=None`` means today."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocklight.inputs import open_tables
 from stocklight.models.mart import balance_of
-from stocklight.planning import promising, replenishment, shortages, structures
-from stocklight.sources.tables import EXTRACT_DAY, ExtractFolder
+from stocklight.planning import pegging, promising, replenishment, shortages, structures
 
 
-def time_phased_atp(spark: SparkSession, folder: str, as_of: date | None = EXTRACT_DAY) -> DataFrame:
+def time_phased_atp(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Each location's projected balance over time, and how much can be promised on each date."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return promising.time_phased_atp(
         tables["plant_stock"],
         tables["sales_order_items"],
@@ -24,62 +24,71 @@ def time_phased_atp(spark: SparkSession, folder: str, as_of: date | None = EXTRA
 
 def backorder_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Each location's free stock shared among its open order lines, and what stays on backorder."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return promising.allocate_stock(tables["plant_stock"], tables["sales_order_items"], tables["sales_schedule_lines"])
 
 
-def order_promise_dates(spark: SparkSession, folder: str, as_of: date | None = EXTRACT_DAY) -> DataFrame:
+def order_promise_dates(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """The first day on which each open order line is covered, and the confirmations that cannot be kept."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     supply = promising.supply_curve(
         tables["plant_stock"], tables["purchase_order_items"], tables["purchase_schedule_lines"], as_of
     )
     return promising.promise_dates(tables["sales_order_items"], tables["sales_schedule_lines"], supply)
 
 
+def supply_pegging(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
+    """Which stock or purchase line covers which open sales line, first come first served, and what stays uncovered."""
+    tables = open_tables(spark, folder)
+    supply = pegging.supply_queue(
+        tables["plant_stock"], tables["purchase_order_items"], tables["purchase_schedule_lines"], as_of
+    )
+    return pegging.peg_supply(tables["sales_order_items"], tables["sales_schedule_lines"], supply)
+
+
 def shortage_ranking(spark: SparkSession, folder: str, per_plant: int = shortages.SHORTAGES_PER_PLANT) -> DataFrame:
     """The worst shortages of each plant."""
-    return shortages.rank_shortages(balance_of(ExtractFolder(spark, folder)), per_plant)
+    return shortages.rank_shortages(balance_of(open_tables(spark, folder)), per_plant)
 
 
 def stock_transfer_proposals(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers from plants with spare stock to plants that are short of the same material."""
-    return shortages.propose_transfers(balance_of(ExtractFolder(spark, folder)))
+    return shortages.propose_transfers(balance_of(open_tables(spark, folder)))
 
 
 def product_family_availability(spark: SparkSession, folder: str) -> DataFrame:
     """Availability pooled over products that replace one another, to see where one could cover for another."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return shortages.family_availability(balance_of(tables), structures.product_families(tables["products"]))
 
 
 def product_succession(spark: SparkSession, folder: str) -> DataFrame:
     """Each product traced back through any number of replacements to the original."""
-    return structures.product_succession(ExtractFolder(spark, folder)["products"])
+    return structures.product_succession(open_tables(spark, folder)["products"])
 
 
 def sales_kit_structure(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales item's top item and depth in its kit, and the value of everything beneath it."""
-    return structures.kit_structure(ExtractFolder(spark, folder)["sales_order_items"])
+    return structures.kit_structure(open_tables(spark, folder)["sales_order_items"])
 
 
-def days_of_supply(spark: SparkSession, folder: str, as_of: date | None = EXTRACT_DAY) -> DataFrame:
+def days_of_supply(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """How long each plant's stock lasts at the recent order rate, with slow and dead stock marked."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     orders, items = tables["sales_orders"], tables["sales_order_items"]
     return replenishment.days_of_supply(tables["plant_stock"], orders, items, as_of)
 
 
-def reorder_points(spark: SparkSession, folder: str, as_of: date | None = EXTRACT_DAY) -> DataFrame:
+def reorder_points(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Safety stock and reorder points per material and plant."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     orders, items = tables["sales_orders"], tables["sales_order_items"]
     return replenishment.reorder_points(orders, items, tables["purchase_order_items"], as_of)
 
 
 def surplus_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Open purchase lines beyond what free stock leaves of the open demand, which buyers could defer."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return replenishment.surplus_purchases(
         tables["plant_stock"],
         tables["sales_order_items"],
@@ -91,7 +100,7 @@ def surplus_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_net_of_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """What is still to come on each open purchase item, after the receipts that the mart does not deduct."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return replenishment.net_of_receipts(
         tables["purchase_order_items"], tables["purchase_schedule_lines"], tables["inbound_delivery_items"]
     )

@@ -14,13 +14,16 @@ from stocklight.models import names
 from stocklight.models.calendar import date_dimension
 from stocklight.models.inventory import inventory_position
 from stocklight.models.mart import availability_mart, products_of
-from stocklight.models.purchasing import purchase_supply
+from stocklight.models.purchasing import is_built_for, purchase_supply
 from stocklight.models.sales import OPEN_QUANTITY, future_demand, sales_demand
 from stocklight.operators.joins import union_by_name
+from stocklight.operators.profile import row_counts
 from stocklight.session import run_together
 from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources.hierarchy import level2_mapping
 from stocklight.sources.tables import StagedTables
+from stocklight.staging import extracts as standard
+from stocklight.staging.extracts import Extract
 from stocklight.staging.load import StagingArea, load_staging
 
 log = logging.getLogger(__name__)
@@ -36,6 +39,16 @@ CONTROL_MEASURES = {
 }
 ALL_MODELS = tuple(CONTROL_MEASURES)
 
+# The stored tables that each model reads.
+_SOURCES = {
+    names.PRODUCT_MASTER: [standard.PRODUCTS.table],
+    names.PRODUCTS: [standard.PRODUCTS.table, standard.DESCRIPTIONS.table, standard.SALES_DELIVERY.table],
+    names.INVENTORY: [standard.PLANT_STOCK.table],
+    names.SALES: [standard.SALES_ITEMS.table, standard.SALES_LINES.table],
+    names.PURCHASE_ORDERS: [standard.PURCHASE_ITEMS.table, standard.PURCHASE_LINES.table],
+    names.MART: [names.PRODUCTS, names.INVENTORY, names.SALES, names.PURCHASE_ORDERS, standard.SALES_ORDERS.table],
+}
+
 
 def build_models(
     tables: StagedTables,
@@ -109,9 +122,42 @@ def build_from_pages(
     """
     inputs = {
         "staging": lambda: load_staging(pages, warehouse, strict=strict, load_id=run_id),
+        "file": lambda: warehouse.replace(names.HIERARCHY_FILE, hierarchy),
         "lookup": lambda: warehouse.replace(names.HIERARCHY, level2_mapping(hierarchy)),
         "calendar": lambda: warehouse.replace(names.CALENDAR, date_dimension(warehouse.spark)),
     }
     run_together(warehouse.spark, inputs)
     build_models(StagingArea(warehouse), warehouse, as_of, build_id=run_id)
     return warehouse.read(names.MART)
+
+
+def refresh_warehouse(
+    warehouse: Warehouse,
+    extracts: Sequence[Extract],
+    as_of: date | None = None,
+    strict: bool = False,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Stage only ``extracts`` from the landed pages of a built warehouse, and rebuild only what depends on them.
+
+    Purchase supply that was built for another day than ``as_of`` is rebuilt too, so that the mart never mixes two days.
+    The result tells for every staging table and model whether it was replaced, with its size before and after.
+    """
+    before = _sizes(warehouse).toDF("table_name", "rows_before", "total_before")
+    written = load_staging(warehouse.read(names.LANDED_PAGES), warehouse, extracts, strict, run_id)
+    stale = {extract.table for extract in extracts}
+    if not is_built_for(warehouse.read(names.PURCHASE_ORDERS), as_of):
+        stale.add(names.PURCHASE_ORDERS)
+    for model, sources in _SOURCES.items():
+        if stale.intersection(sources):
+            stale.add(model)
+    written += build_models(StagingArea(warehouse), warehouse, as_of, list(stale & set(ALL_MODELS)), run_id)
+    compared = before.join(_sizes(warehouse).toDF("table_name", "rows_after", "total_after"), "table_name")
+    replaced = F.col("table_name").isin(written).alias("replaced")
+    return compared.select("table_name", replaced, "rows_before", "rows_after", "total_before", "total_after")
+
+
+def _sizes(warehouse: Warehouse) -> DataFrame:
+    """The rows and control totals of the tables as they are now; later writes go to other files."""
+    staged = row_counts(warehouse.read_all(extract.table for extract in standard.ALL_EXTRACTS), "model_name")
+    return union_by_name([staged, build_summary(warehouse).drop("column_count")])

@@ -1,53 +1,77 @@
-"""Whole runs over an extract folder. They store their tables under ``target``; ``as_of=None`` means today."""
+"""Whole runs over an extract folder or a warehouse. They store their tables under ``target``; ``as_of=None`` means today."""
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stocklight.models.mart import mart_of
-from stocklight.models.names import MART
+from stocklight.catalog import run_queries
+from stocklight.functions.quantities import total_or_zero
+from stocklight.inputs import open_tables
+from stocklight.operators.joins import union_by_name
 from stocklight.plans.build import ALL_MODELS, build_from_pages, build_models, build_summary
-from stocklight.plans.refresh import ChangedMaterials, refresh_mart
-from stocklight.session import run_together
+from stocklight.plans.refresh import refresh_mart
 from stocklight.sinks.warehouse import Warehouse
-from stocklight.sources.tables import EXTRACT_DAY, ExtractFolder
+from stocklight.staging.live import land_pages
+
+# The queries that follow every build, each with the measure whose sum serves as its control total.
+DAILY_REVIEWS = {
+    "shortage_ranking": "atp_with_po",
+    "backorder_allocation": "backorder_qty",
+    "purchase_net_of_receipts": "outstanding_qty",
+    "order_backlog_by_organization": "overdue_qty",
+    "audit_references": "orphan_rows",
+    "audit_hierarchy_coverage": "material_count",
+}
+_REVIEW_COLUMNS = ("query_name", "row_count", "control_total")
 
 
 def model_build(
     spark: SparkSession,
     folder: str,
-    as_of: date | None = EXTRACT_DAY,
+    as_of: date | None = None,
     models: Sequence[str] = ALL_MODELS,
     build_id: str | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Build and store all models, or the named ones, and report their sizes and control totals."""
     warehouse = Warehouse(spark, target)
-    build_models(ExtractFolder(spark, folder, trust_schemas=False), warehouse, as_of, models, build_id)
+    build_models(open_tables(spark, folder), warehouse, as_of, models, build_id)
     return build_summary(warehouse, models)
 
 
 def availability_from_pages(
     spark: SparkSession,
     folder: str,
-    as_of: date | None = EXTRACT_DAY,
+    as_of: date | None = None,
     strict: bool = False,
     run_id: str | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Run everything: from landed pages and the hierarchy file to staging tables, models and the mart."""
-    raw = ExtractFolder(spark, folder)
+    raw = open_tables(spark, folder)
     return build_from_pages(raw.pages(), raw.hierarchy(), Warehouse(spark, target), as_of, strict, run_id)
 
 
 def availability_incremental_refresh(
-    spark: SparkSession, folder: str, as_of: date | None = EXTRACT_DAY, target: str | None = None
+    spark: SparkSession, folder: str, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Refresh the stored mart, building it first if need be, for the materials whose stock or product changed."""
-    tables, warehouse = ExtractFolder(spark, folder), Warehouse(spark, target)
-    inputs = {
-        "mart": lambda: warehouse.read_or_create(MART, mart_of(tables, as_of)),
-        "changed": lambda: ChangedMaterials(tables, tables.pages()),
-    }
-    return warehouse.replace(MART, refresh_mart(**run_together(spark, inputs), as_of=as_of))
+    tables = open_tables(spark, folder)
+    return refresh_mart(tables, tables.pages(), Warehouse(spark, target), as_of)
+
+
+def warehouse_query_run(
+    spark: SparkSession, folder: str, as_of: date | None = None, target: str | None = None
+) -> DataFrame:
+    """Land and build a warehouse, store the daily reviews of its tables as RESULT_ tables, and report their totals."""
+    raw, warehouse = open_tables(spark, folder), Warehouse(spark, target)
+    build_from_pages(land_pages(raw.pages(), warehouse), raw.hierarchy(), warehouse, as_of)
+    results = run_queries(spark, warehouse.root.path, DAILY_REVIEWS, as_of)
+    writes = {name: partial(warehouse.replace, f"RESULT_{name}", rows) for name, rows in results.items()}
+    return union_by_name(
+        stored.agg(F.lit(name), F.count("*"), total_or_zero(DAILY_REVIEWS[name])).toDF(*_REVIEW_COLUMNS)
+        for name, stored in run_together(spark, writes).items()
+    )

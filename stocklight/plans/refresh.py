@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklight.models.mart import mart_of
+from stocklight.models.names import MART
+from stocklight.models.purchasing import is_built_for
 from stocklight.operators.joins import lookup
 from stocklight.operators.keyed import replace_groups
 from stocklight.session import run_together
+from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources.entities import PRODUCT
 from stocklight.sources.pages import DELTA, read_entity
 from stocklight.sources.tables import StagedTables
@@ -52,12 +55,17 @@ class ChangedMaterials(StagedTables):
     def hierarchy_mapping(self) -> DataFrame:
         return self._staged.hierarchy_mapping()
 
-    def untouched(self, mart: DataFrame) -> DataFrame:
-        """The rows of the materials that no change names."""
-        return self._match(mart, "material", "left_anti")
+    def materials(self) -> DataFrame:
+        """Each ``material`` that a change names."""
+        return self._materials.toDF("material")
+
+    def marked(self, mart: DataFrame) -> DataFrame:
+        """Add ``refreshed``: whether a change names the row's material."""
+        flags = self.materials().withColumn("refreshed", F.lit(True))
+        return lookup(mart, flags, ["material"]).fillna({"refreshed": False})
 
     def _cut_down(self, name: str) -> DataFrame:
-        rows = self._match(self._staged[name], _MATERIAL_COLUMNS[name], "left_semi")
+        rows = self._of_changed(self._staged[name], _MATERIAL_COLUMNS[name])
         if name == "plant_stock":
             rows = replace_stock(rows, self._readings).drop("origin")
         elif name == "products":
@@ -65,15 +73,22 @@ class ChangedMaterials(StagedTables):
             rows = replace_groups(rows, upsert_products(named_rows, self._product_changes).drop("action"), ["product"])
         return materialize(rows)
 
-    def _match(self, rows: DataFrame, material: str, how: str) -> DataFrame:
+    def _of_changed(self, rows: DataFrame, material: str) -> DataFrame:
         keyed = rows.withColumn("_changed", F.rtrim(material))
-        return lookup(keyed, self._materials, ["_changed"], how).drop("_changed")
+        return lookup(keyed, self._materials, ["_changed"], "left_semi").drop("_changed")
 
 
-def refresh_mart(mart: DataFrame, changed: ChangedMaterials, as_of: date | None = None) -> DataFrame:
-    """``mart`` with the rows of the ``changed`` materials computed anew and marked as ``refreshed``.
+def refresh_mart(tables: StagedTables, pages: DataFrame, warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
+    """Replace the stored mart's rows of the materials that ``pages`` change, and return it with ``refreshed`` added.
 
-    ``as_of`` is the day that ``mart`` was built for. Locations can appear and vanish.
+    Only those rows are computed and written; locations can appear and vanish. A mart that is missing, or was built
+    for another day than ``as_of``, is first built whole from ``tables``.
     """
-    recomputed = mart_of(changed, as_of).withColumn("refreshed", F.lit(True))
-    return changed.untouched(mart).withColumn("refreshed", F.lit(False)).unionByName(recomputed)
+
+    def build_if_needed() -> None:
+        if not (warehouse.parts(MART) and is_built_for(warehouse.read(MART), as_of)):
+            warehouse.replace(MART, mart_of(tables, as_of))
+
+    preparation = {"mart": build_if_needed, "changed": lambda: ChangedMaterials(tables, pages)}
+    changed = run_together(warehouse.spark, preparation)["changed"]
+    return changed.marked(warehouse.replace_keys(MART, changed.materials(), mart_of(changed, as_of)))

@@ -1,63 +1,71 @@
-"""The reports over an extract folder. ``as_of=None`` means today."""
+"""The reports over an extract folder or a warehouse. ``as_of=None`` means today."""
 
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocklight.clock import months_ago
+from stocklight.functions.fiscal import FISCAL_START_MONTH
+from stocklight.inputs import open_tables
 from stocklight.models.mart import balance_of
-from stocklight.reports import availability, purchasing, sales, sketches
+from stocklight.reports import availability, purchasing, sales, sketches, stock
 from stocklight.sinks.warehouse import Warehouse
-from stocklight.sources.tables import EXTRACT_DAY, ExtractFolder
 from stocklight.staging.extracts import BILLING_HEADERS, BILLING_ITEMS
 
 CUSTOMER_SKETCHES = "SKETCH_Customers"
-# The last fiscal year that had ended on the day of the extract.
-LAST_FISCAL_YEAR = 2024
 
 
 def availability_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Availability totals by plant and level-2 product group, with subtotals and a grand total per unit."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return availability.availability_rollup(balance_of(tables), tables["products"], tables["product_sales_delivery"])
 
 
-def order_fill_rate(spark: SparkSession, folder: str, as_of: date | None = EXTRACT_DAY) -> DataFrame:
+def order_fill_rate(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """The share of ordered quantity that was confirmed and delivered, by plant and fiscal month."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return sales.fill_rate(tables["sales_order_items"], tables["sales_schedule_lines"], as_of)
 
 
-def order_backlog_by_organization(spark: SparkSession, folder: str, as_of: date | None = EXTRACT_DAY) -> DataFrame:
+def order_backlog_by_organization(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """The open and overdue order backlog by sales organization and plant."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     items, lines = tables["sales_order_items"], tables["sales_schedule_lines"]
     return sales.order_backlog(tables["sales_orders"], items, lines, as_of)
 
 
 def billing_revenue_by_fiscal_period(spark: SparkSession, folder: str) -> DataFrame:
     """Billed revenue in the landed full feed by organization and fiscal month, with year to date and prior year."""
-    pages = ExtractFolder(spark, folder).pages()
+    pages = open_tables(spark, folder).pages()
     header_fields = ["BillingDocumentDate", "BillingDocumentIsCancelled", "TransactionCurrency"]
     headers = replace(BILLING_HEADERS, first_record_per_key=True).read(pages, header_fields)
     return sales.revenue_by_fiscal_period(headers, BILLING_ITEMS.read(pages, ["NetAmount"]))
 
 
-def abc_xyz_classes(spark: SparkSession, folder: str, year: int = LAST_FISCAL_YEAR) -> DataFrame:
-    """Materials classed by their share of a fiscal year's order value and the steadiness of their demand."""
-    tables = ExtractFolder(spark, folder)
+def abc_xyz_classes(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """Materials classed by their share of order value and steadiness of demand, by default in the last fiscal year."""
+    tables = open_tables(spark, folder)
+    year = year or months_ago(FISCAL_START_MONTH - 1).year - 1
     return sales.abc_xyz_classes(tables["sales_orders"], tables["sales_order_items"], year)
 
 
-def overdue_purchase_aging(spark: SparkSession, folder: str, as_of: date | None = EXTRACT_DAY) -> DataFrame:
+def overdue_purchase_aging(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """The age of the open purchase lines that the mart counts as supply, by plant and supplier."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return purchasing.purchase_aging(tables["purchase_order_items"], tables["purchase_schedule_lines"], as_of)
 
 
+def stock_aging_valuation(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
+    """The stock on hand by age and value, traced first in first out to the receipts that it came from."""
+    tables = open_tables(spark, folder)
+    deliveries = tables["inbound_delivery_items"]
+    return stock.stock_aging(tables["plant_stock"], deliveries, tables["purchase_order_items"], as_of)
+
+
 def supplier_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Each supplier's punctuality per fiscal year."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return purchasing.supplier_punctuality(
         tables["purchase_order_items"], tables["purchase_schedule_lines"], tables["inbound_delivery_items"]
     )
@@ -65,18 +73,18 @@ def supplier_delivery_performance(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_active_customers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Distinct ordering customers per plant and period, estimated from monthly sketches stored under ``target``."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     monthly = sketches.customer_sketches(tables["sales_orders"], tables["sales_order_items"])
     return sketches.active_customers(Warehouse(spark, target).replace(CUSTOMER_SKETCHES, monthly))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median and tail of the time from order entry to confirmed delivery, per plant."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     items, lines = tables["sales_order_items"], tables["sales_schedule_lines"]
     return sketches.lead_time_quantiles(tables["sales_orders"], items, lines)
 
 
 def approx_heavy_materials(spark: SparkSession, folder: str, per_plant: int = sketches.TOP_MATERIALS) -> DataFrame:
     """The most often ordered materials of each plant, with a bounded counting error."""
-    return sketches.heavy_materials(ExtractFolder(spark, folder)["sales_order_items"], per_plant)
+    return sketches.heavy_materials(open_tables(spark, folder)["sales_order_items"], per_plant)

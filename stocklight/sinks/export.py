@@ -1,10 +1,13 @@
 """Pipe-separated UTF-8 files for a database's bulk loader.
 
-An export is published like a table: the new files replace the earlier export only once all of them are complete,
-so a loader never picks up a mixture. Each function returns the folder that holds the new files.
+An export always lies in the same folder, ``<root>/<name>``, which each function returns. New files take that folder's
+place only once all of them are complete, so a loader never picks up a mixture, and a failed export changes nothing.
+The export that they replace is kept under ``<root>/_exports`` for a retention job.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,7 +35,7 @@ _AS_THEY_ARE = {
 
 def export_delimited(frame: DataFrame, warehouse: Warehouse, name: str) -> str:
     """Files with a header. Fields that hold a separator, a quote or a line break are quoted, so nothing is lost."""
-    return warehouse.publish(name, frame.write.format("csv").options(header=True, **_DIALECT, **_AS_THEY_ARE))
+    return _deliver(warehouse, name, frame.write.format("csv").options(header=True, **_DIALECT, **_AS_THEY_ARE))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -44,7 +47,7 @@ def export_sanitized(frame: DataFrame, warehouse: Warehouse, name: str, rows_per
     """Headerless files for loaders that split on line ends: each CR and each LF inside a value becomes a space."""
     one_line = frame.withColumns({text: F.translate(column(text), "\r\n", "  ") for text in text_columns(frame)})
     writer = one_line.write.format("csv").options(maxRecordsPerFile=rows_per_file, **_DIALECT, **_AS_THEY_ARE)
-    return warehouse.publish(name, writer)
+    return _deliver(warehouse, name, writer)
 
 
 def export_chunked(frame: DataFrame, warehouse: Warehouse, name: str, chunk_rows: int = CHUNK_ROWS) -> str:
@@ -52,3 +55,12 @@ def export_chunked(frame: DataFrame, warehouse: Warehouse, name: str, chunk_rows
     if chunk_rows < 1:
         raise ValueError("A chunk holds at least one row.")
     return export_sanitized(frame, warehouse, name, chunk_rows)
+
+
+def _deliver(warehouse: Warehouse, name: str, writer: DataFrameWriter) -> str:
+    folder, aside = warehouse.root / name, warehouse.root / "_exports" / name / uuid.uuid4().hex
+    writer.save((aside / "new").path)
+    if folder.exists():
+        folder.move_to(aside / "replaced")
+    (aside / "new").move_to(folder)
+    return folder.path

@@ -1,19 +1,24 @@
-"""Exports and typed loads of an extract folder's tables. Each returns what it reads back from under ``target``."""
+"""Exports and typed loads of staged tables. Each returns what it reads back from under ``target``."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocklight.inputs import open_tables
 from stocklight.operators.profile import per_table
 from stocklight.sinks import column_types, export, typed
+from stocklight.sinks.database import Database
+from stocklight.sinks.publish import publish_tables
 from stocklight.sinks.warehouse import Warehouse
-from stocklight.sources.tables import ExtractFolder
+from stocklight.sources.tables import STAGED_ENTITIES
 
 
 def export_delimited(
     spark: SparkSession, folder: str, table: str = "product_descriptions", target: str | None = None
 ) -> DataFrame:
     """Export a table as pipe-separated files with a header, and read its rows back."""
-    rows = ExtractFolder(spark, folder)[table]
+    rows = open_tables(spark, folder)[table]
     path = export.export_delimited(rows, Warehouse(spark, target), f"EXPORT_{table}")
     return export.read_delimited(spark, path, rows.schema)
 
@@ -22,7 +27,7 @@ def export_sanitized(
     spark: SparkSession, folder: str, table: str = "product_descriptions", target: str | None = None
 ) -> DataFrame:
     """Export a table with exactly one line per row, and read the lines back."""
-    path = export.export_sanitized(ExtractFolder(spark, folder)[table], Warehouse(spark, target), f"EXPORT_{table}")
+    path = export.export_sanitized(open_tables(spark, folder)[table], Warehouse(spark, target), f"EXPORT_{table}")
     return spark.read.text(path).toDF("line")
 
 
@@ -34,7 +39,7 @@ def export_chunked(
     target: str | None = None,
 ) -> DataFrame:
     """Export a large table in chunks that can be loaded in parallel, and read back each line with its chunk."""
-    rows = ExtractFolder(spark, folder)[table]
+    rows = open_tables(spark, folder)[table]
     path = export.export_chunked(rows, Warehouse(spark, target), f"EXPORT_{table}", chunk_rows)
     return spark.read.text(path).select("value", "_metadata.file_name").toDF("line", "chunk")
 
@@ -47,18 +52,30 @@ def typed_table_load(
     target: str | None = None,
 ) -> DataFrame:
     """Load a table into declared column widths, and show which rows it took and which it rejected."""
-    rows, warehouse = ExtractFolder(spark, folder)[table], Warehouse(spark, target)
+    rows, warehouse = open_tables(spark, folder)[table], Warehouse(spark, target)
     typed.create_typed_table(warehouse, table, rows)
     typed.append_typed(warehouse, table, rows, chunk_rows)
     loaded = warehouse.read(table).withColumn("destination", F.lit("table"))
     return loaded.unionByName(warehouse.read(typed.rejects_of(table)).withColumn("destination", F.lit("rejects")))
 
 
+def database_publish_all(
+    spark: SparkSession,
+    folder: str,
+    jdbc_url: str | None = None,
+    tables: Sequence[str] = tuple(STAGED_ENTITIES),
+    target: str | None = None,
+) -> DataFrame:
+    """Publish all staged tables, or the named ones, and verify them in the database; an embedded one by default."""
+    database = Database.at(jdbc_url) if jdbc_url else Database.embedded(spark)
+    return publish_tables(open_tables(spark, folder).by_name(tables), database, Warehouse(spark, target))
+
+
 def infer_types_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Database types for all staged columns from their names, with the number of values that would not fit."""
-    return per_table(ExtractFolder(spark, folder).by_name(), column_types.types_by_name)
+    return per_table(open_tables(spark, folder).by_name(), column_types.types_by_name)
 
 
 def infer_types_by_length(spark: SparkSession, folder: str) -> DataFrame:
     """Database types for all staged columns, with text sized from the longest value."""
-    return per_table(ExtractFolder(spark, folder).by_name(), column_types.types_by_length)
+    return per_table(open_tables(spark, folder).by_name(), column_types.types_by_length)

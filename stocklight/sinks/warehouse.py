@@ -1,23 +1,31 @@
 """Named Parquet tables under one folder, replaced and extended without ever showing half a write.
 
 Spark's overwrite mode deletes a table before it writes the new one, and cannot read what it replaces. Here each
-write goes to a new numbered folder, ``<root>/<table>/<number>-<full|more>-<label>``, and counts only once Spark has
-left its ``_SUCCESS`` marker there. A table is its newest complete ``full`` folder plus the ``more`` folders after
-it. A table has one writer at a time. Nothing is deleted: ``superseded`` lists what a retention job may remove.
+write goes to a new numbered folder, ``<root>/<table>/<number>-<kind>-<label>``, and counts only once Spark has left
+its ``_SUCCESS`` marker there. A table is its newest complete ``full`` folder with the folders after it: a ``more``
+folder adds rows, and a ``swap`` folder takes the place of all earlier rows of the keys stored beside it. A table has
+one writer at a time. Nothing is deleted: ``superseded`` lists what a retention job may remove.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from stocklight.operators.joins import lookup
 from stocklight.session import run_together
 from stocklight.storage import Folder, scratch_folder
 
-_PART_NAME = re.compile(r"(\d{10})-(full|more)-([\w.-]*)")
+FULL, MORE, SWAP = "full", "more", "swap"
+# Every swap costs a reader one anti-join, so after this many the table is written whole again.
+MAX_SWAPS = 16
+
+_KEYS = "keys"
+_PART_NAME = re.compile(rf"(\d{{10}})-({FULL}|{MORE}|{SWAP}|{_KEYS})-([\w.-]*)")
 
 
 class MissingTableError(LookupError):
@@ -30,7 +38,7 @@ class Part:
 
     folder: Folder
     number: int
-    replaces: bool
+    kind: str
     label: str
 
 
@@ -49,31 +57,46 @@ class Warehouse:
 
     def append(self, name: str, frame: DataFrame, label: str = "", **options: str | int) -> None:
         """Add rows to an existing table, all of them or none. Their columns must be the table's."""
-        table = self.read(name)
-        if sorted(frame.dtypes) != sorted(table.dtypes):
-            raise ValueError(f"Cannot append {frame.dtypes} to {name}, which has {table.dtypes}.")
-        self.publish(name, frame.write.format("parquet").options(**options), label, replaces=False)
-
-    def publish(self, name: str, writer: DataFrameWriter, label: str = "", replaces: bool = True) -> str:
+        self._check_columns(name, frame)
+        self.publish(name, frame.write.format("parquet").options(**options), label, MORE)
+
+    def replace_keys(self, name: str, keys: DataFrame, frame: DataFrame, **options: str | int) -> DataFrame:
+        """Put ``frame`` in the place of all rows that match a row of ``keys``, without rewriting the other rows."""
+        self._check_columns(name, frame)
+        if sum(part.kind == SWAP for part in self.parts(name)) >= MAX_SWAPS:
+            return self.replace(name, _without(self.read(name), keys).unionByName(frame), **options)
+        self.publish(name, keys.write.format("parquet"), kind=_KEYS)
+        self.publish(name, frame.write.format("parquet").options(**options), kind=SWAP)
+        return self.read(name)
+
+    def publish(self, name: str, writer: DataFrameWriter, label: str = "", kind: str = FULL) -> str:
         """Run a write in any file format as the next part of ``name`` and return its folder."""
-        path = self.next_folder(name, label, replaces)
+        path = self.next_folder(name, label, kind)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return path
 
-    def next_folder(self, name: str, label: str = "", replaces: bool = True) -> str:
+    def next_folder(self, name: str, label: str = "", kind: str = FULL) -> str:
         """Where the table's next write goes. The folder of a write that stopped is never used again."""
         number = max((part.number for part in self._all_parts(name)), default=0) + 1
-        part_name = f"{number:010d}-{'full' if replaces else 'more'}-{label}"
+        part_name = f"{number:010d}-{kind}-{label}"
         if not _PART_NAME.fullmatch(part_name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         return (self.root / name / part_name).path
 
     def read(self, name: str) -> DataFrame:
-        paths = [part.folder.path for part in self.parts(name)]
-        if not paths:
+        parts = self.parts(name)
+        if not parts:
             raise MissingTableError(f"There is no table {name} in {self.root.path}.")
-        schema = self._written_schemas.get(paths[0])
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+        table, schema = None, self._written_schemas.get(parts[0].folder.path)
+        starts = [index for index, part in enumerate(parts) if part.kind != MORE]
+        for start, stop in pairwise([*starts, len(parts)]):
+            paths = [part.folder.path for part in parts[start:stop]]
+            rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+            if table is not None:
+                keys = self.root / name / f"{parts[start].number - 1:010d}-{_KEYS}-"
+                rows = _without(table, self.spark.read.parquet(keys.path)).union(rows)
+            table, schema = rows, rows.schema
+        return table
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables by name, opened side by side."""
@@ -86,13 +109,17 @@ class Warehouse:
     def parts(self, name: str) -> list[Part]:
         """The complete writes that make up the table now, oldest first; none if the table does not exist."""
         current = []
-        for part in reversed(self._all_parts(name)):
-            if (part.folder / "_SUCCESS").exists():
-                current.append(part)
-                if part.replaces:
-                    return current[::-1]
+        for part in self.newest_first(name):
+            current.append(part)
+            if part.kind == FULL:
+                return current[::-1]
         return []
 
+    def newest_first(self, name: str) -> Iterator[Part]:
+        """The complete writes of rows, each checked only when it is reached."""
+        written = (part for part in reversed(self._all_parts(name)) if part.kind != _KEYS)
+        return (part for part in written if (part.folder / "_SUCCESS").exists())
+
     def has_part(self, name: str, label: str) -> bool:
         """Whether a write with this label is complete and still part of the table."""
         return any(part.label == label for part in self.parts(name))
@@ -102,7 +129,15 @@ class Warehouse:
         current = self.parts(name)
         return [part.folder.path for part in self._all_parts(name) if current and part.number < current[0].number]
 
+    def _check_columns(self, name: str, frame: DataFrame) -> None:
+        if sorted(frame.dtypes) != sorted(stored := self.read(name).dtypes):
+            raise ValueError(f"Cannot append {frame.dtypes} to {name}, which has {stored}.")
+
     def _all_parts(self, name: str) -> list[Part]:
         table = self.root / name
         matches = filter(None, map(_PART_NAME.fullmatch, table.children()))
-        return [Part(table / match[0], int(match[1]), match[2] == "full", match[3]) for match in matches]
+        return [Part(table / match[0], int(match[1]), match[2], match[3]) for match in matches]
+
+
+def _without(table: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup(table, keys, keys.columns, "left_anti")

@@ -1,7 +1,7 @@
 """The entity sets of the source service: their keys, their known fields and how each field is to be read."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
@@ -62,6 +62,11 @@ class Entity:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind.data_type}" for name, kind in self.columns.items())
 
+    def keyed_by(self, key: Sequence[str]) -> "Entity":
+        """The same entity set for a system in which other fields identify a record."""
+        fields = {field: self.fields.get(field, CODE) for field in [*key, *self.fields]}
+        return replace(self, key_length=len(key), fields=fields)
+
     def conform(self, table: DataFrame) -> DataFrame:
         """Exactly the known columns in their declared types, whatever a load found in the data."""
         found = dict(table.dtypes)
@@ -325,19 +330,44 @@ COMPANY_CODE = Entity(
     "A_CompanyCode",
     "API_COMPANYCODE_SRV",
     key_length=1,
-    fields={"CompanyCode": CODE, "CompanyCodeName": TEXT},
+    fields={
+        "CompanyCode": CODE,
+        "CompanyCodeName": TEXT,
+        "CityName": TEXT,
+        "Country": CODE,
+        "Currency": CODE,
+        "ControllingArea": CODE,
+    },
 )
 
 BUSINESS_PARTNER = Entity(
     "A_BusinessPartner",
     "API_BUSINESS_PARTNER",
     key_length=1,
-    fields={"BusinessPartner": CODE, "BusinessPartnerName": TEXT},
+    fields={
+        "BusinessPartner": CODE,
+        "BusinessPartnerFullName": TEXT,
+        "Customer": CODE,
+        "Supplier": CODE,
+        "BusinessPartnerCategory": CODE,
+        "SearchTerm1": TEXT,
+        "CreationDate": TIMESTAMP,
+        "CreationTime": TEXT,
+        "LastChangeDate": TIMESTAMP,
+        "BusinessPartnerIsBlocked": FLAG,
+    },
 )
 
 CUSTOMER = Entity(
     "A_Customer",
     "API_BUSINESS_PARTNER",
     key_length=1,
-    fields={"Customer": CODE, "CustomerName": TEXT},
+    fields={
+        "Customer": CODE,
+        "CustomerName": TEXT,
+        "CustomerAccountGroup": CODE,
+        "Industry": CODE,
+        "CreationDate": TIMESTAMP,
+        "DeletionIndicator": FLAG,
+    },
 )

@@ -1,30 +1,46 @@
-"""The product hierarchy file: ``;``-separated UTF-8 with a header and three levels of codes and names."""
+"""The product hierarchy file: ``;``-separated UTF-8 with a header and three levels of codes and names.
+
+Columns are found by their names, in any order and among any others. Codes are text and keep their leading zeros.
+"""
+
+import csv
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The file's header, in order. Codes are read as text so that they keep their leading zeros.
+# The names in the file's header.
 HIERARCHY_COLUMNS = ("PH2Number", "PH2Name", "PH3Number", "PH3Name", "PH4Number", "PH4Name")
 LINES_SCHEMA = "line_no bigint, line_text string"
 LEVEL2_CODE = "product_hierarchy_level2_code"
 LEVEL2_NAME = "product_hierarchy_level2_name"
 
-_SCHEMA = ", ".join(f"{name} string" for name in HIERARCHY_COLUMNS)
 _DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
 
 
 def read_hierarchy_file(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(header=True, encoding="UTF-8", **_DIALECT).schema(_SCHEMA).csv(path)
+    rows = spark.read.options(header=True, encoding="UTF-8", **_DIALECT).csv(path)
+    _check_header(rows.columns)
+    return rows.select(*HIERARCHY_COLUMNS)
 
 
 def parse_hierarchy_lines(lines: DataFrame) -> DataFrame:
-    """The same rows from a table of the file's numbered lines. Empty lines and the header are skipped."""
-    filled = lines.where(F.col("line_text") != "")
-    records = filled.where(F.col("line_no") > filled.select(F.min("line_no")).scalar())
-    return records.select(F.from_csv("line_text", _SCHEMA, _DIALECT).alias("fields")).select("fields.*")
+    """The same rows from a table of the file's numbered lines. Empty lines are skipped, and no lines give no rows."""
+    filled = lines.select("line_no", "line_text").where(F.col("line_text") != "")
+    header_no, header = filled.orderBy("line_no").first() or (0, ";".join(HIERARCHY_COLUMNS))
+    [names] = csv.reader([header.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")], delimiter=_DIALECT["sep"])
+    _check_header(names)
+    fields = F.from_csv("line_text", ", ".join(f"c{place} string" for place in range(len(names))), _DIALECT)
+    records = filled.where(F.col("line_no") > header_no).select(fields.alias("fields"))
+    return records.select(*[F.col(f"fields.c{names.index(name)}").alias(name) for name in HIERARCHY_COLUMNS])
 
 
 def level2_mapping(hierarchy: DataFrame) -> DataFrame:
     """The distinct level-2 codes and names of the file's rows, in code order."""
     pairs = hierarchy.select("PH2Number", "PH2Name").toDF(LEVEL2_CODE, LEVEL2_NAME).distinct()
     return pairs.orderBy(F.asc_nulls_last(LEVEL2_CODE), LEVEL2_NAME)
+
+
+def _check_header(names: Sequence[str]) -> None:
+    if missing := [name for name in HIERARCHY_COLUMNS if name not in names]:
+        raise ValueError(f"The header of the hierarchy file lacks {missing}; it has {list(names)}.")

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from stocklight.functions.dates import service_timestamp
 from stocklight.operators.columns import quoted
-from stocklight.operators.joins import without_ids
-from stocklight.operators.keyed import first_per_key
+from stocklight.operators.joins import lookup, with_ids, without_ids
 from stocklight.sources.entities import TEXT, TIMESTAMP, Entity, column_name
 from stocklight.storage import Intermediate
 
@@ -76,10 +75,14 @@ def without_good_bodies(responses: DataFrame) -> DataFrame:
     return responses.withColumn("body", F.when(F.isnull("record_count"), F.col("body")))
 
 
-def counted_pages(responses: DataFrame) -> DataFrame:
-    """The one opened response that counts for each page."""
-    good = responses.where(F.col("records").isNotNull()).select(*PAGE, "page_id", "records")
-    return first_per_key(good, PAGE, ["page_id"])
+def without_second_deliveries(pages: DataFrame) -> DataFrame:
+    """Drop each good response that an earlier good one makes redundant, without shuffling a body or a record.
+
+    The ids show which pages were answered more than once, and only those responses are opened.
+    """
+    repeated = pages.groupBy(*PAGE).count().where("count > 1")
+    contested = with_ids(pages, lookup(pages.select(*PAGE, "page_id"), repeated, PAGE, "left_semi").select("page_id"))
+    return without_ids(pages, _second_deliveries(open_responses(contested, NO_FIELDS)))
 
 
 def explode_records(responses: DataFrame) -> DataFrame:
@@ -106,8 +109,9 @@ def entity_rows(responses: DataFrame, entity: Entity) -> DataFrame:
 
 
 def read_entity(pages: DataFrame, feed: str, entity: Entity, fields: Sequence[str] | None = None) -> DataFrame:
-    """The counted records of one entity set. Only the wanted fields are shuffled, never the bodies."""
-    return entity_rows(counted_pages(open_entity(pages, feed, entity, fields)), entity)
+    """The counted records of one entity set."""
+    counted = without_second_deliveries(select_pages(pages, feed, [entity]))
+    return entity_rows(open_entity(counted, feed, entity, fields), entity)
 
 
 class ParsedPages(Intermediate):
@@ -119,14 +123,21 @@ class ParsedPages(Intermediate):
         rows = responses.select("*", F.posexplode_outer("records").alias("position", "record")).drop("records")
         super().__init__(rows, partition_by="entity")
 
+    def entities(self) -> set[str]:
+        """The entity sets that have any response."""
+        return {name.removeprefix("entity=") for name in self._folder.children() if name.startswith("entity=")}
+
     def responses(self) -> DataFrame:
         """One row per response with its verdict and record count, and its body if it failed."""
         return self.frame.where("position IS NULL OR position = 0").drop("position", "record")
 
     def records(self) -> DataFrame:
         """The counted records, whole. Second deliveries are found among the page ids alone and then filtered out."""
-        good = self.responses().where(F.col("record_count").isNotNull())
-        counted = good.groupBy(*PAGE).agg(F.min("page_id").alias("page_id"))
-        repeats = good.select("page_id").join(counted, "page_id", "left_anti")
         records = self.frame.where(F.col("position").isNotNull()).select("page_id", *PAGE, "position", "record")
-        return without_ids(records, repeats)
+        return without_ids(records, _second_deliveries(self.responses()))
+
+
+def _second_deliveries(responses: DataFrame) -> DataFrame:
+    good = responses.where(F.col("record_count").isNotNull())
+    counted = good.groupBy(*PAGE).agg(F.min("page_id").alias("page_id"))
+    return good.select("page_id").join(counted, "page_id", "left_anti")

@@ -1,20 +1,20 @@
-"""Looking at the raw material of an extract folder."""
+"""Looking at the raw material of an extract folder or a warehouse."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocklight.inputs import open_tables
 from stocklight.operators.keyed import page_after
 from stocklight.sources.entities import SALES_ITEM
 from stocklight.sources.keyset import PAGE_SIZE
-from stocklight.sources.pages import counted_pages, explode_records, open_responses
-from stocklight.sources.tables import ExtractFolder
+from stocklight.sources.pages import explode_records, open_responses, without_second_deliveries
 
 
 def odata_page_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every counted record of the landed pages as JSON text, with the page and position that it came from."""
-    records = explode_records(counted_pages(open_responses(ExtractFolder(spark, folder).pages())))
+    records = explode_records(open_responses(without_second_deliveries(open_tables(spark, folder).pages())))
     return records.withColumn("record", F.to_json("record"))
 
 
@@ -23,4 +23,4 @@ def page_after_key(
 ) -> DataFrame:
     """The next page of sales items after an order and item number, in key order."""
     key, shown = SALES_ITEM.key_columns, ["material", "production_plant", "storage_location", "requested_quantity"]
-    return page_after(ExtractFolder(spark, folder)["sales_order_items"].select(*key, *shown), key, cursor, size)
+    return page_after(open_tables(spark, folder)["sales_order_items"].select(*key, *shown), key, cursor, size)

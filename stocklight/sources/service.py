@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from stocklight.functions.dates import as_utc
 from stocklight.sources.entities import Entity
-from stocklight.sources.keyset import PAGE_SIZE, Key, KeyRange, SourceError, follow_cursor, read_in_tasks
+from stocklight.sources.keyset import PAGE_SIZE, Key, KeyRange, SourceError, follow_repeating_keys, read_in_tasks
 from stocklight.sources.pages import FULL, PAGE_SCHEMA, STRICT_ENTITY_PREFIXES
 from stocklight.sources.scopes import Scope, odata_text
 
@@ -42,7 +42,7 @@ class Scan:
         filters = [
             self.scope and self.scope.odata_filter(),
             key_range.having and f"{key_range.having[0]} eq {odata_text(key_range.having[1])}",
-            _compare_key(key, key_range.after, "gt", "gt"),
+            _compare_key(key, key_range.after, "gt", "ge" if key_range.resumed else "gt"),
             _compare_key(key, key_range.through, "lt", "le"),
         ]
         options = {
@@ -89,8 +89,8 @@ def probe_borders(transport: Transport, entity: Entity, ranges: int) -> list[Key
     probe = Scan(entity, fields=entity.key, page_size=1)
     records = int(json.loads(transport(replace(probe, with_count=True)))["d"]["__count"])
     step = max(math.ceil(records / ranges), PAGE_SIZE)
-    keys = (_last_key(entity, transport(replace(probe, skip=end - 1))) for end in range(step, records, step))
-    return [key for key in keys if key]
+    pages = (_records(entity, transport(replace(probe, skip=end - 1))) for end in range(step, records, step))
+    return [key for page in pages for key in _keys(entity, page) if None not in key]
 
 
 def pull_pages(
@@ -98,6 +98,7 @@ def pull_pages(
 ) -> DataFrame:
     """Every response of the ``scans`` as a landed page. A failed request or an unreadable body fails the job.
 
+    A page is landed without the records that the next one brings again; repeats in the service's data all stay.
     Each action on the result calls the service again, so store it once and work from there.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(PAGE_SCHEMA))
@@ -105,11 +106,14 @@ def pull_pages(
     def read(numbered: tuple[int, Scan]) -> Iterator[pa.RecordBatch]:
         scan_id, scan = numbered
 
-        def request(key_range: KeyRange) -> tuple[str, Key | None]:
-            body = transport(replace(scan, key_range=key_range))
-            return body, _last_key(scan.entity, body)
+        def request(key_range: KeyRange, skip: int) -> tuple[tuple[str, list], list[Key]]:
+            body = transport(replace(scan, key_range=key_range, skip=skip))
+            records = _records(scan.entity, body)
+            return (body, records), _keys(scan.entity, records)
 
-        for page_no, body in enumerate(follow_cursor(scan.key_range, request), start=1):
+        for page_no, ((body, records), kept) in enumerate(follow_repeating_keys(scan.key_range, request), start=1):
+            if kept < len(records):
+                body = json.dumps({"d": {"results": records[:kept]}}, separators=(",", ":"))
             page_id = scan_id * _PAGE_IDS_PER_SCAN + page_no
             row = (page_id, feed, scan.entity.name, scan_id, page_no, as_utc(datetime.now(UTC)), 200, body)
             yield pa.record_batch([[value] for value in row], schema=arrow_schema)
@@ -119,26 +123,36 @@ def pull_pages(
 
 def _compare_key(fields: Sequence[str], bound: Key, operator: str, last_operator: str) -> str:
     """Lexicographic comparison with ``bound``, one alternative for each place where the key can first differ."""
-    terms = [(name, odata_text(value)) for name, value in zip(fields, bound)]
+    terms = list(zip(fields, bound))
     alternatives = []
     for position, (name, value) in enumerate(terms, start=1):
-        equal_before = [f"{earlier} eq {text}" for earlier, text in terms[: position - 1]]
-        deciding = f"{name} {last_operator if position == len(terms) else operator} {value}"
+        equal_before = [_compare(earlier, "eq", text) for earlier, text in terms[: position - 1]]
+        deciding = _compare(name, last_operator if position == len(terms) else operator, value)
         alternatives.append(" and ".join([*equal_before, deciding]))
     return " or ".join(f"({alternative})" for alternative in alternatives)
 
 
-def _last_key(entity: Entity, body: str) -> Key | None:
+def _compare(name: str, operator: str, value: str | None) -> str:
+    """The service sorts null first, but its ordering comparisons are never true of null."""
+    if value is None:
+        is_null, is_given = f"{name} eq null", f"{name} ne null"
+        return {"gt": is_given, "ge": f"({is_null} or {is_given})", "lt": "false"}.get(operator, is_null)
+    comparison = f"{name} {operator} {odata_text(value)}"
+    return f"({comparison} or {name} eq null)" if operator in ("lt", "le") else comparison
+
+
+def _keys(entity: Entity, records: Sequence[object]) -> list[Key]:
+    return [tuple(record.get(name) if isinstance(record, dict) else None for name in entity.key) for record in records]
+
+
+def _records(entity: Entity, body: str) -> list:
     try:
         document = json.loads(body)
     except ValueError as error:
         raise SourceError(f"{entity.name} answered with something other than JSON.") from error
     match document:
         case {"d": {"results": list(records)}}:
-            keys = [tuple(record.get(name) for name in entity.key) for record in records]
-            if len(set(keys)) < len(keys):
-                raise SourceError(f"{entity.name} answered with a repeated key; paging on it could lose rows.")
-            return keys[-1] if keys else None
+            return records
         case dict() if "error" not in document and not entity.name.startswith(STRICT_ENTITY_PREFIXES):
-            return None
+            return []
     raise SourceError(f"{entity.name} answered without records: {body[:200]}")

@@ -2,16 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
-from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stocklight.sources import entities
 from stocklight.sources.hierarchy import LINES_SCHEMA, level2_mapping, parse_hierarchy_lines
 from stocklight.sources.pages import PAGE_SCHEMA
-
-# The day that the ready-made queries take as "today" unless told otherwise: the day of the delivered extract.
-EXTRACT_DAY = date(2025, 10, 1)
+from stocklight.storage import parquet_columns
 
 STAGED_ENTITIES = {
     "products": entities.PRODUCT,
@@ -27,6 +25,15 @@ STAGED_ENTITIES = {
 }
 
 
+class MissingColumnError(LookupError):
+    """An input table lacks a column. Read as null, it would silently change what can be promised."""
+
+
+def require_columns(table: str, needed: Iterable[str], present: Iterable[str]) -> None:
+    if missing := sorted(set(needed) - {name.lower() for name in present}):
+        raise MissingColumnError(f"{table} lacks the columns {missing}.")
+
+
 class StagedTables(ABC):
     """The tables named in ``STAGED_ENTITIES``, as ``tables["plant_stock"]``, and the product hierarchy."""
 
@@ -42,16 +49,11 @@ class StagedTables(ABC):
 
 
 class ExtractFolder(StagedTables):
-    """A folder with one ``<name>.parquet`` per staged table, the landed pages and the hierarchy file's lines.
-
-    Tables are read with their declared schemas, which saves a job per table but shows a missing column as null.
-    With ``trust_schemas=False`` the files' own schemas apply, and using a missing column fails.
-    """
+    """A folder with one ``<name>.parquet`` per staged table, the landed pages and the hierarchy file's lines."""
 
-    def __init__(self, spark: SparkSession, path: str, trust_schemas: bool = True):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = str(path).rstrip("/")
-        self._trust_schemas = trust_schemas
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name, STAGED_ENTITIES[name].schema)
@@ -65,6 +67,11 @@ class ExtractFolder(StagedTables):
     def pages(self) -> DataFrame:
         return self._read("odata_pages", PAGE_SCHEMA)
 
+    def partner_pages(self) -> DataFrame:
+        return self._read("partner_pages", PAGE_SCHEMA)
+
     def _read(self, name: str, schema: str) -> DataFrame:
-        reader = self._spark.read.schema(schema) if self._trust_schemas else self._spark.read
-        return reader.parquet(f"{self._path}/{name}.parquet")
+        rows = self._spark.read.schema(schema).parquet(f"{self._path}/{name}.parquet")
+        if files := rows._jdf.inputFiles():
+            require_columns(name, rows.columns, parquet_columns(self._spark, unquote(files[0])))
+        return rows

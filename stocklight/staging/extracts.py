@@ -62,15 +62,20 @@ def _text_of(field: str) -> Column:
     return F.try_variant_get("record", f"$.{field}", "string")
 
 
+def _narrowed(table: str, entity: Entity) -> Extract:
+    """Of a very wide entity set, only the known fields are requested and kept."""
+    return Extract(table, entity, fields=tuple(entity.fields))
+
+
 def stock_of_plants(plants: Iterable[str] = PLANTS) -> Extract:
     return Extract("STG_MaterialStockPlant", entities.STOCK, OneOf("Plant", tuple(plants)))
 
 
 _OWN_ORGANIZATIONS = InRange("SalesOrganization", *SALES_ORGANIZATIONS)
 
-PRODUCTS = Extract("STG_Product", entities.PRODUCT)
-DESCRIPTIONS = Extract("STG_ProductDescription", entities.PRODUCT_DESCRIPTION)
-SALES_DELIVERY = Extract("STG_ProductSalesDelivery", entities.PRODUCT_SALES_DELIVERY)
+PRODUCTS = _narrowed("STG_Product", entities.PRODUCT)
+DESCRIPTIONS = _narrowed("STG_ProductDescription", entities.PRODUCT_DESCRIPTION)
+SALES_DELIVERY = _narrowed("STG_ProductSalesDelivery", entities.PRODUCT_SALES_DELIVERY)
 SALES_ORDERS = Extract("STG_SalesOrder", entities.SALES_ORDER, _OWN_ORGANIZATIONS)
 SALES_ITEMS = Extract("STG_SalesOrderItem", entities.SALES_ITEM)
 SALES_LINES = Extract("STG_SalesOrderScheduleLine", entities.SALES_LINE)
@@ -100,9 +105,10 @@ ALL_EXTRACTS = (
 
 
 def extracts_named(tables: Iterable[str] | None) -> list[Extract]:
-    """The standard extracts with these table names; all of them for ``None``."""
-    known = {extract.table: extract for extract in ALL_EXTRACTS}
-    wanted = list(known if tables is None else dict.fromkeys(tables))
-    if unknown := [name for name in wanted if name not in known]:
-        raise ValueError(f"Unknown staging tables {unknown}; choose from {list(known)}.")
-    return [known[name] for name in wanted]
+    """The standard extracts of these tables or entity sets; all of them for ``None``."""
+    known = [extract.table for extract in ALL_EXTRACTS]
+    wanted = known if tables is None else tables
+    found = {name: [e for e in ALL_EXTRACTS if name in (e.table, e.entity.name)] for name in wanted}
+    if unknown := [name for name, extracts in found.items() if not extracts]:
+        raise ValueError(f"Unknown staging tables {unknown}; choose from {known}.")
+    return list({extract.table: extract for extracts in found.values() for extract in extracts}.values())

@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklight.models.names import LANDED_PAGES
+from stocklight.operators.columns import with_key
 from stocklight.session import run_together
 from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources import entities
@@ -16,26 +18,24 @@ from stocklight.sources.scopes import ChangedAfter, OneOf
 from stocklight.sources.service import Scan, Transport, probe_borders, pull_pages
 from stocklight.staging.extracts import ALL_EXTRACTS, Extract
 
-LANDED_PAGES = "RAW_Pages"
 PAGE_SIZE_PER_PLANT = 2_000
 
 # A body can be megabytes, and a reader decodes thousands of rows at once unless the row groups are smaller.
 _FEW_PAGES_PER_GROUP = {"parquet.block.row.count.limit": 32}
-# Of these very wide entity sets only the known fields are requested.
-_NARROWED = (entities.PRODUCT, entities.PRODUCT_DESCRIPTION, entities.PRODUCT_SALES_DELIVERY)
 
 
 def plan_scans(extracts: Sequence[Extract], borders: Mapping[str, Sequence[Key]]) -> list[Scan]:
     """The scans that fetch every record the ``extracts`` need exactly once.
 
     An entity set is cut at its ``borders`` and, if its scope lists values, at those. Where extracts of one entity
-    set differ in scope, it is fetched whole and the load applies the scopes.
+    set differ in scope or fields, enough for all of them is fetched and the load picks out their shares.
     """
     scans = []
     for entity in {extract.entity.name: extract.entity for extract in extracts}.values():
-        scopes = {extract.scope for extract in extracts if extract.entity.name == entity.name}
+        of_entity = [extract for extract in extracts if extract.entity.name == entity.name]
+        scopes, lists = {extract.scope for extract in of_entity}, [extract.fields for extract in of_entity]
         scope = scopes.pop() if len(scopes) == 1 else None
-        fields = tuple(entity.fields) if entity in _NARROWED else ()
+        fields = with_key(sum(lists, ()), entity.key) if all(lists) else ()
         cuts = borders.get(entity.name, ())
         if isinstance(scope, OneOf):
             ranges = ranges_per_value(scope.field, scope.values, cuts)
@@ -68,20 +68,49 @@ def land_full_extract(
     extracts: Sequence[Extract] = ALL_EXTRACTS,
     borders: Mapping[str, Sequence[Key]] | None = None,
 ) -> DataFrame:
-    """Replace ``LANDED_PAGES`` with a new full extract. If any request fails for good, the old pages stay.
+    """Replace the landed pages of the ``extracts``' entity sets, changes included, and return all landed pages.
 
-    ``borders`` maps an entity set's name to the keys at which it is split among tasks.
+    The pages of other entity sets stay where they are. If any request fails for good, nothing changes. ``borders``
+    maps an entity set's name to the keys at which it is split among tasks.
     """
-    pages = pull_pages(warehouse.spark, transport, plan_scans(extracts, borders or {}))
-    return warehouse.replace(LANDED_PAGES, pages, **_FEW_PAGES_PER_GROUP)
+    spark, names = warehouse.spark, sorted({extract.entity.name for extract in extracts})
+    # A stored table that shares an entity set would lose rows at its next load if only a part of that set were landed.
+    others = [other for other in ALL_EXTRACTS if all(other.table != extract.table for extract in extracts)]
+    sharing = [other for other in others if other.entity.name in names and warehouse.parts(other.table)]
+    scans = plan_scans([*sharing, *extracts], borders or {})
+    last_kept_scan = None
+    if warehouse.parts(LANDED_PAGES):
+        kept = warehouse.read(LANDED_PAGES).where(~F.col("entity").isin(names))
+        last_kept_scan = kept.agg(F.max("scan_id")).first()[0]
+    pages = pull_pages(spark, transport, scans, first_scan_id=(last_kept_scan or 0) + 1)
+    if last_kept_scan is None:
+        return warehouse.replace(LANDED_PAGES, pages, **_FEW_PAGES_PER_GROUP)
+    return land_pages(pages, warehouse, names)
+
+
+def land_pages(pages: DataFrame, warehouse: Warehouse, entity_names: Sequence[str] | None = None) -> DataFrame:
+    """Store ``pages`` in the place of all landed ones, or of those of the named entity sets, and return them all.
+
+    Their page and scan ids must differ from those of the pages that stay.
+    """
+    if entity_names is not None:
+        pages = pages.where(F.col("entity").isin(list(entity_names)))
+    if entity_names is None or not warehouse.parts(LANDED_PAGES):
+        return warehouse.replace(LANDED_PAGES, pages, **_FEW_PAGES_PER_GROUP)
+    replaced = warehouse.spark.tvf.explode(F.lit(list(entity_names))).toDF("entity")
+    return warehouse.replace_keys(LANDED_PAGES, replaced, pages, **_FEW_PAGES_PER_GROUP)
 
 
 def land_product_changes(
-    transport: Transport, warehouse: Warehouse, last_run: datetime, borders: Sequence[Key] = ()
+    transport: Transport,
+    warehouse: Warehouse,
+    last_run: datetime,
+    borders: Sequence[Key] = (),
+    product: entities.Entity = entities.PRODUCT,
 ) -> DataFrame:
     """Add the products changed after ``last_run`` to the change feed of ``LANDED_PAGES``, and return all its pages."""
     scope = ChangedAfter("LastChangeDateTime", last_run)
-    scans = [Scan(entities.PRODUCT, keys, scope, tuple(entities.PRODUCT.fields)) for keys in ranges_between(borders)]
+    scans = [Scan(product, keys, scope, tuple(product.fields)) for keys in ranges_between(borders)]
     last_scan_id = warehouse.read(LANDED_PAGES).agg(F.max("scan_id")).first()[0] or 0
     pages = pull_pages(warehouse.spark, transport, scans, DELTA, last_scan_id + 1)
     warehouse.append(LANDED_PAGES, pages, **_FEW_PAGES_PER_GROUP)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from stocklight.models.names import HIERARCHY
+from stocklight.models.names import HIERARCHY, HIERARCHY_FILE, LANDED_PAGES
 from stocklight.operators.columns import column, distinct_names
 from stocklight.operators.decoding import decode_dates
 from stocklight.operators.flatten import Field, discover_fields, flatten
@@ -19,7 +19,7 @@ from stocklight.session import run_together
 from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources.entities import column_name
 from stocklight.sources.pages import FULL, ParsedPages, failed_responses, select_pages
-from stocklight.sources.tables import StagedTables
+from stocklight.sources.tables import StagedTables, require_columns
 from stocklight.staging import extracts as standard
 from stocklight.staging.extracts import ALL_EXTRACTS, Extract
 from stocklight.staging.scans import scan_completeness
@@ -30,6 +30,8 @@ FAILED_RESPONSES = "LOAD_FailedResponses"
 INCOMPLETE_SCANS = "LOAD_IncompleteScans"
 # Column metadata that names the service field a staged column was made from.
 SOURCE_FIELD = "source_field"
+# Column metadata that lists the known columns which no record had, as the service leaves out null fields.
+UNSENT_COLUMNS = "unsent_columns"
 
 # The staging table behind each input of the models.
 MODEL_INPUTS = {
@@ -47,22 +49,33 @@ MODEL_INPUTS = {
 
 
 class IncompleteScanError(RuntimeError):
-    """A strict load met a scan with a missing page or without an end."""
+    """A strict load met a scan with a missing page or without an end, or an entity set without any scan."""
 
 
 class StagingArea(StagedTables):
-    """The tables that a staging load stored, in the shape that the models expect."""
+    """The tables that a staging load stored, in the shape that the models expect, and the raw inputs behind them."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
 
     def __getitem__(self, name: str) -> DataFrame:
         extract = MODEL_INPUTS[name]
-        return extract.entity.conform(self._warehouse.read(extract.table))
+        stored = self._warehouse.read(extract.table)
+        unsent = [name for field in stored.schema for name in field.metadata.get(UNSENT_COLUMNS, [])]
+        require_columns(extract.table, extract.entity.columns, [*stored.columns, *unsent])
+        return extract.entity.conform(stored)
 
     def hierarchy_mapping(self) -> DataFrame:
         return self._warehouse.read(HIERARCHY)
 
+    def hierarchy(self) -> DataFrame:
+        return self._warehouse.read(HIERARCHY_FILE)
+
+    def pages(self) -> DataFrame:
+        return self._warehouse.read(LANDED_PAGES)
+
+    partner_pages = pages
+
 
 def load_staging(
     pages: DataFrame,
@@ -75,14 +88,16 @@ def load_staging(
 
     Bodies are parsed once and one pass finds the fields of all tables. ``FAILED_RESPONSES`` and ``INCOMPLETE_SCANS``
     hold the findings of each entity set's latest load; with ``strict``, a scan with a gap or no end stops the load
-    before any staging table changes. Each table records the ``load_id`` that wrote it, so starting a stopped load
-    again under the same id does only the tables that are still missing.
+    before any staging table changes. An entity set without any scan counts as incomplete, and never empties a stored
+    table. Each table records the ``load_id`` that wrote it, so starting a stopped load again under the same id does
+    only the tables that are still missing.
     """
     load_id = load_id or uuid.uuid4().hex
     pending = [extract for extract in extracts if not warehouse.has_part(extract.table, load_id)]
     if not pending:
         return []
-    is_loaded_now = F.col("entity").isin([extract.entity.name for extract in pending])
+    entities = sorted({extract.entity.name for extract in pending})
+    is_loaded_now = F.col("entity").isin(entities)
 
     def report(table: str, findings: DataFrame) -> None:
         if warehouse.parts(table):
@@ -90,15 +105,16 @@ def load_staging(
         warehouse.replace(table, findings, load_id)
 
     with ParsedPages(select_pages(pages, FULL, [extract.entity for extract in pending])) as parsed:
-        responses = parsed.responses()
+        responses, unscanned = parsed.responses(), sorted(set(entities) - parsed.entities())
+        loadable = [e for e in pending if e.entity.name not in unscanned or not warehouse.parts(e.table)]
         preparation = {
-            "tables": lambda: _staging_tables(parsed.records(), pending),
+            "tables": lambda: _staging_tables(parsed.records(), loadable) if loadable else {},
             "failures": lambda: report(FAILED_RESPONSES, failed_responses(responses)),
-            "scans": lambda: report(INCOMPLETE_SCANS, scan_completeness(responses).where(~F.col("is_complete"))),
+            "scans": lambda: report(INCOMPLETE_SCANS, _incomplete_scans(responses, unscanned)),
         }
         tables = run_together(warehouse.spark, preparation)["tables"]
         if strict and (incomplete := warehouse.read(INCOMPLETE_SCANS).where(is_loaded_now).count()):
-            raise IncompleteScanError(f"{incomplete} scans have a missing page or no end; see {INCOMPLETE_SCANS}.")
+            raise IncompleteScanError(f"{incomplete} scans are missing or unfinished; see {INCOMPLETE_SCANS}.")
         writes = {name: partial(warehouse.replace, name, rows, load_id) for name, rows in tables.items()}
         run_together(warehouse.spark, writes)
     log.info("Load %s replaced %s; see %s and %s.", load_id, ", ".join(tables), FAILED_RESPONSES, INCOMPLETE_SCANS)
@@ -119,6 +135,13 @@ def staging_summary(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     )
 
 
+def _incomplete_scans(responses: DataFrame, unscanned: Sequence[str]) -> DataFrame:
+    """The scans with a gap or no end, and a row without a scan id for each ``unscanned`` entity set."""
+    found = scan_completeness(responses).where(~F.col("is_complete"))
+    absent = responses.sparkSession.range(1).selectExpr("false AS is_complete", "1 AS resume_page_no")
+    return union_by_name([found, *(absent.withColumn("entity", F.lit(name)) for name in unscanned)])
+
+
 def _staging_tables(records: DataFrame, extracts: Sequence[Extract]) -> dict[str, DataFrame]:
     kept = {extract.table: extract.keep(records) for extract in extracts}
     fields = discover_fields(union_by_name(kept.values()), "table_name", keep_protocol=False)
@@ -133,9 +156,10 @@ def _staging_table(extract: Extract, records: DataFrame, fields: Sequence[Field]
     flat = flatten(records, fields)
     decoded = decode_dates(flat, [name for name, field in zip(flat.columns, fields) if field.holds_dates])
     staged_names = distinct_names(map(column_name, flat.columns))
+    unsent = [name for name in map(column_name, extract.fields or extract.entity.fields) if name not in staged_names]
     return decoded.select(
         *[
-            column(name).alias(staged_name, metadata={SOURCE_FIELD: field.name})
+            column(name).alias(staged_name, metadata={SOURCE_FIELD: field.name, UNSENT_COLUMNS: unsent})
             for name, staged_name, field in zip(flat.columns, staged_names, fields)
         ]
     )

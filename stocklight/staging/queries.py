@@ -1,4 +1,4 @@
-"""Loads and merges over the landed pages of an extract folder.
+"""Loads and merges over the landed pages of an extract folder or a warehouse.
 
 Tables are stored under ``target`` (a new scratch folder by default), and results are read back from there. A
 ``stage_`` query returns the table's known columns; the table itself also keeps any other field that was sent.
@@ -11,21 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stocklight.operators.columns import drop_columns, drop_protocol_columns
+from stocklight import clock
+from stocklight.inputs import open_tables
+from stocklight.operators.columns import drop_protocol_columns
 from stocklight.operators.decoding import DURATION_SUFFIX, decode_dates_by_content
 from stocklight.operators.joins import union_by_name
+from stocklight.operators.profile import column_counts, per_table
 from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources.entities import PRODUCT, PROFIT_CENTER, PROFIT_CENTER_TEXT, column_name
 from stocklight.sources.pages import DELTA, FULL, read_entity
-from stocklight.sources.tables import ExtractFolder
 from stocklight.staging import changes, details, extracts
 from stocklight.staging.extracts import Extract
 from stocklight.staging.load import load_staging, staging_summary
 from stocklight.storage import materialize
 
 PRODUCT_HISTORY = "HIST_Product"
-# The end of the previous product extract, unless the caller names another.
-LAST_PRODUCT_RUN = datetime(2025, 10, 3)
 
 _PURCHASING_COLUMNS = (
     "table_name string, purchase_order string, purchase_order_item string, material string, plant string,"
@@ -57,7 +57,7 @@ def staging_full_load(
     """Load all staging tables, or the named ones, and report their sizes. Reuse ``load_id`` to resume a load."""
     wanted = extracts.extracts_named(tables)
     warehouse = Warehouse(spark, target)
-    load_staging(ExtractFolder(spark, folder).pages(), warehouse, wanted, strict, load_id)
+    load_staging(open_tables(spark, folder).pages(), warehouse, wanted, strict, load_id)
     return staging_summary(warehouse, [extract.table for extract in wanted])
 
 
@@ -137,7 +137,7 @@ def purchasing_load(spark: SparkSession, folder: str, target: str | None = None)
     """Stage only the purchase items and their schedule lines, and list the rows of both."""
     wanted = [extracts.PURCHASE_ITEMS, extracts.PURCHASE_LINES]
     warehouse = Warehouse(spark, target)
-    load_staging(ExtractFolder(spark, folder).pages(), warehouse, wanted)
+    load_staging(open_tables(spark, folder).pages(), warehouse, wanted)
     item_key = {"purchasing_document": "purchase_order", "purchasing_document_item": "purchase_order_item"}
     rows = union_by_name(
         extract.entity.conform(warehouse.read(extract.table))
@@ -150,12 +150,12 @@ def purchasing_load(spark: SparkSession, folder: str, target: str | None = None)
 
 def detail_frames_load(spark: SparkSession, folder: str) -> DataFrame:
     """Build the twelve detail data sets for analysts and report their sizes."""
-    return details.load_details(ExtractFolder(spark, folder).pages()).summary()
+    return details.load_details(open_tables(spark, folder).pages()).summary()
 
 
 def cleaned_detail(spark: SparkSession, folder: str, name: str = "Product") -> DataFrame:
     """One detail data set with the cleaning of a staging table: dates decoded by content, protocol fields dropped."""
-    detail = details.load_detail(ExtractFolder(spark, folder).pages(), name)
+    detail = details.load_detail(open_tables(spark, folder).pages(), name, decoded=False)
     return decode_dates_by_content(drop_protocol_columns(detail))
 
 
@@ -163,33 +163,57 @@ def billing_header_detail(
     spark: SparkSession, folder: str, unneeded: Sequence[str] = details.UNNEEDED_HEADER_FIELDS
 ) -> DataFrame:
     """Billing headers with dates decoded by column name and creation date and time combined."""
-    headers = details.load_detail(ExtractFolder(spark, folder).pages(), "BillingHeader")
-    return _as_report(drop_columns(drop_protocol_columns(headers), unneeded), _BILLING_HEADER_COLUMNS)
+    return _billing_report(open_tables(spark, folder).pages(), "BillingHeader", unneeded, _BILLING_HEADER_COLUMNS)
 
 
 def billing_item_detail(
     spark: SparkSession, folder: str, unneeded: Sequence[str] = details.UNNEEDED_ITEM_FIELDS
 ) -> DataFrame:
     """Billing items, one per key, with creation date and time combined."""
-    items = details.load_detail(ExtractFolder(spark, folder).pages(), "BillingItem")
-    return _as_report(drop_columns(drop_protocol_columns(items), unneeded), _BILLING_ITEM_COLUMNS)
+    return _billing_report(open_tables(spark, folder).pages(), "BillingItem", unneeded, _BILLING_ITEM_COLUMNS)
+
+
+def billing_detail_tables(
+    spark: SparkSession,
+    folder: str,
+    unneeded_in_headers: Sequence[str] = ("ExchangeRateDate", "PaymentMethod", "DunningArea", "County"),
+    unneeded_in_items: Sequence[str] = ("Batch", "CostCenter", "RetailPromotion"),
+    target: str | None = None,
+) -> DataFrame:
+    """Store the billing headers and items with every field that is not on a drop list, and profile their columns."""
+    unneeded = {"BillingHeader": unneeded_in_headers, "BillingItem": unneeded_in_items}
+    frames = _deliver(details.billing_details(open_tables(spark, folder).pages(), unneeded), Warehouse(spark, target))
+    return per_table(frames, column_counts).withColumnRenamed("table_name", "frame_name")
+
+
+def partner_master_extract(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the company codes, business partners and customers with all their fields, and list codes and names."""
+    loaded = details.load_details(open_tables(spark, folder).partner_pages(), details.PARTNER_EXTRACTS)
+    frames = _deliver(loaded.frames, Warehouse(spark, target))
+
+    def listed(extract: Extract) -> DataFrame:
+        frame, (code, name, *_) = frames[extract.table], extract.entity.fields
+        fields = _typed(frame.withColumnsRenamed({code: "code", name: "name"}), "code string, name string")
+        return fields.select(F.lit(extract.table).alias("frame_name"), "*")
+
+    return union_by_name(map(listed, details.PARTNER_EXTRACTS))
 
 
 def profit_center_names(spark: SparkSession, folder: str) -> DataFrame:
     """Profit centres with their short and long names, showing where several texts multiply a centre."""
-    pages = ExtractFolder(spark, folder).pages()
+    pages = open_tables(spark, folder).pages()
     centers, texts = (read_entity(pages, FULL, entity) for entity in (PROFIT_CENTER, PROFIT_CENTER_TEXT))
     return details.name_profit_centers(centers, texts)
 
 
-def product_incremental_extract(spark: SparkSession, folder: str, last_run: datetime = LAST_PRODUCT_RUN) -> DataFrame:
+def product_incremental_extract(spark: SparkSession, folder: str, last_run: datetime | None = None) -> DataFrame:
     """The product records that changed after the last run."""
-    return changes.changed_products(ExtractFolder(spark, folder).pages(), last_run)
+    return changes.changed_products(open_tables(spark, folder).pages(), last_run or clock.last_run())
 
 
 def product_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the product changes into the stored product table, and tell what happened to each product."""
-    tables, warehouse = ExtractFolder(spark, folder), Warehouse(spark, target)
+    tables, warehouse = open_tables(spark, folder), Warehouse(spark, target)
     stored = warehouse.read_or_create(extracts.PRODUCTS.table, tables["products"])
     merged = materialize(changes.upsert_products(stored, read_entity(tables.pages(), DELTA, PRODUCT)))
     warehouse.replace(extracts.PRODUCTS.table, merged.drop("action"))
@@ -198,28 +222,45 @@ def product_upsert(spark: SparkSession, folder: str, target: str | None = None)
 
 def product_change_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each product's type, group and deletion flag over time, with the period in which each state held."""
-    tables = ExtractFolder(spark, folder)
+    tables = open_tables(spark, folder)
     history = changes.product_history(tables["products"], read_entity(tables.pages(), DELTA, PRODUCT))
     return Warehouse(spark, target).replace(PRODUCT_HISTORY, history)
 
 
 def stock_keyed_replace(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replace the stored stock rows of each material and plant that was read again."""
-    tables, warehouse = ExtractFolder(spark, folder), Warehouse(spark, target)
+    tables, warehouse = open_tables(spark, folder), Warehouse(spark, target)
     stored = warehouse.read_or_create(extracts.PLANT_STOCK.table, tables["plant_stock"])
     merged = changes.replace_stock(stored, changes.newest_stock_readings(tables.pages()))
-    return warehouse.replace(extracts.PLANT_STOCK.table, merged)
+    warehouse.replace(extracts.PLANT_STOCK.table, merged.drop("origin"))
+    return merged
 
 
 def _stage(spark: SparkSession, folder: str, extract: Extract, target: str | None) -> DataFrame:
     warehouse = Warehouse(spark, target)
-    load_staging(ExtractFolder(spark, folder).pages(), warehouse, [extract])
+    load_staging(open_tables(spark, folder).pages(), warehouse, [extract])
     return extract.entity.conform(warehouse.read(extract.table))
 
 
-def _as_report(detail: DataFrame, columns: str) -> DataFrame:
-    """A detail data set with fixed snake-case columns, null where never sent, and durations in seconds."""
+def _deliver(frames: dict[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Store detail data sets under their names. One for which no field was sent has nothing to store."""
+    return {name: warehouse.replace(f"DTL_{name}", rows) if rows.columns else rows for name, rows in frames.items()}
+
+
+def _billing_report(pages: DataFrame, name: str, unneeded: Sequence[str], columns: str) -> DataFrame:
+    """A billing data set in the snake-case ``columns`` that are not dropped, with durations in seconds."""
+    detail = details.billing_details(pages, {name: unneeded})[name]
     named = detail.toDF(*map(column_name, detail.columns))
-    durations = [name for name in named.columns if name.endswith(DURATION_SUFFIX)]
-    seconds = {name.removesuffix(DURATION_SUFFIX) + "_seconds": F.col(name).cast("bigint") for name in durations}
-    return named.withColumns(seconds).to(StructType.fromDDL(columns))
+    durations = [column for column in named.columns if column.endswith(DURATION_SUFFIX)]
+    seconds = {column.removesuffix(DURATION_SUFFIX) + "_seconds": F.col(column).cast("bigint") for column in durations}
+    return _typed(named.withColumns(seconds), columns).drop(*map(column_name, unneeded))
+
+
+def _typed(frame: DataFrame, columns: str) -> DataFrame:
+    """Exactly the declared ``columns``: null where never sent, and cast where the data suggested another type."""
+    return frame.select(
+        *[
+            (F.col(field.name) if field.name in frame.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
+            for field in StructType.fromDDL(columns)
+        ]
+    )

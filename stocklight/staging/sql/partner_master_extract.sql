@@ -1,4 +1,7 @@
-SELECT 'Company' AS frame_name, 'N' || n_nationkey AS code, n_name AS name FROM nation
-UNION ALL SELECT 'BusinessPartner', 'S' || s_suppkey, s_name FROM supplier
-UNION ALL SELECT 'BusinessPartner', 'C' || c_custkey, c_name FROM customer
-UNION ALL SELECT 'Customer', 'C' || c_custkey, c_name FROM customer
+-- uses: partner_records
+SELECT frame_name, record ->> code_field AS code, record ->> name_field AS name
+FROM partner_records
+JOIN (VALUES ('A_CompanyCode', 'Company', 'CompanyCode', 'CompanyCodeName'),
+             ('A_BusinessPartner', 'BusinessPartner', 'BusinessPartner', 'BusinessPartnerFullName'),
+             ('A_Customer', 'Customer', 'Customer', 'CustomerName')
+     ) AS frames(entity, frame_name, code_field, name_field) USING (entity)

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -34,17 +35,28 @@ class Folder:
     def write(self, content: bytes) -> None:
         """Create this path as a file, which must not exist yet."""
         file_system, path = self._resolve()
-        stream = file_system.create(path, False)
-        try:
+        with closing(file_system.create(path, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder to ``target``, which must not exist yet."""
+        (file_system, path), (_, new_path) = self._resolve(), target._resolve()
+        if target.exists() or not file_system.rename(path, new_path):
+            raise OSError(f"Cannot move {self.path} to {target.path}.")
 
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def parquet_columns(spark: SparkSession, file: str) -> list[str]:
+    """The columns of one Parquet file, from its footer. Letting Spark infer the schema would cost a job."""
+    input_file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    opened = input_file.fromPath(Folder(spark, file)._resolve()[1], spark._jsc.hadoopConfiguration())
+    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(opened)) as reader:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, unused path under the shared folder named by ``spark.checkpoint.dir``.
 
@@ -71,6 +83,10 @@ class Intermediate:
         frame.write.parquet(self._folder.path, partitionBy=partition_by, compression=compression)
         self.frame = spark.read.schema(frame.schema).parquet(self._folder.path)
 
+    @property
+    def path(self) -> str:
+        return self._folder.path
+
     def __enter__(self) -> Self:
         return self
 

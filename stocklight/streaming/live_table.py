@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stocklight.sinks.warehouse import Warehouse
+from stocklight.sinks.warehouse import MORE, Warehouse
 
 FILES_PER_BATCH = 1_000
 PARTS_BEFORE_COMPACTION = 24
@@ -23,11 +23,13 @@ def file_stream(
 class LiveTable(ABC):
     """A table whose rows are the ``merge`` of what each batch contributed.
 
-    A batch writes only its own contribution, so its cost does not grow with the table, and every so often the parts
-    are merged into one. Parts are labelled with their batch id, which makes a replayed batch harmless.
+    A batch writes only its own contribution, so its cost does not grow with the table, and where merging
+    ``reduces`` the rows, the parts are merged into one every so often. Parts are labelled with their batch id, which
+    makes a replayed batch harmless.
     """
 
     name: str
+    reduces = True
 
     def __init__(self, warehouse: Warehouse, every: str | None = None, compact_after: int = PARTS_BEFORE_COMPACTION):
         """With ``every``, such as ``"5 minutes"``, the stream keeps running; without, it stops once caught up."""
@@ -45,8 +47,7 @@ class LiveTable(ABC):
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's contribution, unless it is stored already."""
-        parts = self.warehouse.parts(self.name)
-        last_batch = int(parts[-1].label) if parts else None
+        last_batch = next((int(part.label) for part in self.warehouse.newest_first(self.name)), None)
         if last_batch is None:
             self.warehouse.replace(self.name, self.merge(rows), str(batch_id))
         elif last_batch > batch_id:
@@ -54,8 +55,8 @@ class LiveTable(ABC):
         elif last_batch == batch_id:
             # Spark saves the state of a batch only if its rows are computed.
             rows.write.format("noop").mode("append").save()
-        elif len(parts) < self._compact_after:
-            self.warehouse.append(self.name, self.merge(rows), str(batch_id))
+        elif not self.reduces or len(self.warehouse.parts(self.name)) < self._compact_after:
+            self.warehouse.publish(self.name, self.merge(rows).write.format("parquet"), str(batch_id), MORE)
         else:
             everything = rows.unionByName(self.warehouse.read(self.name))
             self.warehouse.replace(self.name, self.merge(everything), str(batch_id))

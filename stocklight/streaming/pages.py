@@ -16,6 +16,7 @@ class FailedBillingResponses(LiveTable):
     """The responses that the billing stream could not use, whole and with their verdict."""
 
     name = "LIVE_FailedBillingResponses"
+    reduces = False
 
     def merge(self, contributions: DataFrame) -> DataFrame:
         return contributions

@@ -26,6 +26,7 @@ class ReceiptMatches(LiveTable):
     """
 
     name = "LIVE_ReceiptMatches"
+    reduces = False
 
     def follow(self, schedule_lines: DataFrame, deliveries: DataFrame) -> StreamingQuery:
         lines = schedule_lines.select(*_LINE, F.to_date("schedule_line_delivery_date").alias("due_date"))

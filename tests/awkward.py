@@ -81,6 +81,10 @@ def write_awkward_extract(folder, seed, rows=400):
     chance.shuffle(responses)
     pq.write_table(page_table(responses), folder / "odata_pages.parquet")
 
+    partners = [entities.COMPANY_CODE, entities.BUSINESS_PARTNER, entities.CUSTOMER]
+    responses = [row for scan_id, entity in enumerate(partners) for row in _scan(chance, scan_id, "full", entity, 50)]
+    pq.write_table(page_table(responses), folder / "partner_pages.parquet")
+
 
 def _rows(chance, entity, wanted):
     copies_only = entity.name.startswith(COPIES_ONLY)

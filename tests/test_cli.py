@@ -9,11 +9,12 @@ from stocklight.catalog import all_queries
 from stocklight.cli import main
 from stocklight.definitions import sql_definition
 from stocklight.models import names
+from stocklight.models.names import LANDED_PAGES
 from stocklight.sinks.database import Database
-from stocklight.sources.tables import ExtractFolder
-from stocklight.staging.live import LANDED_PAGES
+from stocklight.sources.tables import ExtractFolder, MissingColumnError
+from stocklight.staging import extracts
 from tests.awkward import HIERARCHY_LINES
-from tests.builders import rows_of
+from tests.builders import envelope, rows_of
 from tests.compare import assert_same_table, run_sql
 
 
@@ -60,6 +61,56 @@ def test_landed_pages_are_built_into_a_mart_and_published(spark, awkward_extract
     assert rows_of(Database(embedded_url).read(spark, names.MART)) == rows_of(mart)
 
 
+def test_one_warehouse_is_landed_built_queried_refreshed_in_part_and_published(spark, warehouse, tmp_path, monkeypatch):
+    place = {"Material": "M", "Plant": "7500", "ProductionPlant": "7500", "StorageLocation": "L"}
+    sale, purchase = {"SalesOrder": "1", "SalesOrderItem": "1"}, {"PurchaseOrder": "1", "PurchaseOrderItem": "1"}
+    records = {
+        "A_MatlStkInAcctMod": place | {"InventoryStockType": "01", "MatlWrhsStkQtyInMatlBaseUnit": "2"},
+        "A_SalesOrderItem": sale | place,
+        "A_SalesOrderScheduleLine": sale | {"OpenConfdDelivQtyInOrdQtyUnit": "9"},
+        "A_PurchaseOrderItem": purchase | place | {"IsCompletelyDelivered": False},
+    }
+
+    def serve(scan):
+        sent = [records[scan.entity.name]] if scan.entity.name in records and not scan.key_range.after else []
+        return envelope(*sent).replace('{"results"', '{"__count": "1", "results"')
+
+    def result(*command):
+        main([*command, "--output", str(tmp_path / command[0])])
+        return spark.read.parquet(str(tmp_path / command[0]))
+
+    # The address and the credentials are made up for the test.
+    monkeypatch.setenv("SERVICE_USER", "reader")
+    monkeypatch.setenv("SERVICE_PASSWORD", "not-a-secret")
+    monkeypatch.setattr(jobs, "HttpTransport", lambda *settings: serve)
+    (hierarchy := tmp_path / "hierarchy.csv").write_text(HIERARCHY_LINES[0])
+    main(["land", "https://erp.invalid", folder := warehouse.root.path])
+    main(["build", str(hierarchy), folder, "--strict"])
+    assert rows_of(result("shortage_ranking", folder), "material", "atp_with_po") == {("M", -7): 1}
+    assert rows_of(result("order_backlog_by_organization", folder), "open_qty") == {(9,): 1}
+    assert rows_of(result("audit_references", folder), "orphan_rows") == {(1,): 4, (0,): 3}
+
+    due = {"PurchasingDocument": "1", "PurchasingDocumentItem": "1", "ScheduleLineOrderQuantity": "3"}
+    records |= {"A_PurchaseOrderScheduleLine": due, "A_MatlStkInAcctMod": {}}
+    purchasing = [extracts.PURCHASE_ITEMS.table, extracts.PURCHASE_LINES.table]
+    others = {e.table: warehouse.parts(e.table) for e in extracts.ALL_EXTRACTS if e.table not in purchasing}
+    main(["land", "https://erp.invalid", folder, "--tables", *purchasing])
+    replaced = rows_of(result("refresh", folder, *purchasing, "--strict").where("replaced"), "table_name")
+    assert set(replaced) == set(zip([*purchasing, names.PURCHASE_ORDERS, names.MART]))
+    assert {table: warehouse.parts(table) for table in others} == others
+    assert rows_of(warehouse.read(names.MART), "atp_with_po") == {(-4,): 1}
+    assert set(rows_of(warehouse.read(LANDED_PAGES), "page_id").values()) == {1}
+    assert rows_of(result("build", str(hierarchy), folder, "--strict"), "atp_with_po") == {(-4,): 1}
+
+    published = result("publish_staging", folder, "jdbc:derby:memory:staging;create=true", "--tables", *purchasing)
+    assert set(rows_of(published, "table_name", "loaded_rows")) == {(table, 1) for table in purchasing}
+
+    lines = extracts.SALES_LINES.table
+    warehouse.replace(lines, warehouse.read(lines).drop("open_confd_deliv_qty_in_ord_qty_unit"))
+    with pytest.raises(MissingColumnError, match="open_confd"):
+        main(["shortage_ranking", folder])
+
+
 def test_a_stream_is_followed_until_it_has_caught_up(spark, awkward_extract, warehouse, tmp_path, capsys):
     (tmp_path / "odata_pages").mkdir()
     shutil.copy(Path(awkward_extract) / "odata_pages.parquet", tmp_path / "odata_pages")

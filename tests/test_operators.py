@@ -121,6 +121,7 @@ def test_ids_are_listed_or_broadcast_only_up_to_their_limits(spark, capsys, limi
     kept.explain()
     assert step in capsys.readouterr().out
     assert rows_of(kept) == Counter([(3,), (4,)])
+    assert rows_of(joins.with_ids(spark.range(5), spark.range(3), *limits)) == Counter([(0,), (1,), (2,)])
 
 
 def test_unions_go_by_name_and_keep_repeats(spark):

@@ -16,6 +16,7 @@ from stocklight.sources.keyset import (
     SourceError,
     even_borders,
     follow_cursor,
+    follow_repeating_keys,
     ranges_between,
     ranges_per_value,
     scan_keyset,
@@ -28,20 +29,25 @@ from stocklight.staging.load import load_staging
 from tests.builders import envelope, rows_of
 
 FIELDS = ["SalesOrder", "SalesOrderItem", "ProductionPlant"]
+COLUMNS = ["sales_order", "sales_order_item", "production_plant"]
 SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
 # One order has most of the items, so pages and ranges end inside it.
 ROWS = sorted((order, f"{item:03d}", "PQ"[item % 2]) for order, size in zip("ABC", (2, 40, 3)) for item in range(size))
 
 
-def rows_in(key_range, size):
-    """At most seven rows, like a source with a page limit of its own."""
-    after, through, having = key_range.after, key_range.through, key_range.having
-    found = [
-        dict(zip(FIELDS, row))
-        for row in ROWS
-        if (not after or row[: len(after)] > after) and row[: len(through)] <= through
-    ]
-    return [record for record in found if not having or record[having[0]] == having[1]][: min(size, 7)]
+def rows_in(key_range, size, skip=0, rows=ROWS):
+    """At most seven rows, like a source with a page limit of its own. Null sorts first."""
+
+    def rank(key):
+        return [(part is not None, part) for part in key]
+
+    def is_in_range(row):
+        start, end = rank(key_range.after), rank(key_range.through)
+        has_started = not start or row[: len(start)] > start or (key_range.resumed and row[: len(start)] == start)
+        return has_started and row[: len(end)] <= end
+
+    found, having = [dict(zip(FIELDS, row)) for row in sorted(rows, key=rank) if is_in_range(rank(row))], key_range.having
+    return [record for record in found if not having or record[having[0]] == having[1]][skip : skip + min(size, 7)]
 
 
 def fetch(key_range, size):
@@ -49,7 +55,7 @@ def fetch(key_range, size):
 
 
 def serve(scan):
-    return envelope(*rows_in(scan.key_range, scan.page_size))
+    return envelope(*rows_in(scan.key_range, scan.page_size, scan.skip))
 
 
 def fail_on_second_page(scan):
@@ -82,6 +88,23 @@ def test_a_cursor_that_cannot_advance_fails_instead_of_looping(last_key):
         list(follow_cursor(KeyRange(), lambda key_range: ("page", last_key)))
 
 
+@pytest.mark.parametrize("page_size", [1, 2, 5000])
+def test_repeated_and_null_keys_are_landed_as_sent_at_any_page_size(spark, page_size):
+    rows = [*ROWS[:6], *[("B", "001", f"copy {n % 5}") for n in range(16)], ("A", None, "P"), *[(None, None, "Q")] * 3]
+
+    def serve_repeats(scan):
+        return envelope(*rows_in(scan.key_range, scan.page_size, scan.skip, rows))
+
+    scans = [Scan(SALES_ITEM, keys, page_size=page_size) for keys in ranges_between([("A", "000"), ("B", "001")])]
+    assert rows_of(read_entity(pull_pages(spark, serve_repeats, scans), "full", SALES_ITEM, FIELDS), *COLUMNS) == Counter(rows)
+
+
+@pytest.mark.parametrize("keys", [[("A",), ("B",)], [("A",), ("A",)]])
+def test_a_source_that_ignores_the_cursor_fails_instead_of_looping(keys):
+    with pytest.raises(SourceError, match="Cannot get beyond"):
+        list(follow_repeating_keys(KeyRange(), lambda key_range, skip: ("page", keys)))
+
+
 def test_the_request_filters_on_the_whole_key_and_escapes_quotes():
     key_range = KeyRange(after=("9'1", "10"), through=("95", "20"), having=("Plant", "7500"))
     assert Scan(BILLING_ITEM, key_range, InRange("Org", "7500", "7600"), ("A", "B"), 50).query_options() == {
@@ -91,8 +114,12 @@ def test_the_request_filters_on_the_whole_key_and_escapes_quotes():
         "$select": "A,B",
         "$filter": "(Org ge '7500' and Org lt '7600') and (Plant eq '7500')"
         " and ((BillingDocument gt '9''1') or (BillingDocument eq '9''1' and BillingDocumentItem gt '10'))"
-        " and ((BillingDocument lt '95') or (BillingDocument eq '95' and BillingDocumentItem le '20'))",
+        " and (((BillingDocument lt '95' or BillingDocument eq null))"
+        " or (BillingDocument eq '95' and (BillingDocumentItem le '20' or BillingDocumentItem eq null)))",
     }
+    assert Scan(STOCK.keyed_by(["A", "B"]), KeyRange(after=(None, "1"), resumed=True)).query_options()["$filter"] == (
+        "((A ne null) or (A eq null and B ge '1'))"
+    )
     assert "$filter" not in Scan(PRODUCT).query_options()
     assert ChangedAfter("At", datetime(2025, 10, 3)).odata_filter() == "At gt datetime'2025-10-03T00:00:00'"
     assert OneOf("Plant", ("1", "2")).odata_filter() == "Plant eq '1' or Plant eq '2'"
@@ -171,7 +198,6 @@ def test_landed_pages_load_strictly_and_survive_a_failed_extract(warehouse):
     "entity, body",
     [
         (PRODUCT, "{}"),
-        (PRODUCT, envelope({"Product": "twice"}, {"Product": "twice"})),
         (STOCK, "<html>"),
         (STOCK, json.dumps({"error": "denied"})),
     ],

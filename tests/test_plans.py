@@ -1,4 +1,5 @@
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,10 +8,12 @@ from pyspark.errors import AnalysisException
 
 from stocklight.models import names
 from stocklight.models.inventory import STOCK_QUANTITY
+from stocklight.models.queries import availability
 from stocklight.plans import queries
 from stocklight.plans.build import ALL_MODELS, build_models
 from stocklight.sinks.warehouse import MissingTableError
 from stocklight.sources.entities import STOCK
+from stocklight.sources.tables import MissingColumnError
 from tests.builders import GivenTables, rows_of, staged
 
 
@@ -44,15 +47,29 @@ def test_a_missing_table_or_column_fails_the_build(spark, awkward_extract, tmp_p
     stock = pq.read_table(Path(awkward_extract) / "plant_stock.parquet")
     pq.write_table(stock.drop_columns("inventory_stock_type"), tmp_path / "plant_stock.parquet")
     shutil.copy(Path(awkward_extract) / "sales_order_items.parquet", tmp_path)
-    with pytest.raises(AnalysisException, match="inventory_stock_type"):
+    with pytest.raises(MissingColumnError, match="inventory_stock_type"):
         queries.model_build(spark, str(tmp_path), models=[names.INVENTORY])
+    with pytest.raises(MissingColumnError, match="inventory_stock_type"):
+        availability(spark, str(tmp_path))
     with pytest.raises(AnalysisException, match="sales_schedule_lines"):
         queries.model_build(spark, str(tmp_path), models=[names.SALES])
 
 
-def test_refreshing_twice_gives_the_same_mart(spark, small_extract, warehouse):
+def test_refreshing_twice_gives_the_same_mart_and_writes_only_changed_rows(spark, small_extract, warehouse):
+    built = availability(spark, small_extract, target=warehouse.root.path)
     first, second = (
         queries.availability_incremental_refresh(spark, small_extract, target=warehouse.root.path) for _ in range(2)
     )
     assert set(rows_of(first, "refreshed")) == {(True,), (False,)}
     assert rows_of(second) == rows_of(first)
+    stored = warehouse.read(names.MART)
+    assert stored.columns == built.columns and set(built.inputFiles()) < set(stored.inputFiles())
+    written = spark.read.parquet(warehouse.parts(names.MART)[-1].folder.path)
+    assert rows_of(written) == rows_of(second.where("refreshed").drop("refreshed"))
+
+
+def test_a_refresh_never_mixes_two_days(spark, small_extract, warehouse):
+    future = ["future_requested_qty", "future_purchase_order_qty"]
+    assert len(rows_of(availability(spark, small_extract, target=warehouse.root.path), *future)) > 1
+    later = queries.availability_incremental_refresh(spark, small_extract, date(2040, 1, 1), warehouse.root.path)
+    assert set(rows_of(later, *future)) == {(0, 0)}

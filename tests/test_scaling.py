@@ -5,14 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stocklight.audits.queries import detect_date_columns
 from stocklight.models.mart import mart_of
 from stocklight.models.sales import sales_demand
-from stocklight.operators.joins import lookup
+from stocklight.operators.joins import lookup, within_ranges_of
 from stocklight.operators.keyed import top_per_key
 from stocklight.operators.running import running_sum
 from stocklight.sources.entities import PRODUCT, SALES_ITEM, SALES_LINE
 from stocklight.sources.pages import DELTA, read_entity
-from stocklight.sources.tables import EXTRACT_DAY, ExtractFolder
+from stocklight.sources.queries import odata_page_decode
+from stocklight.sources.tables import ExtractFolder
 from tests.builders import rows_of
 
 
@@ -20,8 +22,8 @@ from tests.builders import rows_of
 def plan_of(settings, capsys):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
 
-    def explain(frame):
-        frame.explain()
+    def explain(frame, mode=None):
+        frame.explain(mode=mode)
         return capsys.readouterr().out
 
     return explain
@@ -48,7 +50,7 @@ def hot_rows(spark):
 
 
 def test_the_mart_stays_in_the_jvm_and_reads_only_what_it_needs(spark, small_extract, as_if_huge, plan_of):
-    plan = plan_of(mart_of(ExtractFolder(spark, small_extract), EXTRACT_DAY))
+    plan = plan_of(mart_of(ExtractFolder(spark, small_extract)))
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast|rangepartitioning", plan)
     assert "GreaterThanOrEqual(requested_delivery_date" in plan
     assert "EqualTo(is_completely_delivered" in plan
@@ -61,6 +63,13 @@ def test_pages_are_filtered_in_the_scan_and_parsed_once(spark, small_extract, pl
     assert plan.count("parseJson") == 1
 
 
+@pytest.mark.parametrize("query", [odata_page_decode, detect_date_columns])
+def test_no_page_payload_is_shuffled(spark, small_extract, as_if_huge, plan_of, query):
+    plan = plan_of(query(spark, small_extract), "formatted")
+    assert not any(re.search("record|body", columns) for columns in re.findall(r"Exchange\nInput (.*)", plan))
+    assert len(re.findall(r"Exchange\n", plan)) <= 1
+
+
 def test_a_hot_key_is_split_when_rows_look_up_their_own_aggregate(as_if_huge, hot_rows, plan_of):
     total = lookup(hot_rows, hot_rows.groupBy("key").count(), ["key"]).agg(F.sum(F.col("id") * F.col("count")))
     total.collect()
@@ -74,6 +83,12 @@ def test_a_running_sum_spreads_a_hot_key_over_many_tasks(as_if_huge, hot_rows):
     assert scanned.agg(F.max("so_far")).first()[0] == sum(range(0, 90_000, 3))
 
 
+def test_the_ranges_of_a_batch_reach_the_scan_of_a_large_table(spark, warehouse, plan_of):
+    nearby = warehouse.replace("t", spark.range(1_000)).where(within_ranges_of(spark.range(1_000).where("id % 500 < 3"), "id", 2))
+    assert "GreaterThanOrEqual(id,500)" in plan_of(nearby)
+    assert nearby.count() == 6
+
+
 def test_a_top_list_is_cut_before_the_shuffle(hot_rows, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(top_per_key(hot_rows, ["key"], ["id"], 20)))
 

@@ -9,7 +9,7 @@ import pytest
 from stocklight.definitions import sql_definition
 from stocklight.sinks import column_types, export, queries, typed
 from stocklight.sinks.database import Database, DatabaseLoadError
-from stocklight.sinks.warehouse import MissingTableError, Warehouse
+from stocklight.sinks.warehouse import FULL, MORE, SWAP, MissingTableError, Warehouse
 from stocklight.sources.entities import PRODUCT, PRODUCT_DESCRIPTION
 from stocklight.storage import CHECKPOINT_SETTING, Intermediate, scratch_folder
 from tests.builders import by_key, rows_of, staged
@@ -32,14 +32,29 @@ def test_a_table_can_be_replaced_from_itself_and_with_other_columns(spark, wareh
 
 def test_unfinished_writes_never_count(spark, warehouse):
     warehouse.replace("t", spark.range(1))
-    for replaces in (True, False):
+    for kind in (FULL, MORE, SWAP):
         unmarked = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        unmarked.parquet(warehouse.next_folder("t", "stopped", replaces))
+        unmarked.parquet(warehouse.next_folder("t", "stopped", kind))
     warehouse.append("t", spark.range(1))
     assert rows_of(warehouse.read("t")) == {(0,): 2}
     assert not warehouse.has_part("t", "stopped")
 
 
+def test_replacing_keys_leaves_other_files_alone_until_swaps_pile_up(spark, warehouse, monkeypatch):
+    def rows(*values):
+        return spark.sql(f"SELECT int(k) AS key, v AS value FROM VALUES {', '.join(values)} AS t(k, v)")
+
+    monkeypatch.setattr("stocklight.sinks.warehouse.MAX_SWAPS", 1)
+    first = warehouse.replace("t", rows("(1, 'kept')", "(2, 'old')", "(2, 'old')", "(NULL, 'gone')"))
+    warehouse.replace_keys("t", rows("(2, '')", "(NULL, '')").select("key"), rows("(2, 'new')"))
+    warehouse.append("t", rows("(2, 'more')"))
+    assert rows_of(warehouse.read("t")) == Counter([(1, "kept"), (2, "new"), (2, "more")])
+    assert set(first.inputFiles()) < set(warehouse.read("t").inputFiles())
+    rewritten = warehouse.replace_keys("t", rows("(2, '')").select("key"), rows("(2, 'last')"))
+    assert rows_of(rewritten) == Counter([(1, "kept"), (2, "last")])
+    assert len(warehouse.parts("t")) == 1
+
+
 def test_wrong_appends_and_labels_are_refused(spark, warehouse):
     warehouse.replace("t", spark.range(1))
     with pytest.raises(ValueError, match="Cannot append"):
@@ -76,11 +91,13 @@ def test_sanitized_lines(spark, warehouse):
 
 
 def test_every_delimited_file_has_a_header_and_a_new_export_replaces_the_old(spark, warehouse):
-    export.export_delimited(descriptions(spark, "old"), warehouse, "out")
+    first_path = export.export_delimited(descriptions(spark, "old"), warehouse, "out")
     rows = descriptions(spark, "a\rb", "a\r\nb", '"', '\\"', " ", None).repartition(2)
     path = export.export_delimited(rows, warehouse, "out")
-    assert [part.folder.path for part in warehouse.parts("out")] == [path]
-    headers = [file.read_text().splitlines()[0] for file in Path(path).glob("*.csv")]
+    with pytest.raises(Exception, match="disk full"):
+        export.export_delimited(rows.selectExpr("string(raise_error('disk full'))"), warehouse, "out")
+    assert path == first_path == (warehouse.root / "out").path
+    headers = [file.read_text().splitlines()[0] for file in Path(path).rglob("*.csv")]
     assert headers == ["product|language_code|product_description"] * 2
     assert rows_of(export.read_delimited(spark, path, rows.schema)) == rows_of(rows)
 

@@ -102,7 +102,7 @@ def test_a_table_gets_every_field_that_was_sent_in_a_fitting_type(spark, warehou
 
 
 def test_odd_records_give_rows_of_nulls_and_odd_names_give_columns(spark, warehouse):
-    pages = landed(spark, response(STOCK, envelope(None, 1, [], {}, {"Material": "M", "": 1, "a b,c`[d]": 2})))
+    pages = landed(spark, response(STOCK, envelope(None, 1, [], {}, {"Material": "M", "": 1, "a b,c`[d]'\"": 2})))
     load_staging(pages, warehouse, [extracts.ALL_STOCK])
     assert rows_of(warehouse.read(extracts.ALL_STOCK.table)) == {(None, None, None): 4, ("M", 1, 2): 1}
     assert rows_of(read_entity(pages, FULL, STOCK), "material") == {(None,): 4, ("M",): 1}
@@ -143,6 +143,16 @@ def test_a_strict_load_reports_a_gap_and_changes_no_staging_table(spark, warehou
     assert not warehouse.parts("STG_Product")
 
 
+def test_an_entity_set_without_pages_is_incomplete_and_never_empties_its_table(spark, warehouse):
+    load_staging(landed(spark, response(PRODUCT, envelope(ONE | {"Unlisted": 1}))), warehouse, [extracts.PRODUCTS])
+    others = landed(spark, response(STOCK, envelope()))
+    with pytest.raises(IncompleteScanError):
+        load_staging(others, warehouse, [extracts.PRODUCTS, extracts.ALL_STOCK], strict=True)
+    assert load_staging(others, warehouse, [extracts.PRODUCTS]) == []
+    assert rows_of(warehouse.read(INCOMPLETE_SCANS), "entity", "scan_id") == {(PRODUCT.name, None): 1}
+    assert rows_of(warehouse.read("STG_Product")) == {("P1",): 1}
+
+
 def test_a_restart_writes_only_the_missing_tables(spark, warehouse):
     class FailingStockWrites(Warehouse):
         def replace(self, name, frame, label=""):
@@ -190,6 +200,7 @@ def test_merging_the_same_changes_again_changes_nothing(spark, awkward_extract,
     once = rows_of(warehouse.read(table))
     merge(spark, awkward_extract, target=warehouse.root.path)
     assert rows_of(warehouse.read(table)) == once
+    assert not {"action", "origin"} & set(warehouse.read(table).columns)
 
 
 def test_fan_out_is_reported(spark, caplog):

@@ -125,7 +125,7 @@ def test_receipts_meet_their_lines_whichever_comes_first(warehouse, arrive):
         "reference_sd_document reference_sd_document_item goods_movement_status"
         " delivery_document delivery_document_item product_availability_date"
     )
-    table = ReceiptMatches(warehouse)
+    table = ReceiptMatches(warehouse, compact_after=1)
 
     def after(lines, receipts):
         line_rows = [(order, "1", "1", day and datetime(2025, 3, day)) for order, day in lines]
@@ -139,3 +139,4 @@ def test_receipts_meet_their_lines_whichever_comes_first(warehouse, arrive):
     assert after([("A", 10), ("C", None)], [("B", 12)]) == Counter([("A", None), ("C", None)])
     later = after([("A", 10), ("B", 10)], [("A", 6), ("A", 7), ("A", 20), ("A", 21), ("B", 12)])
     assert later == Counter([("A", -3), ("A", 10), ("B", 2), ("C", None)])
+    assert len(warehouse.parts(table.name)) == 2 and not warehouse.superseded(table.name)
