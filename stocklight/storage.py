@@ -83,10 +83,6 @@ class Intermediate:
         frame.write.parquet(self._folder.path, partitionBy=partition_by, compression=compression)
         self.frame = spark.read.schema(frame.schema).parquet(self._folder.path)
 
-    @property
-    def path(self) -> str:
-        return self._folder.path
-
     def __enter__(self) -> Self:
         return self
 

@@ -162,3 +162,18 @@ def test_rows_inserted_twice_never_reach_the_database_table(spark, embedded_url,
     else:
         database.replace_table("numbers", spark.range(5))
     assert database.read(spark, "numbers").count() == (1 if doubled_loads == 3 else 5)
+
+
+def test_a_failed_load_leaves_the_old_database_table_and_nothing_else(spark, embedded_url):
+    class LostConnection(Database):
+        def append(self, table, frame):
+            raise ConnectionError
+
+    database, texts = Database(embedded_url, connections=1), spark.range(2).selectExpr("repeat('a', 9) AS text")
+    database.replace_table("texts", texts)
+    with pytest.raises(ConnectionError):
+        LostConnection(embedded_url).replace_table("texts", texts.limit(1))
+    with pytest.raises(DatabaseLoadError, match="longer"):
+        database.replace_table("texts", texts.limit(1), {"text": 8})
+    assert rows_of(database.read(spark, "texts")) == rows_of(texts)
+    assert rows_of(database.read(spark, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")) == {("TEXTS",): 1}
