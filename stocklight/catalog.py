@@ -26,7 +26,9 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     return {name: query for package in PACKAGES for name, query in queries_of(package).items()}
 
 
-def run_queries(spark: SparkSession, folder: str, names: Iterable[str], as_of: date | None = None) -> dict[str, DataFrame]:
+def run_queries(
+    spark: SparkSession, folder: str, names: Iterable[str], as_of: date | None = None
+) -> dict[str, DataFrame]:
     """The full results of the named queries over one extract folder or warehouse, as of one day (today by default)."""
     known, jobs = all_queries(), {}
     for name in names:

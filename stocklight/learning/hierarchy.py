@@ -46,10 +46,10 @@ def suggest_codes(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     """
     vote = F.struct("confidence", "suggested_code").alias("vote")
     fallback = rules.where(F.col("word") == ANY_PRODUCT).select(vote).scalar()
-    by_word = lookup(candidates.select("product", "current_code", _words()), rules, ["word"], "inner")
-    votes = by_word.select("product", "current_code", vote).union(candidates.select("product", "current_code", fallback))
-    best = votes.groupBy("product", "current_code").agg(F.max("vote").alias("vote"))
-    return best.select("product", "current_code", "vote.suggested_code", "vote.confidence")
+    product = ["product", "current_code"]
+    by_word = lookup(candidates.select(*product, _words()), rules, ["word"], "inner").select(*product, vote)
+    best = by_word.union(candidates.select(*product, fallback)).groupBy(*product).agg(F.max("vote").alias("vote"))
+    return best.select(*product, "vote.suggested_code", "vote.confidence")
 
 
 def suggestion_accuracy(suggestions: DataFrame, rules: DataFrame) -> DataFrame:

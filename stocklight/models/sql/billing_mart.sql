@@ -4,7 +4,8 @@ WITH coded AS (
            scan_id, page_no, position
     FROM staged_records WHERE table_name = 'STG_BillingHeader'
     UNION ALL
-    SELECT entity, record ->> if(entity = 'A_Product', 'Product', 'ProfitCenter'), record, NULL, scan_id, page_no, position
+    SELECT entity, record ->> if(entity = 'A_Product', 'Product', 'ProfitCenter'), record, NULL,
+           scan_id, page_no, position
     FROM page_records
     WHERE feed = 'full' AND (entity = 'A_Product' OR rtrim(record ->> 'Language', ' ') = 'EN')
     UNION ALL

@@ -43,7 +43,7 @@ def with_ids(
 
 
 def within_ranges_of(rows: DataFrame, key: str, ranges: int = 32) -> Column:
-    """A filter of up to ``ranges`` intervals that cover each ``key`` of ``rows``, for skipping parts of sorted files."""
+    """A filter of up to ``ranges`` intervals that cover each ``key`` of ``rows``, to skip parts of sorted files."""
     sliced = rows.select(key).dropna().repartitionByRange(ranges, key)
     bounds = sliced.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
     return reduce(or_, (F.col(key).between(low, high) for _, low, high in bounds), F.lit(False))

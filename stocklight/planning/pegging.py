@@ -22,11 +22,12 @@ def supply_queue(
     stock: DataFrame, purchase_items: DataFrame, purchase_schedule: DataFrame, as_of: date | None = None
 ) -> DataFrame:
     """Per material and plant, free stock and then purchase lines by date, with the ``level`` that each brings it to."""
-    on_hand = located_stock(stock, MATERIAL_PLANT).selectExpr(*MATERIAL_PLANT, "free_stock AS qty", "'stock' AS supply_type")
+    on_hand = located_stock(stock, MATERIAL_PLANT).selectExpr(*MATERIAL_PLANT, "free_stock AS qty")
     incoming = distinct_open_lines(purchase_items, purchase_schedule, *MATERIAL_PLANT).withColumnsRenamed(
         {"expected_qty": "qty", "schedule_line": "purchase_schedule_line"}
     )
-    supplies = union_by_name([on_hand, incoming.withColumn("supply_type", F.lit("purchase"))]).where("qty > 0")
+    kind = F.when(F.isnull("purchase_order"), "stock").otherwise("purchase")
+    supplies = union_by_name([on_hand, incoming]).where("qty > 0").withColumn("supply_type", kind)
     dated = supplies.withColumn("supply_date", F.greatest("due_date", start_of_day(as_of).cast("date")))
     return running_sum(dated, MATERIAL_PLANT, ["supply_date", *_PURCHASE_LINE], "qty", "level")
 

@@ -1,4 +1,4 @@
-"""Whole runs over an extract folder or a warehouse. They store their tables under ``target``; ``as_of=None`` means today."""
+"""Whole runs over an extract folder or a warehouse, stored under ``target``. ``as_of=None`` means today."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -13,6 +13,7 @@ from stocklight.inputs import open_tables
 from stocklight.operators.joins import union_by_name
 from stocklight.plans.build import ALL_MODELS, build_from_pages, build_models, build_summary
 from stocklight.plans.refresh import refresh_mart
+from stocklight.session import run_together
 from stocklight.sinks.warehouse import Warehouse
 from stocklight.staging.live import land_pages
 

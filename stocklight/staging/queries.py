@@ -258,9 +258,6 @@ def _billing_report(pages: DataFrame, name: str, unneeded: Sequence[str], column
 
 def _typed(frame: DataFrame, columns: str) -> DataFrame:
     """Exactly the declared ``columns``: null where never sent, and cast where the data suggested another type."""
-    return frame.select(
-        *[
-            (F.col(field.name) if field.name in frame.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(columns)
-        ]
-    )
+    fields = StructType.fromDDL(columns)
+    filled = frame.withColumns({field.name: F.lit(None) for field in fields if field.name not in frame.columns})
+    return filled.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields])

@@ -46,7 +46,8 @@ def rows_in(key_range, size, skip=0, rows=ROWS):
         has_started = not start or row[: len(start)] > start or (key_range.resumed and row[: len(start)] == start)
         return has_started and row[: len(end)] <= end
 
-    found, having = [dict(zip(FIELDS, row)) for row in sorted(rows, key=rank) if is_in_range(rank(row))], key_range.having
+    found = [dict(zip(FIELDS, row)) for row in sorted(rows, key=rank) if is_in_range(rank(row))]
+    having = key_range.having
     return [record for record in found if not having or record[having[0]] == having[1]][skip : skip + min(size, 7)]
 
 
@@ -96,7 +97,8 @@ def test_repeated_and_null_keys_are_landed_as_sent_at_any_page_size(spark, page_
         return envelope(*rows_in(scan.key_range, scan.page_size, scan.skip, rows))
 
     scans = [Scan(SALES_ITEM, keys, page_size=page_size) for keys in ranges_between([("A", "000"), ("B", "001")])]
-    assert rows_of(read_entity(pull_pages(spark, serve_repeats, scans), "full", SALES_ITEM, FIELDS), *COLUMNS) == Counter(rows)
+    landed = read_entity(pull_pages(spark, serve_repeats, scans), "full", SALES_ITEM, FIELDS)
+    assert rows_of(landed, *COLUMNS) == Counter(rows)
 
 
 @pytest.mark.parametrize("keys", [[("A",), ("B",)], [("A",), ("A",)]])

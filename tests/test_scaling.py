@@ -84,7 +84,8 @@ def test_a_running_sum_spreads_a_hot_key_over_many_tasks(as_if_huge, hot_rows):
 
 
 def test_the_ranges_of_a_batch_reach_the_scan_of_a_large_table(spark, warehouse, plan_of):
-    nearby = warehouse.replace("t", spark.range(1_000)).where(within_ranges_of(spark.range(1_000).where("id % 500 < 3"), "id", 2))
+    batch = spark.range(1_000).where("id % 500 < 3")
+    nearby = warehouse.replace("t", spark.range(1_000)).where(within_ranges_of(batch, "id", 2))
     assert "GreaterThanOrEqual(id,500)" in plan_of(nearby)
     assert nearby.count() == 6
 

@@ -176,4 +176,5 @@ def test_a_failed_load_leaves_the_old_database_table_and_nothing_else(spark, emb
     with pytest.raises(DatabaseLoadError, match="longer"):
         database.replace_table("texts", texts.limit(1), {"text": 8})
     assert rows_of(database.read(spark, "texts")) == rows_of(texts)
-    assert rows_of(database.read(spark, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")) == {("TEXTS",): 1}
+    tables = database.read(spark, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
+    assert rows_of(tables) == {("TEXTS",): 1}

@@ -70,7 +70,8 @@ def test_only_demand_in_another_unit_is_a_mismatch(answer):
 def test_the_stock_bridge_accounts_for_every_rounded_unit(answer):
     found = answer(
         queries.stock_reconciliation,
-        stock("2.500") * 2 + stock("-0.500", location=" ") + stock("4.250", kind=None) + stock("8", kind="") + stock(None),
+        stock("2.500") * 2 + stock("-0.500", location=" "),
+        stock("4.250", kind=None) + stock("8", kind="") + stock(None),
     )
     assert found == [("P", "PC", 16.75, 0.25, -1, 6, 4, 8)]
 
@@ -79,7 +80,8 @@ def test_inbound_stock_is_held_against_unreceived_deliveries(answer):
     found = answer(
         queries.inbound_stock_reconciliation,
         stock("1.250", kind="10", location=None) * 2 + delivery("a", "1", 5, "A") * 2 + delivery("b", "9", 1, "C"),
-        stock("3", "N", kind="10") + delivery("c", "3", 2, "B", material="N") + delivery("d", "2", None, "B", material="O"),
+        stock("3", "N", kind="10") + delivery("c", "3", 2, "B", material="N"),
+        delivery("d", "2", None, "B", material="O"),
     )
     assert found == [("M", "P", 2.5, 1, 1.5, day(5)), ("O", "P", 0, 2, -2, None)]
 
@@ -90,15 +92,21 @@ def test_billing_differences_ignore_cancelled_and_repeated_records(answer):
     found = answer(
         queries.order_billing_reconciliation,
         page(SALES_LINE, *delivered),
-        page(BILLING_ITEM, *[dict(zip(("BillingDocument", "SalesDocument", "BillingQuantity"), row)) for row in billed]),
+        page(
+            BILLING_ITEM, *[dict(zip(("BillingDocument", "SalesDocument", "BillingQuantity"), row)) for row in billed]
+        ),
         page(BILLING_HEADER, {"BillingDocument": "b", "BillingDocumentIsCancelled": True}),
     )
     assert found == [("2", None, 5, 0, "unbilled"), ("3", None, 5, 4, "underbilled"), ("4", None, 5, 6, "overbilled")]
 
 
 def test_the_census_tells_filled_from_null_and_absent(answer):
-    found = answer(queries.flatten_field_census, page(PRODUCT, {"A": "", "__metadata": {"uri": []}}, {"A": None}, {"a": 1}))
-    assert [row[2:] for row in found] == [("A", 1, 1, 1, False), ("__metadata.uri", 1, 0, 2, True), ("a", 1, 0, 2, False)]
+    found = answer(
+        queries.flatten_field_census, page(PRODUCT, {"A": "", "__metadata": {"uri": []}}, {"A": None}, {"a": 1})
+    )
+    assert [row[2:] for row in found] == [
+        ("A", 1, 1, 1, False), ("__metadata.uri", 1, 0, 2, True), ("a", 1, 0, 2, False)
+    ]
 
 
 def test_four_dates_in_five_values_are_not_enough(answer):
@@ -124,7 +132,9 @@ def test_an_inbound_pool_is_moved_multiplied_or_lost(answer):
         stock("1", "A", kind="03") + stock("1", "C") + stock("1", "C", location="K") + stock("1", "D"),
         *[stock("1", "B", location=place, unit=unit) for place, unit in (("A00", "PC"), ("B00", "PC"), ("B00", None))],
     )
-    assert found == [("A", "P", 4, 1, "L", 1, "moved"), ("B", "P", 4, 3, "B00", 2, "multiplied"), ("C", "P", 4, 2, None, 0, "lost")]
+    assert found == [
+        ("A", "P", 4, 1, "L", 1, "moved"), ("B", "P", 4, 3, "B00", 2, "multiplied"), ("C", "P", 4, 2, None, 0, "lost")
+    ]
 
 
 def test_unstocked_demand_and_supply_get_the_first_reason_that_applies(answer):
@@ -148,7 +158,9 @@ def test_only_the_newest_reading_of_a_material_is_compared(answer):
         return page(STOCK, *[dict(zip(STOCK.fields, row)) for row in values], feed="delta")
 
     staged = [stock("2", location=place) for place in "ABC"]
-    found = answer(queries.stock_snapshot_diff, *staged, stock("1", "N"), reading(Z="9"), reading(A="2.000", B="2.5", D=None))
+    found = answer(
+        queries.stock_snapshot_diff, *staged, stock("1", "N"), reading(Z="9"), reading(A="2.000", B="2.5", D=None)
+    )
     assert [(row[2], *row[5:]) for row in found] == [
         ("B", 2, 2.5, 0.5, "changed"),
         ("C", 2, None, -2, "removed"),

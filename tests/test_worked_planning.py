@@ -29,7 +29,9 @@ def test_a_family_pools_through_a_retired_number_and_covers_at_exactly_zero(answ
         product("B", product_old_id="A") + product("C", product_old_id="A ") + product("D", product_old_id=""),
         stock("3", "B") + stock("-4", "C") + stock("1", "C", location="K") + stock("-1", "D") + stock("2", "E"),
     )
-    assert found == [("A", "P", "PC", 2, 1, 0, True), ("D", "P", "PC", 1, 1, -1, False), ("E", "P", "PC", 1, 0, 2, False)]
+    assert found == [
+        ("A", "P", "PC", 2, 1, 0, True), ("D", "P", "PC", 1, 1, -1, False), ("E", "P", "PC", 1, 0, 2, False)
+    ]
 
 
 def test_succession_takes_the_smallest_real_predecessor_and_marks_loops(answer):
@@ -82,7 +84,10 @@ def test_reorder_points_count_days_without_orders_and_only_valid_lead_times(answ
 
 
 def test_the_latest_purchases_beyond_the_need_are_surplus(answer):
-    lines = [purchase_line("1", qty, due, position) for position, qty, due in (("1", "4", None), ("2", "3", 1), ("3", "5", 2))]
+    lines = [
+        purchase_line("1", qty, due, position)
+        for position, qty, due in (("1", "4", None), ("2", "3", 1), ("3", "5", 2))
+    ]
     assert answer(queries.surplus_purchases, stock("2"), owed("1", "7"), purchase("1"), *lines) == [
         ("1", "1", "1", "M", "P", None, 4, 4),
         ("1", "1", "3", "M", "P", day(2), 5, 3),
@@ -93,7 +98,8 @@ def test_receipts_and_announcements_are_deducted_down_to_zero(answer):
     found = answer(
         queries.purchase_net_of_receipts,
         purchase("1") + purchase_line("1", "9", committed="6") + purchase_line("1", "4", position="2", committed="0"),
-        delivery("a", "3", of="1") * 2 + delivery("b", "2", status="B", of="1") + delivery("c", "5", status="X", of="1"),
+        delivery("a", "3", of="1") * 2 + delivery("b", "2", status="B", of="1"),
+        delivery("c", "5", status="X", of="1"),
         purchase("2") + delivery("d", "1", of="2") + purchase("3", delivered=None),
     )
     assert found == [("1", "1", "M", "P", 10, 3, 2, 7, 5), ("2", "1", "M", "P", 0, 1, 0, 0, 0)]

@@ -52,7 +52,9 @@ def test_the_backlog_is_overdue_only_before_today_and_needs_no_header(answer):
 
 
 def test_revenue_runs_through_the_fiscal_year_and_looks_one_back(answer):
-    invoices = [("1", APRIL - 365, None), ("2", APRIL, False), ("3", APRIL + 30, False), ("4", APRIL, True), ("4", APRIL, False)]
+    invoices = [
+        ("1", APRIL - 365, None), ("2", APRIL, False), ("3", APRIL + 30, False), ("4", APRIL, True), ("4", APRIL, False)
+    ]
     fields = ("BillingDocument", "BillingDocumentDate", "BillingDocumentIsCancelled", "SalesOrganization")
     headers = [dict(zip(fields, (number, worked.service_date(days), flag, "7500"))) for number, days, flag in invoices]
     amounts = [("1", "a", "1"), ("2", "a", "2"), ("2", "a", "90"), ("2", "b", None), ("3", "a", "4"), ("4", "a", "8")]
@@ -71,7 +73,9 @@ def test_purchase_lines_age_into_buckets_and_only_the_sum_is_rounded(answer):
 
 def test_suppliers_are_scored_from_the_first_due_day_to_the_first_receipt(answer):
     received = [
-        purchase(number, supplier="S") + purchase_line(number, "1", APRIL) + delivery(number, "1", APRIL + delay, of=number)
+        purchase(number, supplier="S")
+        + purchase_line(number, "1", APRIL)
+        + delivery(number, "1", APRIL + delay, of=number)
         for number, delay in zip("1234", (-2, 0, 1, 9))
     ]
     ignored = purchase_line("4", "1", 0, "2") + delivery("x", "1", 0, of="4") + delivery("y", "1", -900, "B", of="4")

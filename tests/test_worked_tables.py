@@ -19,7 +19,10 @@ INVOICE = {"BillingDocument": "1", "SalesOrganization": "7500", "SoldToParty": "
 
 def test_history_merges_equal_versions_and_places_late_ones_by_time(answer):
     versions = [(3, "A"), (2, "B"), (1, "lost"), (1, "B"), (0, "A"), (None, "undated")]
-    changes = [{"Product": "M", "ProductType": kind, "LastChangeDateTime": at if at is None else service_date(at)} for at, kind in versions]
+    changes = [
+        {"Product": "M", "ProductType": kind, "LastChangeDateTime": at if at is None else service_date(at)}
+        for at, kind in versions
+    ]
     staged = product("M", product_type="outranked", last_change_date_time=moment(0))
     found = answer(staging.product_change_history, staged, page(PRODUCT, *changes, feed="delta"))
     assert [(*row[1:4], row[6]) for row in found] == [
@@ -32,7 +35,9 @@ def test_history_merges_equal_versions_and_places_late_ones_by_time(answer):
 def test_texts_multiply_a_profit_centre_and_null_matches_null(answer):
     centers = [{"ProfitCenter": code} for code in ("A", "B", None)]
     texts = [{"ProfitCenter": code, "ProfitCenterName": name} for code, name in zip(("A", "A", "B ", None), "wxyz")]
-    found = answer(staging.profit_center_names, page(entities.PROFIT_CENTER, *centers), page(PROFIT_CENTER_TEXT, *texts))
+    found = answer(
+        staging.profit_center_names, page(entities.PROFIT_CENTER, *centers), page(PROFIT_CENTER_TEXT, *texts)
+    )
     assert [row[::2] for row in found] == [(None, "z", 1), ("A", "w", 2), ("A", "x", 2), ("B", None, 1)]
 
 
@@ -45,7 +50,10 @@ def test_a_header_report_survives_an_all_null_flag_and_loses_a_dropped_field(spa
 
 def test_detail_tables_keep_unknown_fields_and_gain_durations(answer, warehouse):
     sent = {"CreationDate": "2025-10-01", "CreationTime": "PT06H00M00S", "Batch": "B", "__metadata": {"uri": "u"}}
-    items = [sent | {"BillingDocumentItem": "1", "Extra": ""}, {"BillingDocumentItem": "2", "CreationTime": "6:00", "Extra": ""}]
+    items = [
+        sent | {"BillingDocumentItem": "1", "Extra": ""},
+        {"BillingDocumentItem": "2", "CreationTime": "6:00", "Extra": ""},
+    ]
     found = answer(staging.billing_detail_tables, page(BILLING_ITEM, *items), target=warehouse.root.path)
     assert {row[1]: row[2:] for row in found} == {
         "BillingDocumentItem": (2, 2, 2),
@@ -60,7 +68,9 @@ def test_detail_tables_keep_unknown_fields_and_gain_durations(answer, warehouse)
 
 def test_a_cleaned_detail_is_decoded_by_content_alone(spark, tmp_path):
     dates = [service_date(0)] * 5 + ["2025-10-02"]
-    headers = [INVOICE | {"BillingDocumentDate": text, "CreationTime": "PT06H00M00S", "__metadata": {"a": 1}} for text in dates]
+    headers = [
+        INVOICE | {"BillingDocumentDate": text, "CreationTime": "PT06H00M00S", "__metadata": {"a": 1}} for text in dates
+    ]
     cleaned = staging.cleaned_detail(spark, write_extract(tmp_path, page(BILLING_HEADER, *headers)), "BillingHeader")
     assert set(cleaned.columns) == {*INVOICE, "BillingDocumentDate", "CreationTime"}
     assert rows_of(cleaned, "BillingDocumentDate") == {(moment(0),): 5, (None,): 1}
@@ -74,9 +84,15 @@ def test_billed_items_take_the_first_match_of_each_lookup_and_blanks_match_nothi
         models.billing_mart,
         page(BILLING_HEADER, INVOICE | {"BillingDocumentDate": service_date(-184)}, INVOICE | {"SoldToParty": "D"}),
         page(BILLING_ITEM, *[dict(zip(item_fields, row)) for row in billed]),
-        page(PRODUCT, *[{"Product": code, "ProductGroup": group} for code, group in (("M", "G"), ("M", "H"), ("", "I"))]),
+        page(
+            PRODUCT, *[{"Product": code, "ProductGroup": group} for code, group in (("M", "G"), ("M", "H"), ("", "I"))]
+        ),
         page(PROFIT_CENTER_TEXT, *[dict(zip(PROFIT_CENTER_TEXT.fields, row)) for row in texts]),
-        page(entities.CUSTOMER, *[{"Customer": "C", "CustomerName": name} for name in ("Old ", "New")], table="partner_pages"),
+        page(
+            entities.CUSTOMER,
+            *[{"Customer": "C", "CustomerName": name} for name in ("Old ", "New")],
+            table="partner_pages",
+        ),
     )
     header = (day(-184), 2024, "7500", "C ", "Old ")
     assert found == [

@@ -51,7 +51,9 @@ def stock(qty, material="M", plant="P", location="L", kind="01", unit="PC"):
 
 
 def order(number, created=None, organization="7500"):
-    return [("sales_orders", {"sales_order": number, "sales_organization": organization, "creation_date": moment(created)})]
+    return [
+        ("sales_orders", {"sales_order": number, "sales_organization": organization, "creation_date": moment(created)})
+    ]
 
 
 def item(number, qty=None, material="M", plant="P", location="L", position="1", unit="PC", rejected=None, **more):
@@ -63,7 +65,9 @@ def item(number, qty=None, material="M", plant="P", location="L", position="1",
 
 def line(number, open_qty=None, confirmed=None, position="1", **more):
     keys = {"sales_order": number, "sales_order_item": "1", "schedule_line": position}
-    return [("sales_schedule_lines", keys | {OPEN_QUANTITY: open_qty, "confirmed_delivery_date": moment(confirmed)} | more)]
+    return [
+        ("sales_schedule_lines", keys | {OPEN_QUANTITY: open_qty, "confirmed_delivery_date": moment(confirmed)} | more)
+    ]
 
 
 def owed(number, open_qty, confirmed=None, **of_item):
@@ -74,7 +78,12 @@ def owed(number, open_qty, confirmed=None, **of_item):
 def purchase(number, material="M", plant="P", location="L", delivered=False, price=None, **more):
     keys = {"purchase_order": number, "purchase_order_item": "1"}
     place = {"material": material, "plant": plant, "storage_location": location}
-    return [("purchase_order_items", keys | place | {"is_completely_delivered": delivered, "net_price_amount": price} | more)]
+    return [
+        (
+            "purchase_order_items",
+            keys | place | {"is_completely_delivered": delivered, "net_price_amount": price} | more,
+        )
+    ]
 
 
 def purchase_line(number, qty, due=None, position="1", committed=None):
@@ -86,7 +95,9 @@ def purchase_line(number, qty, due=None, position="1", committed=None):
 def delivery(number, qty, arrival=None, status="C", of=None, material="M"):
     keys = {"delivery_document": number, "delivery_document_item": "1"}
     about = {"reference_sd_document": of, "reference_sd_document_item": "1", "material": material, "plant": "P"}
-    facts = {"actual_delivery_quantity": qty, "product_availability_date": moment(arrival), "goods_movement_status": status}
+    facts = {
+        "actual_delivery_quantity": qty, "product_availability_date": moment(arrival), "goods_movement_status": status
+    }
     return [("inbound_delivery_items", keys | about | facts)]
 
 
