@@ -25,7 +25,7 @@ _CLOSED_BY_NEXT = {"a", "dd", "dt", "li", "option", "td", "th", "tr"}
 _NEVER_CONTENT = {"aside", "button", "dialog", "footer", "menu", "nav", "select", "svg", "template"}
 
 # ARIA roles, and words in class names and ids, that mark what surrounds an article.
-_SURROUNDING_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "navigation", "search"}
+_SURROUNDING_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "navigation", "search"}
 _SURROUNDING_WORDS = {
     *("ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent"),
     *("cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice"),

@@ -111,7 +111,9 @@ def license_texts() -> Iterator[tuple[str, str]]:
         bodies.append((f"BSD-{count}-Clause", _BSD.format(clauses="\n".join(clauses))))
     for (identifier, body), title in product(bodies, ("", "{0} License", "The {0} License", "The {0} License ({0})")):
         yield identifier, f"{title.format(identifier)}\n\n{body}"
-    yield from (("Apache-2.0", APACHE_HEADER), ("MPL-2.0", _MOZILLA_HEADER), (ALL_RIGHTS_RESERVED, "All rights reserved."))
+    yield "Apache-2.0", APACHE_HEADER
+    yield "MPL-2.0", _MOZILLA_HEADER
+    yield ALL_RIGHTS_RESERVED, "All rights reserved."
     for short, (name, versions) in _GNU_LICENSES.items():
         for version in versions:
             yield f"{short}-{version}-or-later", _GNU_HEADER.format(name=name, version=version.removesuffix(".0"))

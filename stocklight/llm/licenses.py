@@ -73,8 +73,8 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
     - ``digest``: of the whole canonical text, in hex. Null and empty texts have that of the empty string.
     - ``license``: the licence that the entire text is, or null. Of several with that text, the first by name.
     - ``licenses``: all licences found, sorted; empty if none.
-    - ``matches``: where, as ``scope`` (document, paragraph or line), its ``number`` from 1, and ``license``. A paragraph
-      of one line is reported as that line.
+    - ``matches``: where, as ``scope`` (document, paragraph or line), its ``number`` from 1, and ``license``.
+      A paragraph of one line is reported as that line.
 
     Texts of any length are read whole and never shuffled. Repeated rows give one row, a null id is an id like any
     other, further columns are ignored, and an empty table gives an empty result.

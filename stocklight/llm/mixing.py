@@ -42,7 +42,7 @@ class Mixture:
         planned = attach(keyed, self.sources.where(F.col("read").isNotNull()), "key", "doc_id")
         epochs = planned.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor("read"))))
         drawn = _placed(epochs, self.seed).where("progress <= read")
-        return drawn.select("document", "epoch", "block", "weight", (F.col("progress") / F.col("read")).alias("position"))
+        return drawn.selectExpr("document", "epoch", "block", "weight", "progress / read AS position")
 
     def mixed(self, documents: DataFrame) -> DataFrame:
         """The drawn documents with all their columns, in training order. A document drawn twice is there twice."""
@@ -84,9 +84,8 @@ def plan_mixture(
     exponent, scale = _bisect(totals, budget, target_entropy, max_epochs) if corpus else (1.0, 1.0)
     weight = F.pow("tokens", exponent) / scale
     halvings = F.greatest(F.ceil(F.log2(F.col("count") / block_documents)), F.lit(0))
-    sources = totals.withColumns(
-        {"weight": weight, "budget": F.round(weight * budget).cast("bigint"), "blocks": F.pow(2, halvings).cast("bigint")}
-    )
+    blocks = F.pow(2, halvings).cast("bigint")
+    sources = totals.withColumns({"weight": weight, "budget": F.round(weight * budget).cast("long"), "blocks": blocks})
     ends = sources.join(_last_progress(keyed, sources, seed), "key", "left")
     whole_epochs = F.nullif(F.expr("budget div tokens"), F.lit(0))
     planned = ends.withColumns({"source": F.col("key.source"), "read": F.coalesce("progress", whole_epochs)})
@@ -129,9 +128,10 @@ def _last_progress(keyed: DataFrame, sources: DataFrame, seed: int) -> DataFrame
     unfinished = sources.selectExpr("key", "count", "blocks", "budget div tokens AS epoch", "budget % tokens AS left")
     placed = _placed(attach(keyed, unfinished.where("left > 0"), "key", "doc_id"), seed)
     blocks = placed.groupBy("key", "left", "turn").agg(F.sum("n_tokens").alias("size"), F.count("*").alias("count"))
-    through = running_sum(blocks, ["key"], ["turn"], "size", "through").where("through - size < left AND left <= through")
+    through = running_sum(blocks, ["key"], ["turn"], "size", "through")
+    running_out = through.where("through - size < left AND left <= through")
     block_key = F.struct("key", "turn").alias("block_key")
-    last_blocks = through.select(block_key, "count", F.expr("left - through + size AS room"))
+    last_blocks = running_out.select(block_key, "count", F.expr("left - through + size AS room"))
 
     block_start = (F.col("epoch") + F.col("turn") / F.col("blocks")).alias("block_start")
     inside = attach(placed.select("*", block_key, block_start), last_blocks, "block_key", "doc_id")

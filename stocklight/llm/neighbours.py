@@ -30,8 +30,8 @@ def build_index(
     """Index every row (``vec_id``, ``embedding``): one stored row per ``shard`` and ``node`` with its ``neighbours``.
 
     Equal vectors of a shard share a node, which lists their ``vec_ids``. Rows with a null id, or a vector that is null,
-    zero or not finite throughout, take no part. Shorter vectors count as filled up with zeros, repeated rows count once,
-    other columns are ignored, and an empty table gives an empty index.
+    zero or not finite throughout, take no part. Shorter vectors count as filled up with zeros, repeated rows count
+    once, other columns are ignored, and an empty table gives an empty index.
     """
     rows = _usable(embeddings)
     shards = max(math.ceil(embeddings.count() / shard_rows), 1)
@@ -61,7 +61,7 @@ def build_index(
 def search_index(
     index: DataFrame, queries: DataFrame, k: int = 10, width: int = SEARCH_WIDTH, block_rows: int = QUERY_BLOCK_ROWS
 ) -> DataFrame:
-    """The ``k`` nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and its distance, ``score``.
+    """The ``k`` nearest rows found per query: ``query_id``, ``rank`` from 1, ``vec_id`` and its distance, ``score``.
 
     ``queries`` has ``vec_id`` and ``embedding``, and its odd rows are treated as ``build_index`` treats them. A query
     never finds the row with its own id. Distances are exact, in double precision, and ties go to the smaller id. A

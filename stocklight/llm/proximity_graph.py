@@ -19,8 +19,8 @@ _NODE_MASK = (1 << 31) - 1
 class GraphSettings:
     """Pruning leaves ``degree`` edges, and is repeated once a node has half as many more.
 
-    An edge is dropped if a kept neighbour is ``relaxation`` times nearer to its end than the node is. Above 1 this keeps
-    some long edges, which shorten searches. ``build_width`` is the beam of the searches that propose neighbours.
+    An edge is dropped if a kept neighbour is ``relaxation`` times nearer to its end than the node is. Above 1 this
+    keeps some long edges, which shorten searches. ``build_width`` is the beam of the searches that propose neighbours.
     """
 
     degree: int = 32

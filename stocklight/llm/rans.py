@@ -79,7 +79,8 @@ class FrequencyTable:
                 active[full] >>= _WORD_BITS
                 quotients, remainders = np.divmod(active, frequencies[step])
                 active[:] = (quotients << PRECISION_BITS) + remainders + first_slots[step]
-            checkpoints.append(Checkpoint(first, len(tokens), -words_after, states.astype("<u8").tobytes(), _crc(tokens)))
+            saved = states.astype("<u8").tobytes()
+            checkpoints.append(Checkpoint(first, len(tokens), -words_after, saved, _crc(tokens)))
         from_start = [mark._replace(first_word=words_after + mark.first_word) for mark in reversed(checkpoints)]
         return np.concatenate(words[::-1]).tobytes(), from_start
 

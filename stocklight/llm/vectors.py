@@ -16,7 +16,9 @@ def is_usable(embedding: Column | str = "embedding") -> Column:
 
 def as_matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int = 0) -> np.ndarray:
     """The vectors in double precision. Zeros fill each up to the longest, and to at least ``dimensions``."""
-    values, offsets = flat_values(embeddings.combine_chunks() if isinstance(embeddings, pa.ChunkedArray) else embeddings)
+    if isinstance(embeddings, pa.ChunkedArray):
+        embeddings = embeddings.combine_chunks()
+    values, offsets = flat_values(embeddings)
     lengths = np.diff(offsets)
     width = max(lengths.max(initial=0), dimensions)
     matrix = np.zeros((len(lengths), width))

@@ -53,7 +53,9 @@ def test_stitching_gives_the_boundaries_of_one_scan_wherever_the_cuts_fall(text,
 @pytest.mark.parametrize("chunk_bytes, overlap_bytes", [(997, 16), (32_768, 256)])
 def test_odd_documents_survive_the_round_trip(spark, vocabulary, library_ids, chunk_bytes, overlap_bytes):
     long = prose(1, 60_000).replace("e", "é")
-    rows = [(1, None), (2, ""), (3, "x"), (3, "x"), (4, "<|endoftext|><|end0of0piece|>"), (None, long), (5, long), (5, long)]
+    rows = [
+        (1, None), (2, ""), (3, "x"), (3, "x"), (4, "<|endoftext|><|end0of0piece|>"), (None, long), (5, long), (5, long)
+    ]
     rows += [(5, "ab" * 50_000 + " end"), (6, "a" + " " * 40_000 + "b"), (7, "".join(FRAGMENTS) * 1_000)]
     encoded = encode_documents(documents(spark, rows), vocabulary, chunk_bytes, overlap_bytes)
     found = encoded.withColumn("decoded", vocabulary.decode("token_ids")).toArrow().to_pylist()
@@ -78,8 +80,12 @@ def test_an_empty_table_gives_no_rows(spark, vocabulary):
 def test_the_corpus_digests_are_those_of_tiktoken(spark, extract, library_ids):
     def digests(doc_id, text):
         ids = library_ids(text)
-        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        return doc_id, len(ids), *(
+            hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text)
+        )
 
     result = byte_bpe_round_trip(spark, extract)
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
-    assert sorted(result.collect()) == sorted(digests(*row) for row in stored(extract, "documents", "doc_id", "text").items())
+    assert sorted(result.collect()) == sorted(
+        digests(*row) for row in stored(extract, "documents", "doc_id", "text").items()
+    )

@@ -6,6 +6,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import counted, stored, text_groups
 
+ODD_ROWS = [(1, None, None), (2, "", "a"), (3, "x y", "a"), (3, "x y", "a"), (4, "X y", "b"), (None, "z z", None)]
+
 
 @pytest.fixture(scope="module")
 def passed_on(spark, extract):
@@ -33,7 +35,9 @@ def test_the_stages_come_in_order_and_hand_on_unchanged_documents(passed_on):
         assert set(kept) < set(given)
 
 
-@pytest.mark.parametrize("stage, after, label, bad", [("quality", "toxicity", "quality", 0), ("toxicity", "near_duplicates", "toxic", 1)])
+@pytest.mark.parametrize(
+    "stage, after, label, bad", [("quality", "toxicity", "quality", 0), ("toxicity", "near_duplicates", "toxic", 1)]
+)
 def test_the_filters_drop_bad_documents_and_keep_clean_ones(extract, passed_on, stage, after, label, bad):
     labels, kept = stored(extract, "labels", "doc_id", label), {row.doc_id for row in passed_on[after]}
 
@@ -50,7 +54,9 @@ def test_exactly_one_document_of_each_group_stays(passed_on):
 
 def test_mixing_evens_out_the_sources_at_the_same_size(passed_on):
     def words_by_source(rows):
-        return [sum(len(row.text.split()) for row in rows if row.source == name) for name in {row.source for row in rows}]
+        return [
+            sum(len(row.text.split()) for row in rows if row.source == name) for name in {row.source for row in rows}
+        ]
 
     before, after = words_by_source(passed_on["mixing"]), words_by_source(passed_on["byte_bpe"])
     assert sum(after) == pytest.approx(sum(before), rel=0.02)
@@ -65,10 +71,11 @@ def test_every_draw_is_tokenized_and_decodes_to_its_text(passed_on):
 
 @pytest.mark.parametrize(
     "rows, survivors",
-    [([], []), ([(1, None, None), (2, "", "a"), (3, "x y", "a"), (3, "x y", "a"), (4, "X y", "b"), (None, "z z", None)], [1, 2, 3, None])],
+    [([], []), (ODD_ROWS, [1, 2, 3, None])],
 )
 def test_empty_and_odd_corpora_pass_through(spark, tmp_path, rows, survivors):
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").selectExpr("*", "0 AS score", "0 AS key")
-    docs.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.sql("SELECT 1L AS doc_id, int(NULL) AS quality, int(NULL) AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    docs.selectExpr("*", "0 AS score", "0 AS key").coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.sql("SELECT 1L AS doc_id, int(NULL) AS quality, int(NULL) AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     assert counted(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()) == counted(zip(survivors))

@@ -57,7 +57,9 @@ def test_odd_rows_link_with_nothing(spark):
     rows += [(None, [1.0, 0.0], 0), (32, [1.0, 0.0], 1)]
     linked = [(3, [1e200, 0.0], 0), (2, [1e-200, 0.0, 0.0], 0), (4, [1.0], 0), (4, [1.0], 0)]
     found = embedding_duplicate_groups(embeddings(spark, rows + linked), 0.93).collect()
-    assert counted(found) == counted([(key, 0, key, True) for key, *_ in rows] + [(key, 3, 2, key == 2) for key, *_ in linked])
+    assert counted(found) == counted(
+        [(key, 0, key, True) for key, *_ in rows] + [(key, 3, 2, key == 2) for key, *_ in linked]
+    )
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -22,8 +22,8 @@ def test_stretches_run_from_the_foot_of_a_surge_to_the_dive():
 
 def test_the_distribution_alone_finds_an_article_among_plain_divs():
     page = (
-        f"<div>{MENU}</div><div><p>Buy now!</p></div><div><h2>Title</h2><p>{FIRST}</p><p>Yes.</p><ul><li>one<li>two</ul>"
-        f"<p>{SECOND}</p></div><div><p>{OTHER}</p></div><div><p>Imprint</p></div>"
+        f"<div>{MENU}</div><div><p>Buy now!</p></div><div><h2>Title</h2><p>{FIRST}</p><p>Yes.</p>"
+        f"<ul><li>one<li>two</ul><p>{SECOND}</p></div><div><p>{OTHER}</p></div><div><p>Imprint</p></div>"
     )
     assert main_text(page).split("\n\n") == ["Title", FIRST, "Yes.", "one", "two", SECOND]
 
@@ -76,7 +76,9 @@ def test_a_page_without_an_article_has_no_text():
     assert main_text(f"<title>T</title><div>{MENU}</div><div class=ad>{OTHER}</div><article> </article>") == ""
 
 
-@pytest.mark.parametrize("piece", ["<div>", "</div>", "<a ", "<p><b>x", "<!--", "<script>", '<a b="', "<div class=ad><h1>"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "</div>", "<a ", "<p><b>x", "<!--", "<script>", '<a b="', "<div class=ad><h1>"]
+)
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     main_text(piece * 40_000)
@@ -84,7 +86,11 @@ def test_broken_markup_takes_linear_time(piece):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<article>", "<nav>", "<a>", "<br>", "<", "x", " ", "&"])))
+@given(
+    st.lists(
+        st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<article>", "<nav>", "<a>", "<br>", "<", "x", " ", "&"])
+    )
+)
 def test_any_soup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))

@@ -80,6 +80,8 @@ def test_the_corpus_scan_finds_every_notice_without_python(spark, extract):
     }
     texts = stored(extract, "documents", "doc_id", "text")
     scanned = license_scan(spark, extract)
-    expected = {key: sorted({notices[line] for line in text.split("\n") if line in notices}) for key, text in texts.items()}
+    expected = {
+        key: sorted({notices[line] for line in text.split("\n") if line in notices}) for key, text in texts.items()
+    }
     assert dict(scanned.select("doc_id", "licenses").collect()) == expected
     assert not any(word in scanned._jdf.queryExecution().toString() for word in ("Python", "Arrow", "RDD"))

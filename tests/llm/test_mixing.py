@@ -79,7 +79,9 @@ def test_the_repetition_limit_wins_over_the_entropy(spark):
 
 
 def test_null_empty_long_and_repeated_documents(spark):
-    rows = [(1, "a", prose(1, 100_000)), (2, "a", None), (3, "a", " \n"), (None, "b", "x y"), (4, "b", "z"), (4, "b", "z")]
+    rows = [
+        (1, "a", prose(1, 100_000)), (2, "a", None), (3, "a", " \n"), (None, "b", "x y"), (4, "b", "z"), (4, "b", "z")
+    ]
     docs = table(spark, [*rows, (5, "silent", "")], "doc_id bigint, source string, text string")
     words = count_words(docs)
     assert sorted(row.n_tokens for row in words.collect()) == [0, 0, 0, 1, 1, 2, 100_000]

@@ -79,4 +79,6 @@ def test_held_out_accuracy_on_the_corpus(spark, extract):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        assert np.mean(
+            [row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        ) > 0.9

@@ -81,7 +81,9 @@ def test_forgetting_words_changes_no_id(library_ids, by_word, monkeypatch):
         assert TextTokenizer(by_word.definition).encode(pa.array([text]))[0].tolist() == library_ids(text)
 
 
-def test_odd_documents_come_back_in_id_order_from_many_parts_and_blocks(spark, settings, tmp_path, library_ids, by_word):
+def test_odd_documents_come_back_in_id_order_from_many_parts_and_blocks(
+    spark, settings, tmp_path, library_ids, by_word
+):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(None, "no id"), (-3, None), (0, ""), (5, "twice"), (5, "twice"), (6, prose(6, 30_000))]
     rows += [(doc_id, prose(doc_id, 40)) for doc_id in range(10, 200)]

@@ -89,9 +89,13 @@ def test_without_toxic_examples_nothing_is_toxic(spark, rows, known):
 def test_held_out_accuracy_on_the_corpus(spark, extract):
     known = stored(extract, "labels", "doc_id", "toxic")
     result = toxicity_scores(spark, extract)
-    assert result.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert result.dtypes[:4] == [
+        ("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")
+    ]
     rows = result.collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for label, least in ((0, 0.95), (1, 0.8)):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and known.get(row.doc_id) == label]) > least
+        assert np.mean(
+            [row.predicted == label for row in rows if row.held_out and known.get(row.doc_id) == label]
+        ) > least
