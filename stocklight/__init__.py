@@ -1,3 +1,3 @@
 """Inventory availability on PySpark: from paged ERP extracts to an available-to-promise mart."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

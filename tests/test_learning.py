@@ -127,6 +127,6 @@ def test_identical_materials_share_one_segment(spark):
 
 def test_segments_that_do_not_settle_are_an_error(spark, monkeypatch):
     monkeypatch.setattr(segments, "_MAX_PASSES", 1)
-    profiles = spark.range(99).selectExpr("string(id)", "id", "double(id % 7)", "7").toDF("material", *segments.MEASURES)
+    profiles = spark.range(99).selectExpr("string(id)", "id", "double(id % 7)", "7")
     with pytest.raises(RuntimeError, match="did not settle"):
-        segments.segment_materials(profiles)
+        segments.segment_materials(profiles.toDF("material", *segments.MEASURES))
