@@ -10,7 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BATCH_BYTES = 8 << 20
 SLICE_BYTES = 2 << 20
+# For work that gains from seeing many texts at once. It takes a whole batch, which ends just beyond its limit.
+WIDE_SLICE_BYTES = BATCH_BYTES + SLICE_BYTES
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -19,7 +19,15 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklight.llm.arrays import binary_array, bounded_runs, flat_bytes, flat_values, list_array, map_texts
+from stocklight.llm.arrays import (
+    binary_array,
+    bounded_runs,
+    flat_bytes,
+    flat_values,
+    list_array,
+    map_texts,
+    struct_array,
+)
 from stocklight.llm.pretokens import UNSURE_AT_CUT, character_classes, piece_starts
 
 CHUNK_BYTES = 32_768
@@ -51,37 +59,51 @@ class ByteVocabulary:
         ids, piece_offsets = flat_values(by_piece.take(pieces.indices))
         return list_array(ids, piece_offsets[np.searchsorted(starts, offsets)])
 
+    def decode_lists(self, token_ids: pa.ListArray) -> pa.Array:
+        """Each list's tokens as raw bytes, joined. A null list is empty, and an id without a token is an error."""
+        spelled = _tokens(self.ranks).take(token_ids.flatten())
+        if spelled.null_count:
+            raise ValueError("A token id is null or not in the vocabulary.")
+        data, token_offsets = flat_bytes(spelled)
+        return binary_array(data, token_offsets[flat_values(token_ids)[1]])
+
     def decode(self, token_ids: Column | str) -> Column:
-        """The tokens' raw bytes, joined. A null list is empty, and an id without a token fails the job."""
+        """``decode_lists`` for a column of stored ids."""
 
         @F.arrow_udf("binary")
         def join_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
                 for run in bounded_runs(flat_values(lists)[1], _DECODED_AT_ONCE):
-                    spelled = _tokens(self.ranks).take(lists[run].flatten())
-                    if spelled.null_count:
-                        raise ValueError("A token id is null or not in the vocabulary.")
-                    data, token_offsets = flat_bytes(spelled)
-                    yield binary_array(data, token_offsets[flat_values(lists[run])[1]])
+                    yield self.decode_lists(lists[run])
 
         return join_tokens(token_ids)
 
 
 def encode_documents(
-    documents: DataFrame, vocabulary: ByteVocabulary, chunk_bytes: int = CHUNK_BYTES, overlap_bytes: int = OVERLAP_BYTES
+    documents: DataFrame,
+    vocabulary: ByteVocabulary,
+    chunk_bytes: int = CHUNK_BYTES,
+    overlap_bytes: int = OVERLAP_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row, without special tokens. Chunk sizes never change the ids.
 
+    ``round_trip`` adds the bytes that the ids are ``decoded`` to, without a second Python process for each task.
     A null or empty text has no ids, and bytes that are not UTF-8 become replacement characters. Repeated rows and rows
     with null ids each get their row, other columns are ignored, and an empty table gives an empty result.
     """
     if chunk_bytes < 1 or overlap_bytes < 0:
         raise ValueError("Chunks must hold at least one byte, and their overlap cannot be negative.")
     classes = character_classes()
+    results = "token_ids array<int>" + (", decoded binary" if round_trip else "")
+
+    def encode(data: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+        ids = vocabulary.encode_pieces(data, starts, offsets)
+        return {"token_ids": ids} | ({"decoded": vocabulary.decode_lists(ids)} if round_trip else {})
 
     def encode_whole(texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
-        return vocabulary.encode_pieces(data, piece_starts(data, offsets, classes), offsets)
+        return struct_array(**encode(data, piece_starts(data, offsets, classes), offsets))
 
     @F.arrow_udf("binary")
     def boundary_bits(chunks: pa.Array) -> pa.Array:
@@ -96,20 +118,21 @@ def encode_documents(
         rows = chunks.sort_by("offset").select(["offset", "bytes", "bits"]).to_pylist()
         data = np.frombuffer(b"".join(row["bytes"][:chunk_bytes] for row in rows), np.uint8)
         scans = [row["offset"] + np.flatnonzero(np.unpackbits(np.frombuffer(row["bits"], np.uint8))) for row in rows]
-        ids = vocabulary.encode_pieces(data, stitch(data, scans, classes), np.array([0, len(data)]))
-        return chunks.select(["doc_id", "count"])[:1].append_column("token_ids", ids)
+        encoded = encode(data, stitch(data, scans, classes), np.array([0, len(data)]))
+        return pa.table({"doc_id": chunks["doc_id"][:1], "count": chunks["count"][:1], **encoded})
 
     is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > chunk_bytes + overlap_bytes
-    short = documents.where(~is_long).select("doc_id", map_texts("text", encode_whole, "array<int>").alias("token_ids"))
+    in_one_chunk = map_texts("text", encode_whole, f"struct<{results}>").alias("encoded")
+    short = documents.where(~is_long).select("doc_id", in_one_chunk).select("doc_id", "encoded.*")
 
     whole = documents.where(is_long).select("doc_id", F.make_valid_utf8("text").cast("binary").alias("whole"))
     offsets = F.explode(F.sequence(F.lit(0), F.length("whole") - 1, F.lit(chunk_bytes)))
     cut = whole.withColumn("digest", F.xxhash64("whole")).withColumn("offset", offsets)
     chunk = F.substring("whole", F.col("offset") + 1, chunk_bytes + overlap_bytes).alias("bytes")
     scanned = cut.groupBy("doc_id", "digest", "offset", chunk).count().withColumn("bits", boundary_bits("bytes"))
-    schema = f"doc_id {dict(documents.dtypes)['doc_id']}, count bigint, token_ids array<int>"
+    schema = f"doc_id {dict(documents.dtypes)['doc_id']}, count bigint, {results}"
     stitched = scanned.groupBy("doc_id", "digest").applyInArrow(encode_chunks, schema)
-    long = stitched.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select("doc_id", "token_ids")
+    long = stitched.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).drop("count", "copy")
     return short.union(long)
 
 

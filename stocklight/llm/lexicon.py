@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stocklight.llm.arrays import binary_array, bounded_runs, flat_bytes, row_numbers
+from stocklight.llm.arrays import WIDE_SLICE_BYTES, binary_array, bounded_runs, flat_bytes, row_numbers
 from stocklight.llm.segments import Segment, maximal_segments
 from stocklight.llm.words import Words, distinct_per_row, hash_strings, split_words
 from stocklight.storage import Intermediate
@@ -28,7 +28,6 @@ MIN_LOG_ODDS = 2.0
 _MIN_G = 10.83
 _MIN_TOXIC_COUNT = 2
 _MAX_BACKGROUND = -0.001
-_COUNTING_BYTES = 8 << 20
 _CELLS = [f"{label}_{fold}" for fold in range(FOLDS) for label in ("clean", "toxic")]
 _TOKEN_BYTES = np.array([b if b > 127 else ord(chr(b).lower() if chr(b).isalnum() else " ") for b in range(256)], "u1")
 
@@ -112,7 +111,7 @@ def _count(cells: DataFrame | Row | dict, label: str, left_out: int | None) -> C
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts per term, fold and label for many texts at a time. A row with a null term holds their totals."""
     for batch in batches:
-        for run in bounded_runs(flat_bytes(batch["text"])[1], _COUNTING_BYTES):
+        for run in bounded_runs(flat_bytes(batch["text"])[1], WIDE_SLICE_BYTES):
             part = batch[run]
             tokens = split_words(blank_separators(part["text"]))
             codes, offsets = distinct_per_row(tokens.codes, tokens.offsets)

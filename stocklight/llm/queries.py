@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklight.llm import quality, toxicity
+from stocklight.llm.arrays import BATCH_BYTES
 from stocklight.llm.byte_bpe import ByteVocabulary, encode_documents
 from stocklight.llm.embedding_duplicates import embedding_duplicate_groups
 from stocklight.llm.html_text import extract_main_text
@@ -36,6 +37,8 @@ END_OF_DOCUMENT = 2
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The known licence texts and notices in each document."""
@@ -124,18 +127,25 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Toxicity
 def encode_and_decode(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's ``token_ids`` with their number, their SHA-256 as comma-separated text, and that of their bytes."""
     vocabulary = ByteVocabulary.from_file(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    return encode_documents(documents, vocabulary).select(
+    return encode_documents(documents, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the corpus folder, in a session whose executors have the code to work on it."""
+def prepare_session(spark: SparkSession) -> None:
+    """Give the executors the code, and have them pass texts to Python in small batches unless the user chose a size."""
     ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the corpus folder, in a session that is prepared to work on it."""
+    prepare_session(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

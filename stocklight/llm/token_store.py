@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stocklight.llm.arrays import binary_array, bounded_runs, flat_bytes, map_texts, offsets_of
+from stocklight.llm.arrays import WIDE_SLICE_BYTES, binary_array, bounded_runs, flat_bytes, map_texts, offsets_of
 from stocklight.llm.rans import Checkpoint, CorruptBlockError, FrequencyTable
 from stocklight.llm.skew import broadcast_if_small
 from stocklight.llm.tokenizer import TextTokenizer
@@ -25,7 +25,6 @@ from stocklight.storage import Folder, Intermediate
 
 BLOCK_TOKENS = 1 << 20
 
-_TOKENIZED_AT_ONCE = 8 << 20
 _CHECKPOINT = pa.struct({name: pa.binary() if name == "states" else pa.int64() for name in Checkpoint._fields})
 _BLOCKS = pa.schema(
     {
@@ -107,7 +106,7 @@ def write_token_store(
         ids, offsets = tokenizer.encode(texts)
         return binary_array(np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
-    ids = map_texts("text", tokenize, "binary", _TOKENIZED_AT_ONCE)
+    ids = map_texts("text", tokenize, "binary", WIDE_SLICE_BYTES)
     tokenized = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), ids.alias("ids"))
     with Intermediate(tokenized, compression="zstd") as stored:
         table = FrequencyTable.from_counts(_count_ids(stored.frame, id_type, id_count))
