@@ -16,7 +16,7 @@ from stocklight.llm.mixing import count_words, plan_mixture
 from stocklight.llm.near_duplicates import drop_near_duplicates
 from stocklight.llm.quality import keep_good
 from stocklight.llm.toxicity import drop_toxic
-from stocklight.session import build_session, ship_library
+from stocklight.session import build_session
 from stocklight.storage import Intermediate
 
 
@@ -32,7 +32,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is connected by sharing 80% of its five-word shingles."""
-    ship_library(spark)
+    queries.prepare_session(spark)
     return drop_near_duplicates(docs)
 
 
@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The byte-level BPE ids of every drawn document, with digests of the ids and of what they decode to."""
-    ship_library(spark)
+    queries.prepare_session(spark)
     return queries.encode_and_decode(docs)
 
 
