@@ -52,8 +52,8 @@ class ByteVocabulary:
     def encode_pieces(self, data: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """The ids of each text at ``offsets`` in ``data``, whose pieces begin at ``starts``."""
         pieces = binary_array(data, np.append(starts, len(data))).view(pa.string()).dictionary_encode()
-        merger = _merger(self.ranks)
-        marked = merger.encode_to_numpy(_PIECE_END.join(["", *pieces.dictionary.to_numpy(False), ""]), allowed_special="all")
+        merger, distinct = _merger(self.ranks), pieces.dictionary.to_numpy(zero_copy_only=False)
+        marked = merger.encode_to_numpy(_PIECE_END.join(["", *distinct, ""]), allowed_special="all")
         marks = np.flatnonzero(marked == merger.max_token_value)
         by_piece = list_array(np.delete(marked, marks).astype(np.int32), marks - np.arange(len(marks)))
         ids, piece_offsets = flat_values(by_piece.take(pieces.indices))

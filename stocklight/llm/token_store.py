@@ -56,13 +56,13 @@ class TokenStore:
                 offsets = offsets_of(block["doc_tokens"])
                 if offsets[-1] != len(ids):
                     raise CorruptBlockError("The documents' lengths do not add up to their block.")
-                columns = pa.array(block["doc_ids"], pa.int64()), block["start"] + offsets[:-1], binary_array(ids, offsets)
-                yield pa.record_batch(list(columns), ["doc_id", "start", "token_ids"])
+                doc_ids, starts = pa.array(block["doc_ids"], pa.int64()), block["start"] + offsets[:-1]
+                yield pa.record_batch({"doc_id": doc_ids, "start": starts, "token_ids": binary_array(ids, offsets)})
 
         return self._blocks().mapInArrow(decode, "doc_id bigint, start bigint, token_ids binary")
 
     def tokens_between(self, start: int, stop: int) -> DataFrame:
-        """The stream from ``start`` up to ``stop``, in rows of ``start`` and ``token_ids``; only their spans are decoded."""
+        """Rows of ``start`` and ``token_ids`` for a stretch of the stream. Only the spans it touches are decoded."""
         table = self._frequency_table()
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
