@@ -118,7 +118,10 @@ def _record(chance, entity, row):
 
 
 def _scan(chance, scan_id, feed, entity, wanted):
-    records = [_record(chance, entity, row) for row in _rows(chance, entity, wanted)]
+    rows = _rows(chance, entity, wanted)
+    records = [_record(chance, entity, row) for row in rows]
+    if entity.name.startswith(COPIES_ONLY):
+        records = [records[rows.index(row)] for row in rows]
     for page_no in count(1):
         size = chance.randint(1, 40)
         page, records = records[:size], records[size:]
