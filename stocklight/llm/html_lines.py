@@ -48,13 +48,17 @@ _LINKS_IN_MENU = 3
 
 @dataclass(slots=True)
 class Line:
-    """``rank`` is 2 inside an ``<article>``, 1 elsewhere inside ``<main>``, and 0 outside both."""
+    """``rank`` is 2 inside an ``<article>``, 1 elsewhere inside ``<main>``, and 0 outside both.
+
+    Lines with the same ``container`` lie directly in the same layout element.
+    """
 
     text: str = ""
     rank: int = 0
     is_headline: bool = False
     is_listed: bool = False
     bare_links: int = 0
+    container: int = 0
 
 
 @dataclass(slots=True, eq=False)
@@ -68,7 +72,9 @@ class _Element:
     in_headline: bool = False
     in_list: bool = False
     parent: "_Element | None" = field(default=None, repr=False)
+    is_container: bool = False
     is_stripped: bool = False
+    container: int = 0
 
 
 def page_lines(page: str) -> list[Line]:
@@ -95,7 +101,7 @@ def _blocks(events: list[tuple[_Element, str | None]]) -> Iterator[Line]:
             yield from (Line() for _ in range(containers + crossed_block - 1))
             yield _line(pieces)
             pieces, containers, crossed_block = [], 0, False
-        if element.name in _BLOCKS:
+        if not element.is_container:
             crossed_block = True
         elif not element.is_stripped and element.parent.rank < 2:
             containers += 1
@@ -107,7 +113,7 @@ def _line(pieces: list[tuple[_Element, str]]) -> Line:
     if links and (first.in_headline or any(re.search(r"\w", text) for element, text in pieces if not element.in_link)):
         links = 0
     words = "".join(text for _, text in pieces).split()
-    return Line(" ".join(words), first.rank, first.in_headline, first.in_list, links)
+    return Line(" ".join(words), first.rank, first.in_headline, first.in_list, links, first.container)
 
 
 def _parse(page: str) -> list[tuple[_Element, str | None]]:
@@ -147,6 +153,8 @@ def _parse(page: str) -> list[tuple[_Element, str | None]]:
             elements.append(element)
             if is_block:
                 events.append((element, None))
+                # A table cell with blocks in it lays out the page, and one with bare text holds data.
+                stack[-1].is_container |= stack[-1].name == "td"
             if name == "main" or (name == "h1" and not any(outer.suspicion == "header" for outer in doubted[-3:])):
                 while doubted:
                     doubted.pop().suspicion = ""
@@ -157,8 +165,9 @@ def _parse(page: str) -> list[tuple[_Element, str | None]]:
                     doubted.append(element)
     events.append((stack[-1], _decoded(page[position:])))
 
-    for element in elements:
+    for number, element in enumerate(elements, 1):
         element.is_stripped = bool(element.suspicion) or element.parent.is_stripped
+        element.container = number if element.is_container and element.parent.rank < 2 else element.parent.container
     return events
 
 
@@ -167,7 +176,7 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
     if suspicion == "header" and parent.rank:
         suspicion = ""
     inside = parent.in_link or name == "a", parent.in_headline or name == "h1", parent.in_list or name == "li"
-    return _Element(name, suspicion, max(rank, parent.rank), *inside, parent)
+    return _Element(name, suspicion, max(rank, parent.rank), *inside, parent, name in _CONTAINERS)
 
 
 @lru_cache(maxsize=1_024)

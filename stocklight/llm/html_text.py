@@ -19,12 +19,14 @@ from stocklight.llm.html_lines import Line, page_lines
 class LineBlocks:
     """A block is ``window`` lines. A surge is a block of ``surge`` characters, or the fullest one of a shorter page.
 
-    Of several stretches between a surge and a dive, those with ``rival_share`` of the largest one's text are kept.
+    The article is the largest stretch from a surge to a dive, where one with a headline counts ``headline_weight``
+    times. Other stretches continue it if they have ``rival_share`` of that size or lie in the same container.
     """
 
     window: int = 2
     surge: int = 80
     rival_share: float = 0.5
+    headline_weight: float = 4.0
 
     def main_text(self, page: str) -> str:
         lines = page_lines(page)
@@ -33,13 +35,21 @@ class LineBlocks:
         if not stretches:
             return ""
         surge = min(self.surge, max(peak for _, peak in stretches))
-        sizes = [sum(lengths[part]) if peak >= surge else 0 for part, peak in stretches]
-        kept = [
-            part
-            for (part, _), size in zip(stretches, sizes)
-            if (size and size >= self.rival_share * max(sizes)) or any(line.is_headline for line in lines[part])
+        runs = [_from_headline([line for line in lines[part] if line.text]) for part, _ in stretches]
+        headed = {index for index, run in enumerate(runs) if any(line.is_headline for line in run)}
+        sizes = [
+            sum(lengths[part]) * (self.headline_weight if index in headed else peak >= surge)
+            for index, (part, peak) in enumerate(stretches)
         ]
-        return "\n\n".join(line.text for part in kept for line in lines[part] if line.text)
+        containers = [max(run, key=lambda line: len(line.text)).container for run in runs]
+        main = sizes.index(max(sizes))
+        title = max((index for index in headed if index <= main), default=main)
+        return "\n\n".join(
+            line.text
+            for index, run in enumerate(runs)
+            if index == title or sizes[index] >= self.rival_share * sizes[main] or containers[index] == containers[main]
+            for line in run
+        )
 
     def stretches(self, lengths: Sequence[int]) -> Iterator[tuple[slice, int]]:
         """The lines from each rise of the block sums to the next dive, with the highest sum between them.
@@ -75,3 +85,9 @@ def _counted_lengths(lines: Sequence[Line]) -> list[int]:
     headlines = [line for line in lines if line.is_headline]
     rank = max((line.rank for line in headlines or lines), default=0)
     return [len(line.text) if line.rank >= rank and (line.rank == 2 or not line.bare_links) else 0 for line in lines]
+
+
+def _from_headline(run: list[Line]) -> list[Line]:
+    """Without the lines of other containers that stand just before the headline."""
+    first = next((index for index, line in enumerate(run) if line.is_headline), 0)
+    return [line for line in run[:first] if line.container == run[first].container] + run[first:]

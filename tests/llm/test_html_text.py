@@ -33,6 +33,19 @@ def test_an_article_may_be_interrupted_or_made_of_divs():
     assert main_text(page).split("\n\n") == [FIRST, SECOND, "The end."]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>Site</h1></div><div><h1>Hi</h1><p>{0}</p><p>End.</p></div><div><p>{1}</p><p>Agreed.</p></div>",
+        "<div><h1>Hi</h1></div><div><div><p>{0}</p><div><div><p>Buy now!</p></div></div><p>End.</p></div></div>",
+        "<div>We use cookies.</div><h1>Hi</h1><p>{0}<p>End.",
+        "<table><tr><td><p>{1}</td><td><h1>Hi</h1><p>{0}<p>End.</td><td><p>{1}</td></tr></table>",
+    ],
+)
+def test_the_headline_tells_an_article_from_unmarked_text_around_it(layout):
+    assert main_text(layout.format(FIRST, SECOND)).split("\n\n") == ["Hi", FIRST, "End."]
+
+
 @pytest.mark.parametrize(
     "surrounding",
     [
