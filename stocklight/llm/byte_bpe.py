@@ -46,7 +46,7 @@ class ByteVocabulary:
 
     @classmethod
     def from_file(cls, path: str | Path) -> Self:
-        """Read on the driver; the tasks receive the content, so executors need no copy of the file."""
+        """The tasks receive the content, so only the machine that submits the job needs the file."""
         return cls(Path(path).read_bytes())
 
     def encode_pieces(self, data: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> pa.ListArray:

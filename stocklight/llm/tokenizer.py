@@ -31,7 +31,7 @@ class TextTokenizer:
 
     @classmethod
     def from_file(cls, path: str | Path, by_word: bool = False) -> Self:
-        """Read on the driver; the tasks receive the content, so executors need no copy of the file."""
+        """The tasks receive the content, so only the machine that submits the job needs the file."""
         return cls(Path(path).read_text(encoding="utf-8"), by_word)
 
     @property
