@@ -28,11 +28,19 @@ _ARGUMENT_STYLES = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    commands = {job.__name__: job for job in JOBS} | all_queries()
-    parser = argparse.ArgumentParser(prog="stocklight", description="Inventory availability on PySpark.")
+    run_command([*JOBS, *all_queries().values()], "stocklight", "Inventory availability on PySpark.", argv)
+
+
+def run_command(
+    functions: Sequence[Callable[..., DataFrame]], program: str, description: str, argv: Sequence[str] | None = None
+) -> None:
+    """Run the one of ``functions`` that the arguments name, and show or store its result."""
+    commands = {function.__name__: function for function in functions}
+    parser = argparse.ArgumentParser(prog=program, description=description)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in commands.items():
-        _add_arguments(subparsers.add_parser(name, help=function.__doc__, description=function.__doc__), function)
+        summary = function.__doc__.splitlines()[0].replace("%", "%%")
+        _add_arguments(subparsers.add_parser(name, help=summary, description=function.__doc__), function)
 
     arguments = vars(parser.parse_args(argv))
     command, output = commands[arguments.pop("command")], arguments.pop("output")

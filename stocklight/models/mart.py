@@ -10,7 +10,7 @@ from stocklight.models import PLACE
 from stocklight.models.inventory import inventory_position
 from stocklight.models.products import product_dimension
 from stocklight.models.purchasing import purchase_supply
-from stocklight.models.sales import future_demand, sales_demand
+from stocklight.models.sales import sales_and_future_demand, sales_demand
 from stocklight.sources.tables import StagedTables
 
 # The mart's names for the measures of the models.
@@ -71,19 +71,7 @@ def availability_mart(
     inventory: DataFrame, sales: DataFrame, future: DataFrame, supply: DataFrame, products: DataFrame
 ) -> DataFrame:
     """The stock balance with future demand and product attributes. Several product rows multiply a material's rows."""
-    balance = stock_balance(inventory, sales, supply).join(future, PLACE, "left")
-    mart = balance.select(
-        *PLACE,
-        "material_base_unit",
-        *_STOCK_COLUMNS,
-        *_SALES_COLUMNS,
-        or_zero("future_requested_qty").cast(TOTAL).alias("future_requested_qty"),
-        *_PURCHASE_COLUMNS,
-        "cum_atp",
-        "atp_with_po",
-        F.col("atp_with_po").alias("estimated_atp"),
-    ).join(products, "material", "left")
-    return mart.withMetadata("future_purchase_order_qty", supply.schema["future_purchase_order_qty"].metadata)
+    return _mart(inventory.join(future, PLACE, "left"), sales, supply, products)
 
 
 def balance_of(tables: StagedTables) -> DataFrame:
@@ -107,11 +95,26 @@ def products_of(tables: StagedTables) -> DataFrame:
 
 def mart_of(tables: StagedTables, as_of: date | None = None) -> DataFrame:
     """The mart straight from the staged tables, as one plan that stores no intermediate model."""
-    items = tables["sales_order_items"]
-    return availability_mart(
+    items, lines = tables["sales_order_items"], tables["sales_schedule_lines"]
+    return _mart(
         inventory_position(tables["plant_stock"]),
-        sales_demand(items, tables["sales_schedule_lines"]),
-        future_demand(tables["sales_orders"], items, as_of),
+        sales_and_future_demand(tables["sales_orders"], items, lines, as_of),
         purchase_supply(tables["purchase_order_items"], tables["purchase_schedule_lines"], as_of),
         products_of(tables),
     )
+
+
+def _mart(inventory: DataFrame, demand: DataFrame, supply: DataFrame, products: DataFrame) -> DataFrame:
+    balance = stock_balance(inventory, demand, supply).select(
+        *PLACE,
+        "material_base_unit",
+        *_STOCK_COLUMNS,
+        *_SALES_COLUMNS,
+        or_zero("future_requested_qty").cast(TOTAL).alias("future_requested_qty"),
+        *_PURCHASE_COLUMNS,
+        "cum_atp",
+        "atp_with_po",
+        F.col("atp_with_po").alias("estimated_atp"),
+    )
+    mart = balance.join(products, "material", "left")
+    return mart.withMetadata("future_purchase_order_qty", supply.schema["future_purchase_order_qty"].metadata)

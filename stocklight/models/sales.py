@@ -10,6 +10,7 @@ from stocklight.functions.codes import is_blank, is_filled
 from stocklight.functions.dates import start_of_day
 from stocklight.functions.quantities import total
 from stocklight.models import PLACE
+from stocklight.operators.joins import lookup
 from stocklight.sources.entities import SALES_ITEM, SALES_LINE, SALES_ORDER
 
 ITEM = SALES_ITEM.key_columns
@@ -24,6 +25,8 @@ SCHEDULE_MEASURES = (
 # Delivery statuses of orders that are not yet, or only partly, delivered.
 OPEN_ORDER_STATUSES = ("A", "B")
 
+_WANTED_ON, _STATUS = "requested_delivery_date", "overall_total_delivery_status"
+
 
 def unrejected_items(items: DataFrame) -> DataFrame:
     """The items without a reason for rejection, normalized and with their ``plant``."""
@@ -87,19 +90,25 @@ def item_progress(items: DataFrame, lines: DataFrame) -> DataFrame:
 
 def sales_demand(items: DataFrame, lines: DataFrame) -> DataFrame:
     """Requested, ordered, confirmed, delivered and open quantities per place. Repeated rows count each time."""
-    copies = F.col("item_copies")
-    sums = [total(F.col(name) * copies).alias(name) for name in ("requested_quantity", *SCHEDULE_MEASURES)]
-    return item_progress(items, lines).groupBy(*PLACE).agg(*sums, F.sum(copies).alias("sales_order_item_count"))
+    return _per_place(item_progress(items, lines))
+
+
+def sales_and_future_demand(
+    orders: DataFrame, items: DataFrame, lines: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """``sales_demand`` with the quantity of ``future_demand`` beside it, from one pass over the items."""
+    future = _future_orders(orders, as_of, OPEN_ORDER_STATUSES).dropna(subset="sales_order")
+    progress = lookup(item_progress(items, lines), future.groupBy("sales_order").count(), ["sales_order"])
+    future_qty = F.col("requested_quantity") * F.col("count")
+    return _per_place(progress.withColumn("future_requested_qty", future_qty), "future_requested_qty")
 
 
 def future_items(
     orders: DataFrame, items: DataFrame, as_of: date | None = None, open_statuses: Sequence[str] = OPEN_ORDER_STATUSES
 ) -> DataFrame:
     """The unrejected items of open orders that are requested for ``as_of`` (today by default) or later."""
-    wanted_on, status = F.col("requested_delivery_date"), F.col("overall_total_delivery_status")
-    headers = SALES_ORDER.normalize(orders).where((wanted_on >= start_of_day(as_of)) & status.isin(*open_statuses))
-    with_header = unrejected_items(items).join(headers, "sales_order")
-    return with_header.select(*ITEM, *PLACE, "requested_quantity", wanted_on, status)
+    with_header = unrejected_items(items).join(_future_orders(orders, as_of, open_statuses), "sales_order")
+    return with_header.select(*ITEM, *PLACE, "requested_quantity", _WANTED_ON, _STATUS)
 
 
 def future_demand(
@@ -108,3 +117,14 @@ def future_demand(
     """The quantity that the ``future_items`` request per place."""
     places = future_items(orders, items, as_of, open_statuses).groupBy(*PLACE)
     return places.agg(total("requested_quantity").alias("future_requested_qty"))
+
+
+def _future_orders(orders: DataFrame, as_of: date | None, open_statuses: Sequence[str]) -> DataFrame:
+    is_due = F.col(_WANTED_ON) >= start_of_day(as_of)
+    return SALES_ORDER.normalize(orders).where(is_due & F.col(_STATUS).isin(*open_statuses))
+
+
+def _per_place(progress: DataFrame, *further_measures: str) -> DataFrame:
+    copies, measures = F.col("item_copies"), ("requested_quantity", *SCHEDULE_MEASURES, *further_measures)
+    sums = [total(F.col(name) * copies).alias(name) for name in measures]
+    return progress.groupBy(*PLACE).agg(*sums, F.sum(copies).alias("sales_order_item_count"))

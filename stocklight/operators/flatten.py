@@ -109,8 +109,11 @@ def flatten(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def _ever_deeper_counts(records: DataFrame, keys: Sequence[str], keep_protocol: bool) -> Iterator[DataFrame]:
-    """Counts of the ``members`` at the usual depth, then at twice that and so on, for as long as objects are left."""
-    depth = _USUAL_DEPTH
+    """Counts of the ``members`` at the usual depth, then at twice that and so on, for as long as objects are left.
+
+    Usually only the protocol's fields are nested, so without them one level is enough.
+    """
+    depth = _USUAL_DEPTH if keep_protocol else 1
     while True:
         yield (
             members(records, keys, depth, keep_protocol)

@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -104,11 +105,12 @@ def load_staging(
             findings = findings.unionByName(warehouse.read(table).where(~is_loaded_now))
         warehouse.replace(table, findings, load_id)
 
-    with ParsedPages(select_pages(pages, FULL, [extract.entity for extract in pending])) as parsed:
+    with ExitStack() as cleanup:
+        parsed = cleanup.enter_context(ParsedPages(select_pages(pages, FULL, [extract.entity for extract in pending])))
         responses, unscanned = parsed.responses(), sorted(set(entities) - parsed.entities())
         loadable = [e for e in pending if e.entity.name not in unscanned or not warehouse.parts(e.table)]
         preparation = {
-            "tables": lambda: _staging_tables(parsed.records(), loadable) if loadable else {},
+            "tables": lambda: _staging_tables(parsed.records(), loadable, cleanup) if loadable else {},
             "failures": lambda: report(FAILED_RESPONSES, failed_responses(responses)),
             "scans": lambda: report(INCOMPLETE_SCANS, _incomplete_scans(responses, unscanned)),
         }
@@ -142,8 +144,12 @@ def _incomplete_scans(responses: DataFrame, unscanned: Sequence[str]) -> DataFra
     return union_by_name([found, *(absent.withColumn("entity", F.lit(name)) for name in unscanned)])
 
 
-def _staging_tables(records: DataFrame, extracts: Sequence[Extract]) -> dict[str, DataFrame]:
+def _staging_tables(records: DataFrame, extracts: Sequence[Extract], cleanup: ExitStack) -> dict[str, DataFrame]:
+    """Records that took a shuffle to pick are cached between finding their fields and writing them."""
     kept = {extract.table: extract.keep(records) for extract in extracts}
+    for extract in extracts:
+        if extract.first_record_per_key:
+            cleanup.callback(kept[extract.table].persist().unpersist)
     fields = discover_fields(union_by_name(kept.values()), "table_name", keep_protocol=False)
     return {e.table: _staging_table(e, kept[e.table], fields.get(e.table, [])) for e in extracts}
 

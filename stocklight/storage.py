@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system, and intermediate results written there."""
 
+import atexit
 import tempfile
 import uuid
 from contextlib import closing
@@ -60,13 +61,15 @@ def parquet_columns(spark: SparkSession, file: str) -> list[str]:
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, unused path under the shared folder named by ``spark.checkpoint.dir``.
 
-    Only a single-process session may leave that setting out; it then gets a temporary folder.
+    Only a single-process session may leave that setting out; it then gets a temporary folder, which goes with it.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stocklight-"))
+        temporary = tempfile.TemporaryDirectory(prefix="stocklight-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        spark.sparkContext.setCheckpointDir(temporary.name)
         root = spark.sparkContext.getCheckpointDir()
     return Folder(spark, root) / "stocklight" / spark.sparkContext.applicationId / f"{purpose}-{uuid.uuid4().hex}"
 
