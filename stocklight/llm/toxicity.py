@@ -26,6 +26,8 @@ MAX_LABELLED = 50_000
 SIGNIFICANCE = 0.05
 
 _STEPS_PER_E_FOLD = 8
+# Beyond the most evidence among the labelled texts, which is little if they are few, this much more gives certainty.
+_CONCLUSIVE_EVIDENCE = 10.0
 _PASSAGE = pa.struct({"start": pa.int64(), "stop": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
 _ASSESSMENT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
 
@@ -128,4 +130,4 @@ def _calibrate(scanned: DataFrame, chance: ChanceSegments, significance: float)
     if not rows:
         return [0.0], [0.0]
     _, evidence, toxic, sizes = zip(*rows)
-    return list(evidence), rising_shares(toxic, sizes)
+    return [*evidence, evidence[-1] + _CONCLUSIVE_EVIDENCE], [*rising_shares(toxic, sizes), 1.0]
