@@ -95,13 +95,11 @@ def products_of(tables: StagedTables) -> DataFrame:
 
 def mart_of(tables: StagedTables, as_of: date | None = None) -> DataFrame:
     """The mart straight from the staged tables, as one plan that stores no intermediate model."""
+    inventory = inventory_position(tables["plant_stock"])
     items, lines = tables["sales_order_items"], tables["sales_schedule_lines"]
-    return _mart(
-        inventory_position(tables["plant_stock"]),
-        sales_and_future_demand(tables["sales_orders"], items, lines, as_of),
-        purchase_supply(tables["purchase_order_items"], tables["purchase_schedule_lines"], as_of),
-        products_of(tables),
-    )
+    demand = sales_and_future_demand(tables["sales_orders"], items, lines, as_of)
+    supply = purchase_supply(tables["purchase_order_items"], tables["purchase_schedule_lines"], as_of)
+    return _mart(inventory, demand, supply, products_of(tables))
 
 
 def _mart(inventory: DataFrame, demand: DataFrame, supply: DataFrame, products: DataFrame) -> DataFrame:
