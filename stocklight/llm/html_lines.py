@@ -71,6 +71,7 @@ class _Element:
     in_link: bool = False
     in_headline: bool = False
     in_list: bool = False
+    in_header: bool = False
     parent: "_Element | None" = field(default=None, repr=False)
     is_container: bool = False
     is_stripped: bool = False
@@ -155,7 +156,8 @@ def _parse(page: str) -> list[tuple[_Element, str | None]]:
                 events.append((element, None))
                 # A table cell with blocks in it lays out the page, and one with bare text holds data.
                 stack[-1].is_container |= stack[-1].name == "td"
-            if name == "main" or (name == "h1" and not any(outer.suspicion == "header" for outer in doubted[-3:])):
+            if name == "main" or (name == "h1" and (element.rank or not element.in_header)):
+                # Whatever their names suggest, the elements around the headline are no advert or sidebar.
                 while doubted:
                     doubted.pop().suspicion = ""
             if name not in _VOID and not (name == "svg" and tag["attributes"].endswith("/")):
@@ -175,8 +177,17 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
     suspicion, rank = _declared(name, attributes)
     if suspicion == "header" and parent.rank:
         suspicion = ""
-    inside = parent.in_link or name == "a", parent.in_headline or name == "h1", parent.in_list or name == "li"
-    return _Element(name, suspicion, max(rank, parent.rank), *inside, parent, name in _CONTAINERS)
+    return _Element(
+        name,
+        suspicion,
+        max(rank, parent.rank),
+        in_link=parent.in_link or name == "a",
+        in_headline=parent.in_headline or name == "h1",
+        in_list=parent.in_list or name == "li",
+        in_header=parent.in_header or suspicion == "header",
+        parent=parent,
+        is_container=name in _CONTAINERS,
+    )
 
 
 @lru_cache(maxsize=1_024)

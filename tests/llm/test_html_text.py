@@ -77,6 +77,7 @@ def test_a_declared_article_is_kept_whole_but_for_adverts_and_menus():
 def test_a_suspicious_wrapper_around_the_headline_is_no_sidebar():
     page = f"<form><div class='sidebar-layout'><h1>Hi</h1><p>{FIRST}</p><div class=sidebar>{SECOND}</div></div></form>"
     assert main_text(page) == f"Hi\n\n{FIRST}"
+    assert main_text("<div class='fixed-header'><article><h1>Hi</h1>there") == "Hi\n\nthere"
 
 
 def test_references_white_space_and_inline_markup():
