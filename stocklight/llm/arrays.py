@@ -80,5 +80,7 @@ def map_texts(
         for texts in batches:
             for run in bounded_runs(flat_bytes(texts)[1], slice_bytes):
                 yield function(texts[run])
+        # The process outlives its task, and would keep what it has freed through all later stages.
+        pa.default_memory_pool().release_unused()
 
     return over_slices(F.make_valid_utf8(F.coalesce(text, F.lit(""))))

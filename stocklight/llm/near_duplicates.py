@@ -183,7 +183,10 @@ def _largest_partner(size: Column, overlap: Column, minhash: MinHash) -> Column:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The stored ``pairs`` whose full sets are similar."""
+    """The stored ``pairs`` whose full sets are similar.
+
+    They are stored too: Python work that followed in the same task would start a second process, which then stays.
+    """
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +200,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     loaded = pairs
     for end, other_end in (("low", "high"), ("high", "low")):
         loaded = salted_join(loaded, texts.toDF(end, f"{end}_text"), end, other_end, pairs.groupBy(end).count())
-    return loaded.mapInArrow(confirm, "low bigint, high bigint")
+    return materialize(loaded.mapInArrow(confirm, "low bigint, high bigint"))
 
 
 def _ordered_pairs(pairs: DataFrame) -> DataFrame:
