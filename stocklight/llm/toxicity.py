@@ -25,6 +25,9 @@ THRESHOLD = 0.3
 MAX_LABELLED = 50_000
 SIGNIFICANCE = 0.05
 
+# More than this in a clean text comes from a wrong label or a stuck word. One such score would flatten the fitted tail
+# until no passage is significant.
+_MAX_CHANCE_SCORE = MIN_LOG_ODDS + 20
 _STEPS_PER_E_FOLD = 8
 # Beyond the most evidence among the labelled texts, which is little if they are few, this much more gives certainty.
 _CONCLUSIVE_EVIDENCE = 10.0
@@ -91,8 +94,9 @@ def fit_toxicity_model(
                     yield pa.record_batch(columns, ["label", "tokens", "scores"])
 
     with Intermediate(examples.mapInArrow(scan_unseen, "label int, tokens bigint, scores array<double>")) as scanned:
-        total_score = F.aggregate("scores", F.lit(0.0), lambda total, score: total + score)
-        sums = scanned.frame.where("label = 0").agg(F.sum("tokens"), F.sum(F.size("scores")), F.sum(total_score))
+        by_chance = F.filter("scores", lambda score: score <= _MAX_CHANCE_SCORE)
+        total_score = F.aggregate(by_chance, F.lit(0.0), lambda total, score: total + score)
+        sums = scanned.frame.where("label = 0").agg(F.sum("tokens"), F.sum(F.size(by_chance)), F.sum(total_score))
         chance = ChanceSegments.fitted(*(value or 0 for value in sums.first()), least=MIN_LOG_ODDS)
         return ToxicityModel(lexicon, chance, significance, *_calibrate(scanned.frame, chance, significance))
 
