@@ -5,6 +5,7 @@ circular universe, and a second one, shifted by one more place for each coordina
 are therefore adjacent in one table, so a signature costs one row lookup per shingle and no further hashing.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -20,6 +21,7 @@ from stocklight.llm.words import GOLDEN, distinct_per_row, hash_shingles, hash_s
 
 UNIVERSE = 1 << 20
 _LOOKUP_ROWS = 2_048
+_STRIP_COLUMNS = 1_024
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,26 @@ class MinHash:
 
     def are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
         """Whether the Jaccard similarity of two full, non-empty sets reaches the threshold."""
-        shared = len(np.intersect1d(one, other, assume_unique=True))
-        return shared > 0 and 100 * shared >= self.threshold_percent * (len(one) + len(other) - shared)
+        return self._suffices(len(np.intersect1d(one, other, assume_unique=True)), len(one) + len(other))
+
+    def similar_pairs(
+        self, sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The same for each of the ``sets`` numbered in ``left`` with each in ``right``, by matrix products."""
+        sizes = np.array([len(shingles) for shingles in sets])
+        _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        is_shared = (holders > 1)[shingle]
+        owner, column = np.repeat(np.arange(len(sets)), sizes)[is_shared], np.cumsum(holders > 1)[shingle[is_shared]]
+        overlaps = np.zeros((len(left), len(right)), np.int64)
+        for strip in np.unique(column // _STRIP_COLUMNS):
+            in_strip, holds = column // _STRIP_COLUMNS == strip, np.zeros((len(sets), _STRIP_COLUMNS), np.float32)
+            holds[owner[in_strip], column[in_strip] % _STRIP_COLUMNS] = 1
+            overlaps += (holds[left] @ holds[right].T).astype(np.int64)
+        one, other = np.nonzero(self._suffices(overlaps, sizes[left, None] + sizes[right]))
+        return left[one], right[other]
+
+    def _suffices(self, shared: int | np.ndarray, both_sizes: int | np.ndarray) -> bool | np.ndarray:
+        return (shared > 0) & (100 * shared >= self.threshold_percent * (both_sizes - shared))
 
     def _sketches(self, texts: pa.Array) -> pa.Array:
         sets = self.shingle_sets(texts)

@@ -1,13 +1,13 @@
 """Groups of near-duplicate documents: MinHash bands propose links, and full shingle sets confirm them.
 
-Only the groups are wanted, so two documents that are already connected are never compared:
+Only the groups are wanted, so the members of a group are never all compared with each other:
 
 1. Documents with equal sets become one node.
 2. Each node is compared with one other, the best-connected node of its buckets. That joins most of any group of near
    copies, however large, with linear work.
-3. What is left are bucket mates in different groups. Those of a small bucket are compared directly. A crowded bucket,
-   as a popular passage causes, is first split by the nodes' rarest shingles. This is prefix filtering, and exact: two
-   similar sets always share a shingle among their rarest ones.
+3. What is left are bucket mates in different groups. A crowded bucket, as a popular passage causes, is first split by
+   the nodes' rarest shingles. This is prefix filtering, and exact: two similar sets always share a shingle among their
+   rarest ones. The few nodes that may still join a group then meet its members block by block, without listing pairs.
 """
 
 import math
@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklight.llm.arrays import SLICE_BYTES, bounded_runs, flat_bytes, offsets_of, row_numbers
-from stocklight.llm.components import linked_groups
+from stocklight.llm.components import linked_groups, smallest_reachable
 from stocklight.llm.minhash import MinHash
-from stocklight.llm.skew import broadcast_if_small, salted_join
+from stocklight.llm.skew import attach, broadcast_if_small, salted_join
 from stocklight.storage import Intermediate, materialize
 
 SMALL_BUCKET = 8
 SHINGLES_PER_CHUNK = 250_000
+# A block's matrix of overlaps grows with its nodes, so even the shortest text counts as this many shingles there.
+_LEAST_BLOCK_WEIGHT = 200
 
 
 def near_duplicate_groups(
@@ -87,8 +89,8 @@ def _connect(nodes: DataFrame, all_texts: DataFrame, minhash: MinHash, small_buc
             in_small = members.frame.where(is_small).select("bucket", "node", "size", room)
             crowded = members.frame.where(F.col("is_first") & ~is_small).select("node", "size")
             split_up = in_small.unionByName(_rare_shingle_buckets(crowded, texts.frame, minhash))
-            remaining = materialize(_pairs_across_groups(_with_component(split_up, groups)).subtract(tried))
-            return linked_groups(_confirmed(remaining, texts.frame, minhash).union(groups))
+            unsettled = _unsettled_circles(materialize(_with_component(split_up, groups)))
+            return linked_groups(_links_in_circles(unsettled, texts.frame, minhash).union(groups))
 
 
 def _shared_buckets(nodes: DataFrame) -> Intermediate:
@@ -108,16 +110,14 @@ def _pairs_with_leaders(members: DataFrame, buckets: DataFrame) -> DataFrame:
     """At most one pair per node. The node with the most bucket mates is the likeliest original of its near copies."""
     leaders = members.groupBy("bucket").agg(F.max(F.struct("mates", "node")).alias("leader"))
     offered = salted_join(members.select("bucket", "node"), leaders, "bucket", "node", buckets)
-    chosen = offered.groupBy("node").agg(F.max("leader")["node"].alias("partner")).where("node != partner")
-    return _ordered_pairs(chosen)
+    return offered.groupBy("node").agg(F.max("leader")["node"].alias("leader")).where("node != leader")
 
 
-def _pairs_across_groups(members: DataFrame) -> DataFrame:
-    """The bucket mates in different groups that have room for each other.
+def _unsettled_circles(members: DataFrame) -> DataFrame:
+    """The nodes that may still link across groups, gathered in the ``circle`` of their bucket's largest group.
 
-    Only nodes outside a bucket's largest group look for partners, so that group is never paired with itself.
+    Only a node outside that group, which ``is_outside``, looks for partners, and only among nodes it has room for.
     """
-    members = materialize(members)
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("count"), F.min("size").alias("smallest"))
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("count", "component")).alias("main"),
@@ -125,13 +125,41 @@ def _pairs_across_groups(members: DataFrame) -> DataFrame:
         F.min("smallest").alias("smallest"),
     )
     mixed = materialize(buckets.where("main.count < count"))
-    hopeful = materialize(salted_join(members, mixed, "bucket", "node", mixed).where("room >= smallest"))
-    outsiders = hopeful.where("component != main.component").select(
-        "bucket", F.struct("node", "component", "size", "room").alias("outsider")
+    hopeful = attach(members, mixed, "bucket", "node").where("room >= smallest")
+    hopeful = hopeful.selectExpr("*", "main.component AS circle", "component != main.component AS is_outside")
+    most_room = F.max(F.when(F.col("is_outside"), F.col("room"))).alias("most_room")
+    sought = materialize(hopeful.groupBy("bucket").agg(most_room, F.count("*").alias("count")).where("count > 1"))
+    wanted = attach(hopeful, sought, "bucket", "node").where("is_outside OR size <= most_room")
+    return materialize(wanted.select("circle", "node", "size", "is_outside").distinct())
+
+
+def _links_in_circles(circles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Compare every block of a circle's outsiders with every block of all its nodes, each in a task of bounded size.
+
+    A task returns no more links than it has nodes, namely a star for each group that it finds.
+    """
+    weight = F.least(F.greatest("size", F.lit(_LEAST_BLOCK_WEIGHT)), F.lit(SHINGLES_PER_CHUNK))
+    blocks = circles.groupBy("circle").agg(
+        F.count("*").alias("count"),
+        F.ceil(F.sum(F.when(F.col("is_outside"), weight)) / SHINGLES_PER_CHUNK).alias("rows"),
+        F.ceil(F.sum(weight) / SHINGLES_PER_CHUNK).alias("columns"),
     )
-    met = salted_join(hopeful, outsiders, "bucket", "node", mixed)
-    fitting = met.where("component != outsider.component AND size <= outsider.room AND outsider.size <= room")
-    return _ordered_pairs(fitting.withColumn("partner", F.col("outsider.node")))
+    sized = attach(circles, materialize(blocks), "circle", "node").join(texts, "node")
+    sides = sized.withColumn("seeks", F.explode(F.array_distinct(F.array(F.lit(False), "is_outside"))))
+
+    def places(count: str, is_dealt: Column) -> Column:
+        own, every = F.array(F.pmod(F.xxhash64("node"), count)), F.sequence(F.lit(0), F.col(count) - 1)
+        return F.explode(F.when(is_dealt, own).otherwise(every))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        nodes, first, numbered = np.unique(tile["node"].to_numpy(), return_index=True, return_inverse=True)
+        sets, seeks = minhash.shingle_sets(tile["text"].take(first).combine_chunks()), tile["seeks"].to_numpy()
+        roots = smallest_reachable(*minhash.similar_pairs(sets, numbered[seeks], numbered[~seeks]), len(nodes))
+        return pa.table({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
+
+    in_rows = sides.withColumn("row", places("rows", F.col("seeks")))
+    tiles = in_rows.withColumn("column", places("columns", ~F.col("seeks"))).groupBy("circle", "row", "column")
+    return materialize(tiles.applyInArrow(compare, "node bigint, root bigint"))
 
 
 def _rare_shingle_buckets(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -190,21 +218,16 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in bounded_runs(flat_bytes(batch["low_text"])[1] + flat_bytes(batch["high_text"])[1], SLICE_BYTES):
+            for run in bounded_runs(flat_bytes(batch["text"])[1] + flat_bytes(batch["leader_text"])[1], SLICE_BYTES):
                 part = batch[run]
-                distinct = pa.concat_arrays([part["low_text"], part["high_text"]]).dictionary_encode()
+                distinct = pa.concat_arrays([part["text"], part["leader_text"]]).dictionary_encode()
                 sets = minhash.shingle_sets(distinct.dictionary)
                 ends = distinct.indices.to_numpy().reshape(2, -1).T
-                yield part.select(["low", "high"]).filter([minhash.are_similar(sets[a], sets[b]) for a, b in ends])
-
-    loaded = pairs
-    for end, other_end in (("low", "high"), ("high", "low")):
-        loaded = salted_join(loaded, texts.toDF(end, f"{end}_text"), end, other_end, pairs.groupBy(end).count())
-    return materialize(loaded.mapInArrow(confirm, "low bigint, high bigint"))
-
+                yield part.select(["node", "leader"]).filter([minhash.are_similar(sets[a], sets[b]) for a, b in ends])
 
-def _ordered_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("node", "partner").alias("low"), F.greatest("node", "partner").alias("high"))
+    followers = pairs.groupBy("leader").count()
+    loaded = salted_join(pairs.join(texts, "node"), texts.toDF("leader", "leader_text"), "leader", "node", followers)
+    return materialize(loaded.mapInArrow(confirm, "node bigint, leader bigint"))
 
 
 def _with_component(frame: DataFrame, groups: DataFrame) -> DataFrame:

@@ -59,24 +59,26 @@ def test_thresholds_chains_and_odd_rows(spark):
     assert {row.doc_id for row in found if not row.kept} == {2, *range(14, 21), 31, 51}
 
 
-def test_crowded_buckets_lose_no_link_and_compare_few_pairs(spark, monkeypatch):
+def test_crowded_buckets_lose_no_link_and_leave_few_nodes_to_compare_in_blocks(spark, monkeypatch):
     original, passage = prose(1, 150), prose(2, 90)
     cousin = edited(original, 6, 0)
     texts = [original] * 100 + [edited(base, 1 + seed % 7, seed) for base in (original, cousin) for seed in range(150)]
     texts += [edited(texts[100 + seed], 2, -seed) for seed in range(0, 300, 5)]
     texts += [f"{prose(seed, 5 + seed % 40)} {passage}" for seed in range(1_000, 1_200)]
     texts += [edited(text, 1, 0) for text in texts[-30:]] + [original[: len(original) * 85 // 100]]
-    compared, confirm = [], near_duplicates._confirmed
+    words = original.split()
+    texts += [edited(" ".join(words[:gap] + words[gap + 4 :]), gap % 4, gap) for gap in range(140)]
+    outsiders, compare = [], near_duplicates._links_in_circles
 
-    def counting(pairs, *rest):
-        compared.append(pairs.count())
-        return confirm(pairs, *rest)
+    def counting(circles, *rest):
+        outsiders.append(circles.where("is_outside").groupBy("circle").count().agg({"count": "max"}).first()[0])
+        return compare(circles, *rest)
 
-    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
-    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_CHUNK", 10_000)
+    monkeypatch.setattr(near_duplicates, "_links_in_circles", counting)
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_CHUNK", 4_000)
     rows = list(enumerate(reversed(texts)))
     assert counted(near_duplicate_groups(documents(spark, rows)).collect()) == expected_rows(rows, 5)
-    assert 0 < compared[1] and sum(compared) < 10 * len(rows)
+    assert 20 < outsiders[0] < len(rows) / 4
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
