@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklight.operators.joins import union_by_name
+from stocklight.operators.joins import HUB_ROWS, join_around_hubs, union_by_name
 from stocklight.storage import Intermediate
 
 
-def trace_roots(nodes: DataFrame, subtree_sums: Sequence[str] = ()) -> DataFrame:
+def trace_roots(nodes: DataFrame, subtree_sums: Sequence[str] = (), hub_rows: int = HUB_ROWS) -> DataFrame:
     """Follow ``parent`` from every ``node`` to its root, by pointer doubling.
 
     ``nodes`` has one row per node; ``parent`` is null or another node. The result has ``node``, ``root``, ``depth``
@@ -17,7 +17,8 @@ def trace_roots(nodes: DataFrame, subtree_sums: Sequence[str] = ()) -> DataFrame
     node that lies on a loop or leads into one.
 
     After pass k a node points at its ancestor 2**k steps up, or has finished because its root is nearer. Depths
-    below a root have no gaps, so a pass that finishes no node proves that only loops are left.
+    below a root have no gaps, so a pass that finishes no node proves that only loops are left. More than ``hub_rows``
+    nodes that point at the same ancestor are never brought together in one task.
     """
     is_root = F.col("parent").isNull()
     start = nodes.select(
@@ -29,7 +30,7 @@ def trace_roots(nodes: DataFrame, subtree_sums: Sequence[str] = ()) -> DataFrame
     )
     state, climbed_before = Intermediate(start), None
     while (climbing := state.frame.where(~F.col("finished")).count()) not in (0, climbed_before):
-        previous, state = state, Intermediate(_double_reach(state.frame, subtree_sums))
+        previous, state = state, Intermediate(_double_reach(state.frame, subtree_sums, climbing, hub_rows))
         previous.discard()
         climbed_before = climbing
     results = {"root": "ancestor", "depth": "depth", **{name: name for name in subtree_sums}}
@@ -38,37 +39,41 @@ def trace_roots(nodes: DataFrame, subtree_sums: Sequence[str] = ()) -> DataFrame
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, hub_rows: int = HUB_ROWS) -> DataFrame:
     """Label the ends of undirected ``links`` (two columns): each ``node`` with the smallest ``component`` member.
 
     Every node hooks onto its smallest smaller neighbour, the resulting trees collapse into their roots, and the
-    links between trees go into the next pass. Neighbours are only ever aggregated, so a hub costs no more than its
-    links. Links of a node with itself are ignored.
+    links between trees go into the next pass. Neighbours are aggregated, and the links of a node that has more than
+    ``hub_rows`` are joined where they lie, so no task gets a whole hub. Links of a node with itself are ignored.
     """
     edges = _distinct_edges(links)
     levels = []
-    while not edges.frame.isEmpty():
+    while edge_count := edges.frame.count():
         hooks = union_by_name(
             [edges.frame.selectExpr("high AS node", "low AS parent"), edges.frame.selectExpr("low AS node")]
         )
-        roots = trace_roots(hooks.groupBy("node").agg(F.min("parent").alias("parent"))).select("node", "root")
-        levels.append(roots)
-        collapsed = edges.frame.join(roots.toDF("low", "one"), "low").join(roots.toDF("high", "other"), "high")
+        forest = hooks.groupBy("node").agg(F.min("parent").alias("parent"))
+        roots = trace_roots(forest, hub_rows=hub_rows).select("node", "root")
+        levels.append((roots, 2 * edge_count))
+        collapsed = edges.frame
+        for end, root in (("low", "one"), ("high", "other")):
+            collapsed = join_around_hubs(collapsed, roots.toDF(end, root), [end], edge_count, hub_rows=hub_rows)
         previous, edges = edges, _distinct_edges(collapsed.select("one", "other"))
         previous.discard()
 
-    labels = levels.pop() if levels else edges.frame.toDF("node", "root")
-    for roots in reversed(levels):
-        relabelled = roots.join(labels.toDF("root", "final_root"), "root", "left")
+    labels = levels.pop()[0] if levels else edges.frame.toDF("node", "root")
+    for roots, most_nodes in reversed(levels):
+        relabelled = join_around_hubs(roots, labels.toDF("root", "final_root"), ["root"], most_nodes, "left", hub_rows)
         labels = relabelled.select("node", F.coalesce("final_root", "root").alias("root"))
     return labels.toDF("node", "component")
 
 
-def _double_reach(state: DataFrame, sums: Sequence[str]) -> DataFrame:
+def _double_reach(state: DataFrame, sums: Sequence[str], climbers: int, hub_rows: int) -> DataFrame:
     """Let every climbing node take over its ancestor's pointer, and hand its partial sums to that ancestor."""
     climbing = state.where(~F.col("finished"))
-    above = state.selectExpr("node AS ancestor", "ancestor AS next", "depth AS further", "finished AS arrived")
-    climbed = climbing.join(above, "ancestor").selectExpr(
+    node = F.col("node").cast(state.schema["ancestor"].dataType)
+    above = state.select(node, "ancestor", "depth", "finished").toDF("ancestor", "next", "further", "arrived")
+    climbed = join_around_hubs(climbing, above, ["ancestor"], climbers, hub_rows=hub_rows).selectExpr(
         "node", "next AS ancestor", "depth + further AS depth", "arrived AS finished", *sums
     )
     doubled = state.where("finished").unionByName(climbed)

@@ -11,6 +11,8 @@ from stocklight.storage import materialize
 
 MAX_LISTED_IDS = 1_000
 MAX_BROADCAST_IDS = 4_000_000
+HUB_ROWS = 100_000
+MAX_HUBS = 1_000
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +27,24 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return facts.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_around_hubs(
+    many: DataFrame, one: DataFrame, keys: list[str], row_count: int, how: str = "inner", hub_rows: int = HUB_ROWS
+) -> DataFrame:
+    """An inner or left join of at most ``row_count`` stored rows to a table with ``one`` row per value of ``keys``.
+
+    A hub is a key with more than ``hub_rows`` of the ``many``. Its rows stay where they are, and its single partner is
+    broadcast to them. That is done for the ``MAX_HUBS`` largest, so any further one has under one in ``MAX_HUBS`` of
+    the rows. The result is that of a plain join, provided that the keys have the same types on both sides.
+    """
+    if row_count > hub_rows:
+        frequent = many.groupBy(F.xxhash64(*keys).alias("hub")).count().where(F.col("count") > hub_rows)
+        if hubs := [row.hub for row in frequent.orderBy(F.desc("count"), "hub").take(MAX_HUBS)]:
+            is_hub = F.xxhash64(*keys).isin(hubs)
+            at_hubs = many.where(is_hub).join(F.broadcast(one.dropna(subset=keys).where(is_hub)), keys, how)
+            return many.where(~is_hub).join(one, keys, how).union(at_hubs)
+    return many.join(one, keys, how)
+
+
 def without_ids(
     frame: DataFrame, ids: DataFrame, max_listed: int = MAX_LISTED_IDS, max_broadcast: int = MAX_BROADCAST_IDS
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from stocklight.functions.codes import is_filled
 from stocklight.functions.quantities import TOTAL, or_zero
 from stocklight.models.sales import ITEM
 from stocklight.operators.graphs import connected_components, trace_roots
-from stocklight.operators.joins import lookup
+from stocklight.operators.joins import join_around_hubs, lookup
 from stocklight.sources.entities import PRODUCT, SALES_ITEM
 from stocklight.storage import materialize
 
@@ -51,7 +51,7 @@ def kit_structure(items: DataFrame) -> DataFrame:
 
     in_kit = F.isnotnull("has_parts") | F.isnotnull("parent_item")
     kits = marked.where("has_parts").selectExpr("sales_order", "sales_order_item AS parent_item", "node AS parent")
-    members = marked.where(in_kit).join(kits, ["sales_order", "parent_item"], "left")
+    members = join_around_hubs(marked.where(in_kit), kits, ["sales_order", "parent_item"], marked.count(), "left")
     sums = ["kit_items", "kit_net_amount"]
     alone = marked.where(~in_kit).selectExpr("node", "node AS root", "0 AS depth", *sums)
     return alone.unionByName(trace_roots(members, sums)).select(

@@ -58,7 +58,8 @@ def test_medians_of_a_histogram_are_exact(spark, many_slices):
     assert by_key(medians, "key", "middle", "weight") == {key: (median(v), len(v)) for key, v in samples.items()}
 
 
-def test_roots_depths_and_subtree_sums_equal_a_walk(spark):
+@pytest.mark.parametrize("hub_rows", [3, joins.HUB_ROWS])
+def test_roots_depths_and_subtree_sums_equal_a_walk(spark, hub_rows):
     chance = random.Random(3)
     chain = {node: node - 1 if node else None for node in range(130)}
     bush = {node: chance.randrange(node) for node in range(130, 300)}
@@ -74,12 +75,13 @@ def test_roots_depths_and_subtree_sums_equal_a_walk(spark):
     beneath = Counter(above for path in paths.values() for above in path)
 
     nodes = frame_of(spark, node=list(parents), parent=list(parents.values()), size=[1] * len(parents))
-    assert by_key(graphs.trace_roots(nodes, ["size"]), "node", "root", "depth", "size") == {
+    assert by_key(graphs.trace_roots(nodes, ["size"], hub_rows), "node", "root", "depth", "size") == {
         node: (path[-1], len(path) - 1, beneath[node]) if path else (None, None, None) for node, path in paths.items()
     }
 
 
-def test_components_equal_merged_sets(spark):
+@pytest.mark.parametrize("hub_rows", [10, joins.HUB_ROWS])
+def test_components_equal_merged_sets(spark, hub_rows):
     chance = random.Random(4)
     shuffled = chance.sample(range(60), 60)
     links = [*zip(shuffled, shuffled[1:]), *((199, leaf) for leaf in range(100, 140)), (70, 71), (71, 70), (70, 70)]
@@ -88,7 +90,7 @@ def test_components_equal_merged_sets(spark):
         merged = members[one] | members[other] | {one, other}
         members.update(dict.fromkeys(merged, merged))
     ones, others = zip(*links)
-    found = graphs.connected_components(frame_of(spark, one=list(ones), other=list(others)))
+    found = graphs.connected_components(frame_of(spark, one=list(ones), other=list(others)), hub_rows)
     assert by_key(found, "node", "component") == {node: min(family) for node, family in members.items()}
 
 
