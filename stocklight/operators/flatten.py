@@ -21,6 +21,7 @@ from stocklight.storage import materialize
 PATH_SEPARATOR = "\x1f"
 MAX_FIELDS = 100_000
 _USUAL_DEPTH = 3
+_LINK = "LINK"
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,7 @@ def members(records: DataFrame, keys: Sequence[str], depth: int, keep_protocol:
 
     Beside ``keys`` a row has the value's ``path``, its ``kind`` (``VOID`` for null, ``STRING``, ``BOOLEAN``,
     ``BIGINT``, ``DECIMAL``, ``DOUBLE``, ``ARRAY``, or ``OBJECT`` if it lies deeper) and, for strings, its ``text``.
+    Without ``keep_protocol``, an unopened object that holds nothing but a protocol field is of the kind ``LINK``.
     """
     inside = F.try_variant_get("value", "$", "map<string,variant>")
     rows = records.select(*keys, F.col("record").alias("value")).select(*keys, F.explode(inside).alias("path", "value"))
@@ -69,7 +71,12 @@ def members(records: DataFrame, keys: Sequence[str], depth: int, keep_protocol:
             rows = rows.where(~is_protocol_name(F.col("path")))
     kind = F.substring_index(F.substring_index(F.schema_of_variant("value"), "<", 1), "(", 1)
     text = F.when(F.col("kind") == "STRING", F.col("value").cast("string"))
-    return rows.withColumn("kind", kind).select(*keys, "path", "kind", text.alias("text"))
+    typed = rows.withColumn("kind", kind)
+    if not keep_protocol:
+        # A link to another entity holds one protocol field and no more, so it is no reason for a deeper pass.
+        is_link = (F.size(inside) == 1) & is_protocol_name(F.get(F.map_keys(inside), 0))
+        typed = typed.withColumn("kind", F.when((F.col("kind") == "OBJECT") & is_link, _LINK).otherwise(F.col("kind")))
+    return typed.select(*keys, "path", "kind", text.alias("text"))
 
 
 def count_leaves(records: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,7 +98,8 @@ def discover_fields(records: DataFrame, key: str, keep_protocol: bool = True) ->
             break
 
     fields = defaultdict(list)
-    for (group, path), kinds in groupby(sorted(leaves), key=lambda leaf: (leaf[key], leaf.path)):
+    leaves = sorted(leaf for leaf in leaves if leaf.kind != _LINK)
+    for (group, path), kinds in groupby(leaves, key=lambda leaf: (leaf[key], leaf.path)):
         filled = [leaf for leaf in kinds if leaf.kind != "VOID"]
         field = Field(
             path=tuple(path.split(PATH_SEPARATOR)),

@@ -53,6 +53,8 @@ def single_machine_settings(memory_gb: int, partitions: int) -> dict[str, str]:
         "spark.driver.memory": f"{memory_gb}g",
         "spark.driver.defaultJavaOptions": jvm,
         "spark.sql.shuffle.partitions": str(partitions),
+        # Local files open at once, and a few megabytes of compressed pages are work enough for several cores.
+        "spark.sql.files.openCostInBytes": "512KB",
     }
 
 

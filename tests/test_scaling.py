@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stocklight.audits.queries import detect_date_columns
 from stocklight.models.mart import mart_of
 from stocklight.models.sales import sales_demand
-from stocklight.operators.joins import lookup, within_ranges_of
+from stocklight.operators import flatten
+from stocklight.operators.joins import join_around_hubs, lookup, within_ranges_of
 from stocklight.operators.keyed import top_per_key
 from stocklight.operators.running import running_sum
 from stocklight.sources.entities import PRODUCT, SALES_ITEM, SALES_LINE
@@ -98,3 +99,27 @@ def test_copies_on_both_sides_of_the_demand_join_are_never_paired(spark, as_if_h
     copies = spark.range(200_000).selectExpr("'1' AS sales_order", "'1' AS sales_order_item")
     lines = SALES_LINE.conform(copies.withColumn("schedule_line_order_quantity", F.lit("1")))
     assert sales_demand(SALES_ITEM.conform(copies), lines).first().schedule_line_order_quantity == 200_000**2
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hub_is_spread_over_tasks_without_adaptive_execution(spark, settings, how):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    key = "CASE id % 3 WHEN 0 THEN named_struct('n', 0L) WHEN 1 THEN named_struct('n', id) END AS key"
+    many = spark.range(9_000, numPartitions=8).selectExpr("id", key)
+    one = spark.range(6_000).selectExpr("named_struct('n', id) AS key", "-id AS value")
+    joined = join_around_hubs(many, one, ["key"], 9_000, how, hub_rows=100)
+    assert rows_of(joined) == rows_of(many.join(one, "key", how))
+    assert max(rows_of(joined.select(F.spark_partition_id())).values()) < 1_000
+
+
+def test_links_to_other_entities_cost_no_second_pass_over_the_records(spark, monkeypatch):
+    depths, members = [], flatten.members
+    monkeypatch.setattr(flatten, "members", lambda *given: depths.append(given[2]) or members(*given))
+
+    def names(record):
+        records = spark.range(1).select("id", F.parse_json(F.lit(record)).alias("record"))
+        return [field.name for field in flatten.discover_fields(records, "id", keep_protocol=False)[0]]
+
+    assert names('{"A": 1, "__metadata": {"uri": "x"}, "to_B": {"__deferred": {"uri": "y"}}}') == ["A"]
+    assert depths == [1]
+    assert names('{"to_B": {"__deferred": {}, "C": 2}, "D": {"E": 3}, "F": {}}') == ["D.E", "to_B.C"]
