@@ -85,8 +85,9 @@ def encode_documents(
     chunk_bytes: int = CHUNK_BYTES,
     overlap_bytes: int = OVERLAP_BYTES,
     round_trip: bool = False,
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """``doc_id`` and ``token_ids`` for every row, without special tokens. Chunk sizes never change the ids.
+    """The columns ``keys`` and ``token_ids`` for every row, without special tokens. Chunk sizes never change the ids.
 
     ``round_trip`` adds the bytes that the ids are ``decoded`` to, without a second Python process for each task.
     A null or empty text has no ids, and bytes that are not UTF-8 become replacement characters. Repeated rows and rows
@@ -119,19 +120,19 @@ def encode_documents(
         data = np.frombuffer(b"".join(row["bytes"][:chunk_bytes] for row in rows), np.uint8)
         scans = [row["offset"] + np.flatnonzero(np.unpackbits(np.frombuffer(row["bits"], np.uint8))) for row in rows]
         encoded = encode(data, stitch(data, scans, classes), np.array([0, len(data)]))
-        return pa.table({"doc_id": chunks["doc_id"][:1], "count": chunks["count"][:1], **encoded})
+        return pa.table({name: chunks[name][:1] for name in (*keys, "count")} | encoded)
 
     is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > chunk_bytes + overlap_bytes
     in_one_chunk = map_texts("text", encode_whole, f"struct<{results}>").alias("encoded")
-    short = documents.where(~is_long).select("doc_id", in_one_chunk).select("doc_id", "encoded.*")
+    short = documents.where(~is_long).select(*keys, in_one_chunk).select(*keys, "encoded.*")
 
-    whole = documents.where(is_long).select("doc_id", F.make_valid_utf8("text").cast("binary").alias("whole"))
+    whole = documents.where(is_long).select(*keys, F.make_valid_utf8("text").cast("binary").alias("whole"))
     offsets = F.explode(F.sequence(F.lit(0), F.length("whole") - 1, F.lit(chunk_bytes)))
     cut = whole.withColumn("digest", F.xxhash64("whole")).withColumn("offset", offsets)
     chunk = F.substring("whole", F.col("offset") + 1, chunk_bytes + overlap_bytes).alias("bytes")
-    scanned = cut.groupBy("doc_id", "digest", "offset", chunk).count().withColumn("bits", boundary_bits("bytes"))
-    schema = f"doc_id {dict(documents.dtypes)['doc_id']}, count bigint, {results}"
-    stitched = scanned.groupBy("doc_id", "digest").applyInArrow(encode_chunks, schema)
+    scanned = cut.groupBy(*keys, "digest", "offset", chunk).count().withColumn("bits", boundary_bits("bytes"))
+    schema = f"{documents.select(*keys).schema.toNullable().toDDL()}, count bigint, {results}"
+    stitched = scanned.groupBy(*keys, "digest").applyInArrow(encode_chunks, schema)
     long = stitched.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).drop("count", "copy")
     return short.union(long)
 

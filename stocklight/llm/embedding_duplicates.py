@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stocklight.llm.arrays import flat_values, matrix_rows, struct_array
 from stocklight.llm.components import linked_groups, smallest_reachable
 from stocklight.llm.pivots import Pivots, shared_pivots
+from stocklight.llm.rows import hash_sample
 from stocklight.llm.skew import attach, deal_groups, salted_join
 from stocklight.llm.vectors import as_matrix, is_usable, unit_rows
 from stocklight.storage import materialize
@@ -56,7 +57,7 @@ def embedding_duplicate_groups(embeddings: DataFrame, threshold: float, index: P
     usable = rows.where(takes_part).withColumn("digest", digest)
 
     pivot_count = min(4 * math.isqrt(rows.count()) + index.nearest, index.max_pivots)
-    sample = usable.orderBy(F.xxhash64("vec_id"), "digest").limit(2 * pivot_count).select("embedding").toArrow()
+    sample = hash_sample(usable, F.xxhash64("vec_id"), 2 * pivot_count, "digest").select("embedding").toArrow()
     pivots = Pivots.choose(unit_rows(as_matrix(sample["embedding"])), pivot_count, threshold)
     nodes = _described_nodes(usable, pivots, index)
 

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklight.storage import materialize
+from stocklight.llm.rows import hash_sample
+from stocklight.storage import Intermediate, materialize
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, limit: int) -> DataF
     distinct = votes.groupBy("digest").agg(
         F.min(F.struct("count", "doc_id")).alias("row"), (F.avg("label") >= 0.5).cast("int").alias("label")
     )
-    chosen = materialize(distinct.orderBy("digest").limit(limit).select("digest", "label", "row.*"))
+    with Intermediate(distinct.select("digest", "label", "row.*")) as candidates:
+        chosen = materialize(hash_sample(candidates.frame, F.col("digest"), limit))
 
     def fetch(wanted: DataFrame) -> DataFrame:
         found = texts.join(F.broadcast(wanted), ["doc_id", "digest"])

@@ -5,6 +5,7 @@ url, html) and ``embeddings`` (vec_id, embedding, label), each as ``<name>.parqu
 """
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,11 +125,13 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Toxicity
     return toxicity.fit_toxicity_model(documents, training)
 
 
-def encode_and_decode(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encode_and_decode(
+    documents: DataFrame, tokenizer_dir: str | None = None, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Each row's ``token_ids`` with their number, their SHA-256 as comma-separated text, and that of their bytes."""
     vocabulary = ByteVocabulary.from_file(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    return encode_documents(documents, vocabulary, round_trip=True).select(
-        "doc_id",
+    return encode_documents(documents, vocabulary, round_trip=True, keys=keys).select(
+        *keys,
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

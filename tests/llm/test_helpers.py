@@ -11,6 +11,7 @@ from stocklight.llm import skew
 from stocklight.llm.arrays import bounded_runs, flat_bytes, offsets_of
 from stocklight.llm.components import linked_groups
 from stocklight.llm.labelled import labelled_texts
+from stocklight.llm.rows import hash_sample, number_rows
 from stocklight.llm.words import split_words
 from tests.llm.corpus import components, counted, documents, table
 
@@ -63,3 +64,25 @@ def test_labelled_texts_count_copies_once_and_keep_to_their_bound(spark):
     labels = spark.createDataFrame(rows, "doc_id bigint, label int")
     assert sorted(labelled_texts(docs, labels, 10).select("text", "label").collect()) == [("", 0), ("a", 0), ("b", 1)]
     assert labelled_texts(docs, labels, 2).count() == 2
+
+
+@pytest.mark.parametrize("rows, size", [(0, 5), (3, 5), (50_000, 1), (50_000, 400)])
+def test_a_sample_has_the_smallest_hashes(spark, rows, size):
+    frame, hashed = spark.range(rows, numPartitions=7), F.xxhash64("id")
+    assert hash_sample(frame, hashed, size).collect() == frame.orderBy(hashed).limit(size).collect()
+
+
+def test_rows_are_numbered_as_stored_however_tasks_divide_the_files(spark, settings, tmp_path):
+    rows = spark.range(20_000).selectExpr("id", "'old' AS place", "0 AS row", "NULL + id AS file", "1 AS _metadata")
+    ordered = rows.repartitionByRange(5, "id").sortWithinPartitions("id")
+    ordered.write.option("parquet.block.size", 4_096).parquet(path := str(tmp_path / "sorted"))
+    numbered = number_rows(spark.read.parquet(path), "place")
+    settings({"spark.sql.files.maxPartitionBytes": "8kb"})
+    assert numbered.columns == rows.columns
+    assert sorted(numbered.select("id", "place").collect()) == [(place, place) for place in range(20_000)]
+
+
+def test_rows_from_no_file_are_numbered_in_their_order(spark):
+    numbered = number_rows(spark.range(50).orderBy(F.desc("id")), "place")
+    assert dict(numbered.collect()) == {49 - place: place for place in range(50)}
+    assert number_rows(spark.range(0), "place").collect() == []
