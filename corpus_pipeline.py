@@ -15,6 +15,7 @@ from stocklight.llm import queries
 from stocklight.llm.mixing import count_words, plan_mixture
 from stocklight.llm.near_duplicates import drop_near_duplicates
 from stocklight.llm.quality import keep_good
+from stocklight.llm.rows import number_rows
 from stocklight.llm.toxicity import drop_toxic
 from stocklight.session import build_session
 from stocklight.storage import Intermediate
@@ -42,9 +43,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The byte-level BPE ids of every drawn document, with digests of the ids and of what they decode to."""
+    """The byte-level BPE ids of every drawn document, with digests of the ids and of what they decode to.
+
+    Long texts are encoded apart from the others, so each row carries its ``position`` in the mix, counted from 0.
+    """
     queries.prepare_session(spark)
-    return queries.encode_and_decode(docs)
+    return queries.encode_and_decode(number_rows(docs, "position"), keys=("doc_id", "position"))
 
 
 STAGES = [
