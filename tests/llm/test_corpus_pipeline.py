@@ -67,6 +67,13 @@ def test_every_draw_is_tokenized_and_decodes_to_its_text(passed_on):
     drawn = ((row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in passed_on["byte_bpe"])
     assert counted((row.doc_id, row.decoded_sha256) for row in passed_on["result"]) == counted(drawn)
     assert all(row.n_tokens == len(row.token_ids) for row in passed_on["result"])
+    assert sorted(row.position for row in passed_on["result"]) == list(range(len(passed_on["byte_bpe"])))
+
+
+def test_long_texts_and_second_draws_keep_their_place_in_the_mix(spark, extract):
+    drawn = [(7, "long " * 20_000), (3, "short"), (7, "long " * 20_000), (None, None), (3, "short")]
+    tokens = corpus_pipeline.tokenize(spark, spark.createDataFrame(drawn, "doc_id bigint, text string"), extract)
+    assert sorted(tokens.select("position", "doc_id").collect()) == list(enumerate(doc_id for doc_id, _ in drawn))
 
 
 @pytest.mark.parametrize(
