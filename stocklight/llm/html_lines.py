@@ -22,17 +22,27 @@ _BLOCKS = {
     *("h5", "h6", "hr", "li", "ol", "p", "pre", "section", "summary", "table", "td", "th", "tr", "ul"),
 }
 _CLOSED_BY_NEXT = {"a", "dd", "dt", "li", "option", "td", "th", "tr"}
-_NEVER_CONTENT = {"aside", "button", "dialog", "footer", "menu", "nav", "select", "svg", "template"}
+_NEVER_CONTENT = {
+    *("aside", "audio", "button", "canvas", "dialog", "footer", "menu", "nav", "object", "select", "svg", "template"),
+    "video",
+}
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 
 # ARIA roles, and words in class names and ids, that mark what surrounds an article.
 _SURROUNDING_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "navigation", "search"}
 _SURROUNDING_WORDS = {
-    *("ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent"),
-    *("cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice"),
-    *("pagination", "popup", "promo", "related", "replies", "reply", "share", "sidebar", "social", "sponsor"),
-    *("sponsored", "subscribe", "widget"),
+    *("ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs"),
+    *("comment", "commentlist", "comments", "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav"),
+    *("navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "reply"),
+    *("respond", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"),
 }
 _HEADER_WORDS = {"header", "masthead"}
+# Words that add nothing to such a name: "comments-area" says plainly what it is, while "comments-open" does not.
+_FILLER_WORDS = {"area", "articles", "bar", "block", "box", "container", "links", "list", "posts", "section", "thread"}
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?comments?(?: \(\d+\))?:?|\d+ (?:responses?|repl(?:y|ies))|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
@@ -44,38 +54,50 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9]{9})")
 _LINKS_IN_MENU = 3
+_LEAST_ARTICLE_CHARACTERS = 80
 
 
 @dataclass(slots=True)
 class Line:
     """``rank`` is 2 inside an ``<article>``, 1 elsewhere inside ``<main>``, and 0 outside both.
 
-    Lines with the same ``container`` lie directly in the same layout element.
+    ``heading`` is the level from 1 to 6, or 0. Lines with the same ``container`` lie directly in one layout element.
     """
 
     text: str = ""
     rank: int = 0
-    is_headline: bool = False
+    heading: int = 0
     is_listed: bool = False
     bare_links: int = 0
     container: int = 0
 
+    @property
+    def is_headline(self) -> bool:
+        return self.heading == 1
+
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """``suspicion`` is "certain", or "named" or "header" if the element may yet turn out to wrap the article."""
+    """``suspicion`` is "certain", or else "plain", "named" or "header" if the element may yet wrap the article.
+
+    ``worst`` is "certain" or "plain" if the element or one around it is. ``characters`` counts its text outside links.
+    """
 
     name: str = ""
     suspicion: str = ""
     rank: int = 0
     in_link: bool = False
-    in_headline: bool = False
+    heading: int = 0
+    in_code: bool = False
     in_list: bool = False
     in_header: bool = False
     parent: "_Element | None" = field(default=None, repr=False)
     is_container: bool = False
     is_stripped: bool = False
     container: int = 0
+    worst: str = ""
+    wraps_article: bool = False
+    characters: int = 0
 
 
 def page_lines(page: str) -> list[Line]:
@@ -85,7 +107,22 @@ def page_lines(page: str) -> list[Line]:
         run = list(run)
         is_menu = sum(line.bare_links for line in run) >= _LINKS_IN_MENU
         lines += [Line() for line in run if line.rank < 2] if is_menu else run
-    return lines
+    return _without_comments(lines)
+
+
+def _without_comments(lines: list[Line]) -> list[Line]:
+    """Cut at a heading that announces readers' comments, unless its container goes on with another section."""
+    first = next((index for index, line in enumerate(lines) if line.is_headline), 0)
+    body = next((index for index in range(first, len(lines)) if lines[index].text and not lines[index].heading), None)
+    stop, highest_later = len(lines), {}
+    for index in range(len(lines) - 1, len(lines) if body is None else body, -1):
+        if (line := lines[index]).heading:
+            later = highest_later.get(line.container, len(_HEADING_LEVELS) + 1)
+            if not _COMMENTS_HEADING.fullmatch(line.text):
+                highest_later[line.container] = min(later, line.heading)
+            elif line.heading < later and not line.bare_links:
+                stop = index
+    return lines[:stop]
 
 
 def _blocks(events: list[tuple[_Element, str | None]]) -> Iterator[Line]:
@@ -111,23 +148,20 @@ def _blocks(events: list[tuple[_Element, str | None]]) -> Iterator[Line]:
 def _line(pieces: list[tuple[_Element, str]]) -> Line:
     first = pieces[0][0]
     links = sum(element.in_link for element, _ in pieces)
-    if links and (first.in_headline or any(re.search(r"\w", text) for element, text in pieces if not element.in_link)):
+    if links and (first.heading == 1 or any(re.search(r"\w", text) for element, text in pieces if not element.in_link)):
         links = 0
     words = "".join(text for _, text in pieces).split()
-    return Line(" ".join(words), first.rank, first.in_headline, first.in_list, links, first.container)
+    return Line(" ".join(words), first.rank, first.heading, first.in_list, links, first.container)
 
 
 def _parse(page: str) -> list[tuple[_Element, str | None]]:
     """Each piece of text with its element, and each element without a text where it opens or closes a block."""
     stack, elements, events, open_names = [_Element()], [], [], Counter()
-    doubted: list[_Element] = []
 
     def close(name: str) -> None:
         while open_names[name]:
             element = stack.pop()
             open_names[element.name] -= 1
-            if doubted and doubted[-1] is element:
-                doubted.pop()
             if element.name in _BLOCKS or element.name in _CONTAINERS:
                 events.append((element, None))
             if element.name == name:
@@ -156,57 +190,104 @@ def _parse(page: str) -> list[tuple[_Element, str | None]]:
                 events.append((element, None))
                 # A table cell with blocks in it lays out the page, and one with bare text holds data.
                 stack[-1].is_container |= stack[-1].name == "td"
-            if name == "main" or (name == "h1" and (element.rank or not element.in_header)):
-                # Whatever their names suggest, the elements around the headline are no advert or sidebar.
-                while doubted:
-                    doubted.pop().suspicion = ""
             if name not in _VOID and not (name == "svg" and tag["attributes"].endswith("/")):
                 stack.append(element)
                 open_names[name] += 1
-                if element.suspicion in ("named", "header"):
-                    doubted.append(element)
     events.append((stack[-1], _decoded(page[position:])))
 
+    for element, text in events:
+        element.characters += len(text.strip()) if text and not element.in_link else 0
+    _strip_surroundings(stack[0], elements)
     for number, element in enumerate(elements, 1):
-        element.is_stripped = bool(element.suspicion) or element.parent.is_stripped
         element.container = number if element.is_container and element.parent.rank < 2 else element.parent.container
     return events
 
 
+def _strip_surroundings(page: _Element, elements: list[_Element]) -> None:
+    """Strip the suspected elements, except those that turn out to wrap the article, whatever their names suggest.
+
+    ``<main>`` and the headline show where it is, but a headline in a plainly named sidebar or comment counts only if
+    there is no better sign. If next to no text is left after that, the fullest article or headed part is taken.
+    """
+
+    def spare(signs: list[_Element]) -> None:
+        for element in signs:
+            while element and not element.wraps_article:
+                element.wraps_article, element = True, element.parent
+        for element in elements:
+            element.is_stripped = element.parent.is_stripped or bool(element.suspicion and not element.wraps_article)
+
+    possible = [element for element in elements if element.worst != "certain"]
+    headlines = [element for element in possible if element.name == "h1" and (element.rank or not element.in_header)]
+    signs = [element for element in headlines if not element.worst]
+    if not signs and not any(element.name == "article" and not element.worst for element in possible):
+        signs = headlines[:1]
+    spare(signs + [element for element in possible if element.name == "main"])
+
+    left = page.characters + sum(element.characters for element in elements if not element.is_stripped)
+    if left < _LEAST_ARTICLE_CHARACTERS and not any(element.rank for element in signs):
+        for element in reversed(elements):
+            element.parent.characters += 0 if element.worst else element.characters
+        marks = [element for element in possible if element.name in ("article", "h2") and not element.worst]
+        parts = [mark if mark.name == "article" else mark.parent for mark in marks]
+        fullest = max(parts, key=lambda part: part.characters, default=page)
+        spare([fullest] if fullest.characters >= _LEAST_ARTICLE_CHARACTERS else [])
+
+
 def _opened(name: str, attributes: str, parent: _Element) -> _Element:
-    suspicion, rank = _declared(name, attributes)
-    if suspicion == "header" and parent.rank:
+    suspicion, rank, leads_home = _declared(name, attributes)
+    # In code, class names such as "comment" only colour the syntax.
+    if (suspicion == "header" and parent.rank) or (suspicion != "certain" and parent.in_code):
         suspicion = ""
+    # An article within an article is a reader's comment on it, as HTML defines it.
+    if not suspicion and name == "article" and parent.rank == 2:
+        suspicion = "named"
+    # A heading that only links to the front page is the site's name.
+    heading = 0 if leads_home else _HEADING_LEVELS.get(name, parent.heading)
     return _Element(
         name,
         suspicion,
         max(rank, parent.rank),
         in_link=parent.in_link or name == "a",
-        in_headline=parent.in_headline or name == "h1",
+        heading=heading,
+        in_code=parent.in_code or name in ("code", "pre"),
         in_list=parent.in_list or name == "li",
         in_header=parent.in_header or suspicion == "header",
         parent=parent,
         is_container=name in _CONTAINERS,
+        worst=suspicion if suspicion in ("certain", "plain") and parent.worst != "certain" else parent.worst,
     )
 
 
 @lru_cache(maxsize=1_024)
-def _declared(name: str, attributes: str) -> tuple[str, int]:
-    """What a start tag says about its element: the suspicion against it, and its rank."""
+def _declared(name: str, attributes: str) -> tuple[str, int, bool]:
+    """What a start tag says about its element: the suspicion against it, its rank, and whether it links home."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     role = values.get("role", "").lower()
     rank = 2 if "article" in (name, role) else int("main" in (name, role))
-    labels = f"{values.get('class', '')} {values.get('id', '') if name in _CONTAINERS or name == 'section' else ''}"
-    labels = re.sub(r"\b(?:has|with|no|tag|category)-\S*", "", labels)
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", labels)}
+    leads_home = name == "a" and (values.get("href") == "/" or values.get("rel") == "home")
+    return "" if name in ("html", "body") else _suspicion(name, role, values), rank, leads_home
+
+
+def _suspicion(name: str, role: str, values: dict[str, str]) -> str:
     is_hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", ""))
-    if name in ("html", "body"):
-        return "", rank
     if name in _NEVER_CONTENT or role in _SURROUNDING_ROLES or is_hidden:
-        return "certain", rank
+        return "certain"
+    classes = _label_words(values.get("class", ""))
+    ids = _label_words(values.get("id", "") if name in _CONTAINERS or name == "section" else "")
+    if any(set() < words - _FILLER_WORDS <= _SURROUNDING_WORDS for words in classes + ids):
+        return "plain"
+    # Any other id of a section is made from its heading, as "related-work" is.
+    words = set().union(*classes, *(ids if name != "section" else []))
     if name == "form" or words & _SURROUNDING_WORDS:
-        return "named", rank
-    return "header" if name == "header" or words & _HEADER_WORDS else "", rank
+        return "named"
+    return "header" if name == "header" or words & _HEADER_WORDS else ""
+
+
+def _label_words(labels: str) -> list[set[str]]:
+    """The words of each class name, leaving out names such as "has-sidebar" that say what an element is not."""
+    names = re.sub(r"\b(?:has|with|no|tag|category)-\S*", "", labels).split()
+    return [{word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)} for name in names]
 
 
 def _decoded(text: str) -> str:

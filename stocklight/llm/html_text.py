@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from stocklight.llm.arrays import map_texts
 from stocklight.llm.html_lines import Line, page_lines
 
+_TEASER_SHARE = 0.05
+
 
 @dataclass(frozen=True)
 class LineBlocks:
@@ -44,12 +46,13 @@ class LineBlocks:
         containers = [max(run, key=lambda line: len(line.text)).container for run in runs]
         main = sizes.index(max(sizes))
         title = max((index for index in headed if index <= main), default=main)
-        return "\n\n".join(
-            line.text
-            for index, run in enumerate(runs)
+        kept = {
+            index
+            for index in range(len(runs))
             if index == title or sizes[index] >= self.rival_share * sizes[main] or containers[index] == containers[main]
-            for line in run
-        )
+        }
+        subheadings = {index - 1 for index in kept - {min(kept)} if all(line.heading for line in runs[index - 1])}
+        return "\n\n".join(line.text for index in sorted(kept | subheadings) for line in runs[index])
 
     def stretches(self, lengths: Sequence[int]) -> Iterator[tuple[slice, int]]:
         """The lines from each rise of the block sums to the next dive, with the highest sum between them.
@@ -81,9 +84,13 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 
 def _counted_lengths(lines: Sequence[Line]) -> list[int]:
-    """Bare links do not count outside an article, nor does anything outside the declared content with the headline."""
-    headlines = [line for line in lines if line.is_headline]
-    rank = max((line.rank for line in headlines or lines), default=0)
+    """Bare links do not count outside an article, nor does anything outside the declared content with the headline.
+
+    Without a headline, declared content that holds only a small share of the text is a teaser and gets no preference.
+    """
+    by_rank = [sum(len(line.text) for line in lines if line.rank >= rank) for rank in range(3)]
+    ranks = [line.rank for line in lines if line.is_headline]
+    rank = max(ranks or [rank for rank, size in enumerate(by_rank) if size >= _TEASER_SHARE * by_rank[0]])
     return [len(line.text) if line.rank >= rank and (line.rank == 2 or not line.bare_links) else 0 for line in lines]
 
 

@@ -80,6 +80,45 @@ def test_a_suspicious_wrapper_around_the_headline_is_no_sidebar():
     assert main_text("<div class='fixed-header'><article><h1>Hi</h1>there") == "Hi\n\nthere"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>Hi</h1><p>{0}<section><h2>Comments</h2><article><p>{1}</article></section></article>",
+        "<article><h1>Hi</h1><p>{0}<article><p>{1}</article></article>",
+        "<div><h1>Hi</h1><p>{0}<h3>3 Comments</h3><h4>Someone says</h4><p>{1}<h3>Leave a Reply</h3></div>",
+        "<div><h1>Hi</h1><p>{0}<div id=disqus_thread><p>{1}</div><ins class=adsbygoogle>{1}</ins></div>",
+        "<article><h1>Hi</h1><p>{0}<video>{1}</video><ol class=commentlist><li>{1}</ol></article>",
+        "<article class='post comments-open'><h2>Hi</h2><p>{0}</article>",
+        "<div class=content-sidebar-wrap><article><h2>Hi</h2><p>{0}</article><div class=sidebar>{1}</div></div>",
+        "<form><div class=menu>{1}</div><div><h2>Hi</h2><p>{0}</div></form>",
+        "<div class=sidebar><h1>More</h1><p>{1}</div><article><h2>Hi</h2><p>{0}</article>",
+        "<div><h1>Hi</h1><p>{0}</div><div class=comments-area><article><h1>No!</h1><p>{1}</article></div>",
+        "<div class=cookie-notice><h1>Privacy</h1><p>{1}</div><div><h1>Hi</h1><p>{0}</div>",
+        "<div><h1><a href='/'>Site</a></h1></div><article><h2>Hi</h2><p>{0}</article><div><p>{1}</div>",
+        "<div><h2>Hi</h2><p>{0}</div><div><article><p>Read on</article></div>",
+    ],
+)
+def test_misleading_names_and_headings_neither_add_nor_lose_text(layout):
+    assert main_text(layout.format(FIRST, prose(4, 200))) == f"Hi\n\n{FIRST}"
+
+
+@pytest.mark.parametrize(
+    "part, blocks",
+    [
+        ("<pre><code>x = 1 <span class=comment># one</span></code></pre>", ["x = 1 # one"]),
+        ("<section id=related-work><h2>Related work</h2><p>None.</section>", ["Related work", "None."]),
+        ("<h2>Comments</h2><p>Use #.<h2>Loops</h2><p>Use for.", ["Comments", "Use #.", "Loops", "Use for."]),
+    ],
+)
+def test_parts_of_an_article_that_only_sound_like_surroundings_stay(part, blocks):
+    assert main_text(f"<article><h1>Hi</h1><p>{FIRST}{part}</article>").split("\n\n") == ["Hi", FIRST, *blocks]
+
+
+def test_a_subheading_in_its_own_container_stays_with_its_text():
+    page = f"<div><p>{FIRST}</div><div><h2>Later</h2></div><div><p>{SECOND}</div>"
+    assert main_text(page).split("\n\n") == [FIRST, "Later", SECOND]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> a\n\t<b>b</b><i>c</i> &lt;p&gt; &amp;amp; &#233;&#x1F600;&nbsp;1 < 2<br>d<br> <br>e</article>"
     assert main_text(page) == "a bc <p> &amp; é😀 1 < 2 d\n\ne"
