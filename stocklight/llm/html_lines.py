@@ -62,6 +62,8 @@ class Line:
     """``rank`` is 2 inside an ``<article>``, 1 elsewhere inside ``<main>``, and 0 outside both.
 
     ``heading`` is the level from 1 to 6, or 0. Lines with the same ``container`` lie directly in one layout element.
+    Those with the same ``region`` lie at any depth in one ``<article>``, ``<main>`` or layout cell, or else in one
+    outermost layout element of the body. ``row`` tells table rows apart, and is 0 outside them.
     """
 
     text: str = ""
@@ -70,6 +72,8 @@ class Line:
     is_listed: bool = False
     bare_links: int = 0
     container: int = 0
+    region: int = 0
+    row: int = 0
 
     @property
     def is_headline(self) -> bool:
@@ -95,6 +99,8 @@ class _Element:
     is_container: bool = False
     is_stripped: bool = False
     container: int = 0
+    region: int = 0
+    row: int = 0
     worst: str = ""
     wraps_article: bool = False
     characters: int = 0
@@ -150,8 +156,8 @@ def _line(pieces: list[tuple[_Element, str]]) -> Line:
     links = sum(element.in_link for element, _ in pieces)
     if links and (first.heading == 1 or any(re.search(r"\w", text) for element, text in pieces if not element.in_link)):
         links = 0
-    words = "".join(text for _, text in pieces).split()
-    return Line(" ".join(words), first.rank, first.heading, first.in_list, links, first.container)
+    words = " ".join("".join(text for _, text in pieces).split())
+    return Line(words, first.rank, first.heading, first.in_list, links, first.container, first.region, first.row)
 
 
 def _parse(page: str) -> list[tuple[_Element, str | None]]:
@@ -200,9 +206,17 @@ def _parse(page: str) -> list[tuple[_Element, str | None]]:
     _strip_surroundings(stack[0], elements)
     for number, element in enumerate(elements, 1):
         element.container = number if element.is_container and element.parent.rank < 2 else element.parent.container
+        element.region = number if _opens_region(element) else element.parent.region
+        element.row = number if element.name == "tr" else element.parent.row
     return events
 
 
+def _opens_region(element: _Element) -> bool:
+    if element.rank:
+        return element.rank > element.parent.rank
+    return element.is_container and element.name != "body" and (element.name == "td" or not element.parent.region)
+
+
 def _strip_surroundings(page: _Element, elements: list[_Element]) -> None:
     """Strip the suspected elements, except those that turn out to wrap the article, whatever their names suggest.
 

@@ -4,6 +4,7 @@ Once the markup is gone, an article is a dense run of long lines, and what surro
 lines are summed over a sliding window. Where that sum surges an article begins, and where it dives to zero it ends.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
@@ -15,14 +16,16 @@ from stocklight.llm.arrays import map_texts
 from stocklight.llm.html_lines import Line, page_lines
 
 _TEASER_SHARE = 0.05
+_REMARK_CHARACTERS = 500
 
 
 @dataclass(frozen=True)
 class LineBlocks:
     """A block is ``window`` lines. A surge is a block of ``surge`` characters, or the fullest one of a shorter page.
 
-    The article is the largest stretch from a surge to a dive, where one with a headline counts ``headline_weight``
-    times. Other stretches continue it if they have ``rival_share`` of that size or lie in the same container.
+    The article is found at the largest stretch from a surge to a dive, where one with a headline counts
+    ``headline_weight`` times. From its headline on, every section under the same parent continues it, whatever their
+    sizes. So does any other stretch that has ``rival_share`` of that weight or lies in the same container.
     """
 
     window: int = 2
@@ -39,17 +42,18 @@ class LineBlocks:
         surge = min(self.surge, max(peak for _, peak in stretches))
         runs = [_from_headline([line for line in lines[part] if line.text]) for part, _ in stretches]
         headed = {index for index, run in enumerate(runs) if any(line.is_headline for line in run)}
-        sizes = [
-            sum(lengths[part]) * (self.headline_weight if index in headed else peak >= surge)
-            for index, (part, peak) in enumerate(stretches)
+        sizes = [sum(lengths[part]) if peak >= surge else 0 for part, peak in stretches]
+        weights = [
+            sum(lengths[part]) * self.headline_weight if index in headed else sizes[index]
+            for index, (part, _) in enumerate(stretches)
         ]
-        containers = [max(run, key=lambda line: len(line.text)).container for run in runs]
-        main = sizes.index(max(sizes))
+        containers = [_longest(run).container for run in runs]
+        main = weights.index(max(weights))
         title = max((index for index in headed if index <= main), default=main)
-        kept = {
+        kept = self._sections(runs, sizes, headed, title, main) | {
             index
-            for index in range(len(runs))
-            if index == title or sizes[index] >= self.rival_share * sizes[main] or containers[index] == containers[main]
+            for index, weight in enumerate(weights)
+            if index == title or weight >= self.rival_share * weights[main] or containers[index] == containers[main]
         }
         subheadings = {index - 1 for index in kept - {min(kept)} if all(line.heading for line in runs[index - 1])}
         return "\n\n".join(line.text for index in sorted(kept | subheadings) for line in runs[index])
@@ -68,6 +72,39 @@ class LineBlocks:
                 yield slice(start, start + len(run) - self.window + 1), max(run)
             start += len(run)
 
+    def _sections(self, runs: list[list[Line]], sizes: list[int], headed: set[int], title: int, main: int) -> set[int]:
+        """The stretches under the same parent as ``main``, from the first headline on. ``sizes`` is 0 below the surge.
+
+        The parent is its region, if that is declared or holds several sections; another region must then rival it as a
+        whole. Otherwise the parent is the page, but for the columns beside the article and a lone remark.
+        """
+        places = [_longest(run) for run in runs]
+        home, totals = places[main], Counter()
+        if home.rank == 2:
+            return set()
+        for place, size in zip(places, sizes):
+            totals[place.region] += size
+        is_wrapped = home.rank or totals[home.region] > sizes[main]
+        least = self.rival_share * totals[home.region] if is_wrapped else 0
+
+        inside, outside = set(), set()
+        for index, (run, place) in enumerate(zip(runs, places)):
+            is_beside = place.row and place.row == home.row
+            if place.region == home.region:
+                if sizes[index] or (run[0].heading > 1 and not run[-1].heading):
+                    inside.add(index)
+            elif sizes[index] and not is_beside:
+                if title <= index < main:
+                    inside.add(index)
+                elif totals[place.region] >= least:
+                    outside.add(index)
+        start = min(headed & {title, *inside, *outside}) if title in headed else 0
+        inside, outside = ({index for index in side if index >= start} for side in (inside, outside))
+        if len(outside) == 1 and sizes[lone := min(outside)] < min(sizes[main], _REMARK_CHARACTERS):
+            is_titled = runs[lone][0].heading or (lone and all(line.heading for line in runs[lone - 1]))
+            return inside | outside if is_titled else inside
+        return inside | outside
+
 
 def main_text(html: Column | str, blocks: LineBlocks = LineBlocks()) -> Column:
     """The article of each page: its blocks in page order, joined by a blank line. Empty for a null page or none."""
@@ -94,6 +131,10 @@ def _counted_lengths(lines: Sequence[Line]) -> list[int]:
     return [len(line.text) if line.rank >= rank and (line.rank == 2 or not line.bare_links) else 0 for line in lines]
 
 
+def _longest(run: list[Line]) -> Line:
+    return max(run, key=lambda line: len(line.text))
+
+
 def _from_headline(run: list[Line]) -> list[Line]:
     """Without the lines of other containers that stand just before the headline."""
     first = next((index for index, line in enumerate(run) if line.is_headline), 0)

@@ -119,6 +119,37 @@ def test_a_subheading_in_its_own_container_stays_with_its_text():
     assert main_text(page).split("\n\n") == [FIRST, "Later", SECOND]
 
 
+@pytest.mark.parametrize("parent", ["<main>{}</main>", "<body><div>{}</div></body>", "<body>{}</body>"])
+@pytest.mark.parametrize("headline", [["Hi"], []])
+@pytest.mark.parametrize("words", [(200, 200, 200, 200), (160, 240, 240), (30, 900, 30, 200), (200, 190)])
+def test_an_article_of_sibling_sections_is_kept_whole(parent, headline, words):
+    texts = [prose(seed, count) for seed, count in enumerate(words)]
+    sections = "<div>" + "".join(f"<h1>{text}</h1>" for text in headline) + "<p>" + "</div><div><p>".join(texts)
+    assert main_text(parent.format(f"{sections}</div>")).split("\n\n") == headline + texts
+
+
+def test_sections_may_be_nested_or_short_and_leave_out_what_lies_between_them():
+    page = (
+        f"<main><div><div><h1>Hi</h1><p>{FIRST}</div><div><p>{SECOND}</div></div><div class=ad>{prose(4, 200)}</div>"
+        f"<div><p>Buy now!</div><div><div><p>{OTHER}</div><div><h2>Result</h2><p>It works.</div></div>"
+        f"<div><h2>2 Comments</h2><p>{prose(5, 200)}</div></main>"
+    )
+    assert main_text(page).split("\n\n") == ["Hi", FIRST, SECOND, OTHER, "Result", "It works."]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><p>{2}</div><div><div><h1>Hi</h1><p>{0}</div><div><p>{1}</div></div><div><p>{2}</div><div><p>{2}</div>",
+        "<main><div><p>{2}</div><div><h1>Hi</h1><p>{0}</div><div><p>{1}</div></main><div><p>{0}<p>{1}</div>",
+        "<main><article><h1>Hi</h1><p>{0}<p>{1}</article><article><h2>Next</h2><p>{2}</article></main>",
+        "<div><table><tr><td><h1>Hi</h1><p>{0}<p>{1}</td><td><h2>About</h2><p>{0}<p>{1}</td></tr></table></div>",
+    ],
+)
+def test_unmarked_text_around_the_sections_stays_out(layout):
+    assert main_text(layout.format(FIRST, SECOND, OTHER)).split("\n\n") == ["Hi", FIRST, SECOND]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> a\n\t<b>b</b><i>c</i> &lt;p&gt; &amp;amp; &#233;&#x1F600;&nbsp;1 < 2<br>d<br> <br>e</article>"
     assert main_text(page) == "a bc <p> &amp; é😀 1 < 2 d\n\ne"
