@@ -1,6 +1,7 @@
-"""The built-in catalogue: short licences in full, standard file headers, and one-line notices, by SPDX identifier."""
+"""The built-in catalogue: licences in full, standard file headers, and one-line notices, by SPDX identifier."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -68,6 +69,8 @@ _GNU_LICENSES = {
     "AGPL": ("GNU Affero General Public License", ("3.0",)),
 }
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 _CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _CREATIVE_COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
@@ -111,6 +114,7 @@ def license_texts() -> Iterator[tuple[str, str]]:
         bodies.append((f"BSD-{count}-Clause", _BSD.format(clauses="\n".join(clauses))))
     for (identifier, body), title in product(bodies, ("", "{0} License", "The {0} License", "The {0} License ({0})")):
         yield identifier, f"{title.format(identifier)}\n\n{body}"
+    yield from _long_licenses()
     yield "Apache-2.0", APACHE_HEADER
     yield "MPL-2.0", _MOZILLA_HEADER
     yield ALL_RIGHTS_RESERVED, "All rights reserved."
@@ -119,3 +123,18 @@ def license_texts() -> Iterator[tuple[str, str]]:
             yield f"{short}-{version}-or-later", _GNU_HEADER.format(name=name, version=version.removesuffix(".0"))
     for identifier in dict(license_names()):
         yield identifier, f"SPDX-License-Identifier: {identifier}"
+
+
+def _long_licenses() -> Iterator[tuple[str, str]]:
+    """The texts in ``license_files``, also without their appendix on how to apply them, which copies often omit."""
+    for file in (files(__package__) / "license_files").iterdir():
+        if not file.name.endswith(".txt"):
+            continue
+        identifier, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        yield identifier, text
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield identifier, terms
+            yield identifier, terms + end
+        if identifier == "Apache-2.0":
+            yield identifier, f"{terms}{end}\n\n{APACHE_HEADER}"

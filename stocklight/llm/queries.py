@@ -17,7 +17,7 @@ from stocklight.llm.byte_bpe import ByteVocabulary, encode_documents
 from stocklight.llm.embedding_duplicates import embedding_duplicate_groups
 from stocklight.llm.html_text import extract_main_text
 from stocklight.llm.labelled import HeldOut
-from stocklight.llm.licenses import scan_licenses
+from stocklight.llm.licenses import known_licenses, read_licenses, scan_licenses
 from stocklight.llm.minhash import MinHash
 from stocklight.llm.mixing import count_words, plan_mixture
 from stocklight.llm.near_duplicates import near_duplicate_groups
@@ -41,9 +41,15 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def license_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The known licence texts and notices in each document."""
-    return scan_licenses(read_table(spark, folder, "documents"))
+def license_scan(spark: SparkSession, folder: str, license_dir: str | None = None) -> DataFrame:
+    """The known licence texts and notices in each document.
+
+    ``license_dir`` is a folder with one ``<identifier>.txt`` per licence, which are added to the built-in catalogue.
+    """
+    catalog = known_licenses(spark)
+    if license_dir:
+        catalog = catalog.union(read_licenses(spark, license_dir))
+    return scan_licenses(read_table(spark, folder, "documents"), catalog)
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:

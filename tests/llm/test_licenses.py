@@ -1,5 +1,6 @@
 import hashlib
 import textwrap
+from importlib.resources import files
 
 import pytest
 
@@ -70,6 +71,29 @@ def test_own_catalogues_are_read_from_files_and_ties_go_to_the_first_name(spark,
     assert scan_licenses(documents(spark, []), catalog).collect() == []
 
 
+def test_a_document_that_is_a_long_licence_is_recognised(spark):
+    gnu = [f"{name}-only" for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0")]
+    cases = []
+    for name in ["Apache-2.0", "MPL-2.0", "CC0-1.0", "CC-BY-3.0", *gnu]:
+        text = (files("stocklight.llm") / "license_files" / f"{name}.txt").read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        reworded = textwrap.indent(text.upper().replace(" LICENSE", " LICENCE"), "# ")
+        cases += [(copy, name) for copy in (text, reworded, terms, terms + end)]
+        # The added clause is made up.
+        cases.append((f"{terms}\nIt may be used only on Sundays.\n{end}", None))
+    scanned = scan_licenses(documents(spark, [(key, text) for key, (text, _) in enumerate(cases)]))
+    assert dict(scanned.select("doc_id", "license").collect()) == {key: name for key, (_, name) in enumerate(cases)}
+
+
+def test_a_folder_of_licences_adds_to_the_built_in_ones(spark, tmp_path):
+    (tmp_path / "own").mkdir()
+    # This licence is made up.
+    (tmp_path / "own" / "Alpha-1.0.txt").write_text("Use it freely.")
+    documents(spark, [(1, "use it\nfreely"), (2, MIT)]).write.parquet(str(tmp_path / "documents.parquet"))
+    scanned = license_scan(spark, str(tmp_path), license_dir=str(tmp_path / "own"))
+    assert dict(scanned.select("doc_id", "license").collect()) == {1: "Alpha-1.0", 2: "MIT"}
+
+
 def test_the_corpus_scan_finds_every_notice_without_python(spark, extract):
     notices = {
         "Released under the MIT License.": "MIT",
