@@ -32,10 +32,13 @@ class PivotIndex:
     There are about four times the square root of the rows as pivots, which balances describing against verifying, and
     at most ``max_pivots``. They are chosen from a sample of twice as many rows. A block of a list holds twice the
     average list, within the bounds ``block_rows``.
+
+    The more pivots there are, the fewer two close vectors share. One is enough to bring them into the same list, so
+    asking for more shuffles no less and loses links as the table grows.
     """
 
     nearest: int = 8
-    min_shared: int = 2
+    min_shared: int = 1
     max_pivots: int = 16_384
     block_rows: tuple[int, int] = (128, 16_384)
 

@@ -39,6 +39,15 @@ def test_pairs_at_the_very_threshold_nearly_always_share_enough_pivots(dimension
     assert np.mean([len(set(a) & set(b)) >= 2 for a, b in zip(one, other)]) > 0.98
 
 
+def test_links_at_the_threshold_are_found_among_as_many_pivots_as_the_largest_table_has(spark, monkeypatch):
+    pivots = Pivots(unit_vectors(2, PivotIndex().max_pivots, 64), math.acos(0.93))
+    monkeypatch.setattr(Pivots, "choose", lambda *_: pivots)
+    firsts = unit_vectors(1, 1_000, 64)
+    vectors = np.vstack([firsts, at_cosine(firsts, 0.930001, 3)])
+    rows = embeddings(spark, [(key, vector, 0) for key, vector in enumerate(vectors)])
+    assert embedding_duplicate_groups(rows, 0.93).where("vec_id = component_id + 1000").count() >= 995
+
+
 @pytest.mark.parametrize("block_rows", [(40, 40), (5_000, 5_000)])
 def test_links_are_counted_exactly_in_and_around_a_cluster_of_a_third_of_the_rows(spark, block_rows):
     loners = unit_vectors(1, 500, 32)
