@@ -191,6 +191,11 @@ def test_null_empty_long_and_repeated_pages(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_the_corpus_articles_are_also_found_without_their_tag(extract):
+    for page in stored(extract, "pages", "page_id", "html").values():
+        assert main_text(re.sub("<(/?)article>", r"<\1div>", page)) == main_text(page)
+
+
 def test_every_corpus_page_gives_exactly_its_article(spark, extract):
     def article(page):
         blocks = re.split("<[^>]*>", page.partition("<article>")[2].partition("</article>")[0])
