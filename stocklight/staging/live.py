@@ -20,8 +20,17 @@ from stocklight.staging.extracts import ALL_EXTRACTS, Extract
 
 PAGE_SIZE_PER_PLANT = 2_000
 
-# A body can be megabytes, and a reader decodes thousands of rows at once unless the row groups are smaller.
-_FEW_PAGES_PER_GROUP = {"parquet.block.row.count.limit": 32}
+# A body can be a few bytes or megabytes, so row groups end by size. A reader decodes thousands of rows at once unless
+# the groups are smaller, but it also fetches the indexes of every group, which outweigh the pages of a tiny one.
+_GROUPS_BY_SIZE = {
+    "parquet.block.size": 4 * 1024 * 1024,
+    # The size is checked after every page, as small ones say nothing about the next.
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    # It counts stored bytes. Snappy without a dictionary shrinks text 22 times at most, which bounds a decoded group.
+    "compression": "snappy",
+    "parquet.enable.dictionary#body": "false",
+}
 
 
 def plan_scans(extracts: Sequence[Extract], borders: Mapping[str, Sequence[Key]]) -> list[Scan]:
@@ -84,7 +93,7 @@ def land_full_extract(
         last_kept_scan = kept.agg(F.max("scan_id")).first()[0]
     pages = pull_pages(spark, transport, scans, first_scan_id=(last_kept_scan or 0) + 1)
     if last_kept_scan is None:
-        return warehouse.replace(LANDED_PAGES, pages, **_FEW_PAGES_PER_GROUP)
+        return warehouse.replace(LANDED_PAGES, pages, **_GROUPS_BY_SIZE)
     return land_pages(pages, warehouse, names)
 
 
@@ -96,9 +105,9 @@ def land_pages(pages: DataFrame, warehouse: Warehouse, entity_names: Sequence[st
     if entity_names is not None:
         pages = pages.where(F.col("entity").isin(list(entity_names)))
     if entity_names is None or not warehouse.parts(LANDED_PAGES):
-        return warehouse.replace(LANDED_PAGES, pages, **_FEW_PAGES_PER_GROUP)
+        return warehouse.replace(LANDED_PAGES, pages, **_GROUPS_BY_SIZE)
     replaced = warehouse.spark.tvf.explode(F.lit(list(entity_names))).toDF("entity")
-    return warehouse.replace_keys(LANDED_PAGES, replaced, pages, **_FEW_PAGES_PER_GROUP)
+    return warehouse.replace_keys(LANDED_PAGES, replaced, pages, **_GROUPS_BY_SIZE)
 
 
 def land_product_changes(
@@ -113,5 +122,5 @@ def land_product_changes(
     scans = [Scan(product, keys, scope, tuple(product.fields)) for keys in ranges_between(borders)]
     last_scan_id = warehouse.read(LANDED_PAGES).agg(F.max("scan_id")).first()[0] or 0
     pages = pull_pages(warehouse.spark, transport, scans, DELTA, last_scan_id + 1)
-    warehouse.append(LANDED_PAGES, pages, **_FEW_PAGES_PER_GROUP)
+    warehouse.append(LANDED_PAGES, pages, **_GROUPS_BY_SIZE)
     return warehouse.read(LANDED_PAGES)

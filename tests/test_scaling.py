@@ -1,21 +1,25 @@
 """Properties of the physical plans that small results would not reveal."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stocklight.audits.queries import detect_date_columns
 from stocklight.models.mart import mart_of
+from stocklight.models.names import LANDED_PAGES
 from stocklight.models.sales import sales_demand
 from stocklight.operators import flatten
 from stocklight.operators.joins import join_around_hubs, lookup, within_ranges_of
 from stocklight.operators.keyed import top_per_key
 from stocklight.operators.running import running_sum
 from stocklight.sources.entities import PRODUCT, SALES_ITEM, SALES_LINE
-from stocklight.sources.pages import DELTA, read_entity
+from stocklight.sources.pages import DELTA, FULL, read_entity
 from stocklight.sources.queries import odata_page_decode
 from stocklight.sources.tables import ExtractFolder
+from stocklight.staging.live import land_pages
 from tests.builders import rows_of
 
 
@@ -50,6 +54,18 @@ def hot_rows(spark):
     return spark.range(90_000, numPartitions=8).selectExpr("id", "string(if(id % 3 = 0, -1, id % 5000)) AS key")
 
 
+def pages_with(spark, count, body):
+    """One task's pages, whose bodies are filler made up for the test."""
+    ids = spark.range(count, numPartitions=1).toDF("page_id")
+    return ids.withColumns({"feed": F.lit(FULL), "entity": F.lit(PRODUCT.name), "body": F.expr(body)})
+
+
+def last_landed_row_groups(warehouse):
+    [file] = Path(warehouse.parts(LANDED_PAGES)[-1].folder.path).glob("*.parquet")
+    footer = pq.read_metadata(file)
+    return [footer.row_group(index) for index in range(footer.num_row_groups)]
+
+
 def test_the_mart_stays_in_the_jvm_and_reads_only_what_it_needs(spark, small_extract, as_if_huge, plan_of):
     plan = plan_of(mart_of(ExtractFolder(spark, small_extract)))
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast|rangepartitioning", plan)
@@ -123,3 +139,19 @@ def test_links_to_other_entities_cost_no_second_pass_over_the_records(spark, mon
     assert names('{"A": 1, "__metadata": {"uri": "x"}, "to_B": {"__deferred": {"uri": "y"}}}') == ["A"]
     assert depths == [1]
     assert names('{"to_B": {"__deferred": {}, "C": 2}, "D": {"E": 3}, "F": {}}') == ["D.E", "to_B.C"]
+
+
+def test_small_pages_share_a_row_group_in_whole_and_partial_landings(spark, warehouse):
+    pages = pages_with(spark, 3_200, "sha2(string(page_id), 512)")
+    for entity_names in (None, [PRODUCT.name]):
+        assert rows_of(land_pages(pages, warehouse, entity_names)) == rows_of(pages)
+        assert [group.num_rows for group in last_landed_row_groups(warehouse)] == [3_200]
+
+
+def test_large_pages_after_small_ones_stay_in_row_groups_that_a_reader_can_hold(spark, warehouse, settings):
+    settings({"spark.sql.parquet.compression.codec": "zstd"})
+    land_pages(pages_with(spark, 1_500, "repeat('x', if(page_id < 1000, 1, 500000))"), warehouse)
+    ids = [group.column(0).statistics for group in last_landed_row_groups(warehouse)]
+    large_pages = [len(range(max(span.min, 1_000), span.max + 1)) for span in ids]
+    assert sum(large_pages) == 500
+    assert max(large_pages) * 500_000 < 100_000_000
