@@ -13,7 +13,9 @@ from stocklight.plans import queries
 from stocklight.plans.build import ALL_MODELS, build_models
 from stocklight.sinks.warehouse import MissingTableError
 from stocklight.sources.entities import STOCK
+from stocklight.sources.pages import FULL, select_pages
 from stocklight.sources.tables import MissingColumnError
+from tests import worked
 from tests.builders import GivenTables, rows_of, staged
 
 
@@ -73,3 +75,15 @@ def test_a_refresh_never_mixes_two_days(spark, small_extract, warehouse):
     assert len(rows_of(availability(spark, small_extract, target=warehouse.root.path), *future)) > 1
     later = queries.availability_incremental_refresh(spark, small_extract, date(2040, 1, 1), warehouse.root.path)
     assert set(rows_of(later, *future)) == {(0, 0)}
+
+
+def test_scanning_the_pages_that_a_run_landed_reads_no_more_than_their_text(spark, answer, warehouse):
+    pages = [worked.page(STOCK, {"Material": f"M{number}", "Plant": "7500"}) for number in range(3_200)]
+    reviews = answer(queries.warehouse_query_run, *pages, target=warehouse.root.path)
+    assert [name for name, *_ in reviews] == sorted(queries.DAILY_REVIEWS)
+
+    counters = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getGlobalStorageStatistics().get("file")
+    read_before = counters.getLong("bytesRead")
+    bodies = [row.body for row in select_pages(warehouse.read(names.LANDED_PAGES), FULL, [STOCK]).collect()]
+    assert len(bodies) == len(pages)
+    assert 0 < counters.getLong("bytesRead") - read_before < sum(map(len, bodies))
