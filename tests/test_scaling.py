@@ -15,12 +15,14 @@ from stocklight.operators import flatten
 from stocklight.operators.joins import join_around_hubs, lookup, within_ranges_of
 from stocklight.operators.keyed import top_per_key
 from stocklight.operators.running import running_sum
-from stocklight.sources.entities import PRODUCT, SALES_ITEM, SALES_LINE
+from stocklight.sources.entities import BILLING_ITEM, PRODUCT, SALES_ITEM, SALES_LINE
 from stocklight.sources.pages import DELTA, FULL, read_entity
 from stocklight.sources.queries import odata_page_decode
 from stocklight.sources.tables import ExtractFolder
+from stocklight.staging.extracts import BILLING_ITEMS
 from stocklight.staging.live import land_pages
-from tests.builders import rows_of
+from stocklight.staging.load import load_staging
+from tests.builders import by_key, envelope, landed, response, rows_of
 
 
 @pytest.fixture
@@ -155,3 +157,16 @@ def test_large_pages_after_small_ones_stay_in_row_groups_that_a_reader_can_hold(
     large_pages = [len(range(max(span.min, 1_000), span.max + 1)) for span in ids]
     assert sum(large_pages) == 500
     assert max(large_pages) * 500_000 < 100_000_000
+
+
+def test_first_records_are_staged_in_splits_however_large_their_shuffle_partition(spark, warehouse, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    settings({"spark.sql.files.maxPartitionBytes": "16kb", "parquet.block.size": "16384"})
+    items = [{"BillingDocument": f"D{n}", "BillingDocumentItem": "10", "Material": f"M{n}"} for n in range(9_000)]
+    repeats = [item | {"Material": "later", "Note": "later"} for item in items[::3]]
+    pages = [response(BILLING_ITEM, envelope(*records), page_no) for page_no, records in enumerate([items, repeats], 1)]
+    load_staging(landed(spark, *pages), warehouse, [BILLING_ITEMS])
+    stored = warehouse.read(BILLING_ITEMS.table)
+    assert by_key(stored, "billing_document", "material") == {f"D{n}": f"M{n}" for n in range(9_000)}
+    assert "note" not in stored.columns
+    assert max(rows_of(stored, "_metadata.file_name").values()) < 3_000
