@@ -9,7 +9,7 @@ from stocklight.functions.quantities import TOTAL, WHOLE_TOTAL, or_zero, total,
 from stocklight.models import PLACE
 from stocklight.models.inventory import located_stock
 from stocklight.models.sales import ITEM, LINE, OPEN_ORDER_STATUSES, OPEN_QUANTITY, unrejected_items
-from stocklight.operators.joins import union_by_name, within_ranges_of
+from stocklight.operators.joins import distinct_by_partition, union_by_name, within_ranges_of
 from stocklight.sources.entities import SALES_LINE, SALES_ORDER
 from stocklight.storage import Intermediate
 from stocklight.streaming.live_table import LiveTable
@@ -45,26 +45,28 @@ class OrderIntake(LiveTable):
 class LiveAvailability(LiveTable):
     """Each stocked place's free stock less the open quantity of the schedule lines that have arrived.
 
-    Stock and items are fixed at the first start. Items are stored in order, so a batch reads only those near its own
-    orders. The state holds each line's key, so a line counts once however much later it comes again.
+    Stock and items are fixed at the first start. Items are stored in sorted buckets, so a batch reads only those near
+    its own orders and shuffles none. The state holds each line's key, so a line counts once however much later it
+    comes again.
     """
 
     name = "LIVE_Availability"
 
     def follow(self, lines: DataFrame, stock: DataFrame, items: DataFrame) -> StreamingQuery:
-        item_places = unrejected_items(items).select(*ITEM, *PLACE).distinct()
-        in_order = item_places.repartitionByRange(*ITEM).sortWithinPartitions(*ITEM)
-        item_places = self.warehouse.read_or_create(f"{self.name}_Items", in_order)
+        item_table, item_places = f"{self.name}_Items", unrejected_items(items).select(*ITEM, *PLACE)
+        if not self.warehouse.parts(item_table):
+            item_places = distinct_by_partition(item_places, ITEM)
+        item_places = self.warehouse.read_or_create(item_table, item_places, bucket_by=ITEM)
         if not self.warehouse.parts(self.name):
             opening = located_stock(stock, PLACE).selectExpr(*PLACE, "free_stock", "0 AS line_count", "0 AS open_qty")
             self.add(opening, _BEFORE_FIRST_BATCH)
 
         def store(new_lines: DataFrame, batch_id: int) -> None:
             sums = [F.count("*").alias("line_count"), total(OPEN_QUANTITY).alias("open_qty")]
-            # A written batch has a known size, so Spark broadcasts a small one instead of shuffling the items.
-            with Intermediate(new_lines.groupBy(*ITEM).agg(*sums)) as totals:
-                nearby = item_places.where(within_ranges_of(totals.frame, "sales_order"))
-                placed = nearby.join(totals.frame, ITEM).drop(*ITEM)
+            with Intermediate(new_lines.select(*ITEM, OPEN_QUANTITY)) as batch:
+                nearby = item_places.where(within_ranges_of(batch.frame, "sales_order"))
+                # The shuffle that sums the lines also brings each total to its item's bucket.
+                placed = nearby.join(batch.frame.groupBy(*ITEM).agg(*sums), ITEM).drop(*ITEM)
                 self.add(placed.withColumn("free_stock", F.lit(None).cast(WHOLE_TOTAL)), batch_id)
 
         return self._follow(SALES_LINE.normalize(lines).select(*LINE, OPEN_QUANTITY).dropDuplicates(LINE), store)

@@ -88,3 +88,21 @@ def settings(spark):
     yield change
     for name, value in original.items():
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture
+def shuffled_rows(spark, settings):
+    """Count the rows that an action writes to shuffles, when no table is small enough to be broadcast unasked."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def count(action):
+        first_job = context.dagScheduler().numTotalJobs()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+        # A long session forgets skipped stages first, and those wrote nothing.
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    return count

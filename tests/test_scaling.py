@@ -12,9 +12,10 @@ from stocklight.models.mart import mart_of
 from stocklight.models.names import LANDED_PAGES
 from stocklight.models.sales import sales_demand
 from stocklight.operators import flatten
-from stocklight.operators.joins import join_around_hubs, lookup, within_ranges_of
+from stocklight.operators.joins import distinct_by_partition, join_around_hubs, lookup, within_ranges_of
 from stocklight.operators.keyed import top_per_key
 from stocklight.operators.running import running_sum
+from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources.entities import BILLING_ITEM, PRODUCT, SALES_ITEM, SALES_LINE
 from stocklight.sources.pages import DELTA, FULL, read_entity
 from stocklight.sources.queries import odata_page_decode
@@ -109,6 +110,26 @@ def test_the_ranges_of_a_batch_reach_the_scan_of_a_large_table(spark, warehouse,
     assert nearby.count() == 6
 
 
+def test_copies_of_a_hot_key_are_dropped_before_they_are_shuffled(hot_rows, shuffled_rows):
+    rows = hot_rows.selectExpr("nullif(key, '-1') AS key", "id % 2 AS value")
+    distinct = distinct_by_partition(rows, ["key"])
+    assert shuffled_rows(distinct.collect) < 61_000
+    assert rows_of(distinct) == rows_of(rows.distinct())
+    assert distinct_by_partition(rows.where("value < 0"), ["key"]).isEmpty()
+
+
+@pytest.mark.parametrize("first_stored_by, size", [(["id"], 500), (["id"], 0), ([], 500)])
+def test_a_table_opened_in_buckets_joins_rightly_however_it_was_stored(
+    spark, settings, as_if_huge, tmp_path, first_stored_by, size
+):
+    root = tmp_path / "it's 100% here"
+    Warehouse(spark, root).read_or_create("t", spark.range(size), bucket_by=first_stored_by)
+    settings({"spark.sql.shuffle.partitions": "5"})
+    stored = Warehouse(spark, root).read_or_create("t", spark.range(1), bucket_by=["id"])
+    assert rows_of(stored.join(spark.range(0, 900, 3), "id")) == rows_of(spark.range(0, size, 3))
+    assert not spark.catalog.listTables()
+
+
 def test_a_top_list_is_cut_before_the_shuffle(hot_rows, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(top_per_key(hot_rows, ["key"], ["id"], 20)))
 

@@ -9,6 +9,7 @@ import pytest
 
 from stocklight.models.inventory import STOCK_QUANTITY
 from stocklight.models.sales import OPEN_QUANTITY
+from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources import entities
 from stocklight.sources.entities import BILLING_ITEM, PRODUCT
 from stocklight.sources.pages import PAGE_SCHEMA
@@ -119,6 +120,37 @@ def test_a_line_delivered_again_reduces_availability_once(spark, warehouse, arri
     assert after(("1", "1", "1", "4"), ("1", "1", "2", "7"), ("1", "1", "3", None)) == {"busy": (3, -2), "idle": (0, 1)}
 
 
+def test_a_batch_shuffles_its_lines_twice_and_no_stored_item(spark, warehouse, arrive, shuffled_rows):
+    stock = staged(spark, entities.STOCK, "material plant storage_location", ("M", "P", "L"))
+    item_columns = "sales_order sales_order_item material production_plant storage_location"
+    items = staged(spark, entities.SALES_ITEM, item_columns, *[(f"{n:04}", "1", "M", "P", "L") for n in range(9_000)])
+    columns = f"sales_order sales_order_item schedule_line {OPEN_QUANTITY}"
+
+    def catch_up(number):
+        lines = arrive(entities.SALES_LINE, columns, *[(f"{n:04}", "1", number, "2") for n in range(0, 9_000, 9)])
+        LiveAvailability(Warehouse(spark, warehouse.root.path)).follow(lines, stock, items).awaitTermination()
+
+    assert shuffled_rows(lambda: catch_up("1")) < 9_000 + 2_100
+    assert shuffled_rows(lambda: catch_up("2")) < 2_100
+    assert by_key(LiveAvailability(warehouse).read(), "material", "line_count", "open_qty") == {"M": (2_000, 4_000)}
+
+
+def test_null_keys_match_nothing_and_an_item_at_two_places_counts_at_both(spark, warehouse, arrive):
+    stock = staged(spark, entities.STOCK, "material plant storage_location", *[("M", "P", name) for name in "ABC"])
+    item_columns = "sales_order sales_order_item storage_location material production_plant"
+    places = [("1", "1", "A"), ("1", "1", "A "), ("1", "1", "B"), ("1", None, "C"), (None, "1", "C"), ("2", "1", None)]
+    items = staged(spark, entities.SALES_ITEM, item_columns, *[(*place, "M", "P") for place in places])
+    columns = f"sales_order sales_order_item schedule_line {OPEN_QUANTITY}"
+    table = LiveAvailability(warehouse)
+
+    def after(*lines):
+        table.follow(arrive(entities.SALES_LINE, columns, *lines), stock, items).awaitTermination()
+        return by_key(table.read(), "storage_location", "open_qty")
+
+    assert after() == after((None, "1", "1", "5")) == {"A": 0, "B": 0, "C": 0}
+    assert after(("1", "1", None, "4"), ("1", None, "1", "6"), ("2", "1", "1", "7")) == {"A": 4, "B": 4, "C": 0}
+
+
 def test_receipts_meet_their_lines_whichever_comes_first(warehouse, arrive):
     line_columns = "purchasing_document purchasing_document_item schedule_line schedule_line_delivery_date"
     receipt_columns = (
