supply_pegging: pay the second shuffle only for hot keys

Symptom: 0.05 GB of input made 290 MB of shuffle writes and 374 MB of reads.
Evidence: Every row took the route meant for hot keys. Items and lines were shuffled to drop copies and again to join (109 MB). Each of four running scans shuffled by range and then by slice (129 MB), and drawing the range borders ran the joins twice.
Fix: Find hot keys with a bounded sketch and keep the two shuffles for them alone. Other rows lose their copies in the join's own shuffle and are scanned as whole groups. Lines and supplies share one downward scan instead of a full join and two scans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 908 -> 560 s, shuffle 3.08 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 3032 -> 2036 s, shuffle 19.02 -> 6.43 GB, spill 0.01 -> 0.00 GB, read 5.83 -> 6.19 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 810 -> 646 s, shuffle 2.98 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.08 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -9,7 +9,7 @@ from stocklight.clock import today
 from stocklight.functions.dates import start_of_day
 from stocklight.functions.quantities import total
 from stocklight.models import PLACE
-from stocklight.operators.joins import union_by_name
+from stocklight.operators.joins import join_distinct, union_by_name
 from stocklight.sources.entities import INBOUND_DELIVERY, PURCHASE_ITEM, PURCHASE_LINE
 
 PURCHASE = PURCHASE_ITEM.key_columns
@@ -67,7 +67,7 @@ def placed_purchase_lines(items: DataFrame, lines: DataFrame) -> DataFrame:
 def distinct_open_lines(items: DataFrame, lines: DataFrame, *item_columns: str) -> DataFrame:
     """Each schedule line of an open item once, with its ``due_date``, ``expected_qty`` and the named item columns."""
     line_rows = purchase_lines(lines).select(*PURCHASE, "schedule_line", "due_date", "expected_qty")
-    return line_rows.distinct().join(open_purchase_items(items).select(*PURCHASE, *item_columns).distinct(), PURCHASE)
+    return join_distinct(line_rows, open_purchase_items(items).select(*PURCHASE, *item_columns), PURCHASE)
 
 
 def purchase_supply(items: DataFrame, lines: DataFrame, as_of: date | None = None) -> DataFrame:

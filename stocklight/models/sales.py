@@ -10,7 +10,7 @@ from stocklight.functions.codes import is_blank, is_filled
 from stocklight.functions.dates import start_of_day
 from stocklight.functions.quantities import total
 from stocklight.models import PLACE
-from stocklight.operators.joins import lookup
+from stocklight.operators.joins import join_distinct, lookup
 from stocklight.sources.entities import SALES_ITEM, SALES_LINE, SALES_ORDER
 
 ITEM = SALES_ITEM.key_columns
@@ -52,7 +52,7 @@ def distinct_lines(
 ) -> DataFrame:
     """Each schedule line of an unrejected item once, with its three numbers and the named columns of both."""
     line_rows = SALES_LINE.normalize(lines).withColumnRenamed(OPEN_QUANTITY, "open_qty").select(*LINE, *line_columns)
-    return line_rows.distinct().join(unrejected_items(items).select(*ITEM, *item_columns).distinct(), ITEM)
+    return join_distinct(line_rows, unrejected_items(items).select(*ITEM, *item_columns), ITEM)
 
 
 def open_lines(items: DataFrame, lines: DataFrame, *item_columns: str) -> DataFrame:

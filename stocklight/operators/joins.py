@@ -70,6 +70,17 @@ def distinct_by_partition(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _first_copies(thinned.repartition(shuffle_partitions(rows.sparkSession), *keys), keys)
 
 
+def join_distinct(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The inner join of both sides' distinct rows, in one shuffle of each. The keys must have the same types.
+
+    Only the rows of hot keys are shuffled twice, so that their copies go first and Spark can split what remains.
+    """
+    is_hot = has_hot_key(left.select(*keys).union(right.select(*keys)), keys)
+    hot_left, hot_right = (side.where(is_hot).distinct() for side in (left, right))
+    other_left, other_right = (_first_copies(side.where(~is_hot).repartition(*keys), keys) for side in (left, right))
+    return other_left.join(other_right, keys).union(hot_left.join(hot_right, keys))
+
+
 def without_ids(
     frame: DataFrame, ids: DataFrame, max_listed: int = MAX_LISTED_IDS, max_broadcast: int = MAX_BROADCAST_IDS
 ) -> DataFrame:

@@ -1,6 +1,12 @@
-"""Running aggregates and exact medians that do not send a whole group to one task."""
+"""Running aggregates and exact medians that do not send a whole group to one task.
+
+Slicing a group costs a shuffle of its own. Where most groups are small, pass a filter on the keys as ``sliced``, such
+as ``has_hot_key``: the other groups are then scanned whole. It must never be null, and does not change the result.
+"""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,18 +15,32 @@ from stocklight.operators.joins import lookup
 from stocklight.storage import materialize
 
 Order = Sequence[Column | str]
+Names = str | Sequence[str]
+
+_UNSLICED = -1
 
 
-def running_sum(frame: DataFrame, keys: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+def running_sum(
+    frame: DataFrame, keys: Sequence[str], order: Order, value: str, name: str, sliced: Column | None = None
+) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to and including each row."""
-    return _running(frame, keys, order, value, name, F.sum, lambda a, b: F.coalesce(a + b, a, b), True)
+    return _running(frame, keys, order, value, name, F.sum, lambda a, b: F.coalesce(a + b, a, b), True, sliced)
 
 
 def running_min(
-    frame: DataFrame, keys: Sequence[str], order: Order, value: str, name: str, inclusive: bool = True
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    value: Names,
+    name: Names,
+    inclusive: bool = True,
+    sliced: Column | None = None,
 ) -> DataFrame:
-    """Add ``name``: the least ``value`` so far, which leaves out the row itself unless ``inclusive``."""
-    return _running(frame, keys, order, value, name, F.min, F.least, inclusive)
+    """Add ``name``: the least ``value`` so far, which leaves out the row itself unless ``inclusive``.
+
+    Several values, each with a name of its own, share one scan.
+    """
+    return _running(frame, keys, order, value, name, F.min, F.least, inclusive, sliced)
 
 
 def running_max(
@@ -46,11 +66,12 @@ def _running(
     frame: DataFrame,
     keys: Sequence[str],
     order: Order,
-    value: str,
-    name: str,
+    value: Names,
+    name: Names,
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
     inclusive: bool,
+    sliced: Column | None = None,
 ) -> DataFrame:
     """A two-level prefix scan.
 
@@ -58,24 +79,29 @@ def _running(
     is scanned alone, and a group that continues from earlier slices then receives their aggregate. The scan is
     stored because the slice borders come from a sample and both levels must see the same ones.
     """
+    sources = {name: value} if isinstance(name, str) else dict(zip(name, value, strict=True))
+    sliced = F.lit(True) if sliced is None else sliced
+    slices = frame.where(sliced).repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    whole_groups = frame.where(~sliced).withColumn("_slice", F.lit(_UNSLICED))
+
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
-    through_row = aggregate(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
-    before_row = aggregate(value).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    scans = {result: aggregate(source).over(so_far) for result, source in sources.items()}
     is_last = F.lead("_slice").over(in_slice).isNull()
-    scanned = materialize(
-        frame.repartitionByRange(*keys, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumns({name: through_row if inclusive else before_row, "_is_last": is_last})
-    )
+    scanned = materialize(slices.union(whole_groups).withColumns(scans | {"_is_last": is_last}))
 
-    slice_total = F.col(name) if inclusive else combine(F.col(name), F.col(value))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = {
+        f"_carried_{result}": F.col(result) if inclusive else combine(F.col(result), F.col(source))
+        for result, source in sources.items()
+    }
     carried = (
-        scanned.where("_is_last")
-        .withColumn("_total", slice_total)
-        .select(*keys, "_slice", aggregate("_total").over(earlier_slices).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        scanned.where(F.col("_is_last") & (F.col("_slice") > _UNSLICED))
+        .withColumns(totals)
+        .select(*keys, "_slice", *[aggregate(total).over(earlier_slices).alias(total) for total in totals])
+        .where(reduce(or_, map(F.isnotnull, totals)))
     )
     # Only the first group of a slice can have begun earlier, so the broadcast holds at most one row per slice.
     joined = lookup(scanned, F.broadcast(carried), [*keys, "_slice"])
-    return joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_slice", "_is_last", "_carried")
+    results = {result: combine(F.col(result), F.col(f"_carried_{result}")) for result in sources}
+    return joined.withColumns(results).drop("_slice", "_is_last", *totals)

@@ -12,8 +12,9 @@ from stocklight.models import MATERIAL_PLANT
 from stocklight.models.inventory import located_stock
 from stocklight.models.purchasing import PURCHASE, distinct_open_lines
 from stocklight.models.sales import LINE, open_lines
-from stocklight.operators.joins import lookup, union_by_name
-from stocklight.operators.running import running_min, running_sum
+from stocklight.operators.joins import has_hot_key, lookup, union_by_name
+from stocklight.operators.running import Order, running_min, running_sum
+from stocklight.storage import materialize
 
 _PURCHASE_LINE = [*PURCHASE, "purchase_schedule_line"]
 
@@ -29,7 +30,7 @@ def supply_queue(
     kind = F.when(F.isnull("purchase_order"), "stock").otherwise("purchase")
     supplies = union_by_name([on_hand, incoming]).where("qty > 0").withColumn("supply_type", kind)
     dated = supplies.withColumn("supply_date", F.greatest("due_date", start_of_day(as_of).cast("date")))
-    return running_sum(dated, MATERIAL_PLANT, ["supply_date", *_PURCHASE_LINE], "qty", "level")
+    return _queued(dated, ["supply_date", *_PURCHASE_LINE])
 
 
 def peg_supply(items: DataFrame, lines: DataFrame, supply: DataFrame) -> DataFrame:
@@ -39,27 +40,33 @@ def peg_supply(items: DataFrame, lines: DataFrame, supply: DataFrame) -> DataFra
     supply ends, and its other party is the next one to end. A downward scan finds that, so nothing is paired.
     """
     owed = open_lines(items, lines, *MATERIAL_PLANT).where(is_filled(*MATERIAL_PLANT))
-    queue = [F.asc_nulls_last("confirmed_delivery_date"), *LINE]
-    demand = running_sum(owed.withColumnRenamed("open_qty", "qty"), MATERIAL_PLANT, queue, "qty", "level")
+    demand = _queued(owed.withColumnRenamed("open_qty", "qty"), [F.asc_nulls_last("confirmed_delivery_date"), *LINE])
 
     def stretches(queued: DataFrame, side: str, *columns: str) -> DataFrame:
         end = F.col("level").cast(TOTAL).alias("end")
         stretch = F.struct(end, (end - F.col("qty")).cast(TOTAL).alias("start"), *columns)
         return queued.select(*MATERIAL_PLANT, end, stretch.alias(side))
 
-    axis = stretches(demand, "line", *LINE).join(
-        stretches(supply, "source", "supply_type", *_PURCHASE_LINE, "supply_date"), [*MATERIAL_PLANT, "end"], "full"
-    )
-    for side in ("line", "source"):
-        axis = running_min(axis, MATERIAL_PLANT, [F.desc("end")], side, f"next_{side}")
-    pegged = axis.dropna(subset=["next_line", "next_source"]).select(
+    sources = stretches(supply, "source", "supply_type", *_PURCHASE_LINE, "supply_date")
+    axis = union_by_name([stretches(demand, "line", *LINE), sources])
+    parties, is_hot = ["next_line", "next_source"], has_hot_key(axis, MATERIAL_PLANT)
+    scanned = running_min(axis, MATERIAL_PLANT, [F.desc("end")], ["line", "source"], parties, sliced=is_hot)
+    overlaps = scanned.dropna(subset=parties).select(
         *[f"next_line.{name}" for name in LINE],
         *MATERIAL_PLANT,
         *[f"next_source.{name}" for name in ("supply_type", *_PURCHASE_LINE, "supply_date")],
         (F.col("end") - F.greatest("next_line.start", "next_source.start")).cast(TOTAL).alias("pegged_qty"),
     )
+    # Where a line and a supply end together, the one scanned first finds an empty overlap.
+    pegged = overlaps.where("pegged_qty > 0")
 
     supplied = supply.groupBy(*MATERIAL_PLANT).agg(F.max("level").cast(TOTAL).alias("supplied"))
     lacking = F.least("qty", F.col("level") - or_zero("supplied")).cast(TOTAL).alias("pegged_qty")
     uncovered = lookup(demand, supplied, MATERIAL_PLANT).select(*LINE, *MATERIAL_PLANT, lacking).where("pegged_qty > 0")
     return union_by_name([pegged, uncovered.withColumn("supply_type", F.lit("uncovered"))])
+
+
+def _queued(rows: DataFrame, order: Order) -> DataFrame:
+    """Add the ``level`` that each row's ``qty`` reaches. The rows are stored so that their joins run only once."""
+    stored = materialize(rows)
+    return running_sum(stored, MATERIAL_PLANT, order, "qty", "level", sliced=has_hot_key(stored, MATERIAL_PLANT))

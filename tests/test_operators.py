@@ -47,6 +47,15 @@ def test_sliced_scans_equal_a_plain_window(many_slices, skewed, scan, aggregate,
     assert rows_of(scanned) == rows_of(skewed.withColumn("so_far", aggregate("value").over(window)))
 
 
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_one_scan_of_two_values_that_slices_only_hot_keys_equals_plain_windows(many_slices, skewed, inclusive):
+    window = Window.partitionBy("key").orderBy("step").rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    is_hot = joins.has_hot_key(skewed, ["key"])
+    assert set(rows_of(skewed.select(is_hot))) == {(True,), (False,)}
+    scanned = running.running_min(skewed, ["key"], ["step"], ["value", "step"], ["least", "first"], inclusive, is_hot)
+    assert rows_of(scanned) == rows_of(skewed.select("*", F.min("value").over(window), F.min("step").over(window)))
+
+
 def test_medians_of_a_histogram_are_exact(spark, many_slices):
     chance = random.Random(2)
     samples = {key: chance.choices(range(300), k=size) for key, size in enumerate([1, 2, 3, 4, 10, 11, 900, 901])}

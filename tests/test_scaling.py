@@ -12,9 +12,10 @@ from stocklight.models.mart import mart_of
 from stocklight.models.names import LANDED_PAGES
 from stocklight.models.sales import sales_demand
 from stocklight.operators import flatten
-from stocklight.operators.joins import distinct_by_partition, join_around_hubs, lookup, within_ranges_of
+from stocklight.operators.joins import distinct_by_partition, join_around_hubs, join_distinct, lookup, within_ranges_of
 from stocklight.operators.keyed import top_per_key
 from stocklight.operators.running import running_sum
+from stocklight.planning.queries import supply_pegging
 from stocklight.sinks.warehouse import Warehouse
 from stocklight.sources.entities import BILLING_ITEM, PRODUCT, SALES_ITEM, SALES_LINE
 from stocklight.sources.pages import DELTA, FULL, read_entity
@@ -23,6 +24,7 @@ from stocklight.sources.tables import ExtractFolder
 from stocklight.staging.extracts import BILLING_ITEMS
 from stocklight.staging.live import land_pages
 from stocklight.staging.load import load_staging
+from tests import worked
 from tests.builders import by_key, envelope, landed, response, rows_of
 
 
@@ -130,6 +132,29 @@ def test_a_table_opened_in_buckets_joins_rightly_however_it_was_stored(
     assert not spark.catalog.listTables()
 
 
+def test_distinct_rows_are_joined_in_one_shuffle_despite_nulls_repeats_and_a_hot_key(hot_rows, shuffled_rows):
+    left = hot_rows.selectExpr("nullif(key, '7') AS key", "if(key = '-1' OR id < 20000, NULL, id) AS line")
+    right = hot_rows.where("id < 15000").selectExpr("nullif(key, '7') AS key", "nullif(id % 3, 1) AS place")
+    joined = join_distinct(left, right, ["key"])
+    assert shuffled_rows(joined.collect) < 71_000
+    assert rows_of(joined) == rows_of(left.distinct().join(right.distinct(), "key"))
+
+
+def test_pegging_shuffles_a_line_at_most_four_times_and_an_item_once(answer, shuffled_rows):
+    owed = [worked.owed(str(n), "2", material=f"M{n % 50}") for n in range(1_000)]
+    assert shuffled_rows(lambda: answer(supply_pegging, *owed, worked.stock("5", "M1"))) < 5_100
+
+
+def test_pegging_cuts_through_a_hot_material_whose_lines_and_supplies_end_together(answer, as_if_huge):
+    owed = [worked.owed(f"{n:03}", "2") for n in range(301)]
+    supply = [worked.purchase_line("9", "4", position=f"{n:03}") for n in range(150)]
+    odd = worked.owed(None, "1") + worked.owed("A", None) + worked.owed("B", "1", material=None) + owed[0]
+    found = answer(supply_pegging, *owed, odd, worked.purchase("9") * 2, *supply, supply[0])
+    covered = [(f"{n:03}", f"{n // 2:03}", 2) for n in range(300)]
+    assert [(row[0], row[8], row[10]) for row in found] == [*covered, ("300", None, 2)]
+    assert answer(supply_pegging) == []
+
+
 def test_a_top_list_is_cut_before_the_shuffle(hot_rows, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(top_per_key(hot_rows, ["key"], ["id"], 20)))
 
