@@ -1,6 +1,7 @@
 """The availability mart: how much of each material can still be promised at each storage location."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,13 @@ _PURCHASE_COLUMNS = (
 )
 
 
+class OrderTotals(NamedTuple):
+    """Sales and purchase orders summed per place. Neither depends on stock or product data."""
+
+    demand: DataFrame
+    supply: DataFrame
+
+
 def stock_balance(inventory: DataFrame, sales: DataFrame, supply: DataFrame) -> DataFrame:
     """Each inventory row with its demand, its supply and what is available to promise.
 
@@ -93,12 +101,21 @@ def products_of(tables: StagedTables) -> DataFrame:
     )
 
 
-def mart_of(tables: StagedTables, as_of: date | None = None) -> DataFrame:
-    """The mart straight from the staged tables, as one plan that stores no intermediate model."""
-    inventory = inventory_position(tables["plant_stock"])
+def order_totals(tables: StagedTables, as_of: date | None = None) -> OrderTotals:
+    """The mart's demand and supply per place, straight from the staged tables."""
     items, lines = tables["sales_order_items"], tables["sales_schedule_lines"]
     demand = sales_and_future_demand(tables["sales_orders"], items, lines, as_of)
     supply = purchase_supply(tables["purchase_order_items"], tables["purchase_schedule_lines"], as_of)
+    return OrderTotals(demand, supply)
+
+
+def mart_of(tables: StagedTables, as_of: date | None = None, totals: OrderTotals | None = None) -> DataFrame:
+    """The mart straight from the staged tables, as one plan that stores no intermediate model.
+
+    Given the ``totals`` for the same day, it reads no sales or purchase orders.
+    """
+    inventory = inventory_position(tables["plant_stock"])
+    demand, supply = totals or order_totals(tables, as_of)
     return _mart(inventory, demand, supply, products_of(tables))
 
 

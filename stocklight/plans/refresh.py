@@ -6,7 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklight.models.mart import mart_of
+from stocklight.functions.codes import is_filled
+from stocklight.models import PLACE
+from stocklight.models.mart import OrderTotals, mart_of, order_totals
 from stocklight.models.names import MART
 from stocklight.models.purchasing import is_built_for
 from stocklight.operators.joins import lookup
@@ -28,13 +30,15 @@ _MATERIAL_COLUMNS = {
     "sales_order_items": "material",
     "purchase_order_items": "material",
 }
+# These are cut down only when asked for: a run that has the order totals never reads them.
+_ORDER_ITEMS = ("sales_order_items", "purchase_order_items")
 
 
 class ChangedMaterials(StagedTables):
     """The staged tables after the changes in ``pages``, cut down to the materials that a change names.
 
     Every mart row depends on one material alone, so the mart of these tables is exactly the rows to replace. The
-    cut-down tables are stored: knowing that they are small, Spark joins schedule lines to them without a shuffle.
+    cut-down tables are stored, so that Spark knows how small they are when it chooses their joins.
     """
 
     def __init__(self, staged: StagedTables, pages: DataFrame):
@@ -46,10 +50,12 @@ class ChangedMaterials(StagedTables):
         self._readings, self._product_changes = run_together(pages.sparkSession, feed).values()
         named = self._readings.select(F.rtrim("material")).union(self._product_changes.select(F.rtrim("product")))
         self._materials = materialize(named.toDF("_changed").dropna().distinct())
-        cuts = {name: partial(self._cut_down, name) for name in _MATERIAL_COLUMNS}
+        cuts = {name: partial(self._cut_down, name) for name in _MATERIAL_COLUMNS if name not in _ORDER_ITEMS}
         self._tables = run_together(pages.sparkSession, cuts)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in _ORDER_ITEMS and name not in self._tables:
+            self._tables[name] = self._cut_down(name)
         return self._tables[name] if name in self._tables else self._staged[name]
 
     def hierarchy_mapping(self) -> DataFrame:
@@ -82,13 +88,26 @@ def refresh_mart(tables: StagedTables, pages: DataFrame, warehouse: Warehouse, a
     """Replace the stored mart's rows of the materials that ``pages`` change, and return it with ``refreshed`` added.
 
     Only those rows are computed and written; locations can appear and vanish. A mart that is missing, or was built
-    for another day than ``as_of``, is first built whole from ``tables``.
+    for another day than ``as_of``, is first built whole from ``tables``. No change touches an order, so the order
+    totals of that build then serve the refresh too.
     """
 
-    def build_if_needed() -> None:
-        if not (warehouse.parts(MART) and is_built_for(warehouse.read(MART), as_of)):
-            warehouse.replace(MART, mart_of(tables, as_of))
+    def build_if_needed() -> OrderTotals | None:
+        if warehouse.parts(MART) and is_built_for(warehouse.read(MART), as_of):
+            return None
+        writes = {name: partial(_stored_by_place, rows) for name, rows in order_totals(tables, as_of)._asdict().items()}
+        stored = OrderTotals(**run_together(warehouse.spark, writes))
+        warehouse.replace(MART, mart_of(tables, as_of, stored))
+        return stored
 
     preparation = {"mart": build_if_needed, "changed": lambda: ChangedMaterials(tables, pages)}
-    changed = run_together(warehouse.spark, preparation)["changed"]
-    return changed.marked(warehouse.replace_keys(MART, changed.materials(), mart_of(changed, as_of)))
+    totals, changed = run_together(warehouse.spark, preparation).values()
+    return changed.marked(warehouse.replace_keys(MART, changed.materials(), mart_of(changed, as_of, totals)))
+
+
+def _stored_by_place(totals: DataFrame) -> DataFrame:
+    """The totals that a mart row can match, in scratch buckets that are joined without another shuffle."""
+    located = totals.where(is_filled("storage_location") & F.isnotnull("material") & F.isnotnull("plant"))
+    stored = Warehouse(totals.sparkSession).read_or_create("totals", located, bucket_by=PLACE)
+    # The catalog drops column metadata, which holds the day that the supply was built for.
+    return stored.to(totals.schema.toNullable())

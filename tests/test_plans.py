@@ -13,10 +13,10 @@ from stocklight.plans import queries
 from stocklight.plans.build import ALL_MODELS, build_models
 from stocklight.sinks.warehouse import MissingTableError
 from stocklight.sources.entities import STOCK
-from stocklight.sources.pages import FULL, select_pages
+from stocklight.sources.pages import DELTA, FULL, select_pages
 from stocklight.sources.tables import MissingColumnError
 from tests import worked
-from tests.builders import GivenTables, rows_of, staged
+from tests.builders import GivenTables, by_key, rows_of, staged
 
 
 def with_free_stock(spark, quantity):
@@ -24,6 +24,11 @@ def with_free_stock(spark, quantity):
     return GivenTables(spark, plant_stock=staged(spark, STOCK, columns, ("M", "P", "L", "01", quantity)))
 
 
+def stock_reading(location, quantity):
+    place = {"Material": "M", "Plant": "P", "StorageLocation": location}
+    return place | {"InventoryStockType": "01", "MatlWrhsStkQtyInMatlBaseUnit": quantity}
+
+
 def test_a_failed_model_keeps_its_table_and_holds_back_the_mart_until_a_restart(spark, warehouse):
     assert build_models(with_free_stock(spark, "1"), warehouse) == list(ALL_MODELS)
     with pytest.raises(Exception, match="is not a number"):
@@ -70,6 +75,33 @@ def test_refreshing_twice_gives_the_same_mart_and_writes_only_changed_rows(spark
     assert rows_of(written) == rows_of(second.where("refreshed").drop("refreshed"))
 
 
+def test_a_first_refresh_sums_the_orders_once(answer, shuffled_rows):
+    owed = [worked.owed(str(number), "2") for number in range(2_000)]
+    stock = worked.stock("1") + worked.page(STOCK, stock_reading("L", "5"), feed=DELTA)
+    assert shuffled_rows(lambda: answer(queries.availability_incremental_refresh, *owed, stock)) < 6_200
+
+
+def test_first_and_later_refreshes_agree_on_new_places_copies_and_null_keys(spark, warehouse, tmp_path):
+    folder = worked.write_extract(
+        tmp_path,
+        worked.stock("9") + worked.stock("4", "N") + worked.page(STOCK, stock_reading("new", "50"), feed=DELTA),
+        worked.item("hot", location="new") * 30 + worked.line("hot", "1") + worked.owed("2", "3", material="N") * 2,
+        worked.owed(None, "7", location="new ") + worked.owed("3", "7", location=None) + worked.owed("4", "7"),
+        worked.purchase("9", location="new") + worked.purchase_line("9", "5"),
+    )
+    shown = ("storage_location", "sales_order_item_count", "atp_with_po", "refreshed")
+    for _ in range(2):
+        mart = queries.availability_incremental_refresh(spark, folder, target=warehouse.root.path)
+        assert by_key(mart, "material", *shown) == {"M": ("new", 31, 25, True), "N": ("L", 2, -8, False)}
+    assert not warehouse.superseded(names.MART)
+
+
+def test_a_refresh_without_orders_shows_the_stock(answer):
+    change = worked.page(STOCK, stock_reading("L", "5"), feed=DELTA)
+    [row] = answer(queries.availability_incremental_refresh, change)
+    assert row[:3] == ("M", "P", "L") and row[4] == 5
+
+
 def test_a_refresh_never_mixes_two_days(spark, small_extract, warehouse):
     future = ["future_requested_qty", "future_purchase_order_qty"]
     assert len(rows_of(availability(spark, small_extract, target=warehouse.root.path), *future)) > 1
